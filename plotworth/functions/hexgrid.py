@@ -33,7 +33,7 @@ def _area(res: int) -> float:
     return FINEST_CELL_M2 * 7 ** (MAX_RES - res)
 
 
-def _step(res: int) -> complex:
+def step(res: int) -> complex:
     """The vector from one centre to the next along the first axis, in metres."""
     turn = ODD_TURN * (res % 2)
     return math.sqrt(_area(res) / _ROW_HEIGHT) * complex(math.cos(turn), math.sin(turn))
@@ -51,7 +51,7 @@ def cell_area(res: Column) -> Column:
 
 
 def grid_position(
-    x: Column, y: Column, res: Column, step: Callable[[int], complex] = _step
+    x: Column, y: Column, res: Column, step: Callable[[int], complex] = step
 ) -> tuple[Column, Column]:
     """Plane coordinates as (u, v), in which the centre of cell (q, r) lies at (q + r / 2, r)."""
     cos = per_resolution(res, lambda each: (1 / step(each)).real)
@@ -61,8 +61,8 @@ def grid_position(
 
 def plane_position(u: Column, v: Column, res: Column) -> tuple[Column, Column]:
     """The inverse of `grid_position`."""
-    cos = per_resolution(res, lambda each: _step(each).real)
-    sin = per_resolution(res, lambda each: _step(each).imag)
+    cos = per_resolution(res, lambda each: step(each).real)
+    sin = per_resolution(res, lambda each: step(each).imag)
     height = v * _ROW_HEIGHT
     return u * cos - height * sin, u * sin + height * cos
 

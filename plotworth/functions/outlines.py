@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from plotworth.geometry import patches, projections
-from plotworth.geometry.arrays import as_points, offsets_of
-from plotworth.geometry.clipping import cut_into_squares
+from plotworth.geometry import icosahedron, patches, projections
+from plotworth.geometry.arrays import as_points, group_any, offsets_of
+from plotworth.geometry.clipping import cut_into_squares, cut_to_triangle
 from plotworth.geometry.edges import Edges
 from plotworth.geometry.outlines import MULTIPOLYGON, NULL, POLYGON, Outlines
 from plotworth.geometry.simplify import simplify
@@ -60,7 +60,8 @@ def _count(owner: np.ndarray, n_owners: int) -> np.ndarray:
     return np.bincount(owner, minlength=n_owners).astype(np.int32)
 
 
-def _edge_fields(a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
+def _edge_fields(a: np.ndarray, b: np.ndarray, forward: np.ndarray) -> dict[str, np.ndarray]:
+    a, b = np.where(forward, a, b), np.where(forward, b, a)
     return {"x0": a.real, "y0": a.imag, "x1": b.real, "y1": b.imag}
 
 
@@ -229,19 +230,40 @@ def parts(geom: Column | str) -> Column:
     return on_batches(split_outlines, f"array<struct<{_PART}, geom binary>>", geom)
 
 
+def _edges_with_interior_on_left(flat: Outlines) -> dict[str, np.ndarray]:
+    forward = ((flat.ring_areas() > 0) == flat.is_shell)[flat.point_ring]
+    return _edge_fields(flat.points, flat.points[flat.successor], forward)
+
+
 def parts_as_edges(geom: Column | str) -> Column:
     """Like `parts`, with `edges` in the grid's plane that have the interior on their left."""
 
     def split_into_edges(wkb: pa.Array) -> pa.Array:
         batch = read_outlines(wkb)
         flat = batch.project(projections.degrees_to_plane)
-        forward = ((flat.ring_areas() > 0) == flat.is_shell)[flat.point_ring]
-        a, b = flat.points, flat.points[flat.successor]
-        edges = _struct(**_edge_fields(np.where(forward, a, b), np.where(forward, b, a)))
+        edges = _struct(**_edges_with_interior_on_left(flat))
         return _parts(batch, flat, edges=_lists(flat.point_polygon, edges, flat.n_polygons))
 
-    returns = f"array<struct<{_PART}, edges array<struct<{_EDGE}>>>>"
-    return on_batches(split_into_edges, returns, geom)
+    return on_batches(split_into_edges, f"array<struct<{_PART}, edges array<struct<{_EDGE}>>>>", geom)
+
+
+def parts_on_faces(geom: Column | str) -> Column:
+    """Like `parts_as_edges`, with the polygon's piece on each `face` of the world grid, in that face's plane."""
+
+    def split_over_faces(wkb: pa.Array) -> pa.Array:
+        batch = read_outlines(wkb)
+        owners, edges = [], []
+        for number, face in enumerate(icosahedron.faces()):
+            seen = batch.polygons().project(face.project)
+            beyond_horizon = group_any(seen.point_row, np.isnan(seen.points), seen.n_rows)
+            pieces, polygon = cut_to_triangle(seen.keep_points(~beyond_horizon[seen.point_row]), icosahedron.BASE_STEP)
+            owners.append(polygon[pieces.point_row])
+            edges.append(_struct(**_edges_with_interior_on_left(pieces), face=np.full(len(owners[-1]), number, np.int32)))
+        owner = np.concatenate(owners)
+        by_polygon = _lists(owner, pa.concat_arrays(edges).take(np.argsort(owner)), batch.n_polygons)
+        return _parts(batch, batch.project(projections.degrees_to_plane), edges=by_polygon)
+
+    return on_batches(split_over_faces, f"array<struct<{_PART}, edges array<struct<{_EDGE}, face int>>>>", geom)
 
 
 def patches_of(geom: Column | str) -> Column:
@@ -249,7 +271,7 @@ def patches_of(geom: Column | str) -> Column:
 
     def divide_outlines(wkb: pa.Array) -> pa.Array:
         row, box, edges, opens_ring = patches.divide(read_outlines(wkb))
-        items = _struct(**_edge_fields(edges.a, edges.b), opens_ring=opens_ring)
+        items = _struct(**_edge_fields(edges.a, edges.b, edges.a.imag <= edges.b.imag), opens_ring=opens_ring)
         boxes = _struct(**dict(zip(BOX_FIELDS, box.T)))
         return _lists(row, _struct(box=boxes, edges=_lists(edges.group, items, len(row))), len(wkb))
 

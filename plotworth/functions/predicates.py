@@ -1,17 +1,19 @@
 """Exact tests between points, envelopes and patches of outlines, as native Spark expressions.
 
-Arguments are column names. A box is a struct (xmin, ymin, xmax, ymax); a patch is a box with an
-array of edges (x0, y0, x1, y1, opens_ring), as `functions.outlines.patches_of` makes them.
+Arguments are column names. A box is a struct (xmin, ymin, xmax, ymax). A patch is a box with an
+array of edges (x0, y0, x1, y1, opens_ring) where y0 <= y1, as `functions.outlines.patches_of` makes them.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def _side(edge: str, x: str, y: str) -> str:
-    """Positive where the point lies left of the edge, zero where it lies on the edge's line."""
+    """Positive where the point lies west of the edge, zero where it lies on the edge's line."""
     return f"(({edge}.x1 - {edge}.x0) * ({y} - {edge}.y0) - ({edge}.y1 - {edge}.y0) * ({x} - {edge}.x0))"
 
 
@@ -23,30 +25,25 @@ def _enclosed(edges: str, x: str, y: str) -> str:
     """Whether an odd number of edges lies due east of the point; null if the point is on one."""
     side = _side("e", x, y)
     return f"""aggregate({edges}, false, (odd, e) -> CASE
-        WHEN {y} < least(e.y0, e.y1) OR {y} > greatest(e.y0, e.y1) THEN odd
+        WHEN {y} < e.y0 OR {y} > e.y1 THEN odd
+        WHEN {side} > 0 THEN odd != ({y} < e.y1)
         WHEN {x} >= least(e.x0, e.x1) AND {x} <= greatest(e.x0, e.x1) AND {side} = 0 THEN NULL
-        WHEN (e.y0 > {y}) != (e.y1 > {y}) AND ({side} > 0) = (e.y1 > e.y0) THEN NOT odd
         ELSE odd END)"""
 
 
+def _in_or_east_of_box(edge: str, box: str) -> str:
+    return f"{edge}.y0 <= {box}.ymax AND {edge}.y1 >= {box}.ymin AND greatest({edge}.x0, {edge}.x1) >= {box}.xmin"
+
+
 def _near_box(edge: str, box: str) -> str:
-    return " AND ".join(
-        f"least({edge}.{axis}0, {edge}.{axis}1) <= {box}.{axis}max"
-        f" AND greatest({edge}.{axis}0, {edge}.{axis}1) >= {box}.{axis}min"
-        for axis in "yx"
-    )
+    return f"{_in_or_east_of_box(edge, box)} AND least({edge}.x0, {edge}.x1) <= {box}.xmax"
 
 
 def _edges_meet(one: str, other: str) -> str:
     both_ways = (one, other), (other, one)
-    near = [
-        f"least({a}.{axis}0, {a}.{axis}1) <= greatest({b}.{axis}0, {b}.{axis}1)"
-        for axis in "yx"
-        for a, b in both_ways
-    ]
+    near = [f"{a}.y0 <= {b}.y1 AND least({a}.x0, {a}.x1) <= greatest({b}.x0, {b}.x1)" for a, b in both_ways]
     straddle = [
-        f"sign({_side(a, f'{b}.x0', f'{b}.y0')}) * sign({_side(a, f'{b}.x1', f'{b}.y1')}) <= 0"
-        for a, b in both_ways
+        f"sign({_side(a, f'{b}.x0', f'{b}.y0')}) * sign({_side(a, f'{b}.x1', f'{b}.y1')}) <= 0" for a, b in both_ways
     ]
     return " AND ".join(near + straddle)
 
@@ -78,17 +75,20 @@ def patches_meet(box: str, edges: str, other_box: str, other_edges: str) -> Colu
         inside = f"coalesce({_enclosed(host_edges, 's.x0', 's.y0')}, true)"
         return f"exists({rings}, s -> s.opens_ring AND {_in_box(host_box, 's.x0', 's.y0')} AND {inside})"
 
-    borders_meet = f"""exists({edges}, a -> {_near_box("a", other_box)}
-        AND exists({other_edges}, b -> {_edges_meet("a", "b")}))"""
-    return F.expr(
-        f"{ring_starts_in(edges, other_box, other_edges)}"
-        f" OR {ring_starts_in(other_edges, box, edges)} OR {borders_meet}"
-    )
+    borders_meet = f"""exists({other_edges}, a -> {_near_box("a", box)}
+        AND exists({edges}, b -> {_edges_meet("a", "b")}))"""
+    ours_in_theirs = ring_starts_in(edges, other_box, other_edges)
+    return F.expr(f"{ours_in_theirs} OR {ring_starts_in(other_edges, box, edges)} OR {borders_meet}")
+
+
+def edges_for_box(edges: str, box: str) -> Column:
+    """Those of a patch's edges that matter for tests within a smaller box."""
+    return F.expr(f"filter({edges}, e -> {_in_or_east_of_box('e', box)})")
 
 
 def patch_covers_box(patch_box: str, edges: str, box: str) -> Column:
     """Whether the part of a box in a patch is inside the outline; null if the border runs through."""
-    sides = ", ".join(_side("e", f"{box}.x{x}", f"{box}.y{y}") for x in ("min", "max") for y in ("min", "max"))
+    sides = ", ".join(_side("e", f"{box}.x{x}", f"{box}.y{y}") for x, y in product(("min", "max"), repeat=2))
     crossed = f"exists({edges}, e -> {_near_box('e', box)} AND least({sides}) <= 0 AND greatest({sides}) >= 0)"
     corner = (f"greatest({box}.{axis}min, {patch_box}.{axis}min)" for axis in "xy")
     return F.expr(f"CASE WHEN NOT {crossed} THEN {_enclosed(edges, *corner)} END")

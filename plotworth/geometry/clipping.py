@@ -1,7 +1,9 @@
-"""Cut outlines along the lines of a square grid, halving them until each fits in one square."""
+"""Cut outlines along straight lines: into the squares of a grid, or to a triangle."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 
 from plotworth.geometry.arrays import as_points, run_starts
@@ -30,6 +32,16 @@ def cut_into_squares(
     return pieces.closed(), row, column, line
 
 
+def cut_to_triangle(outlines: Outlines, inradius: float) -> tuple[Outlines, np.ndarray]:
+    """What lies in the equilateral triangle around the origin that points east, with the row of each piece."""
+    pieces, row = outlines.corners(), np.arange(outlines.n_rows)
+    for _ in range(3):
+        halves, row = _halve(pieces, row, np.full(len(row), -inradius))
+        pieces = halves.keep_points((halves.envelopes()["xmax"] > -inradius)[halves.point_row])
+        pieces = replace(pieces, points=pieces.points * np.exp(2j * np.pi / 3))
+    return pieces, row
+
+
 def _squares_spanned(pieces: Outlines, size: np.ndarray, axis: str) -> tuple[np.ndarray, ...]:
     """First and last square along an axis, judged against the very numbers used for cutting."""
     envelopes = pieces.envelopes()

@@ -64,15 +64,27 @@ class Edges(NamedTuple):
 
     def east_of(self, group: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (point, edge) where a ray due east, from just above the point, crosses the edge."""
-        _, ymin, _, ymax = self.bounds()
+        point, edge, is_on = self._east_of_or_under(group, points)
+        return point[~is_on], edge[~is_on]
+
+    def encloses(self, group: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Whether each point lies on an edge of its group, or inside them by the even-odd rule."""
+        point, _, is_on = self._east_of_or_under(group, points)
+        return group_any(point, is_on, len(points)) | (np.bincount(point, minlength=len(points)) % 2 == 1)
+
+    def _east_of_or_under(self, group: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
+        xmin, ymin, xmax, ymax = self.bounds()
         heights = as_points(group, points.imag)
         order = np.argsort(heights, kind="stable")
-        span = (np.searchsorted(heights[order], as_points(self.group, y)) for y in (ymin, ymax))
+        first = np.searchsorted(heights[order], as_points(self.group, ymin), "left")
+        last = np.searchsorted(heights[order], as_points(self.group, ymax), "right")
         found = []
-        for edge, rank in index_pairs(*span):
-            a, b, point = self.a[edge], self.b[edge], order[rank]
-            crossed = side(a, b, points[point]) == np.sign(b.imag - a.imag)
-            found.append((point[crossed], edge[crossed]))
+        for edge, rank in index_pairs(first, last):
+            a, b, p = self.a[edge], self.b[edge], points[order[rank]]
+            turn = side(a, b, p)
+            is_on = (turn == 0) & (xmin[edge] <= p.real) & (p.real <= xmax[edge])
+            counts = is_on | ((turn * (b.imag - a.imag) > 0) & (p.imag < ymax[edge]))
+            found.append((order[rank[counts]], edge[counts], is_on[counts]))
         return tuple(np.concatenate(part) for part in zip(*found))
 
 

@@ -32,7 +32,16 @@ class Face(NamedTuple):
     axis: np.ndarray
     left: np.ndarray
 
+    def project(self, lon: np.ndarray, lat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Degrees to the face's gnomonic plane; NaN on the far side of the globe."""
+        lon, lat = np.radians(lon), np.radians(lat)
+        unit = np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)
+        depth, x, y = (sum(map(np.multiply, vector, unit)) for vector in self)
+        depth[depth < 1e-6] = np.nan
+        return x / depth, y / depth
+
     def point(self, q: int, r: int) -> np.ndarray:
+        """The unit vector to the centre of a base cell."""
         offset = (q + r / 2) * self.axis + r * math.sqrt(3) / 2 * self.left
         return _unit(self.centre + BASE_STEP * offset)
 

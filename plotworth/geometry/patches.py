@@ -95,29 +95,25 @@ def strays(outlines: Outlines, box: np.ndarray, border: Edges) -> np.ndarray:
 
     `box` and `border` are the rectangle and the edges of each row's patch. Touching is not leaving.
     """
-    finite = outlines.keep_points(np.isfinite(outlines.points))
-    a, b = finite.points, finite.points[finite.successor]
-    edges = Edges(*map(np.concatenate, zip(Edges(finite.point_row, a, b), border)))
-    is_border = np.arange(len(edges.a)) >= len(a)
-
-    i, j, crossing = edges.meetings()
-    mixed = is_border[i] != is_border[j]
-    left = group_any(edges.group[i], mixed & crossing, outlines.n_rows)
-    clear = np.ones(len(a), bool)
-    clear[np.minimum(i, j)[mixed]] = False
-    vertex, _ = border.east_of(finite.point_row, a)
-    outside = clear & (np.bincount(vertex, minlength=len(a)) % 2 == 0)
-    left |= group_any(finite.point_row, outside & _in_box(a, box[finite.point_row]), len(left))
+    n, finite = outlines.n_rows, outlines.keep_points(np.isfinite(outlines.points))
+    outside = _in_box(finite.points, box[finite.point_row]) & ~border.encloses(finite.point_row, finite.points)
+    left = group_any(finite.point_row, outside, n)
+
+    own = Edges(finite.point_row, finite.points, finite.points[finite.successor])
+    edges = Edges(*map(np.concatenate, zip(own, border)))
+    undecided = np.flatnonzero(~left[edges.group] & (edges.a != edges.b))
+    i, j, crossing = edges.take(undecided).meetings()
+    is_border = undecided >= len(own.a)
+    left |= group_any(edges.group[undecided[i]], crossing & (is_border[i] != is_border[j]), n)
 
     # What remains may only touch the border or enclose a hole: compare the ground at every node.
-    undecided = ~left[edges.group] & (edges.a != edges.b)
+    undecided = undecided[~left[edges.group[undecided]]]
     spokes = Spokes(edges.take(undecided))
-    of_border = is_border[undecided][spokes.source]
+    of_border = undecided[spokes.source] >= len(own.a)
     inside = spokes.enclosed_on_left(of_border)
     runs_outside = (spokes.copies(~of_border) > 0) & ~inside[spokes.twin]
     astray = ~inside & (spokes.enclosed_on_left(~of_border) | runs_outside)
-    astray &= _in_box(spokes.origin, box[spokes.group])
-    return left | group_any(spokes.group, astray, len(left))
+    return left | group_any(spokes.group, astray & _in_box(spokes.origin, box[spokes.group]), n)
 
 
 def _in_box(points: np.ndarray, box: np.ndarray) -> np.ndarray:

@@ -71,67 +71,59 @@ def buffer_points(places: DataFrame, metres: float = ZONE_METRES) -> DataFrame:
     return project_points(places, degrees_to_lambert).withColumn("geom", zone).drop("x", "y")
 
 
-def _centres(places: DataFrame) -> DataFrame:
-    centres = project_points(places.select("place_id", "lon", "lat"), degrees_to_lambert)
-    return centres.selectExpr("place_id", "x AS centre_x", "y AS centre_y")
+def _centres(places: DataFrame, by: Sequence[str]) -> DataFrame:
+    return project_points(places, degrees_to_lambert).selectExpr(*by, "x AS centre_x", "y AS centre_y")
 
 
-def parcels_in_zones(parcels: DataFrame, places: DataFrame, metres: float = ZONE_METRES) -> DataFrame:
-    """Compute, per parcel id and place, the number `n` of parcel rows wholly in the place's zone.
+def parcels_in_zones(
+    parcels: DataFrame, places: DataFrame, by: Sequence[str], metres: float = ZONE_METRES
+) -> DataFrame:
+    """Count as `n` the parcel rows wholly in a place's zone, per parcel id and the place's columns `by`.
 
     Parcels are in EPSG:2154. A zone is convex, so it holds whatever has all its vertices in it.
-    Only the ids go on to meet the sales; no outline is shuffled with them.
+    The result is ready to be joined with sales on `parcel_id`; no outline is shuffled with them.
     """
     decoded = with_computed(parcels, corners=outlines.vertices("geom"))
-    anchored = decoded.selectExpr("parcel_id", "corners", *(f"get(corners, 0).{a} AS {a}" for a in "xy"))
-    near = join_near(anchored, _centres(places), metres + 1)
+    anchored = decoded.selectExpr("parcel_id", "corners", *(f"get(corners, 0).{axis} AS {axis}" for axis in "xy"))
+    near = join_near(anchored, _centres(places, by), metres + 1)
 
     dx, dy, angle = "(v.x - centre_x)", "(v.y - centre_y)", f"{_CORNER_ANGLE!r}D"
     reach = f"sqrt({dx} * {dx} + {dy} * {dy})"
     toward_side = f"cos(pmod(atan2({dy}, {dx}), {angle}) - {angle} / 2)"
     apothem = f"{metres * math.cos(_CORNER_ANGLE / 2) + _BORDER_METRES!r}D"
     inside = near.where(f"forall(corners, v -> {reach} <= {apothem} OR {reach} * {toward_side} <= {apothem})")
-    return lookup(inside.groupBy("parcel_id", "place_id").agg(F.count("*").alias("n")))
-
-
-def zone_sales(sales: DataFrame, parcels: DataFrame, places: DataFrame) -> DataFrame:
-    """One row per sale and `place_id` whose zone holds its parcel, standing for `n` pairs."""
-    return sales.join(parcels_in_zones(parcels, places), "parcel_id")
+    return lookup(inside.groupBy("parcel_id", *by).agg(F.count("*").alias("n")))
 
 
-def with_place_details(rows: DataFrame, places: DataFrame, *details: str) -> DataFrame:
-    """Put columns of `places` right after the `place_id` of each row."""
-    others = [name for name in rows.columns if name != "place_id"]
-    return rows.join(places.select("place_id", *details), "place_id").select("place_id", *details, *others)
+def zone_medians(sales: DataFrame, parcels: DataFrame, places: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number and median prices of the sales in the places' zones. A sale counts in every zone it is in."""
+    return median_by_type(sales.join(parcels_in_zones(parcels, places, by), "parcel_id"), by)
 
 
-def city_medians(pairs: DataFrame, cities: DataFrame) -> DataFrame:
+def city_medians(sales: DataFrame, parcels: DataFrame, cities: DataFrame) -> DataFrame:
     """Median prices per name and population, largest city first. Cities without sales have no row."""
-    counts = price_counts(pairs, ["place_id", "property_type"])
-    named = with_place_details(counts, cities, "name", "population")
-    report = median_by_type(named, ["name", "population"]).drop("n_sales")
-    return report.orderBy(F.desc_nulls_last("population"), "name")
+    report = zone_medians(sales, parcels, cities, ["name", "population"]).drop("n_sales")
+    return report.orderBy(F.desc_nulls_last("population"), F.asc_nulls_last("name"))
 
 
 def monthly_trailing_medians(
-    pairs: DataFrame, first: datetime.date, last: datetime.date, days: int = 365
+    sales: DataFrame, by: Sequence[str], first: datetime.date, last: datetime.date, days: int = 365
 ) -> DataFrame:
-    """Per place and first of a month (`as_of`), the medians of the sales under `days` old by then."""
+    """Per group and first of a month (`as_of`), the medians of the sales under `days` old by then."""
     sold = F.col("transaction_date")
     since = F.greatest(F.date_add(F.last_day(F.date_sub(sold, 1)), 1), F.lit(first))
     until = F.least(F.trunc(F.date_add(sold, days - 1), "month"), F.lit(last))
-    keys = ["place_id", "property_type", since.alias("since"), until.alias("until")]
-    counts = price_counts(pairs, keys).where("since <= until")
-    months = counts.selectExpr("*", "explode(sequence(since, until, INTERVAL 1 MONTH)) AS as_of")
-    return median_by_type(months, ["place_id", "as_of"])
+    counts = price_counts(sales, [*by, "property_type", since.alias("since"), until.alias("until")])
+    months = F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH")))
+    return median_by_type(counts.where("since <= until").withColumn("as_of", months), [*by, "as_of"])
 
 
 def medians_by_distance(
-    sales: DataFrame, points: DataFrame, places: DataFrame, metres: float = GRADIENT_METRES
+    sales: DataFrame, points: DataFrame, places: DataFrame, by: Sequence[str], metres: float = GRADIENT_METRES
 ) -> DataFrame:
     """Median prices per place, property type and whole kilometre from the place to the parcel."""
-    near = join_near(project_points(points, degrees_to_lambert), _centres(places), metres)
+    near = join_near(project_points(points, degrees_to_lambert), _centres(places, by), metres)
     ring = F.floor(F.col("distance") / 1000).cast("int").alias("ring_km")
-    rings = near.where(F.col("distance") < metres).groupBy("parcel_id", "place_id", ring)
+    rings = near.where(F.col("distance") < metres).groupBy("parcel_id", *by, ring)
     pairs = sales.join(lookup(rings.agg(F.count("*").alias("n"))), "parcel_id")
-    return median_price(pairs, ["place_id", "ring_km", "property_type"])
+    return median_price(pairs, [*by, "ring_km", "property_type"])

@@ -2,17 +2,20 @@
 
 A shape may hold a whole city, and many shapes may hold the same one, so pairing every shape with
 every parcel in it would not scale. Parcels are gathered into blocks of neighbours instead. A shape
-takes a block as one unit if the block's envelope lies inside it, and looks at single parcels only
-along its border. Equal outlines, of shapes and of parcels, are tested once.
+takes a block as one unit if the block's envelope lies inside it. Only along its border does it open
+blocks, into finer ones where they are crowded and at last into single parcels. Equal outlines, of
+shapes and of parcels, are tested once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotworth.functions import predicates
-from plotworth.functions.outlines import strays_from_patch
+from plotworth.functions import outlines, predicates
 from plotworth.operators.columns import with_computed
 from plotworth.operators.layers import explode_parts, with_box
 from plotworth.operators.quantiles import median_by_type, price_counts
@@ -20,96 +23,112 @@ from plotworth.operators.spatial_join import BoxIndex, bbox_join, index_boxes, i
 from plotworth.session import concurrently
 from plotworth.staging import checkpointed, join_side, lookup, observed, row_bytes
 
-# The side of a block in degrees: some 400 m, or up to a few hundred parcels.
-BLOCK_DEGREES = 1 / 256
+# The sides of blocks in degrees, from some 400 m down. Finer ones are made only while some are crowded.
+BLOCK_DEGREES = (1 / 256, 1 / 1024, 1 / 8192)
+OUTLINES_PER_BLOCK = 256
 
 
-def outline_digest(geom: str = "geom") -> Column:
+def _digest() -> Column:
     """A short key that equal outlines share."""
-    return F.unhex(F.sha2(geom, 256))
+    return F.unhex(F.sha2("geom", 256))
 
 
-def _unit(outline: Column | None = None) -> Column:
-    """A single outline of a block or, without one, the whole block."""
-    outline = F.lit(b"") if outline is None else outline
-    return F.struct("block", outline.alias("outline")).alias("unit")
+def _block(degrees: float) -> Column:
+    """The key of a feature's block. An oversized feature would stretch it, so size counts as well."""
+    extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) / {BLOCK_DEGREES[0]}D"
+    place = f"floor(box.xmin / {degrees}D), floor(box.ymin / {degrees}D), floor({extent})"
+    return F.expr(f"binary(concat_ws(' ', {round(1 / degrees)}, {place}))")
 
 
 class Blocks:
-    """Features in degrees, gathered into blocks. Joins with it yield units: blocks or outlines."""
-
-    def __init__(self, features: DataFrame, degrees: float = BLOCK_DEGREES):
-        # An oversized feature would stretch its block, so blocks are told apart by size as well.
-        extent = "greatest(box.xmax - box.xmin, box.ymax - box.ymin)"
-        place = {"x": "box.xmin", "y": "box.ymin", "size": extent}
-        block = F.struct(*(F.floor(F.expr(value) / degrees).alias(name) for name, value in place.items()))
-        self.rows = checkpointed(with_box(features).withColumns({"block": block, "outline": outline_digest()}))
-        bounds = [F.expr(f"{end}(box.{axis}{end}) AS {axis}{end}") for end in ("min", "max") for axis in "xy"]
-        self.index = index_boxes(self.rows.groupBy("block").agg(F.struct(*bounds).alias("box")))
+    """Features in degrees, gathered into blocks. Searches return units: whole blocks or single outlines.
+
+    Each entry of `levels` has the units of one size, with their `box` and the `parent` they are part of.
+    """
+
+    def __init__(self, features: DataFrame, outlines_per_block: int = OUTLINES_PER_BLOCK):
+        self.rows = checkpointed(with_box(features).withColumn("outline", _digest()))
+        envelope = F.expr("struct(min(box.xmin) xmin, min(box.ymin) ymin, max(box.xmax) xmax, max(box.ymax) ymax)")
+        self.keys, self.levels, parent = [], [], F.lit(b"")
+        for key in map(_block, BLOCK_DEGREES):
+            members = self.rows.groupBy(parent.alias("parent"), key.alias("unit"))
+            blocks, seen = observed(members.agg(envelope.alias("box"), F.count("*").alias("n")), most=F.max("n"))
+            self.keys.append(parent := key)
+            self.levels.append(blocks.drop("n"))
+            if (seen["most"] or 0) <= outlines_per_block:
+                break
+        self.keys.append(F.col("outline"))
+        singles = self.rows.select(parent.alias("parent"), F.col("outline").alias("unit"), "box", "geom")
+        self.levels.append(singles.distinct())
+        self.index = index_boxes(self.levels[0].drop("parent"))
 
     def by_unit(self, *columns: str) -> DataFrame:
-        """Every feature twice, under the `unit` of its outline and under that of its block."""
-        return self.rows.select(F.explode(F.array(_unit(F.col("outline")), _unit())).alias("unit"), *columns)
+        """Every feature once for each `unit` that it is part of."""
+        return self.rows.select(F.explode(F.array(*self.keys)).alias("unit"), *columns)
 
     def near(self, envelopes: BoxIndex) -> DataFrame:
         """(shape, unit) for the features whose envelope meets a shape's `box`, each in one unit."""
-        pairs = bbox_join(self.index, envelopes)
-        whole, border = self._open(pairs.withColumn("whole", predicates.box_within("box", "area_box")))
-        return whole.unionByName(border.select("shape", _unit(F.col("outline"))))
+        is_whole = predicates.box_within("box", "area_box")
+        whole, border = self._descend(envelopes, lambda pairs: pairs.withColumn("whole", is_whole))
+        return whole.unionByName(border.select("shape", "unit"))
 
     def within(self, polygons: BoxIndex) -> DataFrame:
         """(shape, unit) for the features wholly in one polygon of a shape, each in one unit."""
-        covered = predicates.patch_covers_box("area_box", "area_edges", "box")
-        in_one_patch = predicates.box_within("box", "area_box")
-        pairs = with_computed(bbox_join(self.index, polygons), verdict=F.when(in_one_patch, covered))
-        pairs = pairs.where("verdict IS NOT FALSE").withColumn("whole", F.col("verdict").isNotNull())
-        pairs = pairs.withColumn("area_edges", F.when(~F.col("whole"), F.col("area_edges")))
-        # The polygons of one shape may overlap: a block that one holds whole needs no other.
-        same_block = Window.partitionBy("shape", "block").orderBy(F.desc("whole"))
-        needed = (F.row_number().over(same_block) == 1) | ~F.first("whole").over(same_block)
-        whole, border = self._open(pairs.withColumn("needed", needed).where("needed"), "geom")
-
-        border = with_computed(border.where(predicates.box_within("box", "polygon_box")), covered=covered)
-        unsure = F.col("covered").isNull()
-        strays = strays_from_patch(
-            F.when(unsure, F.col("geom")), F.col("area_box"), F.when(unsure, F.col("area_edges"))
+        # Where a shape's polygons may overlap, one of them could also reach into another's whole block.
+        is_whole = F.expr("in_one_patch AND covered IS TRUE AND polygons_apart")
+        whole, border = self._descend(
+            polygons, lambda pairs: _judge_boxes(pairs).withColumn("whole", is_whole).drop("covered", "in_one_patch")
         )
-        tested = border.select("shape", "polygon_no", _unit(F.col("outline")), "covered", strays.alias("strays"))
-        stays = F.bool_and(F.coalesce("covered", ~F.col("strays"))).alias("stays")
-        held = tested.groupBy("shape", "unit", "polygon_no").agg(stays).where("stays")
-        return whole.unionByName(held.select("shape", "unit").distinct())
-
-    def _open(self, pairs: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-        """Split pairs with blocks into the whole ones, as units, and pairs with the others' outlines."""
-        pairs = pairs.drop("box")
-        pairs, seen = observed(pairs, n_bytes=F.sum(F.when(~F.col("whole"), row_bytes(pairs))))
-        opened = join_side(pairs.where("NOT whole"), seen["n_bytes"] or 0)
-        outlines = self.rows.select("block", "outline", "box", *columns).distinct()
-        border = outlines.join(opened, "block").where(predicates.boxes_meet("box", "area_box"))
-        return pairs.where("whole").select("shape", _unit()), border
+        border = _judge_boxes(border.where(predicates.box_within("box", "polygon_box")))
+        geom, edges = (F.when(F.col("covered").isNull(), F.col(name)) for name in ("geom", "area_edges"))
+        stays = F.coalesce("covered", ~outlines.strays_from_patch(geom, F.col("area_box"), edges))
+        verdicts = border.select("shape", "unit", "polygon_no", stays.alias("stays")).repartition("shape", "unit")
+        held = verdicts.groupBy("shape", "unit", "polygon_no").agg(F.bool_and("stays").alias("stays"))
+        return whole.unionByName(held.where("stays").select("shape", "unit").distinct())
+
+    def _descend(self, areas: BoxIndex, judge: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """The blocks that `judge` finds `whole` for an area, and its pairs with the outlines of the others."""
+        pairs, taken = bbox_join(self.index, areas), []
+        for finer in self.levels[1:]:
+            pairs = judge(pairs).drop("box")
+            pairs, seen = observed(pairs, n_bytes=F.sum(F.when(~F.col("whole"), row_bytes(pairs))))
+            taken.append(pairs.where("whole").select("shape", "unit"))
+            opened = join_side(pairs.where("NOT whole").withColumnRenamed("unit", "parent"), seen["n_bytes"] or 0)
+            pairs = finer.join(opened, "parent").where(predicates.boxes_meet("box", "area_box")).drop("parent")
+        return reduce(DataFrame.union, taken), pairs
+
+
+def _judge_boxes(pairs: DataFrame) -> DataFrame:
+    """Add whether each `box` is `covered` by its patch, and drop the pairs that this rules out for good."""
+    narrowed = with_computed(pairs, edges=predicates.edges_for_box("area_edges", "box"))
+    judged = with_computed(
+        narrowed.drop("area_edges").withColumnRenamed("edges", "area_edges"),
+        covered=predicates.patch_covers_box("area_box", "area_edges", "box"),
+        in_one_patch=predicates.box_within("box", "area_box"),
+    )
+    return judged.where("NOT in_one_patch OR covered IS NOT FALSE")
 
 
 def _distinct_shapes(shapes: DataFrame) -> DataFrame:
-    return shapes.select("geom").distinct().withColumn("shape", outline_digest())
+    return shapes.select("geom").distinct().withColumn("shape", _digest())
 
 
 def _index_usable_polygons(shapes: DataFrame) -> BoxIndex:
-    polygons = explode_parts(_distinct_shapes(shapes)).where("usable").select("shape", "polygon_no", "geom")
+    judged = _distinct_shapes(shapes).withColumn("polygons_apart", outlines.validity("geom")["is_valid"])
+    polygons = explode_parts(judged).where("usable").select("shape", "polygons_apart", "polygon_no", "geom")
     return index_outlines(with_box(polygons).withColumnRenamed("box", "polygon_box"))
 
 
 def _per_shape(shapes: DataFrame, results: DataFrame) -> DataFrame:
-    keyed = shapes.withColumn("shape", outline_digest()).drop("geom")
-    return keyed.join(lookup(results), "shape", "left").drop("shape")
+    return shapes.withColumn("shape", _digest()).drop("geom").join(lookup(results), "shape", "left").drop("shape")
 
 
-def contains_join(shapes: DataFrame, features: DataFrame) -> DataFrame:
+def contains_join(shapes: DataFrame, features: DataFrame, outlines_per_block: int = OUTLINES_PER_BLOCK) -> DataFrame:
     """Pair each shape with every feature wholly inside one of its usable polygons; touching is in."""
-    blocks = Blocks(features)
+    blocks = Blocks(features, outlines_per_block)
     members = blocks.by_unit(*(name for name in features.columns if name != "geom"))
     held = members.join(lookup(blocks.within(_index_usable_polygons(shapes))), "unit")
-    keyed = shapes.withColumn("shape", outline_digest()).drop("geom")
-    return held.join(lookup(keyed), "shape").drop("shape", "unit")
+    return held.join(lookup(shapes.withColumn("shape", _digest()).drop("geom")), "shape").drop("shape", "unit")
 
 
 def count_parcels(shapes: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -140,16 +159,18 @@ def count_parcels(shapes: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def median_prices_within(shapes: DataFrame, parcels: DataFrame, sales: DataFrame) -> DataFrame:
     """Per shape, the number and the median prices of the sales of parcels wholly within it."""
-    counts = checkpointed(price_counts(sales, ["parcel_id", "property_type"]))
-    sold = parcels.select("parcel_id", "geom").join(counts, "parcel_id", "left_semi")
-    blocks, polygons = concurrently(
-        shapes.sparkSession, lambda: Blocks(sold), lambda: _index_usable_polygons(shapes)
-    )
-    rows_per_id = blocks.by_unit("parcel_id").groupBy("unit", "parcel_id").count()
-    pairs = counts.join(rows_per_id, "parcel_id").withColumn("n", F.col("n") * F.col("count"))
-    within, prices = concurrently(
-        shapes.sparkSession,
-        lambda: blocks.within(polygons),
-        lambda: lookup(price_counts(pairs, ["unit", "property_type"])),
+    spark = shapes.sparkSession
+    counts, polygons = concurrently(
+        spark,
+        lambda: checkpointed(price_counts(sales, ["parcel_id", "property_type"])),
+        lambda: _index_usable_polygons(shapes),
     )
+    blocks = Blocks(parcels.select("parcel_id", "geom").join(counts, "parcel_id", "left_semi"))
+
+    def prices_by_unit() -> DataFrame:
+        rows_per_id = lookup(blocks.by_unit("parcel_id").groupBy("unit", "parcel_id").count())
+        pairs = counts.join(rows_per_id, "parcel_id").withColumn("n", F.col("n") * F.col("count"))
+        return lookup(price_counts(pairs, ["unit", "property_type"]))
+
+    within, prices = concurrently(spark, lambda: blocks.within(polygons), prices_by_unit)
     return _per_shape(shapes, median_by_type(within.join(prices, "unit"), ["shape"])).fillna(0, ["n_sales"])

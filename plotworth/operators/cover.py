@@ -11,9 +11,9 @@ Positions are the grid's (u, v), where a hexagon is 1 wide, 4/3 high and has are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotworth.functions import hexgrid
@@ -30,13 +30,27 @@ def cover_polygons(areas: DataFrame, keys: Sequence[str], with_coarser: bool = F
     Only usable polygons count, and their overlaps with one cell add up. Areas whose `res` is not on
     the grid give no rows. `with_coarser` also covers each area at all coarser resolutions.
     """
-    on_grid = areas.where(F.col("res").between(hexgrid.MIN_RES, hexgrid.MAX_RES))
-    polygons = explode_parts(on_grid.select(*keys, "res", "geom"), parts_as_edges).where("usable")
-    edges = polygons.select(*keys, "res", F.inline("edges"))
+    edges = usable_edges(areas, keys)
     if with_coarser:
         edges = edges.withColumn("res", F.explode(F.sequence(F.lit(hexgrid.MIN_RES), "res")))
+    return cover_edges(edges, keys)
+
+
+def usable_edges(areas: DataFrame, keys: Sequence[str], split: Callable[[str], Column] = parts_as_edges) -> DataFrame:
+    """One row per edge of the usable polygons of the areas whose `res` is on the grid."""
+    on_grid = areas.where(F.col("res").between(hexgrid.MIN_RES, hexgrid.MAX_RES))
+    polygons = explode_parts(on_grid.select(*keys, "res", "geom"), split).where("usable")
+    return polygons.select(*keys, "res", F.inline("edges"))
+
+
+def cover_edges(edges: DataFrame, keys: Sequence[str], step: Callable[[int], complex] = hexgrid.step) -> DataFrame:
+    """The cells, with `w_isect`, that the edges of each key enclose on the grid with this step vector."""
+    ends = {}
+    for end in "01":
+        position = hexgrid.grid_position(F.col(f"x{end}"), F.col(f"y{end}"), F.col("res"), step)
+        ends |= zip((f"u{end}", f"v{end}"), position)
     row = [*keys, "res", "r"]
-    cells = _fill_rows(_cells_passed(_pieces_by_row(edges), row), row)
+    cells = _fill_rows(_cells_passed(_pieces_by_row(edges.withColumns(ends)), row), row)
     return cells.select(*keys, "res", "q", "r", "w_isect").where(F.col("w_isect") > MIN_OVERLAP)
 
 
@@ -46,15 +60,10 @@ def _pieces_by_row(edges: DataFrame) -> DataFrame:
     A piece runs from (s0, t0) to (s1, t1), relative to the centre of the row's cell 0. The
     hexagons' half width goes linearly from h0 to h1 meanwhile.
     """
-    ends = {}
-    for end in "01":
-        position = hexgrid.grid_position(F.col(f"x{end}"), F.col(f"y{end}"), F.col("res"))
-        ends |= zip((f"u{end}", f"v{end}"), position)
     rows = "sequence(int(floor(least(v0, v1) + 1 / 3)), int(floor(greatest(v0, v1) + 2 / 3)))"
     bands = "array((-2 / 3, -1 / 3), (-1 / 3, 1 / 3), (1 / 3, 2 / 3))"
     return (
-        edges.withColumns(ends)
-        .selectExpr("*", f"explode({rows}) AS r")
+        edges.selectExpr("*", f"explode({rows}) AS r")
         .selectExpr("*", "v0 - r AS rise0", "v1 - r AS rise1", f"inline({bands}) AS (low, high)")
         .selectExpr("*", *(f"greatest(low, least(high, rise{end})) AS t{end}" for end in "01"))
         .where("t0 != t1")

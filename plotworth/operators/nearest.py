@@ -17,13 +17,12 @@ from plotworth.staging import checkpointed, join_side, lookup, observed, row_byt
 
 N_COMPARABLES = 5
 COMPARABLE_METRES = 1000.0
-SITES_PER_SQUARE = 32
+SITES_PER_SQUARE = 64
 # A power of two, so that squares nest exactly in floating point.
 DIVISIONS = 4
 
-
-def _square(side: float) -> Column:
-    return F.struct(*(F.floor(F.col(f"site_{axis}") / side).alias(axis) for axis in "xy"))
+# The square that a site is in, and the one of the step before that holds it.
+_SQUARE, _OUTER = ["square_x", "square_y"], ["outer_x", "outer_y"]
 
 
 def _length(dx: str, dy: str) -> Column:
@@ -45,69 +44,60 @@ def nearest_join(
     Ties go to the smaller site key.
     """
     payload = [name for name in sites.columns if name not in ("x", "y")]
-    sites_per_square = max(sites_per_square, k)
     # Of the sites at one very point, only the first k can be anyone's neighbours.
     rank = F.row_number().over(Window.partitionBy("x", "y").orderBy(site_key))
-    sites = sites.withColumn("rank", rank).where(F.col("rank") <= k)
-    sites = sites.selectExpr(*payload, "x AS site_x", "y AS site_y")
+    sites = sites.withColumn("rank", rank).where(F.col("rank") <= k).selectExpr(*payload, "x AS site_x", "y AS site_y")
 
     search = queries.select(query_key, "x", "y", F.lit(float(radius)).alias("reach"))
-    steps = F.expr(f"array({', '.join(f'({dx}, {dy})' for dx in (-1, 0, 1) for dy in (-1, 0, 1))})")
-    around = [(F.floor(F.col(axis) / radius) + F.col(f"d{axis}")).alias(axis) for axis in "xy"]
     state = search.columns
-    search = search.select("*", F.inline(steps).alias("dx", "dy"))
-    search = search.select(*state, F.struct(*around).alias("within"))
+    for axis, outer in zip("xy", _OUTER):
+        own = F.floor(F.col(axis) / radius)
+        search = search.withColumn(outer, F.explode(F.sequence(own - 1, own + 1)))
 
-    pairs, outer, side = [], radius, radius
+    pairs, sides, crowded = [], (radius, radius), F.col("n") > max(sites_per_square, k)
     while True:
-        sites, seen = observed(sites.withColumn("square", _square(side)), n_bytes=F.sum(row_bytes(sites)))
-        site_side = join_side(sites, 2 * (seen["n_bytes"] or 0))
-        squares, most = _summarise_squares(sites, outer)
-        visits = _within_reach(search.join(squares, "within"), query_key, k).select(*state, "square", "n")
-        if most <= sites_per_square:
-            pairs.append(visits.join(site_side, "square"))
+        sites, squares, any_crowded = _divide(sites, *sides, crowded)
+        visits = _within_reach(search.join(squares, _OUTER), query_key, k).select(*state, *_SQUARE, "n")
+        if not any_crowded:
+            pairs.append(visits.join(sites, _SQUARE))
             break
-        visits, crowded = checkpointed(visits), F.col("n") > sites_per_square
-        pairs.append(visits.where(~crowded).join(site_side, "square"))
-        search = visits.where(crowded).select(*state, F.col("square").alias("within"))
-        sites = sites.join(squares.where(crowded), "square", "left_semi").drop("square")
-        outer, side = side, side / DIVISIONS
-
-    candidates = reduce(DataFrame.unionByName, pairs)
-    candidates = candidates.withColumn("distance", _length("site_x - x", "site_y - y"))
+        visits = checkpointed(visits)
+        pairs.append(visits.where(~crowded).join(sites, _SQUARE))
+        search = visits.where(crowded).drop("n").withColumnsRenamed(dict(zip(_SQUARE, _OUTER)))
+        sites, sides = sites.join(squares.where(crowded), _SQUARE, "left_semi"), (sides[1], sides[1] / DIVISIONS)
+
+    candidates = reduce(DataFrame.unionByName, pairs).withColumn("distance", _length("site_x - x", "site_y - y"))
     nearness = F.row_number().over(Window.partitionBy(query_key).orderBy("distance", site_key))
     ranked = candidates.where("distance <= reach").withColumn("nearness", nearness)
     return ranked.where(F.col("nearness") <= k).select(query_key, "nearness", *payload, "distance")
 
 
-def _summarise_squares(sites: DataFrame, outer: float) -> tuple[DataFrame, int]:
-    """Count and envelope per square, with the outer square it lies `within`; and the greatest count."""
+def _divide(sites: DataFrame, outer_side: float, side: float, crowded: Column) -> tuple[DataFrame, DataFrame, bool]:
+    """Put sites in squares. Returns them, the squares' counts and envelopes, and whether any is crowded."""
+
+    def place(names: list[str], width: float) -> dict[str, Column]:
+        return {name: F.floor(F.col(f"site_{axis}") / width) for name, axis in zip(names, "xy")}
+
+    sites = sites.withColumns(place(_SQUARE, side))
+    sites, of_sites = observed(sites, n_bytes=F.sum(row_bytes(sites)))
     bounds = [F.expr(f"{end}(site_{axis}) AS {axis}{end}") for end in ("min", "max") for axis in "xy"]
-    squares = sites.groupBy(_square(outer).alias("within"), "square").agg(F.count("*").alias("n"), *bounds)
-    squares, seen = observed(squares, most=F.max("n"), n_bytes=F.sum(row_bytes(squares)))
-    return join_side(squares, seen["n_bytes"] or 0), seen["most"] or 0
+    members = sites.withColumns(place(_OUTER, outer_side)).groupBy(*_OUTER, *_SQUARE)
+    squares = members.agg(F.count("*").alias("n"), *bounds)
+    squares, seen = observed(squares, n_crowded=F.count_if(crowded), n_bytes=F.sum(row_bytes(squares)))
+    return join_side(sites, of_sites["n_bytes"] or 0), join_side(squares, seen["n_bytes"] or 0), seen["n_crowded"] > 0
 
 
 def _within_reach(visits: DataFrame, query_key: str, k: int) -> DataFrame:
-    """Shrink each query's `reach` to where k sites certainly lie, and drop the squares beyond it."""
-    visits = visits.withColumns(
-        {
-            "nearest": _length(*(f"greatest({a}min - {a}, {a} - {a}max, 0)" for a in "xy")),
-            "farthest": _length(*(f"greatest({a}max - {a}, {a} - {a}min)" for a in "xy")),
-        }
-    ).where("nearest <= reach")
-    query = Window.partitionBy(query_key)
-    visits = visits.withColumn("certain", F.sum("n").over(query.orderBy("farthest")))
-    enough = F.min(F.when(F.col("certain") >= k, F.col("farthest"))).over(query)
-    return visits.withColumn("reach", F.least("reach", enough)).where("nearest <= reach")
+    """Shrink each query's `reach` to the far corner of a square with k sites, and drop the squares beyond."""
+    nearest = _length(*(f"greatest({axis}min - {axis}, {axis} - {axis}max, 0)" for axis in "xy"))
+    farthest = _length(*(f"greatest({axis}max - {axis}, {axis} - {axis}min)" for axis in "xy"))
+    bound = F.least("reach", F.when(F.col("n") >= k, farthest))
+    visits = visits.withColumns({"nearest": nearest, "reach": bound}).where("nearest <= reach")
+    return visits.withColumn("reach", F.min("reach").over(Window.partitionBy(query_key))).where("nearest <= reach")
 
 
 def comparable_sales(
-    probes: DataFrame,
-    sales: DataFrame,
-    points: DataFrame,
-    k: int = N_COMPARABLES,
-    metres: float = COMPARABLE_METRES,
+    probes: DataFrame, sales: DataFrame, points: DataFrame, k: int = N_COMPARABLES, metres: float = COMPARABLE_METRES
 ) -> DataFrame:
     """For each distinct probe on the globe, the latest sale of each of the k nearest sold parcels."""
     sale = F.struct("transaction_date", "record_id", "property_type", "price_m2")
@@ -119,5 +109,4 @@ def comparable_sales(
     queries = project_points(possible.select("probe_id", "lon", "lat").distinct())
     # The point opposite the plane's centre has no finite image, and no parcel near it either.
     queries = queries.where("abs(x) + abs(y) < double('inf')")
-    nearest = nearest_join(queries, sites, "probe_id", "fid", k, metres)
-    return nearest.withColumnRenamed("distance", "distance_m")
+    return nearest_join(queries, sites, "probe_id", "fid", k, metres).withColumnRenamed("distance", "distance_m")

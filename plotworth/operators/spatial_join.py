@@ -1,7 +1,7 @@
 """Spatial joins as equi-joins on the squares of several grids.
 
 Boxes are sorted into tiers by size, and each tier has a grid whose squares are about that size. Two
-boxes meet on the grid of the larger one, where each covers nine squares at most. So a country and a
+boxes meet on the grid of the larger one, where each covers four squares at most. So a country and a
 garden shed can share a table, no row is copied often, and a square pairs only what lies close.
 
 Outlines take part as patches: rectangles with the few dozen edges that matter in them. A long
@@ -45,8 +45,8 @@ class BoxIndex:
 
 def index_boxes(rows: DataFrame) -> BoxIndex:
     """Prepare rows with a non-null struct `box` for any number of joins."""
-    half_extent = "greatest(box.xmax - box.xmin, box.ymax - box.ymin) / 2"
-    tier = F.expr(f"int(greatest(ceil(log({TIER_FACTOR}, {half_extent})), {FINEST_TIER}))")
+    extent = "greatest(box.xmax - box.xmin, box.ymax - box.ymin)"
+    tier = F.expr(f"int(greatest(ceil(log({TIER_FACTOR}, {extent})), {FINEST_TIER}))")
     side = f"pow({TIER_FACTOR}, tier)"
     spans = (f"(floor(box.{axis}max / {side}) - floor(box.{axis}min / {side}) + 1)" for axis in "xy")
     tiered, seen = observed(

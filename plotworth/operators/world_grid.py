@@ -1,4 +1,4 @@
-"""H3 cell ids for points, as column arithmetic, so that cell tables can be shared with other tools.
+"""H3 cell ids for points and polygons, as column arithmetic, so that cell tables can be shared with other tools.
 
 H3 lays the same aperture-7 pattern as `functions.hexgrid` on each face of an icosahedron. An id is a
 base cell followed by one digit per resolution, which names the step from parent to child.
@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotworth.functions import hexgrid
+from plotworth.functions.outlines import parts_on_faces
 from plotworth.functions.prices import RUN_DATE
 from plotworth.geometry import icosahedron
 from plotworth.geometry.icosahedron import CENTRE
 from plotworth.operators import surface
 from plotworth.operators.columns import with_fields
+from plotworth.operators.cover import cover_edges, usable_edges
+from plotworth.staging import staged
 
 # The digit for each direction counter-clockwise from a face's first axis, and the layout of an id.
 DIGITS = (4, 6, 2, 3, 1, 5)
@@ -77,23 +80,37 @@ def world_ancestor(cell: Column, res: Column) -> Column:
     return F.coalesce(header + cell.bitwiseAND((1 << _RES_SHIFT) - 1).bitwiseOR(unused), F.lit(0))
 
 
-def index_on_world_grid(points: DataFrame, resolutions: Sequence[int] = hexgrid.RESOLUTIONS) -> DataFrame:
-    """One row per point (`lon`, `lat`) and `res`, with its H3 id as the bigint `cell`."""
-    levels, res = range(1, max(resolutions) + 1), F.col("res")
-    rows = _on_faces(points).withColumn("res", F.explode(F.lit(list(resolutions))))
-    q, r = hexgrid.nearest_cell(*hexgrid.grid_position(F.col("face_x"), F.col("face_y"), res, _step))
-    climbed = _climb_to_base(rows.withColumns({"q": q, "r": r}), max(resolutions))
-
+def _with_ids(cells: DataFrame, finest: int) -> DataFrame:
+    """Replace `face`, `q` and `r` with the id `cell`."""
+    levels = range(1, finest + 1)
     leading = F.coalesce(*(F.expr(f"nullif(way{level}, {CENTRE})") for level in levels), F.lit(CENTRE))
-    position = climbed.withColumn("position", F.struct("q", "r", leading.alias("leading"))).drop("q", "r")
-    table = points.sparkSession.createDataFrame(pa.Table.from_pylist(list(icosahedron.base_cell_table())))
-    based = with_fields(position, F.col("position")).join(F.broadcast(table), ["face", "q", "r", "leading"])
+    climbed = _climb_to_base(cells, finest).withColumn("position", F.struct("face", "q", "r", leading.alias("leading")))
+    position = ["face", "q", "r", "leading"]
+    table = cells.sparkSession.createDataFrame(pa.Table.from_pylist(list(icosahedron.base_cell_table())))
+    based = with_fields(climbed.drop(*position), F.col("position")).join(F.broadcast(table), position)
 
     terms = [f"shiftleft(base, {_BASE_SHIFT})"]
     for level in levels:
         digit = f"if(way{level} = {CENTRE}, 0L, get(array{DIGITS}, int(way{level} + turn) % 6))"
         terms.append(f"shiftleft({digit}, {_BASE_SHIFT - _DIGIT_BITS * level})")
-    return based.select(*points.columns, "res", world_ancestor(F.expr(" + ".join(terms)), res).alias("cell"))
+    cell = world_ancestor(F.expr(" + ".join(terms)), F.col("res")).alias("cell")
+    return based.select(*(name for name in cells.columns if name not in position), cell)
+
+
+def index_on_world_grid(points: DataFrame, resolutions: Sequence[int] = hexgrid.RESOLUTIONS) -> DataFrame:
+    """One row per point (`lon`, `lat`) and `res`, with its H3 id as the bigint `cell`. Null points give none."""
+    rows = _on_faces(points).withColumn("res", F.explode(F.lit(list(resolutions))))
+    q, r = hexgrid.nearest_cell(*hexgrid.grid_position(F.col("face_x"), F.col("face_y"), F.col("res"), _step))
+    return _with_ids(rows.select(*points.columns, "res", "face", q.alias("q"), r.alias("r")), max(resolutions))
+
+
+def cover_on_world_grid(areas: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `cover_polygons`, on H3 cells. A cell that spans two faces adds up its shares on both.
+
+    Shares are those of a whole hexagon, so each of the twelve pentagons, all at sea, reaches 5/6.
+    """
+    by_face = cover_edges(usable_edges(areas, keys, parts_on_faces), [*keys, "face"], _step)
+    return _with_ids(by_face, hexgrid.MAX_RES).groupBy(*keys, "cell").agg(F.sum("w_isect").alias("w_isect"))
 
 
 def world_cell_text(cell: Column | str) -> Column:
@@ -102,10 +119,8 @@ def world_cell_text(cell: Column | str) -> Column:
 
 
 def world_price_surface(located: DataFrame, run_date: datetime.date = RUN_DATE) -> DataFrame:
-    """The price surface on H3 cells: res, cell, property_type, price_m2 and tx_count.
-
-    `located` is read twice and should be stored.
-    """
+    """The price surface on H3 cells: res, cell, property_type, price_m2 and tx_count."""
+    located = staged(located.select("lon", "lat", "transaction_date", "property_type", "price_m2"))
     judging_res = F.greatest(F.col("res") - surface.BOUNDS_LEVELS_UP, F.lit(hexgrid.MIN_RES))
     indexed = index_on_world_grid(surface.with_weight(located, run_date))
     indexed = indexed.withColumn("bounds_cell", world_ancestor(F.col("cell"), judging_res))

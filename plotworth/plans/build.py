@@ -119,10 +119,9 @@ class Build:
         build_cities(self.spark, self.data_dir, self.out_dir)
 
     def store_city_report(self) -> None:
-        largest = self.stored("cities")
         recent = filter_trailing_days(self.stored("transactions"), self.run_date)
-        pairs = cities.zone_sales(recent, Inputs(self.spark, self.data_dir).parcels(), largest)
-        report = store(cities.city_medians(pairs, largest), self.path("city_report"))
+        medians = cities.city_medians(recent, Inputs(self.spark, self.data_dir).parcels(), self.stored("cities"))
+        report = store(medians, self.path("city_report"))
         rows = report.orderBy(F.desc_nulls_last("population"), "name").take(cities.N_CITIES)
         lines = [report.columns, ["---"] * len(report.columns), *rows]
         log.info("city prices:\n%s", "\n".join(f"| {' | '.join(map(str, line))} |" for line in lines))

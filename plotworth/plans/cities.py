@@ -13,7 +13,6 @@ from plotworth.operators import cities
 from plotworth.operators.containment import median_prices_within
 from plotworth.operators.layers import with_measures
 from plotworth.operators.parcels import in_degrees
-from plotworth.operators.quantiles import median_by_type
 from plotworth.plans.steps import Inputs, output_folder
 from plotworth.sources.layers import write_layer
 from plotworth.staging import checkpointed
@@ -31,34 +30,30 @@ def build_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def city_price_report(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """Report last year's median prices around the ten largest cities, largest first."""
     inputs = Inputs(spark, data_dir)
-    largest = inputs.cities()
-    return cities.city_medians(cities.zone_sales(inputs.recent_sales(run_date), inputs.parcels(), largest), largest)
+    return cities.city_medians(inputs.recent_sales(run_date), inputs.parcels(), inputs.cities())
 
 
 def town_price_report(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """Report last year's median prices around every city and town, also those without sales."""
     inputs = Inputs(spark, data_dir)
     towns = checkpointed(inputs.inland_places(["city", "town"]))
-    pairs = cities.zone_sales(inputs.recent_sales(run_date), inputs.parcels(), towns)
-    report = towns.drop("lon", "lat").join(median_by_type(pairs, ["place_id"]), "place_id", "left")
-    return report.fillna(0, ["n_sales"])
+    medians = cities.zone_medians(inputs.recent_sales(run_date), inputs.parcels(), towns, ["place_id"])
+    return towns.drop("lon", "lat").join(medians, "place_id", "left").fillna(0, ["n_sales"])
 
 
 def city_price_history(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """Replay the city report for the first of every month of the last four years."""
     inputs = Inputs(spark, data_dir)
-    largest, last = inputs.cities(), run_date.replace(day=1)
-    pairs = cities.zone_sales(inputs.sales(), inputs.parcels(), largest)
-    history = cities.monthly_trailing_medians(pairs, last.replace(year=last.year - HISTORY_YEARS), last)
-    return cities.with_place_details(history, largest, "name")
+    city, last = ["place_id", "name"], run_date.replace(day=1)
+    sales = inputs.sales().join(cities.parcels_in_zones(inputs.parcels(), inputs.cities(), city), "parcel_id")
+    return cities.monthly_trailing_medians(sales, city, last.replace(year=last.year - HISTORY_YEARS), last)
 
 
 def city_distance_gradient(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """Show how last year's prices fall with each kilometre from the centre of the largest cities."""
     inputs = Inputs(spark, data_dir)
-    largest = inputs.cities()
-    rings = cities.medians_by_distance(inputs.recent_sales(run_date), inputs.parcel_points(), largest)
-    return cities.with_place_details(rings, largest, "name")
+    sales = inputs.recent_sales(run_date)
+    return cities.medians_by_distance(sales, inputs.parcel_points(), inputs.cities(), ["place_id", "name"])
 
 
 def shape_price_report(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:

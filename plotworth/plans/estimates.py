@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotworth.functions.prices import ESTIMATE_COLUMNS, RUN_DATE
 from plotworth.geometry.projections import DEGREES
-from plotworth.operators import area_reports, estimates, surface
+from plotworth.operators import area_reports, estimates, surface, world_grid
 from plotworth.operators.areas import AREA_KEY, LEVEL_RESOLUTIONS, LEVELS, register_areas
 from plotworth.operators.buildings import commune_incomes
 from plotworth.operators.cells import CELL
@@ -44,6 +44,18 @@ def estimate_levels_with_fallback(spark: SparkSession, data_dir: str) -> DataFra
     return priced.select(*PRICED_AREA_COLUMNS, "ancestors_maison", "ancestors_appartement")
 
 
+def estimate_levels_on_world_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price every area from the surface on H3 cells, to compare with figures that other tools make on them."""
+    inputs = Inputs(spark, data_dir)
+    areas, cells = concurrently(
+        spark,
+        lambda: checkpointed(inputs.areas()),
+        lambda: lookup(world_grid.world_price_surface(inputs.located_sales())),
+    )
+    cover = world_grid.cover_on_world_grid(estimates.at_level_resolution(areas), AREA_KEY)
+    return estimates.with_estimates(areas, cover.join(cells, "cell"), AREA_KEY).select(*PRICED_AREA_COLUMNS)
+
+
 def estimate_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per level how many areas have a price, and how far coarser cells move the prices."""
     return estimates.coverage_by_level(*_areas_and_surface(spark, data_dir))

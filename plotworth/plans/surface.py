@@ -17,7 +17,6 @@ from plotworth.operators.layers import with_measures
 from plotworth.plans.steps import Inputs, output_folder
 from plotworth.sources.layers import write_layer
 from plotworth.sources.tables import store
-from plotworth.staging import staged
 
 _ERRORS = "n_predicted", "mean_abs_error", "bias_ratio"
 
@@ -80,8 +79,7 @@ def build_world_cell_values(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: datetime.date = RUN_DATE
 ) -> DataFrame:
     """Store the price surface on H3 cells, for tools that join on those ids."""
-    columns = "lon", "lat", "transaction_date", "property_type", "price_m2"
-    located = staged(Inputs(spark, data_dir).located_sales().select(*columns))
+    located = Inputs(spark, data_dir).located_sales()
     values = world_grid.world_price_surface(located, run_date).withColumn("h3", world_grid.world_cell_text("cell"))
     return store(values, f"{output_folder(spark, out_dir)}/world_cell_values", ["res"])
 

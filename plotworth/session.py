@@ -25,6 +25,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+# On one machine, with small tasks, start-up costs outweigh the work: large memory pages take long to
+# clear, and a build has more generated classes than Spark keeps compiled by default.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 _supplied_contexts = weakref.WeakSet()
 _shipping_lock = threading.Lock()
@@ -32,7 +39,8 @@ _shipping_lock = threading.Lock()
 
 def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run in any other session."""
-    builder = SparkSession.builder.appName("plotworth").config(map={**SETTINGS, **(extra or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("plotworth").config(map={**SETTINGS, **local, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

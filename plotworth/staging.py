@@ -1,8 +1,8 @@
 """Keep intermediate results in the cluster's shared checkpoint folder, where they outlive executors.
 
-Every join in this package gets its smaller side from `lookup` or `join_side`. That side is computed
+A join whose key can be hot gets its derived side from `lookup` or `join_side`. That side is computed
 once and measured. If it fits under the session's broadcast threshold it is broadcast; otherwise both
-sides are plainly shuffled, which is the form in which adaptive execution splits hot keys.
+sides are plainly shuffled, which is the only form in which adaptive execution splits hot keys.
 """
 
 from __future__ import annotations
@@ -71,8 +71,14 @@ def lookup(df: DataFrame) -> DataFrame:
 
 def join_side(df: DataFrame, n_bytes: int) -> DataFrame:
     """Mark `df`, known to hold at most `n_bytes`, for a broadcast or else for a sort-merge join."""
-    fits = n_bytes <= _broadcast_threshold(df.sparkSession)
-    return df.hint("broadcast" if fits else "merge")
+    return df.hint("broadcast" if fits_broadcast(df.sparkSession, n_bytes) else "merge")
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether this size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return n_bytes <= int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def row_bytes(df: DataFrame) -> Column:
@@ -90,9 +96,3 @@ def _bytes(value: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"({2 * _WORD} + coalesce(octet_length({value}), 0L))"
     return f"{_WORD}L"
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit)

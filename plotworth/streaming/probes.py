@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from plotworth.functions.prices import ESTIMATE_COLUMNS
 from plotworth.operators.areas import AREA_KEY
 from plotworth.operators.map_lookup import areas_under, index_visible_areas
+from plotworth.operators.skew import first_of_each
 from plotworth.staging import lookup
 from plotworth.streaming.job import StreamJob
 
@@ -27,7 +28,7 @@ class PriceLookups(StreamJob):
         self.shown = lookup(estimates.select(*AREA_KEY, "name", *ESTIMATE_COLUMNS.values()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["probe_id"])
+        return first_of_each(stream, ["probe_id"])
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         # Each batch has a folder of its own, which a replay of that batch rewrites.

@@ -14,11 +14,11 @@ from plotworth.functions.prices import RUN_DATE, geometric_mean
 from plotworth.operators import surface
 from plotworth.operators.cells import project_points
 from plotworth.operators.changes import SURFACE_KEY, SURFACE_SCHEMA
-from plotworth.operators.cities import parcels_in_zones, with_place_details
+from plotworth.operators.cities import parcels_in_zones
 from plotworth.operators.parcels import parcel_points, parcel_rows
 from plotworth.operators.quantiles import median_by_type, price_counts
 from plotworth.operators.sales import SALE_IDENTITY, clean_sales, filter_trailing_days, with_parcel_id
-from plotworth.staging import lookup
+from plotworth.operators.skew import SaltedLookup, first_of_each
 from plotworth.streaming.job import AppendingJob, UpsertingJob
 
 # Outlier bounds are taken from the releases before this day, and then held fixed.
@@ -30,13 +30,14 @@ class FrozenMarket:
 
     def __init__(self, raw: DataFrame, cadastre: DataFrame, frozen_on: datetime.date = BOUNDS_FROZEN_ON):
         self.frozen_on = frozen_on
-        self.points = lookup(project_points(parcel_points(cadastre)))
         earlier = raw.where(F.col("release_date") < frozen_on)
+        points = project_points(parcel_points(cadastre).where(F.col("lon").isNotNull()))
+        self.points = SaltedLookup(points.drop("lon", "lat"), "parcel_id", clean_sales(earlier))
         self.bounds = surface.trimming_bounds(surface.index_sales(self.locate(earlier)))
 
     def locate(self, raw: DataFrame) -> DataFrame:
         """Clean deed lines and place them in the grid's plane."""
-        return surface.join_sales_parcels(clean_sales(raw), self.points)
+        return self.points.join(clean_sales(raw), spread_by="record_id")
 
 
 class CleanSales(AppendingJob):
@@ -84,7 +85,7 @@ class MonthlySales(UpsertingJob):
     key = "commune", "sale_month", "property_type"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        once = with_parcel_id(clean_sales(stream)).dropDuplicates(list(SALE_IDENTITY))
+        once = first_of_each(with_parcel_id(clean_sales(stream)).select(*SALE_IDENTITY, "price_m2"), SALE_IDENTITY)
         month = F.trunc("transaction_date", "month").alias("sale_month")
         return once.groupBy(commune_of("parcel_id").alias("commune"), month, "property_type").agg(
             F.count("*").alias("n_sales"),
@@ -98,7 +99,7 @@ class CityPrices(UpsertingJob):
 
     schema = """place_id string, name string, population bigint, n_sales bigint, price_all double,
         price_maison double, price_appartement double"""
-    key = ("place_id",)
+    key, city = ("place_id",), ("place_id", "name", "population")
 
     def __init__(
         self,
@@ -109,16 +110,15 @@ class CityPrices(UpsertingJob):
         run_date: datetime.date = RUN_DATE,
     ):
         super().__init__(spark, out_dir)
-        self.cities, self.run_date = cities, run_date
-        self.members = parcels_in_zones(parcel_rows(cadastre), cities)
+        self.run_date = run_date
+        self.members = parcels_in_zones(parcel_rows(cadastre), cities, self.city)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         recent = filter_trailing_days(clean_sales(stream), self.run_date)
-        return price_counts(recent.join(self.members, "parcel_id"), ["place_id", "property_type"])
+        return price_counts(recent.join(self.members, "parcel_id"), [*self.city, "property_type"])
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         def replace_report(counts: DataFrame, _: int) -> None:
-            medians = median_by_type(counts, ["place_id"])
-            self.table.replace(with_place_details(medians, self.cities, "name", "population"))
+            self.table.replace(median_by_type(counts, self.city))
 
         return rows.writeStream.outputMode("complete").foreachBatch(replace_report)
