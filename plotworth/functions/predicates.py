@@ -54,10 +54,11 @@ def boxes_meet(one: str, other: str) -> Column:
     return F.expr(" AND ".join(f"{a}.{axis}min <= {b}.{axis}max" for axis in "xy" for a, b in pairs))
 
 
-def box_within(inner: str, outer: str) -> Column:
-    """Whether one box lies in another, borders included."""
-    corners = (_in_box(outer, f"{inner}.x{end}", f"{inner}.y{end}") for end in ("min", "max"))
-    return F.expr(" AND ".join(corners))
+def box_within(inner: str, outer: str, strictly: bool = False) -> Column:
+    """Whether one box lies in another; if `strictly`, without touching its border."""
+    below = "<" if strictly else "<="
+    sides = (f"{outer}.{a}min {below} {inner}.{a}min AND {inner}.{a}max {below} {outer}.{a}max" for a in "xy")
+    return F.expr(" AND ".join(sides))
 
 
 def patch_contains(box: str, edges: str, x: str, y: str) -> Column:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from plotworth.geometry.arrays import as_points, index_pairs, run_starts
+from plotworth.geometry.arrays import as_points, group_any, index_pairs, run_starts
 
 # Relative error bound of a floating-point 2x2 determinant (Shewchuk 1997), rounded up.
 DETERMINANT_ERROR = 4e-16

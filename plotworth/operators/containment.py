@@ -104,7 +104,7 @@ def _judge_boxes(pairs: DataFrame) -> DataFrame:
     judged = with_computed(
         narrowed.drop("area_edges").withColumnRenamed("edges", "area_edges"),
         covered=predicates.patch_covers_box("area_box", "area_edges", "box"),
-        in_one_patch=predicates.box_within("box", "area_box"),
+        in_one_patch=predicates.box_within("box", "area_box", strictly=True),
     )
     return judged.where("NOT in_one_patch OR covered IS NOT FALSE")
 

@@ -105,7 +105,7 @@ def _fill_rows(passed: DataFrame, row: Sequence[str]) -> DataFrame:
         F.sum("onward").over(westward.rowsBetween(Window.unboundedPreceding, 0)).alias("depth"),
         F.lead("q").over(westward).alias("next_q"),
     )
-    stretch = "sequence(q, if(depth > 0.5D, coalesce(next_q + 1, q), q))"
-    return running.selectExpr(
-        *row, "own - onward + depth AS share", "depth", f"posexplode({stretch}) AS (step, q)"
-    ).withColumn("w_isect", F.expr("if(step = 0, share, rint(depth))"))
+    # Between passed cells the depth is a whole number, except along an edge that runs with the row.
+    stretch = f"sequence(q, if(depth > {MIN_OVERLAP}, coalesce(next_q + 1, q), q))"
+    cells = running.selectExpr(*row, "own - onward + depth AS share", "depth", f"posexplode({stretch}) AS (step, q)")
+    return cells.withColumn("w_isect", F.expr("if(step = 0, share, rint(depth * 1e12) / 1e12)"))

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from plotworth.session import ship_package
 from plotworth.staging import checkpointed, fits_broadcast, join_side, observed, row_bytes
 
+PARTS_PER_PARTITION = 8
+
 
 class SaltedLookup:
     """A table to join facts with on `key`: broadcast if it measures small, else with hot keys salted.
 
-    A key is hot if it holds more of `history` than one shuffle partition should. So there are fewer
-    hot keys than partitions, and only their rows of the table are copied, once per salt.
+    Each key of `history` gets enough salts for several of its parts to fit in one shuffle partition.
+    So the number of salted keys is bounded by the partitions, and only their rows of the table are copied.
     """
 
     def __init__(self, table: DataFrame, key: str, history: DataFrame):
@@ -24,7 +26,8 @@ class SaltedLookup:
         table, seen = observed(table, n_bytes=F.sum(row_bytes(table)))
         if not fits_broadcast(spark, seen["n_bytes"] or 0):
             counts, whole = observed(history.groupBy(key).count(), total=F.sum("count"))
-            fair_share = max(1, (whole["total"] or 0) / int(spark.conf.get("spark.sql.shuffle.partitions")))
+            n_parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+            fair_share = max(1, (whole["total"] or 0) / n_parts)
             salts = counts.select(key, F.ceil(F.col("count") / fair_share).alias("n_salts"))
             self.hot = F.broadcast(checkpointed(salts.where("n_salts > 1")))
             table = self._with_salt(table, "explode(sequence(0, coalesce(n_salts - 1, 0)))")

@@ -9,6 +9,7 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,8 +136,8 @@ class Build:
         path = self.path(PROGRESS_FILE)
         try:
             return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {}
-        except json.JSONDecodeError:
-            log.warning("%s was cut short; all stages run again", path)
+        except (json.JSONDecodeError, Py4JJavaError):
+            log.warning("%s cannot be read; all stages run again", path)
             return {}
 
     def _record_progress(self, finished: dict[str, str]) -> None:
