@@ -8,11 +8,24 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from plotworth.plans import build, buildings, cities, estimates, imports, land, maps, models, refresh, sales, surface
+from plotworth.plans import (
+    build,
+    buildings,
+    cities,
+    estimates,
+    imports,
+    land,
+    maps,
+    models,
+    refresh,
+    sales,
+    streams,
+    surface,
+)
 from plotworth.session import build_session
 from plotworth.sources.layers import Window
 
-JOB_MODULES = build, imports, sales, land, surface, estimates, maps, cities, buildings, models, refresh
+JOB_MODULES = build, imports, sales, land, surface, estimates, maps, cities, buildings, models, refresh, streams
 
 
 def jobs() -> dict[str, Callable]:

@@ -258,7 +258,8 @@ def parts_on_faces(geom: Column | str) -> Column:
             beyond_horizon = group_any(seen.point_row, np.isnan(seen.points), seen.n_rows)
             pieces, polygon = cut_to_triangle(seen.keep_points(~beyond_horizon[seen.point_row]), icosahedron.BASE_STEP)
             owners.append(polygon[pieces.point_row])
-            edges.append(_struct(**_edges_with_interior_on_left(pieces), face=np.full(len(owners[-1]), number, np.int32)))
+            on_face = np.full(len(pieces.points), number, np.int32)
+            edges.append(_struct(**_edges_with_interior_on_left(pieces), face=on_face))
         owner = np.concatenate(owners)
         by_polygon = _lists(owner, pa.concat_arrays(edges).take(np.argsort(owner)), batch.n_polygons)
         return _parts(batch, batch.project(projections.degrees_to_plane), edges=by_polygon)

@@ -1,4 +1,4 @@
-"""Linear regression per group, from one pass of means and covariances."""
+"""Linear regression per group, from one pass of sums and sums of products."""
 
 from __future__ import annotations
 
@@ -12,25 +12,28 @@ from pyspark.sql import functions as F
 
 from plotworth.functions.outlines import on_batches
 
-# A feature whose spread, or whose independence from the others, is below this counts as redundant.
-_NEGLIGIBLE = 1e-11
+# A feature whose relative variance, or whose independence from the others, is below this counts as redundant.
+_NEGLIGIBLE = 1e-10
 
 
-def _solve(n: int, means: list[float], upper: list[float], ridge: float) -> list[float] | None:
-    covariance = np.zeros((len(means), len(means)))
-    covariance[np.triu_indices(len(means))] = upper
-    covariance += np.triu(covariance, 1).T
-    among, with_target = covariance[:-1, :-1], covariance[:-1, -1]
-    among += np.eye(len(among)) * ridge / n
-    spread = np.sqrt(np.diag(among))
-    if not np.isfinite(covariance).all() or (spread <= _NEGLIGIBLE * np.abs(means[:-1])).any():
-        return None
-    if not ridge and np.linalg.eigvalsh(among / np.outer(spread, spread))[0] < _NEGLIGIBLE:
+def _solve(n: int, sums: list[float], products: list[float], ridge: float) -> list[float] | None:
+    means, moments = np.divide(sums, n), np.zeros((len(sums), len(sums)))
+    moments[np.triu_indices(len(sums))] = np.divide(products, n)
+    covariance = moments + np.triu(moments, 1).T - np.outer(means, means)
+    among, with_target = covariance[:-1, :-1] + np.eye(len(sums) - 1) * ridge / n, covariance[:-1, -1]
+    if not np.isfinite(covariance).all() or not (ridge or _independent(among, means[:-1])):
         return None
     slopes = np.linalg.solve(among, with_target)
     return [means[-1] - slopes @ means[:-1], *slopes]
 
 
+def _independent(covariance: np.ndarray, means: np.ndarray) -> bool:
+    variance = np.diag(covariance)
+    if (variance <= _NEGLIGIBLE * means**2).any():
+        return False
+    return np.linalg.eigvalsh(covariance / np.sqrt(np.outer(variance, variance)))[0] > _NEGLIGIBLE
+
+
 def fit_least_squares(
     df: DataFrame, by: Sequence[str], target: str, features: Sequence[str], ridge: float = 0.0
 ) -> DataFrame:
@@ -39,18 +42,18 @@ def fit_least_squares(
     They are null where the fit is not unique, which a positive `ridge` penalty on the slopes rules out.
     """
 
-    def solve_groups(counts: pa.Array, means: pa.Array, covariances: pa.Array) -> pa.Array:
-        groups = zip(counts.to_pylist(), means.to_pylist(), covariances.to_pylist())
+    def solve_groups(counts: pa.Array, sums: pa.Array, products: pa.Array) -> pa.Array:
+        groups = zip(counts.to_pylist(), sums.to_pylist(), products.to_pylist())
         return pa.array([_solve(*group, ridge) for group in groups], pa.list_(pa.float64()))
 
     columns = [*features, target]
     pairs = combinations_with_replacement(columns, 2)
     moments = df.groupBy(*by).agg(
         F.count("*").alias("n"),
-        F.array(*map(F.avg, columns)).alias("means"),
-        F.array(*(F.covar_pop(*pair) for pair in pairs)).alias("covariances"),
+        F.array(*(F.expr(f"sum(double({name}))") for name in columns)).alias("sums"),
+        F.array(*(F.expr(f"sum(double({a}) * {b})") for a, b in pairs)).alias("products"),
     )
-    solved = on_batches(solve_groups, "array<double>", "n", "means", "covariances")
+    solved = on_batches(solve_groups, "array<double>", "n", "sums", "products")
     return moments.select(*by, "n", solved.alias("coefficients"))
 
 

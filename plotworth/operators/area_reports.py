@@ -15,6 +15,7 @@ from plotworth.operators.buildings import income_lookup
 from plotworth.operators.estimates import by_property_type, lookup_cell_values, overlap_geomean
 from plotworth.operators.quantiles import median_price, price_counts
 from plotworth.operators.spatial_join import index_outlines, points_within
+from plotworth.session import concurrently
 from plotworth.staging import checkpointed, lookup
 
 N_DEAREST = 10
@@ -39,17 +40,19 @@ def affordability(communes: DataFrame, incomes: DataFrame) -> DataFrame:
     return joined.drop("commune").withColumns(bought)
 
 
-def medians_inside(areas: DataFrame, sales: DataFrame, points: DataFrame) -> DataFrame:
-    """Per area and property type, the median price of the sales whose parcel's point is inside it.
+def medians_inside(areas: DataFrame, located: DataFrame) -> DataFrame:
+    """Per area and property type, the median price of the located sales whose point is inside it.
 
-    Each sold parcel is looked up once, however often it was sold.
+    Each point is looked up once, however many parcels and sales share it.
     """
-    counts = checkpointed(price_counts(sales, ["parcel_id", "property_type"]))
-    sold = points.select("parcel_id", "lon", "lat").join(counts, "parcel_id", "left_semi")
-    inside = points_within(sold, index_outlines(areas.select(*AREA_KEY, "geom")))
-    members = lookup(inside.groupBy("parcel_id", *AREA_KEY).count())
-    pairs = counts.join(members, "parcel_id").withColumn("n", F.col("n") * F.col("count"))
-    return median_price(pairs, [*AREA_KEY, "property_type"])
+    spot = ["lon", "lat"]
+    counts, index = concurrently(
+        areas.sparkSession,
+        lambda: checkpointed(price_counts(located, [*spot, "property_type"])),
+        lambda: index_outlines(areas.select(*AREA_KEY, "geom")),
+    )
+    members = lookup(points_within(counts.select(spot).distinct(), index))
+    return median_price(counts.join(members, spot), [*AREA_KEY, "property_type"])
 
 
 def against_estimates(medians: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotworth.operators.columns import translated
 from plotworth.operators.parcels import in_degrees, register_objects
 from plotworth.operators.spatial_join import BoxIndex, index_outlines, touching
 from plotworth.session import concurrently
@@ -40,11 +40,6 @@ ADMIN_LAYERS = {"country": "country", "regions": "region", "departements": "depa
 REGISTER_TYPES = {"communes": "commune", "sections": "section"}
 
 
-def translated(column: str, values: Mapping) -> Column:
-    """Look a column up in a small fixed mapping; null where it has no entry."""
-    return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in values.items()))
-
-
 def level_setting(field: str) -> Column:
     """A field of `Level` for the column `level`."""
     return translated("level", {name: getattr(level, field) for name, level in LEVELS.items()})
@@ -73,27 +68,22 @@ def register_areas(cadastre: DataFrame, *keep: str, level: str | None = None) ->
     return conform_areas(objects, translated("type_objet", types), F.col("id"), F.col("nom"), *keep)
 
 
-def all_areas(admin: DataFrame, cadastre: DataFrame, postcodes: DataFrame) -> DataFrame:
-    """All six levels as level, fid, id, name and `geom` in degrees. Nothing is clipped or repaired.
+def postcode_areas(features: DataFrame) -> DataFrame:
+    """The postcodes, each named after its main commune."""
+    return conform_areas(features, F.lit("postcode"), F.col("code_postal"), F.col("nom_de_la_commune"))
+
+
+def inland_areas(admin: DataFrame, register: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """Stack the conformed sources into the six levels. Nothing is clipped, repaired or merged.
 
     The sources also cover overseas territories. So regions and departments must touch the country,
     and postcodes must touch a department that does.
     """
-    admin = admin_areas(admin)
-    postcodes = conform_areas(
-        postcodes, F.lit("postcode"), F.col("code_postal"), F.col("nom_de_la_commune")
-    )
     (inland, departments), postcode_patches = concurrently(
-        admin.sparkSession,
-        lambda: _inland(admin),
-        lambda: index_outlines(postcodes.select(*AREA_KEY, "geom")),
-    )
-    served = lookup(touching(postcode_patches, departments))
-    return (
-        admin.join(inland, AREA_KEY, "left_semi")
-        .unionByName(register_areas(cadastre))
-        .unionByName(postcodes.join(served, AREA_KEY, "left_semi"))
+        admin.sparkSession, lambda: _inland(admin), lambda: index_outlines(postcodes.select(*AREA_KEY, "geom"))
     )
+    served = postcodes.join(touching(postcode_patches, departments), AREA_KEY, "left_semi")
+    return admin.join(inland, AREA_KEY, "left_semi").unionByName(register).unionByName(served)
 
 
 def _inland(admin: DataFrame) -> tuple[DataFrame, BoxIndex]:

@@ -31,22 +31,20 @@ def prediction_errors(
     surface = survivors.groupBy("cell", "property_type").agg(F.array(*means.values()).alias("predicted"))
     tested = indexed.where(~is_earlier).join(lookup(surface), ["cell", "property_type"], "left")
 
-    scores = []
+    scores, n_predicted = [], F.when(F.col("predicted").isNotNull(), F.col("n")).otherwise(0)
     for place, label in enumerate(means):
         error = F.ln(F.col("predicted")[place] / F.col("price_m2"))
-        summary = F.avg(F.abs(error)).alias("mean_abs_error"), F.exp(F.avg(error)).alias("bias_ratio")
-        scores.append(F.struct(F.lit(label).alias(name), *summary))
+        size, bias = weighted_mean(F.abs(error), n_predicted), F.exp(weighted_mean(error, n_predicted))
+        scores.append(F.struct(F.lit(label).alias(name), size.alias("mean_abs_error"), bias.alias("bias_ratio")))
     totals = tested.groupBy("res", "property_type").agg(
-        F.count("*").alias("n_test"),
-        F.count("predicted").alias("n_predicted"),
-        F.array(*scores).alias("scores"),
+        F.sum("n").alias("n_test"), F.sum(n_predicted).alias("n_predicted"), F.array(*scores).alias("scores")
     )
     return totals.select("*", F.inline("scores")).drop("scores")
 
 
 def compare_means(placed: DataFrame, test_from: datetime.date = TEST_FROM) -> DataFrame:
     """The errors of the geometric and of the arithmetic mean, by `mean_kind`."""
-    price, weight = F.col("price_m2"), decay_weight("transaction_date", test_from)
+    price, weight = F.col("price_m2"), decay_weight("transaction_date", test_from) * F.col("n")
     means = {"geometric": geometric_mean(price, weight), "arithmetic": weighted_mean(price, weight)}
     return prediction_errors(placed, means, "mean_kind", test_from)
 
@@ -56,7 +54,7 @@ def compare_rates(
 ) -> DataFrame:
     """The errors of the geometric mean under several decay rates, by `rate_per_100k`."""
     means = {
-        rate: geometric_mean("price_m2", decay_weight("transaction_date", test_from, rate / 100_000))
+        rate: geometric_mean("price_m2", decay_weight("transaction_date", test_from, rate / 100_000) * F.col("n"))
         for rate in rates
     }
     return prediction_errors(placed, means, "rate_per_100k", test_from).where("n_predicted > 0")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotworth.functions.parsing import commune_of
-from plotworth.operators.areas import translated
+from plotworth.operators.columns import translated
 from plotworth.operators.quantiles import median_of_ratios, median_price, price_counts
 from plotworth.session import concurrently
 from plotworth.staging import checkpointed, lookup

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,25 @@ CELL = ["res", "q", "r"]
 ANCESTOR = ["ancestor_res", "ancestor_q", "ancestor_r"]
 
 
+# Building a long expression takes hundreds of calls into the JVM, so those used by every job are kept.
+@cache
+def _projected(projection: Callable) -> Column:
+    return F.struct(*projection(F.col("lon"), F.col("lat"), F))
+
+
+@cache
+def _cell_of_point() -> dict[str, Column]:
+    return dict(zip("qr", hexgrid.nearest_cell(*hexgrid.grid_position(F.col("x"), F.col("y"), F.col("res")))))
+
+
 def project_points(points: DataFrame, projection: Callable = degrees_to_plane) -> DataFrame:
     """Add `x` and `y` to rows with `lon` and `lat`, by default in the grid's plane."""
-    x, y = projection(F.col("lon"), F.col("lat"), F)
-    return with_fields(points.withColumn("xy", F.struct(x, y)), F.col("xy"), "x", "y").drop("xy")
+    return with_fields(points.withColumn("xy", _projected(projection)), F.col("xy"), "x", "y").drop("xy")
 
 
 def index_points(points: DataFrame, resolutions: Iterable[int] = hexgrid.RESOLUTIONS) -> DataFrame:
     """One row per point (`x`, `y` in the grid's plane) and resolution, with the cell that holds it."""
-    rows = points.withColumn("res", F.explode(F.lit(list(resolutions))))
-    q, r = hexgrid.nearest_cell(*hexgrid.grid_position(F.col("x"), F.col("y"), F.col("res")))
-    return rows.withColumns({"q": q, "r": r})
+    return points.withColumn("res", F.explode(F.lit(list(resolutions)))).withColumns(_cell_of_point())
 
 
 def cell_ancestors(cells: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def flatten_places(places: DataFrame, *keep: str) -> DataFrame:
 
 def first_feature(layer: DataFrame) -> DataFrame:
     """The feature with the smallest fid: of a country, its mainland."""
-    return layer.orderBy("fid").limit(1)
+    return layer.agg(F.min_by(F.struct("*"), "fid").alias("first")).dropna().select("first.*")
 
 
 def inland_places(

@@ -1,11 +1,18 @@
-"""Add costly columns so that Spark computes them once."""
+"""Small helpers for adding columns."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def translated(column: str, values: Mapping) -> Column:
+    """Look a column up in a small fixed mapping; null where it has no entry."""
+    return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in values.items()))
+
+
 def with_fields(df: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add the fields of a struct as columns, under their own names or under `names`.
 

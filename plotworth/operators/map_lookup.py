@@ -28,7 +28,7 @@ def index_visible_areas(areas: DataFrame) -> BoxIndex:
 def areas_under(probes: DataFrame, visible: BoxIndex, keep: Sequence[str] = ()) -> DataFrame:
     """Per distinct `probe_id`, its `level` and the smallest `fid` strictly around it there, or null."""
     level = level_at_zoom(F.col("zoom")).alias("level")
-    points = probes.select("probe_id", *keep, level, "lon", "lat")
+    points = probes.select("probe_id", *keep, level, "lon", "lat").distinct()
     matches = points_within(points, visible, on=["level"], how="left")
     return matches.groupBy("probe_id", *keep, "level").agg(F.min("fid").alias("fid"))
 

@@ -7,40 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotworth.staging import lookup, observed
+from plotworth.staging import join_side, observed, row_bytes
 
 BLOCK_BITS = 17
 
 
 def assign_row_ids(
-    df: DataFrame,
-    order_by: str,
-    name: str,
-    partition_by: Sequence[str] = (),
-    block_bits: int = BLOCK_BITS,
+    df: DataFrame, order_by: str, name: str, partition_by: Sequence[str] = (), block_bits: int = BLOCK_BITS
 ) -> DataFrame:
     """Add `name`, counting from 1 without gaps by an ascending bigint that is unique per partition.
 
-    Rows are counted per block of key values and numbered within their block. Being unique, the keys
-    cannot crowd a block, and the numbers depend on the data alone, also when tasks are retried.
+    Rows are numbered within blocks of key values, and the blocks' counts are summed up in the same way.
+    Being unique, keys cannot crowd a block. The numbers depend on the data alone, also when tasks are retried.
     """
     return _running_total(df, F.col(order_by), F.lit(1), name, list(partition_by), block_bits)
 
 
 def _running_total(
-    df: DataFrame, key: Column, size: Column, name: str, groups: list[str], bits: int
+    df: DataFrame, key: Column, size: Column, name: str, groups: list[str], bits: int, one_block: bool = False
 ) -> DataFrame:
     block, count, total = (f"{name}_{part}" for part in ("block", "count", "total"))
     rows = df.withColumn(block, F.shiftright(key, bits))
-    blocks, seen = observed(rows.groupBy(*groups, block).agg(F.sum(size).alias(count)), n=F.count("*"))
-
-    def up_to_here(partition: list[str], order: Column | str):
-        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-
-    if seen["n"] <= 1 << bits:
-        blocks = F.broadcast(blocks.withColumn(total, F.sum(count).over(up_to_here(groups, block))))
-    else:
-        blocks = lookup(_running_total(blocks, F.col(block), F.col(count), total, groups, bits))
-    within_block = rows.withColumn(name, F.sum(size).over(up_to_here([*groups, block], key)))
+    up_to_here = Window.partitionBy(*groups, block).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    within_block = rows.withColumn(name, F.sum(size).over(up_to_here))
+    if one_block:
+        return within_block.drop(block)
+
+    blocks = rows.groupBy(*groups, block).agg(F.sum(size).alias(count))
+    blocks, seen = observed(blocks, first=F.min(block), last=F.max(block), n_bytes=F.sum(row_bytes(blocks) + 8))
+    first, last, n_bytes = (seen[metric] or 0 for metric in ("first", "last", "n_bytes"))
+    blocks = _running_total(blocks, F.col(block) - first, F.col(count), total, groups, bits, last - first < 1 << bits)
     number = F.col(total) - F.col(count) + F.col(name)
-    return within_block.join(blocks, [*groups, block]).select(number.alias(name), *df.columns)
+    return within_block.join(join_side(blocks, n_bytes), [*groups, block]).select(number.alias(name), *df.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,36 +11,60 @@ from pyspark.sql import functions as F
 from plotworth.functions.prices import PROPERTY_TYPES, of_type
 from plotworth.staging import checkpointed, lookup
 
-MEDIAN_COLUMNS = ("price_all", *(f"price_{kind.lower()}" for kind in PROPERTY_TYPES))
 BANDS_PER_E_FOLD = 4096
 
 
+def copies(sales: DataFrame) -> Column:
+    """How many sales each row stands for: its `n`, or one if there is no such column."""
+    return F.col("n") if "n" in sales.columns else F.lit(1)
+
+
 def price_counts(sales: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """Count sales per group and `price_m2` as `n`; rows that have an `n` stand for that many.
+    """Count sales per group and `price_m2` as `n`.
 
     Clean prices are whole euros in a fixed range. However many sales a group holds, it shrinks to
     fewer than 50,000 rows, and the counting is spread over as many keys.
     """
-    size = F.sum("n") if "n" in sales.columns else F.count("*")
-    return sales.groupBy(*keys, "price_m2").agg(size.alias("n"))
+    return sales.groupBy(*keys, "price_m2").agg(F.sum(copies(sales)).alias("n"))
+
+
+class Quantile(NamedTuple):
+    """The price at a share of the way through the sales that the column `counted_by` counts."""
+
+    share: float
+    counted_by: str = "n"
+
+
+def price_quantiles(counts: DataFrame, keys: Sequence[str], **wanted: Quantile) -> DataFrame:
+    """Per group of `price_counts`, `n_sales` and exact, linearly interpolated quantiles."""
+    in_order = Window.partitionBy(*keys).orderBy("price_m2")
+    frames = {"so_far": Window.currentRow, "total": Window.unboundedFollowing}
+    running = {
+        f"{size}_{name}": F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, end))
+        for size in sorted({quantile.counted_by for quantile in wanted.values()})
+        for name, end in frames.items()
+    }
 
+    def value(share: float, size: str) -> Column:
+        position = f"({share}D * ({size}_total - 1))"
+        low, high = (f"min(if({size}_so_far > {end}({position}), price_m2, NULL))" for end in ("floor", "ceil"))
+        return F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position}))")
 
-def _median(price: Column | str) -> Column:
-    return F.percentile(price, 0.5, F.col("n"))
+    values = [value(*quantile).alias(name) for name, quantile in wanted.items()]
+    return counts.withColumns(running).groupBy(*keys).agg(F.sum("n").alias("n_sales"), *values)
 
 
 def median_price(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, `n_sales` and the exact `median_price_m2`."""
-    counts = price_counts(sales, keys).groupBy(*keys)
-    return counts.agg(F.sum("n").alias("n_sales"), _median("price_m2").alias("median_price_m2"))
+    return price_quantiles(price_counts(sales, keys), keys, median_price_m2=Quantile(0.5))
 
 
 def median_by_type(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, `n_sales` and the exact median price overall, of houses and of apartments."""
-    prices = ["price_m2", *(of_type(kind, F.col("price_m2")) for kind in PROPERTY_TYPES)]
-    medians = [_median(price).alias(name) for price, name in zip(prices, MEDIAN_COLUMNS)]
-    counts = price_counts(sales, [*keys, "property_type"]).groupBy(*keys)
-    return counts.agg(F.sum("n").alias("n_sales"), *medians)
+    sizes = {kind.lower(): of_type(kind, F.col("n")) for kind in PROPERTY_TYPES}
+    counts = price_counts(sales, [*keys, "property_type"]).withColumns(sizes)
+    by_type = {f"price_{kind}": Quantile(0.5, kind) for kind in sizes}
+    return price_quantiles(counts, keys, price_all=Quantile(0.5), **by_type)
 
 
 def median_of_ratios(counted: DataFrame, keys: Sequence[str], ratio: str, name: str) -> DataFrame:

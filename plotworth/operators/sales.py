@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,27 +41,28 @@ PARCEL_ID_LENGTH = 14
 _LOCATION_FIELDS = ("code_departement", "code_commune", "prefixe_de_section", "section", "no_plan")
 
 
+@cache
+def _number(field: str, strip_all: bool) -> Column:
+    return parsing.whole_number(F.col(field), strip_all)
+
+
 def parse_sales(raw: DataFrame, strip_all: bool = False, pad_section: bool = False) -> DataFrame:
     """Add the typed `SALE_COLUMNS` to raw deed lines.
 
     The options are those of `parsing.whole_number` and `parsing.parcel_key`.
     """
-
-    def number(field: str) -> Column:
-        return parsing.whole_number(F.col(field), strip_all)
-
     typed = with_computed(
         raw,
         parcel_id=parsing.parcel_key(*map(F.col, _LOCATION_FIELDS), pad_section),
         transaction_date=parsing.calendar_day(F.col("date_mutation")),
-        price_eur=number("valeur_fonciere"),
-        built_area_m2=number("surface_reelle_bati"),
-        main_rooms=number("nombre_pieces_principales"),
+        price_eur=_number("valeur_fonciere", strip_all),
+        built_area_m2=_number("surface_reelle_bati", strip_all),
+        main_rooms=_number("nombre_pieces_principales", strip_all),
     )
     return typed.withColumns(
         {
             "price_m2": parsing.unit_price("price_eur", "built_area_m2"),
-            "land_area_m2": number("surface_terrain"),
+            "land_area_m2": _number("surface_terrain", strip_all),
             "property_type": F.col("type_local"),
         }
     )
@@ -105,9 +106,9 @@ def clean_sales(
 def rejected_sales(raw: DataFrame) -> DataFrame:
     """The raw lines that `clean_sales` drops, with `first_reason` and all `reasons`."""
     failed = [F.when(passed, None).otherwise(name) for name, passed in sale_rules().items()]
-    reasons = F.concat_ws(",", *failed).alias("reasons")
-    rejected = parse_sales(raw).where(~_is_clean().eqNullSafe(True))
-    return rejected.select(*raw.columns, F.coalesce(*failed).alias("first_reason"), reasons)
+    judged = with_computed(parse_sales(raw), reasons=F.concat_ws(",", *failed))
+    first_reason = F.substring_index("reasons", ",", 1).alias("first_reason")
+    return judged.where(F.col("reasons") != "").select(*raw.columns, first_reason, "reasons")
 
 
 def recovered_sales(raw: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Hot keys in streams, where adaptive execution is not there to split them."""
+"""Hot keys that adaptive execution does not split: in streams, and in joins that are heavy on CPU, not bytes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotworth.session import ship_package
@@ -14,34 +14,47 @@ from plotworth.staging import checkpointed, fits_broadcast, join_side, observed,
 PARTS_PER_PARTITION = 8
 
 
-class SaltedLookup:
-    """A table to join facts with on `key`: broadcast if it measures small, else with hot keys salted.
+class HotKeys:
+    """The keys that hold too many of some rows, each with enough salts to cut it into harmless parts.
 
-    Each key of `history` gets enough salts for several of its parts to fit in one shuffle partition.
-    So the number of salted keys is bounded by the partitions, and only their rows of the table are copied.
+    A part is an eighth of a shuffle partition's fair share. So the number of hot keys, and of their
+    salts, is bounded by the number of partitions and not by the data.
     """
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        counts, seen = observed(rows.groupBy(*keys).count(), total=F.sum("count"))
+        n_parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts = F.ceil(F.col("count") / max(1, (seen["total"] or 0) / n_parts)).alias("n_salts")
+        self.salts = F.broadcast(checkpointed(counts.select(*keys, n_salts).where("n_salts > 1")))
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Give each row one `salt` of its key. It depends on the row alone, so a retried task agrees."""
+        return self._with_salt(facts, F.pmod(F.xxhash64(*facts.columns), F.coalesce("n_salts", F.lit(1))))
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Copy each row once for every `salt` of its key."""
+        return self._with_salt(table, F.expr("explode(sequence(0, coalesce(n_salts - 1, 0)))"))
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(self.salts, self.keys, "left").withColumn("salt", salt).drop("n_salts")
+
+
+class SaltedLookup:
+    """A table to join facts with on `key`: broadcast if it measures small, else salted as `history` suggests."""
+
     def __init__(self, table: DataFrame, key: str, history: DataFrame):
-        spark, self.key, self.hot = table.sparkSession, key, None
         table, seen = observed(table, n_bytes=F.sum(row_bytes(table)))
-        if not fits_broadcast(spark, seen["n_bytes"] or 0):
-            counts, whole = observed(history.groupBy(key).count(), total=F.sum("count"))
-            n_parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-            fair_share = max(1, (whole["total"] or 0) / n_parts)
-            salts = counts.select(key, F.ceil(F.col("count") / fair_share).alias("n_salts"))
-            self.hot = F.broadcast(checkpointed(salts.where("n_salts > 1")))
-            table = self._with_salt(table, "explode(sequence(0, coalesce(n_salts - 1, 0)))")
-        self.table = join_side(table, seen["n_bytes"] or 0)
-
-    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(self.hot, self.key, "left").withColumn("salt", F.expr(salt)).drop("n_salts")
-
-    def join(self, facts: DataFrame, spread_by: str) -> DataFrame:
-        """The inner join with `facts`, whose rows of a hot key are spread by the column `spread_by`."""
+        n_bytes = seen["n_bytes"] or 0
+        self.key = key
+        self.hot = None if fits_broadcast(table.sparkSession, n_bytes) else HotKeys(history, [key])
+        self.table = join_side(self.hot.replicate(table) if self.hot else table, n_bytes)
+
+    def join(self, facts: DataFrame) -> DataFrame:
+        """The inner join with `facts`, which may be a stream."""
         if self.hot is None:
             return facts.join(self.table, self.key)
-        salted = self._with_salt(facts, f"pmod(xxhash64({spread_by}), coalesce(n_salts, 1))")
-        return salted.join(self.table, [self.key, "salt"]).drop("salt")
+        return self.hot.spread(facts).join(self.table, [self.key, "salt"]).drop("salt")
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from plotworth.functions import predicates
 from plotworth.functions.outlines import patches_of
+from plotworth.operators.skew import HotKeys
 from plotworth.session import concurrently
-from plotworth.staging import join_side, lookup, observed, row_bytes
+from plotworth.staging import fits_broadcast, lookup, observed, row_bytes
 
 # The squares of tier t have side 4 ** t. In degrees the finest are about 100 m wide.
 TIER_FACTOR = 4
 FINEST_TIER = -5
+# A broadcast spares shuffling the other side once per grid, so an index may measure this many times the
+# session's broadcast threshold. A larger one is shuffled, with its crowded squares salted.
+BROADCAST_ALLOWANCE = 6
 
 _SQUARE = ("grid", "square_x", "square_y")
 
@@ -90,14 +94,18 @@ def _join_on_squares(
 ) -> DataFrame:
     grids = _on_grids(right.rows, right.tiers, left_tiers)
     squares = _on_squares(grids.where("if(of_right, tier = grid_tier, tier < grid_tier)"))
-    keys = [*_SQUARE, *on]
-    renamed = {name: f"area_{name}" for name in (*keys, "box", "edges")}
     payload = [name for name in right.rows.columns if name not in ("tier", *on)]
-    other = squares.select(*keys, *payload).withColumnsRenamed(renamed)
+    keys = [*_SQUARE, *on]
+    other = squares.select(*keys, *payload)
+    if fits_broadcast(left.sparkSession, right.n_bytes * (1 + len(left_tiers)) // BROADCAST_ALLOWANCE):
+        other = other.hint("broadcast")
+    else:
+        crowded = HotKeys(left, keys)
+        left, other, keys = crowded.spread(left), crowded.replicate(other).hint("merge"), [*keys, "salt"]
 
+    renamed = {name: f"area_{name}" for name in (*keys, "box", "edges")}
     same_square = F.expr(" AND ".join(f"{key} = area_{key}" for key in keys))
-    condition = reduce(operator.and_, conditions, same_square)
-    joined = left.join(join_side(other, right.n_bytes * (1 + len(left_tiers))), condition, how)
+    joined = left.join(other.withColumnsRenamed(renamed), reduce(operator.and_, conditions, same_square), how)
     gained = [] if how == "left_semi" else [renamed.get(name, name) for name in payload]
     return joined.select(*left_columns, *gained)
 

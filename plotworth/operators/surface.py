@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +24,17 @@ from plotworth.functions.prices import (
     of_type,
 )
 from plotworth.operators.cells import CELL, index_points, project_points
-from plotworth.operators.quantiles import price_counts
+from plotworth.operators.quantiles import Quantile, copies, price_counts, price_quantiles
 from plotworth.staging import lookup, staged
 
 # A sale is judged by these percentiles of the cell that lies this many resolutions above its own.
 BOUND_PERCENTILES = (0.05, 0.95)
 BOUNDS_LEVELS_UP = 2
-# Interpolating between equal prices can miss them by a rounding error, which would reject them all.
+# Interpolation can miss a price by a rounding error, which would reject all sales at that price.
 BOUND_DECIMALS = 6
 
-PLACED_COLUMNS = ("x", "y", "transaction_date", "property_type", "price_m2")
+# All that the surface needs of a sale besides its position.
+SALE_FACTS = ("transaction_date", "property_type", "price_m2", "n")
 
 
 def join_sales_parcels(sales: DataFrame, points: DataFrame) -> DataFrame:
@@ -40,30 +42,37 @@ def join_sales_parcels(sales: DataFrame, points: DataFrame) -> DataFrame:
     return sales.join(points.where(F.col("lon").isNotNull()), "parcel_id")
 
 
+def join_sales_spots(sales: DataFrame, points: DataFrame) -> DataFrame:
+    """Like `join_sales_parcels` for sums: a row stands for the `n` copies of a parcel in the register."""
+    return join_sales_parcels(sales, points.groupBy("parcel_id", "lon", "lat").agg(F.count("*").alias("n")))
+
+
 def place_sales(located: DataFrame, *keep: str) -> DataFrame:
     """Store what the surface needs of located sales, with `x` and `y` in the grid's plane."""
-    return staged(project_points(located).select(*PLACED_COLUMNS, *keep))
+    return staged(project_points(located.withColumn("n", copies(located))).select("x", "y", *SALE_FACTS, *keep))
 
 
-def index_sales(placed: DataFrame, resolutions: Iterable[int] = hexgrid.RESOLUTIONS) -> DataFrame:
-    """One row per sale and `res`, with the ids of its `cell` and of the `bounds_cell` that judges it."""
+@cache
+def _one_level_up() -> dict[str, Column]:
     res, q, r = map(F.col, CELL)
-    cell = hexgrid.cell_id(res, q, r)
-    rows = index_points(placed, resolutions).withColumns({"cell": cell, "own_res": res})
     climbed = zip(CELL, (res - 1, *hexgrid.parent(res, q, r)))
-    climb = {name: F.when(res > hexgrid.MIN_RES, up).otherwise(F.col(name)) for name, up in climbed}
+    return {name: F.when(res > hexgrid.MIN_RES, up).otherwise(F.col(name)) for name, up in climbed}
+
+
+def index_sales(placed: DataFrame, resolutions: Iterable[int] = hexgrid.RESOLUTIONS) -> DataFrame:
+    """One row per sale and `res`, with the ids of its `cell` and of the `bounds_cell` that judges it."""
+    cell = hexgrid.cell_id(*map(F.col, CELL))
+    rows = index_points(placed, resolutions).withColumns({"cell": cell, "own_res": F.col("res")})
     for _ in range(BOUNDS_LEVELS_UP):
-        rows = rows.withColumns(climb)
+        rows = rows.withColumns(_one_level_up())
     return rows.select(*placed.columns, F.col("own_res").alias("res"), "cell", cell.alias("bounds_cell"))
 
 
 def cell_bounds(indexed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per `cell`, `n_sales` and the exact percentiles `p5` and `p95` of both property types pooled."""
-    keys = [*by, "cell"]
-    percentiles = F.percentile("price_m2", list(BOUND_PERCENTILES), F.col("n"))
-    low, high = (F.round(percentiles[end], BOUND_DECIMALS) for end in (0, 1))
-    counts = price_counts(indexed, keys).groupBy(*keys)
-    return counts.agg(F.sum("n").alias("n_sales"), low.alias("p5"), high.alias("p95"))
+    keys, (low, high) = [*by, "cell"], map(Quantile, BOUND_PERCENTILES)
+    bounds = price_quantiles(price_counts(indexed, keys), keys, p5=low, p95=high)
+    return bounds.withColumns({name: F.round(name, BOUND_DECIMALS) for name in ("p5", "p95")})
 
 
 def trimming_bounds(indexed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -95,8 +104,9 @@ def with_weight(
 
 def cell_geomean(survivors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per `cell` and property type, the weighted geometric mean `price_m2` and the `tx_count`."""
+    n = copies(survivors)
     return survivors.groupBy(*by, "cell", "property_type").agg(
-        geometric_mean("price_m2", F.col("weight")).alias("price_m2"), F.count("*").alias("tx_count")
+        geometric_mean("price_m2", F.col("weight") * n).alias("price_m2"), F.sum(n).alias("tx_count")
     )
 
 

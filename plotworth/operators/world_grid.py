@@ -22,6 +22,7 @@ from plotworth.geometry.icosahedron import CENTRE
 from plotworth.operators import surface
 from plotworth.operators.columns import with_fields
 from plotworth.operators.cover import cover_edges, usable_edges
+from plotworth.operators.quantiles import copies
 from plotworth.staging import staged
 
 # The digit for each direction counter-clockwise from a face's first axis, and the layout of an id.
@@ -120,7 +121,7 @@ def world_cell_text(cell: Column | str) -> Column:
 
 def world_price_surface(located: DataFrame, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """The price surface on H3 cells: res, cell, property_type, price_m2 and tx_count."""
-    located = staged(located.select("lon", "lat", "transaction_date", "property_type", "price_m2"))
+    located = staged(located.withColumn("n", copies(located)).select("lon", "lat", *surface.SALE_FACTS))
     judging_res = F.greatest(F.col("res") - surface.BOUNDS_LEVELS_UP, F.lit(hexgrid.MIN_RES))
     indexed = index_on_world_grid(surface.with_weight(located, run_date))
     indexed = indexed.withColumn("bounds_cell", world_ancestor(F.col("cell"), judging_res))

@@ -13,6 +13,7 @@ from plotworth.operators.areas import AREA_KEY, LEVEL_RESOLUTIONS, LEVELS, regis
 from plotworth.operators.buildings import commune_incomes
 from plotworth.operators.cells import CELL
 from plotworth.operators.cover import cover_polygons
+from plotworth.operators.sales import filter_trailing_days
 from plotworth.plans.steps import PRICED_AREA_COLUMNS, Inputs, output_folder
 from plotworth.session import concurrently
 from plotworth.sources.layers import write_layer
@@ -28,7 +29,7 @@ def _areas_and_surface(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _priced_register_level(inputs: Inputs, level: str, *keep: str) -> DataFrame:
     areas = estimates.at_level_resolution(register_areas(inputs.table("cadastre"), *keep, level=level))
-    return estimates.estimate_areas(areas, inputs.surface(resolutions=[LEVELS[level].res]), ["fid"])
+    return estimates.with_estimates(areas, inputs.area_cells(areas, ["fid"], [LEVELS[level].res]), ["fid"])
 
 
 def estimate_all_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def estimate_levels_on_world_grid(spark: SparkSession, data_dir: str) -> DataFra
     areas, cells = concurrently(
         spark,
         lambda: checkpointed(inputs.areas()),
-        lambda: lookup(world_grid.world_price_surface(inputs.located_sales())),
+        lambda: lookup(world_grid.world_price_surface(inputs.counted_sales())),
     )
     cover = world_grid.cover_on_world_grid(estimates.at_level_resolution(areas), AREA_KEY)
     return estimates.with_estimates(areas, cover.join(cells, "cell"), AREA_KEY).select(*PRICED_AREA_COLUMNS)
@@ -69,14 +70,14 @@ def cover_areas_with_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def shape_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each shape's estimate: the priced hexagons under it, and its overlap with each."""
     inputs = Inputs(spark, data_dir)
-    cells = estimates.area_cell_values(inputs.shapes(), inputs.surface(), ["shape_id"])
+    cells = inputs.area_cells(inputs.shapes(), ["shape_id"])
     return cells.select("shape_id", *CELL, "property_type", "price_m2", "tx_count", "w_isect")
 
 
 def estimate_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every user-drawn shape at the resolution it asks for."""
     inputs = Inputs(spark, data_dir)
-    priced = estimates.estimate_areas(inputs.shapes(), inputs.surface(), ["shape_id"])
+    priced = estimates.with_estimates(inputs.shapes(), shape_cell_values(spark, data_dir), ["shape_id"])
     return priced.select("shape_id", "title", "res", *ESTIMATE_COLUMNS.values(), "cells_maison", "cells_appartement")
 
 
@@ -84,7 +85,7 @@ def estimate_parcel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every parcel, sold or not, the prices of the finest priced hexagons above it."""
     inputs = Inputs(spark, data_dir)
     points = checkpointed(inputs.parcel_points())
-    cells = surface.price_surface(surface.place_sales(surface.join_sales_parcels(inputs.sales(), points)))
+    cells = surface.price_surface(surface.place_sales(surface.join_sales_spots(inputs.sales(), points)))
     return estimates.estimate_points(points, cells)
 
 
@@ -105,7 +106,7 @@ def estimates_against_medians(spark: SparkSession, data_dir: str, run_date: date
     """Check every area's estimate against the median of last year's sales inside it."""
     inputs = Inputs(spark, data_dir)
     priced = checkpointed(inputs.priced_areas())
-    medians = area_reports.medians_inside(priced, inputs.recent_sales(run_date), inputs.parcel_points())
+    medians = area_reports.medians_inside(priced, filter_trailing_days(inputs.counted_sales(), run_date))
     return area_reports.against_estimates(medians, priced)
 
 
@@ -115,7 +116,7 @@ def area_price_history(spark: SparkSession, data_dir: str, run_date: datetime.da
     new_years = [datetime.date(run_date.year - back, 1, 1) for back in range(HISTORY_YEARS)]
 
     def yearly_surfaces() -> DataFrame:
-        known = area_reports.known_by(surface.place_sales(inputs.located_sales()), new_years)
+        known = area_reports.known_by(inputs.placed_sales(), new_years)
         return lookup(surface.price_surface(known, run_date, LEVEL_RESOLUTIONS, by=["as_of"]))
 
     (_, cover), surfaces = concurrently(spark, inputs.covered_areas, yearly_surfaces)

@@ -13,7 +13,7 @@ from plotworth.operators.sales import clean_sales
 from plotworth.plans.steps import Inputs, output_folder
 from plotworth.session import concurrently
 from plotworth.sources.versioned import VersionedTable
-from plotworth.staging import checkpointed, lookup
+from plotworth.staging import checkpointed, lookup, staged
 
 PARCEL_VERSION_SCHEMA = "parcel_id string, fid bigint, updated date, land_area_sqm bigint, geometry binary"
 
@@ -25,7 +25,7 @@ class StoredSurface:
     """A price surface that takes in one release of sales after another.
 
     New sales move the outlier bounds, so old sales can enter or leave any cell. The located sales
-    of each release are therefore kept in five narrow columns beside the surface: earlier releases
+    of each release are therefore kept in a few narrow columns beside the surface: earlier releases
     are never parsed or located again, and only the cells that differ are written.
     """
 
@@ -38,8 +38,8 @@ class StoredSurface:
 
         A release that is delivered again replaces itself. The surface changes in one commit.
         """
-        located = surface.join_sales_parcels(clean_sales(releases, ["release_date"]), points)
-        placed = project_points(located).select(*surface.PLACED_COLUMNS, "release_date")
+        located = surface.join_sales_spots(clean_sales(releases, ["release_date"]), points)
+        placed = project_points(located).select("x", "y", *surface.SALE_FACTS, "release_date")
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("release_date").parquet(self.sales_path)
 
@@ -73,7 +73,7 @@ def refresh_cell_values(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inputs = Inputs(spark, data_dir)
     raw = inputs.table("sale_records")
-    is_new, points = concurrently(spark, lambda: _in_newest_release(raw), lambda: lookup(inputs.parcel_points()))
+    is_new, points = concurrently(spark, lambda: _in_newest_release(raw), lambda: staged(inputs.parcel_points()))
     stored = StoredSurface(spark, f"{output_folder(spark, out_dir)}/current_surface")
     if not stored.table.exists():
         stored.merge(raw.where(~is_new), points)
@@ -92,7 +92,7 @@ def tiles_to_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
 
     def both_surfaces() -> DataFrame:
-        placed = surface.place_sales(inputs.located_sales("release_date"), "release_date")
+        placed = inputs.placed_sales("release_date")
         editions = changes.before_and_after(placed, _in_newest_release(inputs.table("sale_records")))
         return lookup(surface.price_surface(editions, resolutions=LEVEL_RESOLUTIONS, by=["is_after"]))
 

@@ -10,6 +10,6 @@ nested AS (
     FROM outlines
 ),
 polygons AS (SELECT source, fid, generate_subscripts(polygons, 1) AS polygon_no, unnest(polygons) AS rings FROM nested),
-rings AS (SELECT source, fid, polygon_no, generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS ring FROM polygons),
+rings AS (SELECT * EXCLUDE (rings), generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS ring FROM polygons),
 points AS (SELECT * EXCLUDE (ring), generate_subscripts(ring, 1) AS point_no, unnest(ring) AS xy FROM rings)
 SELECT * EXCLUDE (xy), xy[1] AS x, xy[2] AS y FROM points

@@ -1,16 +1,12 @@
-WITH conformal AS (
-    SELECT v.*, e * e AS e2, 3 + degrees(atan2(x - 700000, pole - y) / cone) AS lon,
-        pi() / 2 - 2 * atan((sqrt((x - 700000) ** 2 + (pole - y) ** 2) / radius) ** (1 / cone)) AS chi
+WITH converted AS (
+    SELECT v.*, 3 + degrees(atan2(x - 700000, pole - y) / cone) AS lon,
+        (sqrt((x - 700000) ** 2 + (pole - y) ** 2) / radius) ** (1 / cone) AS t,
+        degrees(list_reduce(
+            range(10)::DOUBLE[],
+            lambda phi, step: pi() / 2 - 2 * atan(t * ((1 - e * sin(phi)) / (1 + e * sin(phi))) ** (e / 2))
+        )) AS lat
     FROM outline_vertices v JOIN lambert_constants ON source = 'parcel'
 ),
-converted AS (
-    SELECT *, degrees(chi
-        + (e2 / 2 + 5 * e2 ** 2 / 24 + e2 ** 3 / 12 + 13 * e2 ** 4 / 360 + 3 * e2 ** 5 / 160) * sin(2 * chi)
-        + (7 * e2 ** 2 / 48 + 29 * e2 ** 3 / 240 + 811 * e2 ** 4 / 11520) * sin(4 * chi)
-        + (7 * e2 ** 3 / 120 + 81 * e2 ** 4 / 1120) * sin(6 * chi)
-        + 4279 * e2 ** 4 / 161280 * sin(8 * chi)) AS lat
-    FROM conformal
-),
 edges AS (
     SELECT fid, polygon_no, lon, lat, lead(lon) OVER ring AS lon1, lead(lat) OVER ring AS lat1,
         (min(lat) OVER polygon + max(lat) OVER polygon) / 2 AS middle

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,22 +56,45 @@ class Inputs:
         """An interior point per parcel."""
         return parcels.parcel_points(self.table("cadastre"))
 
-    def located_sales(self, *keep: str) -> DataFrame:
-        """The clean sales at their parcels' points."""
-        return surface.join_sales_parcels(self.sales(*keep), self.parcel_points())
+    def located_sales(self) -> DataFrame:
+        """The clean sales, once for each register row of their parcel, with its `fid` and point."""
+        return surface.join_sales_parcels(self.sales(), self.parcel_points())
+
+    def counted_sales(self, *keep: str) -> DataFrame:
+        """The located sales for jobs that only sum them up: equal register rows give one row, with `n`."""
+        return surface.join_sales_spots(self.sales(*keep), self.parcel_points())
+
+    def placed_sales(self, *keep: str) -> DataFrame:
+        """Compute the counted sales in the grid's plane."""
+        return surface.place_sales(self.counted_sales(*keep), *keep)
 
     def surface(self, run_date: datetime.date = RUN_DATE, resolutions: Sequence[int] = RESOLUTIONS) -> DataFrame:
         """The hexagon price surface."""
-        return surface.price_surface(surface.place_sales(self.located_sales()), run_date, resolutions)
+        return surface.price_surface(self.placed_sales(), run_date, resolutions)
+
+    def area_cells(self, layer: DataFrame, keys: Sequence[str], resolutions: Sequence[int] = RESOLUTIONS) -> DataFrame:
+        """The priced cells under each outline. Its cover and the surface are computed side by side."""
+        cover, cells = concurrently(
+            self.spark,
+            lambda: checkpointed(cover_polygons(layer, keys)),
+            lambda: lookup(self.surface(resolutions=resolutions)),
+        )
+        return estimates.lookup_cell_values(cover, cells)
 
     def shapes(self) -> DataFrame:
         """The outlines that users want priced."""
         return self.table("query_shapes").withColumnRenamed("geometry", "geom")
 
+    def _area_sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return (
+            areas.admin_areas(parse_features(self.table("admin_outlines"))),
+            areas.register_areas(self.table("cadastre")),
+            areas.postcode_areas(decode_geometry(self.table("postcode_areas"))),
+        )
+
     def areas(self) -> DataFrame:
-        """The areas of all six levels."""
-        admin, postcodes = self.table("admin_outlines"), self.table("postcode_areas")
-        return areas.all_areas(parse_features(admin), self.table("cadastre"), decode_geometry(postcodes))
+        """The areas of all six levels: level, fid, id, name and `geom` in degrees."""
+        return areas.inland_areas(*self._area_sources())
 
     def covered_areas(self) -> tuple[DataFrame, DataFrame]:
         """Compute the areas, and the cells that cover each at its level's resolution."""
@@ -79,11 +103,15 @@ class Inputs:
 
     def priced_areas(self) -> DataFrame:
         """The areas of all six levels with both estimates and `geom`."""
-        (layer, cover), cells = concurrently(
-            self.spark, self.covered_areas, lambda: lookup(self.surface(resolutions=LEVEL_RESOLUTIONS))
+        # Pricing does not wait for the few overseas areas to be sorted out.
+        sources = self._area_sources()
+        candidates = estimates.at_level_resolution(reduce(DataFrame.unionByName, sources))
+        layer, cells = concurrently(
+            self.spark,
+            lambda: checkpointed(areas.inland_areas(*sources)),
+            lambda: self.area_cells(candidates, AREA_KEY, LEVEL_RESOLUTIONS),
         )
-        priced = estimates.with_estimates(layer, estimates.lookup_cell_values(cover, cells), AREA_KEY)
-        return priced.select(*PRICED_AREA_COLUMNS, "geom")
+        return estimates.with_estimates(layer, cells, AREA_KEY).select(*PRICED_AREA_COLUMNS, "geom")
 
     def inland_places(self, classes: Sequence[str] = ("city",)) -> DataFrame:
         """The gazetteer's localities of these classes on the country's mainland."""

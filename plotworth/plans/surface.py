@@ -50,7 +50,7 @@ def build_cell_values(
 
 def cell_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact 5th and 95th price percentiles of every hexagon with sales."""
-    placed = cells.project_points(Inputs(spark, data_dir).located_sales())
+    placed = cells.project_points(Inputs(spark, data_dir).counted_sales())
     return surface.unpack_cells(surface.cell_bounds(surface.index_sales(placed)))
 
 
@@ -79,7 +79,7 @@ def build_world_cell_values(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: datetime.date = RUN_DATE
 ) -> DataFrame:
     """Store the price surface on H3 cells, for tools that join on those ids."""
-    located = Inputs(spark, data_dir).located_sales()
+    located = Inputs(spark, data_dir).counted_sales()
     values = world_grid.world_price_surface(located, run_date).withColumn("h3", world_grid.world_cell_text("cell"))
     return store(values, f"{output_folder(spark, out_dir)}/world_cell_values", ["res"])
 
@@ -96,7 +96,7 @@ def expensive_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_price_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give median prices in cells that are fine where sales are many and coarse where they are few."""
-    return summaries.adaptive_cells(Inputs(spark, data_dir).located_sales())
+    return summaries.adaptive_cells(Inputs(spark, data_dir).counted_sales())
 
 
 def approx_cell_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +112,11 @@ def approx_parcels_sold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_price_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test how well earlier sales predict later ones, with geometric and with arithmetic means."""
-    errors = backtest.compare_means(surface.place_sales(Inputs(spark, data_dir).located_sales()))
+    errors = backtest.compare_means(Inputs(spark, data_dir).placed_sales())
     return errors.select("res", "mean_kind", "property_type", "n_test", *_ERRORS)
 
 
 def compare_decay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare no decay with half-lives of two years and of one, by their error on later sales."""
-    errors = backtest.compare_rates(surface.place_sales(Inputs(spark, data_dir).located_sales()))
+    errors = backtest.compare_rates(Inputs(spark, data_dir).placed_sales())
     return errors.select("rate_per_100k", "res", "property_type", *_ERRORS)

@@ -19,14 +19,13 @@ from plotworth.sources.versioned import VersionedTable
 FILES_PER_BATCH = 1000
 
 
-def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream under an input table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
 class StreamJob(ABC):
-    """A job whose result lies under `out_dir`, beside the progress from which it resumes."""
+    """A job whose result lies under `out_dir`, beside the progress from which it resumes.
+
+    Arriving files have the columns of the input table `source`, and stored rows those of `schema`.
+    """
 
+    source = "sale_records"
     schema: str
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -46,14 +45,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What is stored so far."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Run in the background from the saved progress, with the arguments of a Spark trigger."""
-        writer = self.sink(self.transform(stream)).option("checkpointLocation", self.progress_path)
+    def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
+        """Follow the Parquet files that arrive in a folder, from the saved progress on, with a Spark trigger."""
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
+        writer = self.sink(self.transform(reader.parquet(inbox))).option("checkpointLocation", self.progress_path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Work through all that has arrived since the last run, batch by batch, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
 
     def _read_files(self) -> DataFrame:
         if not files.exists(self.spark, self.table_path):

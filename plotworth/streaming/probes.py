@@ -10,7 +10,7 @@ from plotworth.functions.prices import ESTIMATE_COLUMNS
 from plotworth.operators.areas import AREA_KEY
 from plotworth.operators.map_lookup import areas_under, index_visible_areas
 from plotworth.operators.skew import first_of_each
-from plotworth.staging import lookup
+from plotworth.staging import checkpointed, lookup
 from plotworth.streaming.job import StreamJob
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -19,6 +19,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 class PriceLookups(StreamJob):
     """Store one answer per probe: the area and prices it was shown. The result counts them per hour."""
 
+    source = "map_probes"
     schema = """level string, fid bigint, probe_id bigint, probed_at timestamp, name string,
         price_estimate double, price_estimate_appartement double"""
 
@@ -33,7 +34,8 @@ class PriceLookups(StreamJob):
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         # Each batch has a folder of its own, which a replay of that batch rewrites.
         def append_answers(probes: DataFrame, batch: int) -> None:
-            answers = areas_under(probes, self.visible, ["probed_at"]).join(self.shown, AREA_KEY, "left")
+            found = areas_under(checkpointed(probes), self.visible, ["probed_at"])
+            answers = found.join(self.shown, AREA_KEY, "left")
             answers.write.mode("overwrite").parquet(f"{self.table_path}/batch={batch}")
 
         return rows.writeStream.foreachBatch(append_answers)

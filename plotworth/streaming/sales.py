@@ -37,7 +37,7 @@ class FrozenMarket:
 
     def locate(self, raw: DataFrame) -> DataFrame:
         """Clean deed lines and place them in the grid's plane."""
-        return self.points.join(clean_sales(raw), spread_by="record_id")
+        return self.points.join(clean_sales(raw))
 
 
 class CleanSales(AppendingJob):

@@ -12,10 +12,6 @@ from tests.support.atlas import Atlas
 from tests.support.jts import Jts
 
 
-def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that job tests read")
-
-
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -29,8 +25,9 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01"))
+def data_dir():
+    """The tables that whole jobs are tested on; TEST_TABLES picks another folder under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -88,7 +88,8 @@ def test_repair_is_valid_and_covers_the_even_odd_ground(jts, scale, offset, draw
 
 
 def test_interior_points_take_the_widest_stretch_and_the_earlier_of_equals():
-    drawings = [[[U_SHAPE]], [[FIELD, box(2, 2, 4, 4)]], [[box(8, 0, 9, 1)], [box(0, 0, 1, 1)]], [], [[box(0, 0, 5, 0)]]]
+    twins, flat = [[box(8, 0, 9, 1)], [box(0, 0, 1, 1)]], [[box(0, 0, 5, 0)]]
+    drawings = [[[U_SHAPE]], [[FIELD, box(2, 2, 4, 4)]], twins, [], flat]
     points = batch_of(drawings).interior_points()
     assert points[:3].tolist() == [5 + 3.5j, 1 + 3j, 8.5 + 0.5j] and np.isnan(points[3:]).all()
 
@@ -154,5 +155,6 @@ def test_straying_from_a_polygon_agrees_with_jts(jts, host, drawings):
     guests = [guest for guest, valid in zip(guests, valid_rows(batch_of(guests))) if valid]
     hosts = batch_of([[host]] * len(guests))
     border = Edges(hosts.point_row, hosts.points, hosts.points[hosts.successor])
-    found, covers = patches.strays(batch_of(guests), np.tile([0, 0, 6, 6], (len(guests), 1)), border), jts.geometry([host])
-    assert found.tolist() == [not covers.covers(jts.geometry(guest)) for guest in guests]
+    found = patches.strays(batch_of(guests), np.tile([0, 0, 6, 6], (len(guests), 1)), border)
+    covers = jts.geometry([host]).covers
+    assert found.tolist() == [not covers(jts.geometry(guest)) for guest in guests]

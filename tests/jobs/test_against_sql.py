@@ -28,6 +28,7 @@ CASES = [
     (surface.fill_price_gaps, "filled_cells", "q r property_type"),
     (surface.expensive_zones, "connected_expensive_cells", "property_type zone_q zone_r"),
     (estimates.estimate_parcel_prices, "parcel_prices", "fid"),
+    (maps.nearest_comparable_sales, "comparable_sales", "probe_id nearness"),
     (refresh.refresh_cell_values, "surface_changes", "res q r property_type"),
     (refresh.upsert_parcel_versions, "current_parcels", "parcel_id"),
     (cities.city_price_report, "city_medians", "name population"),
@@ -41,13 +42,9 @@ CASES = [
 def test_job_returns_what_its_statement_says(spark, data_dir, sql, job, statement, key):
     result, expected = job(spark, data_dir), sql(f"FROM {statement}")
     assert result.columns == list(expected[0])
-    assert_same(result, expected, key)
+    # Distances are differences of coordinates a million times larger, and inherit their rounding.
+    assert_same(result, expected, key, near=1e-7 if "distance_m" in result.columns else 1e-9)
 
 
 def test_income_keeps_repeated_rows(spark, data_dir, sql):
     assert bag(buildings.build_income(spark, data_dir)) == bag(sql("FROM commune_incomes"))
-
-
-def test_comparable_sales_are_the_nearest_of_all_to_a_tenth_of_a_millimetre(spark, data_dir, sql):
-    found = maps.nearest_comparable_sales(spark, data_dir)
-    assert_same(found, sql("FROM comparable_sales"), "probe_id nearness", near=1e-4)

@@ -74,6 +74,8 @@ def test_a_missing_table_or_column_stops_the_build_before_it_writes(spark, data_
 
 def test_the_command_line_offers_the_parameters_of_every_job():
     parser = build_parser()
-    assert all(parser.parse_args([name, "inputs"]).job is job for name, job in jobs().items())
+    for name, job in jobs().items():
+        more = ["cell_prices", "inbox", "out"] if name == "catch_up_stream" else []
+        assert parser.parse_args([name, "inputs", *more]).job is job
     assert parser.parse_args(["locate_sales", "inputs", "--run-date", "2024-02-29"]).run_date.day == 29
     assert parser.parse_args(["read_exported_layer", "inputs", "--window=-1,2,3,4"]).window.xmin == -1

@@ -13,7 +13,8 @@ from tests.support.rows import assert_same, keyed, rows_of
 
 def assert_near_rank(value, prices, share):
     last = len(prices) - 1
-    assert prices[math.floor((share - 0.01) * last)] <= value <= prices[min(last, math.ceil((share + 0.01) * len(prices)))]
+    low, high = math.floor((share - 0.01) * last), min(last, math.ceil((share + 0.01) * len(prices)))
+    assert prices[low] <= value <= prices[high]
 
 
 @pytest.fixture(scope="module")

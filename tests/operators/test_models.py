@@ -29,7 +29,8 @@ def test_least_squares_is_null_where_the_fit_is_not_unique(spark):
 
 def test_no_building_is_predicted_from_its_own_class(spark):
     def predictions(rating):
-        rows = [{"batiment_groupe_id": str(n), "dpe_mix_arrete_classe_bilan_dpe": None if n else rating} for n in range(30)]
+        rows = [{"batiment_groupe_id": str(n)} for n in range(30)]
+        rows[0]["dpe_mix_arrete_classe_bilan_dpe"] = rating
         found = keyed(predict_energy_scores(frame(spark, SCHEMAS["building_groups"], rows)), "building_id")
         return [found[str(n)]["predicted_score"] for n in range(30)]
 
@@ -51,19 +52,22 @@ def test_quarters_that_no_resale_links_to_the_first_have_no_index(spark):
     raw = deed_lines(spark, *(dict(zip(("premier_lot", "date_mutation", "valeur_fonciere"), sale)) for sale in sales))
     index = sorted(fit_repeat_sales_index(clean_sales(raw, ["record_id", "premier_lot"])).collect())
     found = [(str(quarter)[:7], n, value and round(value, 6)) for quarter, n, value in index]
-    assert found == [("2021-01", 1, 100), ("2021-04", 2, 110), ("2021-07", 1, None), ("2021-10", 1, 121), ("2022-01", 1, None)]
+    assert [quarter for quarter, _, _ in found] == ["2021-01", "2021-04", "2021-07", "2021-10", "2022-01"]
+    assert [row[1:] for row in found] == [(1, 100), (2, 110), (1, None), (1, 121), (1, None)]
 
 
 def test_few_prices_get_a_class_each(spark):
-    priced = frame(spark, "level string, price_m2 int", [("region", 900), ("region", 400), ("region", 900), ("country", 7)])
+    rows = [("region", 900), ("region", 400), ("region", 900), ("country", 7)]
+    priced = frame(spark, "level string, price_m2 int", rows)
     classes = {(row.level, row.price_m2, row.price_class) for row in classify_prices(priced).collect()}
     assert classes == {("region", 400, 1), ("region", 900, 2), ("country", 7, 1)}
 
 
 def test_the_stored_price_model_answers_for_unseen_places_but_not_for_unseen_types(spark, tmp_path):
     cut, earlier, later = (datetime.date(year, 1, 1) for year in (2025, 2024, 9000))
-    known = [(-1, parcel, earlier, "Maison", price, 90) for parcel, price in (("01001A1", 1000), ("75001A1", 9000))] * 30
-    asked = [(1, "01001A1", "Maison"), (2, "75001A1", "Maison"), (3, "99999Z9", "Maison"), (4, "01001A1", "Appartement")]
+    known = [(-1, "01001A1", earlier, "Maison", 1000, 90), (-1, "75001A1", earlier, "Maison", 9000, 90)] * 30
+    asked = [(1, "01001A1", "Maison"), (2, "75001A1", "Maison"), (3, "99999Z9", "Maison")]
+    asked += [(4, "01001A1", "Appartement")]
     schema = """record_id bigint, parcel_id string, transaction_date date, property_type string, price_m2 int,
         built_area_m2 int, energy_score int, median_income double"""
     enriched = frame(spark, schema, known + [(n, parcel, later, kind, 50_000, 90) for n, parcel, kind in asked])

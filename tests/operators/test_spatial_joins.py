@@ -54,7 +54,8 @@ def test_points_on_a_ring_or_in_a_hole_are_outside(spark, either_way):
     spots = [(x / 2, y / 2) for x, y in product(range(-4, 14), repeat=2)]
     points = frame(spark, "lon double, lat double", [*spots, (None, 1.0), (math.nan, math.nan), (1.0, math.inf)])
     found = points_within(points, index_outlines(layer(spark, "fid", drawings)))
-    expected = [(n, *at) for (n, each), at in product(enumerate(drawings), spots) if shapes.strictly_contains(each, *at)]
+    tried = product(enumerate(drawings), spots)
+    expected = [(fid, *at) for (fid, polygons), at in tried if shapes.strictly_contains(polygons, *at)]
     assert pairs(found, "fid", "lon", "lat") == expected
 
 
@@ -88,9 +89,8 @@ def test_containment_through_blocks_of_every_size(spark, jts, either_way):
     small = [[[box(x / 2, y / 2, x / 2 + 0.5, y / 2 + 0.5)]] for x, y in product(range(-8, 14), repeat=2)]
     guests = [*small, small[200], [[box(-1, -1, 1, 1)]], [[box(-2, -2, 2, 2)]], [[box(0.5, 2, 5, 3)]], [[U_SHAPE]]]
     guests += [[[box(-2, -2, 2, 2), box(-1, -1, 1, 1)]], [[box(-25, -4, 25, -3)]], [[BOW_TIE]]]
-    found = contains_join(
-        layer(spark, "host", map(in_degrees, hosts)), layer(spark, "guest", map(in_degrees, guests)), outlines_per_block=2
-    )
+    layers = layer(spark, "host", map(in_degrees, hosts)), layer(spark, "guest", map(in_degrees, guests))
+    found = contains_join(*layers, outlines_per_block=2)
     tried = product(enumerate(hosts), enumerate(guests))
     expected = [(i, j) for (i, host), (j, guest) in tried if any(jts.holds(rings, guest) for rings in host[:2])]
     assert pairs(found, "host", "guest") == expected
@@ -124,9 +124,11 @@ def test_nearest_sites_in_and_beside_dense_clusters(spark, either_way):
 def test_probes_see_the_first_area_of_their_zoom(spark):
     square = multipolygon([box(0, 0, 2, 2)])
     rows = [("section", 9, square), ("section", 7, square), ("country", 1, square)]
-    areas = frame(spark, "level string, fid bigint, geom binary", [*rows, ("section", 8, multipolygon([box(0, 0, 4, 4)]))])
+    rows += [("section", 8, multipolygon([box(0, 0, 4, 4)]))]
+    areas = frame(spark, "level string, fid bigint, geom binary", rows)
     asked = [(1.0, 18.0), (3.0, 13.0), (2.0, 4.99), (1.0, 5.0), (1.0, 0.9), (1.0, math.nan), (None, 1.0), (1.0, None)]
-    probes = frame(spark, "probe_id int, lat double, lon double, zoom double", [(n, 1.0, *p) for n, p in enumerate(asked)] * 2)
+    twice = [(number, 1.0, *probe) for number, probe in enumerate(asked)] * 2
+    probes = frame(spark, "probe_id int, lat double, lon double, zoom double", twice)
     found = pairs(map_lookup.areas_under(probes, map_lookup.index_visible_areas(areas)), "probe_id", "level", "fid")
     assert [row[1] for row in found] == ["section", "section", "country", "region", None, None, "country", None]
     assert [row[2] for row in found] == [7, 8] + [None] * 6

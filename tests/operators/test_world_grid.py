@@ -70,7 +70,8 @@ def test_a_cover_across_two_faces_weighs_cells_as_points_fall_in_them(spark):
     faces = np.array([np.hypot(*face.project(*np.transpose(lattice))) for face in icosahedron.faces()])
     assert len(set(np.nanargmin(faces, axis=0))) == 2
 
-    hits = Counter(row["cell"] for row in rows_of(index_on_world_grid(frame(spark, "lon double, lat double", lattice), [4])))
+    points = frame(spark, "lon double, lat double", lattice)
+    hits = Counter(row["cell"] for row in rows_of(index_on_world_grid(points, [4])))
     along = np.linspace(west, east, 21)
     outline = shapes.ring(*((lon, south) for lon in along), *((lon, north) for lon in along[::-1]))
     area = frame(spark, "id int, res int, geom binary", [(1, 4, shapes.polygon(outline))])

@@ -57,7 +57,8 @@ def test_a_sale_file_read_in_many_splits_is_cleaned_and_numbered(spark, tmp_path
         "|Surface reelle bati|Nombre pieces principales\n"
     )
     lines = "".join(f"{9990 + step},00|05/01/2024|Vente|1000|AVILLE|1|7|Maison|50|2\n" for step in range(200))
-    rows = keyed(imports.clean_sales_from_files(spark, write_files(tmp_path / "in", {"Valeurs.txt": header + lines})), "price_eur")
+    folder = write_files(tmp_path / "in", {"Valeurs.txt": header + lines})
+    rows = keyed(imports.clean_sales_from_files(spark, folder), "price_eur")
     assert rows.keys() == set(range(10_000, 10_190))
     assert {row["transaction_id"] for row in rows.values()} == set(range(1, 191))
 
@@ -90,7 +91,8 @@ def test_geopackage_headers_with_and_without_envelope(spark, tmp_path):
     write_database(path, "codes_postaux", columns, [(fid, "01000", None, blob) for fid, blob in enumerate(blobs)])
     before = path.read_bytes()
     rows = rows_of(imports.import_geopackage_layer(spark, str(path)))
-    assert [(row["srid"], row["code_postal"], row["ymax"]) for row in rows] == [(4326, "01000", 4.5), (-1, "01000", 4.5)]
+    assert [row["srid"] for row in rows] == [4326, -1]
+    assert {(row["code_postal"], row["ymax"]) for row in rows} == {("01000", 4.5)}
     assert {row["geom"] for row in rows} == {polygon(SQUARE)}
     assert path.read_bytes() == before and list(tmp_path.iterdir()) == [path]
     with pytest.raises(ValueError, match="no layer or table 'roads'.*found: codes_postaux"):
@@ -122,7 +124,8 @@ def test_only_the_folder_of_one_country_is_read(spark, tmp_path):
     places += [{"id": "c", "country": "XF"}, {"id": "d", "country": None}]
     frame(spark, SCHEMAS["places"], places).write.partitionBy("country").parquet(f"{tmp_path}/theme=t/type=u")
     found = imports.scan_partitioned_places(spark, str(tmp_path))
-    assert sorted((*row[:5], row.lat) for row in found.collect()) == [("a", "t", "u", "FR", None, 2), ("b", "t", "u", "FR", None, None)]
+    expected = [("a", "t", "u", "FR", None, 2), ("b", "t", "u", "FR", None, None)]
+    assert sorted((*row[:5], row.lat) for row in found.collect()) == expected
     assert all("country=FR" in path for path in found.inputFiles())
     assert imports.scan_partitioned_places(spark, str(tmp_path), "DE").count() == 0
 

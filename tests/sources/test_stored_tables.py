@@ -16,7 +16,8 @@ from tests.support.shapes import box, polygon
 def test_a_layer_replaces_the_one_before_and_is_read_by_level_and_window(spark, tmp_path):
     path, schema, square = f"{tmp_path}/layer", "level string, fid int, geom binary", polygon(box(0, 0, 1, 1))
     write_layer(frame(spark, schema, [("region", 9, square)]), path, 4326, ["level"])
-    rows = [("section", 1, square), ("section", 2, polygon(box(5, 5, 6, 6))), ("section", 3, None), ("country", 4, square)]
+    far = polygon(box(5, 5, 6, 6))
+    rows = [("section", 1, square), ("section", 2, far), ("section", 3, None), ("country", 4, square)]
     assert sorted(map(tuple, write_layer(frame(spark, schema, rows), path, 4326, ["level"]).collect())) == sorted(rows)
     (seen,) = read_layer(spark, path, Window(1, 1, 2, 2), level="section").collect()
     assert (seen.fid, seen.srid, seen.geom) == (1, 4326, square)
@@ -50,7 +51,10 @@ def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, tmp_path, mo
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
 def test_the_newest_version_of_a_parcel_wins_in_any_order(spark, tmp_path, order):
     old, new = datetime.date(2020, 1, 1), datetime.date(2024, 1, 1)
-    deliveries = [(1, "a", new), (2, "b", old), (9, "c", None), (7, None, new)], [(3, "a", old), (4, "b", old), (5, "c", old)]
+    deliveries = [
+        [(1, "a", new), (2, "b", old), (9, "c", None), (7, None, new)],
+        [(3, "a", old), (4, "b", old), (5, "c", old)],
+    ]
     current = CurrentParcels(spark, str(tmp_path))
     for number in order:
         versions = (dict(zip(("fid", "id", "updated"), row)) for row in deliveries[number])

@@ -7,7 +7,6 @@ import pytest
 from plotworth.operators.sales import clean_sales
 from plotworth.sources.tables import SCHEMAS
 from plotworth.streaming import sales
-from plotworth.streaming.job import arriving
 from plotworth.streaming.probes import PriceLookups
 from tests.support.rows import bag, deed_lines, frame, keyed, rows_of
 from tests.support.shapes import box, polygon
@@ -39,11 +38,11 @@ def cadastre(spark):
 def run(spark, tmp_path):
     """Start a new job for each delivery. The second forgets that its batch succeeded, as after a crash."""
 
-    def deliver(job_class, table, batches, *arguments):
+    def deliver(job_class, batches, *arguments):
         for number, rows in enumerate(batches):
             rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
             job = job_class(spark, str(tmp_path), *arguments)
-            job.catch_up(arriving(spark, f"{tmp_path}/inbox", table, files_per_batch=1))
+            job.catch_up(f"{tmp_path}/inbox", files_per_batch=1)
             if number == 1:
                 for name in "1", ".1.crc":
                     (tmp_path / "progress" / "commits" / name).unlink()
@@ -53,7 +52,7 @@ def run(spark, tmp_path):
 
 
 def test_clean_sales_are_appended_once(run, deliveries):
-    stored = run(sales.CleanSales, "sale_records", deliveries).result()
+    stored = run(sales.CleanSales, deliveries).result()
     assert bag(stored) == bag(clean_sales(deliveries[0].union(deliveries[1]).union(deliveries[2])))
 
 
@@ -62,19 +61,20 @@ def test_cell_prices_are_trimmed_by_the_frozen_bounds(run, deliveries, cadastre,
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     market = sales.FrozenMarket(deliveries[0].union(deliveries[1]), cadastre)
     assert (market.points.hot is None) == (threshold != "-1")
-    cells = keyed(run(sales.CellPrices, "sale_records", deliveries, market).result(), "res")
+    cells = keyed(run(sales.CellPrices, deliveries, market).result(), "res")
     assert cells.keys() == set(range(2, 9))
     for cell in cells.values():
         assert cell["tx_count"] == 4 and 1100 < cell["price_m2"] < (1100 * 2000) ** 0.5
 
 
 def test_only_new_sales_outside_the_bounds_raise_alerts(run, deliveries, cadastre):
-    alerts = run(sales.OutlierAlerts, "sale_records", deliveries, sales.FrozenMarket(deliveries[0], cadastre)).result()
-    assert sorted((row.record_id, *row[4:]) for row in alerts.collect()) == [(11, 1100, 2900, "high"), (22, None, None, "no_bounds")]
+    alerts = run(sales.OutlierAlerts, deliveries, sales.FrozenMarket(deliveries[0], cadastre)).result()
+    found = sorted((row.record_id, row.p5, row.p95, row.reason) for row in alerts.collect())
+    assert found == [(11, 1100, 2900, "high"), (22, None, None, "no_bounds")]
 
 
 def test_months_count_repeats_once_and_late_sales_in_place(run, deliveries):
-    months = sorted(run(sales.MonthlySales, "sale_records", deliveries).result().collect())
+    months = sorted(run(sales.MonthlySales, deliveries).result().collect())
     found = [(str(row.sale_month), row.n_sales, row.total_eur) for row in months]
     assert found == [("2024-01-01", 4, 800_000), ("2025-06-01", 2, 310_000), ("2040-01-01", 1, 500_000)]
     assert months[0].price_m2 == pytest.approx((1000 * 2000 * 2000 * 3000) ** 0.25)
@@ -83,7 +83,7 @@ def test_months_count_repeats_once_and_late_sales_in_place(run, deliveries):
 def test_city_medians_span_all_batches(spark, run, deliveries, cadastre):
     schema = "place_id string, name string, population bigint, lon double, lat double"
     cities = frame(spark, schema, [("origin", None, None, 3.0, 46.5), ("elsewhere", "Bville", 9, 0.0, 44.0)])
-    (row,) = run(sales.CityPrices, "sale_records", deliveries, cadastre, cities).result().collect()
+    (row,) = run(sales.CityPrices, deliveries, cadastre, cities).result().collect()
     assert tuple(row) == ("origin", None, None, 3, 1100, 1100, None)
 
 
@@ -92,9 +92,14 @@ def test_each_probe_is_answered_once_and_counted_in_its_own_utc_hour(spark, run,
         return datetime.datetime(2026, 1, 5, hour, minute, tzinfo=datetime.timezone.utc)
 
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
-    asked = [[(1, at(9, 59), 1.0)] * 2, [(2, at(20), 1.0), (3, None, 1.0)], [(1, at(9, 59), 1.0), (4, at(9), 1.0), (5, at(9), 7.0)]]
+    asked = [
+        [(1, at(9, 59), 1.0)] * 2,
+        [(2, at(20), 1.0), (3, None, 1.0)],
+        [(1, at(9, 59), 1.0), (4, at(9), 1.0), (5, at(9), 7.0)],
+    ]
     probes = [frame(spark, SCHEMAS["map_probes"], [(*row, 1.0, 3.0) for row in rows]) for rows in asked]
-    schema = "level string, fid bigint, name string, price_estimate double, price_estimate_appartement double, geom binary"
-    job = run(PriceLookups, "map_probes", probes, frame(spark, schema, [("country", 1, None, 9.0, None, polygon(box(0, 0, 2, 2)))]))
+    schema = """level string, fid bigint, geom binary, name string, price_estimate double,
+        price_estimate_appartement double"""
+    job = run(PriceLookups, probes, frame(spark, schema, [("country", 1, polygon(box(0, 0, 2, 2)))]))
     assert keyed(job.answers(), "probe_id").keys() == {1, 2, 3, 4, 5}
     assert {row["hour_start"]: row["n_probes"] for row in rows_of(job.result())} == {at(9): 2, at(20): 1}
