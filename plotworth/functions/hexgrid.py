@@ -50,9 +50,7 @@ def cell_area(res: Column) -> Column:
     return per_resolution(res, _area)
 
 
-def grid_position(
-    x: Column, y: Column, res: Column, step: Callable[[int], complex] = step
-) -> tuple[Column, Column]:
+def grid_position(x: Column, y: Column, res: Column, step: Callable[[int], complex] = step) -> tuple[Column, Column]:
     """Plane coordinates as (u, v), in which the centre of cell (q, r) lies at (q + r / 2, r)."""
     cos = per_resolution(res, lambda each: (1 / step(each)).real)
     sin = per_resolution(res, lambda each: (1 / step(each)).imag)
@@ -105,6 +103,4 @@ def cell_corners(res: Column, q: Column, r: Column) -> Column:
     # Corners relative to the centre, in halves of u and thirds of v.
     ring = (1, 1), (0, 2), (-1, 1), (-1, -1), (0, -2), (1, -1), (1, 1)
     offsets = F.expr(f"array({', '.join(f'array{corner}' for corner in ring)})")
-    return F.transform(
-        offsets, lambda at: F.array(*plane_position((q * 2 + r + at[0]) / 2, (r * 3 + at[1]) / 3, res))
-    )
+    return F.transform(offsets, lambda at: F.array(*plane_position((q * 2 + r + at[0]) / 2, (r * 3 + at[1]) / 3, res)))

@@ -6,23 +6,21 @@ batch at a time. Spark evaluates directly nested calls in one trip to the worker
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plotworth.functions.batches import counts, nest, on_batches, structs, unnest
 from plotworth.geometry import icosahedron, patches, projections
-from plotworth.geometry.arrays import as_points, group_any, offsets_of
+from plotworth.geometry.arrays import as_points, group_any
 from plotworth.geometry.clipping import cut_into_squares, cut_to_triangle
 from plotworth.geometry.edges import Edges
 from plotworth.geometry.outlines import MULTIPOLYGON, NULL, POLYGON, Outlines
 from plotworth.geometry.simplify import simplify
 from plotworth.geometry.validity import rebuild, valid_polygons, valid_rows
 from plotworth.geometry.wkb import read_outlines, read_points, write_outlines
-from plotworth.session import ship_package
 
 BOX_FIELDS = ("xmin", "ymin", "xmax", "ymax")
 
@@ -32,34 +30,6 @@ _EDGE = "x0 double, y0 double, x1 double, y1 double"
 _PART = "n_holes int, is_valid boolean, area_m2 double"
 
 
-def on_batches(compute: Callable, returns: str, *columns: Column | str) -> Column:
-    """Apply a function of Arrow arrays to columns."""
-    ship_package(SparkSession.active())
-    return F.arrow_udf(compute, returns)(*columns)
-
-
-def _struct(mask: pa.Array | None = None, **fields) -> pa.StructArray:
-    """A struct array in which NaN has become null."""
-    arrays = [pa.array(values, from_pandas=True) for values in fields.values()]
-    return pa.StructArray.from_arrays(arrays, list(fields), mask=mask)
-
-
-def _lists(owner: np.ndarray, items: pa.Array, n_owners: int) -> pa.ListArray:
-    """Gather items, sorted by owner, into one list per owner."""
-    offsets = offsets_of(np.bincount(owner, minlength=n_owners))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
-
-
-def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
-    """The inverse of `_lists`."""
-    sizes = lists.value_lengths().fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(lists)), sizes), lists.flatten()
-
-
-def _count(owner: np.ndarray, n_owners: int) -> np.ndarray:
-    return np.bincount(owner, minlength=n_owners).astype(np.int32)
-
-
 def _edge_fields(a: np.ndarray, b: np.ndarray, forward: np.ndarray) -> dict[str, np.ndarray]:
     a, b = np.where(forward, a, b), np.where(forward, b, a)
     return {"x0": a.real, "y0": a.imag, "x1": b.real, "y1": b.imag}
@@ -70,7 +40,7 @@ def point_coordinates(point: Column | str) -> Column:
 
     def decode_points(wkb: pa.Array) -> pa.Array:
         points = read_points(wkb)
-        return _struct(x=points.real, y=points.imag)
+        return structs(x=points.real, y=points.imag)
 
     return on_batches(decode_points, _POINT, point)
 
@@ -81,7 +51,7 @@ def reproject_point(x: Column, y: Column, source: int, target: int) -> Column:
 
     def reproject_points(x: pa.Array, y: pa.Array) -> pa.Array:
         x, y = projection(np.asarray(x), np.asarray(y))
-        return _struct(x=x, y=y)
+        return structs(x=x, y=y)
 
     return on_batches(reproject_points, _POINT, x, y)
 
@@ -90,9 +60,9 @@ def from_coordinates(polygons: Column | str, is_multi: Column) -> Column:
     """WKB from nested arrays: polygons, rings, vertices and [x, y]."""
 
     def encode_outlines(nested: pa.Array, multi: pa.Array) -> pa.Array:
-        polygon_row, shapes = _unnest(nested)
-        ring_polygon, rings = _unnest(shapes)
-        point_ring, positions = _unnest(rings)
+        polygon_row, shapes = unnest(nested)
+        ring_polygon, rings = unnest(shapes)
+        point_ring, positions = unnest(rings)
         points = as_points(*(np.asarray(pc.list_element(positions, axis)) for axis in (0, 1)))
         kinds = pc.if_else(nested.is_null(), NULL, pc.if_else(multi, MULTIPOLYGON, POLYGON))
         return write_outlines(Outlines(np.asarray(kinds), polygon_row, ring_polygon, point_ring, points))
@@ -110,7 +80,7 @@ def vertices(geom: Column | str) -> Column:
 
     def decode_vertices(wkb: pa.Array) -> pa.Array:
         batch = read_outlines(wkb)
-        return _lists(batch.point_row, _struct(x=batch.points.real, y=batch.points.imag), len(wkb))
+        return nest(batch.point_row, structs(x=batch.points.real, y=batch.points.imag), len(wkb))
 
     return on_batches(decode_vertices, f"array<struct<{_POINT}>>", geom)
 
@@ -120,11 +90,11 @@ def describe(geom: Column | str) -> Column:
 
     def describe_outlines(wkb: pa.Array) -> pa.Array:
         batch = read_outlines(wkb)
-        return _struct(
+        return structs(
             wkb.is_null(),
-            n_polygons=_count(batch.polygon_row[batch.is_filled], len(wkb)),
-            n_holes=_count(batch.ring_row[batch.is_hole], len(wkb)),
-            n_vertices=_count(batch.point_row, len(wkb)),
+            n_polygons=counts(batch.polygon_row[batch.is_filled], len(wkb)),
+            n_holes=counts(batch.ring_row[batch.is_hole], len(wkb)),
+            n_vertices=counts(batch.point_row, len(wkb)),
             **batch.envelopes(),
         )
 
@@ -146,7 +116,7 @@ def interior_point(geom: Column | str) -> Column:
 
     def find_interior_points(wkb: pa.Array) -> pa.Array:
         points = read_outlines(wkb).interior_points()
-        return _struct(x=points.real, y=points.imag)
+        return structs(x=points.real, y=points.imag)
 
     return on_batches(find_interior_points, _POINT, geom)
 
@@ -166,10 +136,10 @@ def validity(geom: Column | str) -> Column:
     def judge_outlines(wkb: pa.Array) -> pa.Array:
         batch = read_outlines(wkb)
         valid = valid_polygons(batch)
-        return _struct(
+        return structs(
             is_valid=valid_rows(batch, valid),
-            n_polygons=_count(batch.polygon_row[batch.is_filled], len(wkb)),
-            n_invalid_polygons=_count(batch.polygon_row[~valid], len(wkb)),
+            n_polygons=counts(batch.polygon_row[batch.is_filled], len(wkb)),
+            n_invalid_polygons=counts(batch.polygon_row[~valid], len(wkb)),
         )
 
     return on_batches(judge_outlines, "is_valid boolean, n_polygons int, n_invalid_polygons int", geom)
@@ -190,7 +160,7 @@ def repair(geom: Column | str) -> Column:
     """The struct (repaired, area, geom): invalid outlines are rebuilt by the even-odd rule."""
 
     def repair_outlines(wkb: pa.Array) -> pa.Array:
-        return _struct(**repair_batch(wkb, read_outlines(wkb)))
+        return structs(**repair_batch(wkb, read_outlines(wkb)))
 
     return on_batches(repair_outlines, "repaired boolean, area double, geom binary", geom)
 
@@ -201,8 +171,8 @@ def square_pieces(geom: Column | str, size: Column) -> Column:
     def cut_outlines(wkb: pa.Array, side: pa.Array) -> pa.Array:
         pieces, row, column, line = cut_into_squares(read_outlines(wkb), np.asarray(side))
         valid = repair_batch(write_outlines(pieces), pieces)
-        items = _struct(column=column, line=line, area=valid["area"], geom=valid["geom"])
-        return _lists(row, items, len(wkb))
+        items = structs(column=column, line=line, area=valid["area"], geom=valid["geom"])
+        return nest(row, items, len(wkb))
 
     returns = "array<struct<column bigint, line bigint, area double, geom binary>>"
     return on_batches(cut_outlines, returns, geom, size)
@@ -210,13 +180,13 @@ def square_pieces(geom: Column | str, size: Column) -> Column:
 
 def _parts(batch: Outlines, flat: Outlines, **payload: pa.Array) -> pa.Array:
     valid = valid_polygons(batch)
-    parts = _struct(
-        n_holes=_count(batch.ring_polygon[batch.is_hole], batch.n_polygons),
+    parts = structs(
+        n_holes=counts(batch.ring_polygon[batch.is_hole], batch.n_polygons),
         is_valid=valid,
         area_m2=np.where(valid, flat.polygon_areas(), np.nan),
         **payload,
     )
-    return _lists(batch.polygon_row[batch.is_filled], parts.filter(batch.is_filled), batch.n_rows)
+    return nest(batch.polygon_row[batch.is_filled], parts.filter(batch.is_filled), batch.n_rows)
 
 
 def parts(geom: Column | str) -> Column:
@@ -241,8 +211,8 @@ def parts_as_edges(geom: Column | str) -> Column:
     def split_into_edges(wkb: pa.Array) -> pa.Array:
         batch = read_outlines(wkb)
         flat = batch.project(projections.degrees_to_plane)
-        edges = _struct(**_edges_with_interior_on_left(flat))
-        return _parts(batch, flat, edges=_lists(flat.point_polygon, edges, flat.n_polygons))
+        edges = structs(**_edges_with_interior_on_left(flat))
+        return _parts(batch, flat, edges=nest(flat.point_polygon, edges, flat.n_polygons))
 
     return on_batches(split_into_edges, f"array<struct<{_PART}, edges array<struct<{_EDGE}>>>>", geom)
 
@@ -259,9 +229,9 @@ def parts_on_faces(geom: Column | str) -> Column:
             pieces, polygon = cut_to_triangle(seen.keep_points(~beyond_horizon[seen.point_row]), icosahedron.BASE_STEP)
             owners.append(polygon[pieces.point_row])
             on_face = np.full(len(pieces.points), number, np.int32)
-            edges.append(_struct(**_edges_with_interior_on_left(pieces), face=on_face))
+            edges.append(structs(**_edges_with_interior_on_left(pieces), face=on_face))
         owner = np.concatenate(owners)
-        by_polygon = _lists(owner, pa.concat_arrays(edges).take(np.argsort(owner)), batch.n_polygons)
+        by_polygon = nest(owner, pa.concat_arrays(edges).take(np.argsort(owner)), batch.n_polygons)
         return _parts(batch, batch.project(projections.degrees_to_plane), edges=by_polygon)
 
     return on_batches(split_over_faces, f"array<struct<{_PART}, edges array<struct<{_EDGE}, face int>>>>", geom)
@@ -272,9 +242,9 @@ def patches_of(geom: Column | str) -> Column:
 
     def divide_outlines(wkb: pa.Array) -> pa.Array:
         row, box, edges, opens_ring = patches.divide(read_outlines(wkb))
-        items = _struct(**_edge_fields(edges.a, edges.b, edges.a.imag <= edges.b.imag), opens_ring=opens_ring)
-        boxes = _struct(**dict(zip(BOX_FIELDS, box.T)))
-        return _lists(row, _struct(box=boxes, edges=_lists(edges.group, items, len(row))), len(wkb))
+        items = structs(**_edge_fields(edges.a, edges.b, edges.a.imag <= edges.b.imag), opens_ring=opens_ring)
+        boxes = structs(**dict(zip(BOX_FIELDS, box.T)))
+        return nest(row, structs(box=boxes, edges=nest(edges.group, items, len(row))), len(wkb))
 
     patch = f"box struct<{_BOX}>, edges array<struct<{_EDGE}, opens_ring boolean>>"
     return on_batches(divide_outlines, f"array<struct<{patch}>>", geom)
@@ -284,7 +254,7 @@ def strays_from_patch(geom: Column, box: Column, edges: Column) -> Column:
     """Whether an outline leaves a valid polygon within one of its patches; false for nulls."""
 
     def find_strays(wkb: pa.Array, boxes: pa.Array, borders: pa.Array) -> pa.Array:
-        row, items = _unnest(borders)
+        row, items = unnest(borders)
         x0, y0, x1, y1, _ = map(np.asarray, items.flatten())
         border = Edges(row, as_points(x0, y0), as_points(x1, y1))
         return pa.array(patches.strays(read_outlines(wkb), np.stack(boxes.flatten(), axis=1), border))

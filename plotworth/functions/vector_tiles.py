@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from plotworth.functions.outlines import on_batches, repair_batch
+from plotworth.functions.batches import on_batches
+from plotworth.functions.outlines import repair_batch
 from plotworth.geometry.arrays import group_any, offsets_of, run_starts
 from plotworth.geometry.outlines import Outlines
 from plotworth.geometry.wkb import read_outlines, write_outlines

@@ -10,9 +10,7 @@ from plotworth.geometry.arrays import as_points, run_starts
 from plotworth.geometry.outlines import MULTIPOLYGON, POLYGON, Outlines
 
 
-def cut_into_squares(
-    outlines: Outlines, size: np.ndarray
-) -> tuple[Outlines, np.ndarray, np.ndarray, np.ndarray]:
+def cut_into_squares(outlines: Outlines, size: np.ndarray) -> tuple[Outlines, np.ndarray, np.ndarray, np.ndarray]:
     """Cut each row at the multiples of its `size`, in x and in y.
 
     Returns the pieces in row order, with the row, grid column and grid line of each. A piece

@@ -55,9 +55,7 @@ class Edges(NamedTuple):
             near = (xmin[i] <= xmax[j]) & (xmin[j] <= xmax[i])
             i, j = i[near], j[near]
             ai, bi, aj, bj = a[i], b[i], a[j], b[j]
-            apart = np.maximum(
-                side(ai, bi, aj) * side(ai, bi, bj), side(aj, bj, ai) * side(aj, bj, bi)
-            )
+            apart = np.maximum(side(ai, bi, aj) * side(ai, bi, bj), side(aj, bj, ai) * side(aj, bj, bi))
             meet = apart <= 0
             found.append((order[i[meet]], order[j[meet]], apart[meet] < 0))
         return tuple(np.concatenate(part) for part in zip(*found))
@@ -133,9 +131,7 @@ def _crossing_points(one: Edges, other: Edges, snap_ulps: float) -> np.ndarray:
     return np.where(close, nearest, at)
 
 
-def _cut(
-    edges: Edges, source: np.ndarray, edge: np.ndarray, at: np.ndarray
-) -> tuple[Edges, np.ndarray]:
+def _cut(edges: Edges, source: np.ndarray, edge: np.ndarray, at: np.ndarray) -> tuple[Edges, np.ndarray]:
     whole = np.concatenate([np.arange(len(source)), edge])
     start = np.concatenate([edges.a, at])
     heading = (edges.b - edges.a)[whole]

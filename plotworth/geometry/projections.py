@@ -53,9 +53,7 @@ _APEX_TO_EQUATOR = (
     _parallel_radius(_SOUTH, GRS80_E) / _CONE * math.exp(_CONE * _isometric_latitude(_SOUTH))
 )
 _APEX_X = CONE_FALSE_ORIGIN[0]
-_APEX_Y = CONE_FALSE_ORIGIN[1] + _APEX_TO_EQUATOR * math.exp(
-    -_CONE * _isometric_latitude(CONE_ORIGIN[1])
-)
+_APEX_Y = CONE_FALSE_ORIGIN[1] + _APEX_TO_EQUATOR * math.exp(-_CONE * _isometric_latitude(CONE_ORIGIN[1]))
 
 _HEMISPHERE = _zone_area(1.0)
 _SPHERE_RADIUS = EQUATOR_RADIUS * math.sqrt((1 - WGS84_E**2) * _HEMISPHERE / 2)

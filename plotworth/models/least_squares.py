@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotworth.functions.outlines import on_batches
+from plotworth.functions.batches import on_batches
 
 # A feature whose relative variance, or whose independence from the others, is below this counts as redundant.
 _NEGLIGIBLE = 1e-10

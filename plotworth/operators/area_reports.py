@@ -34,9 +34,7 @@ def rank_by_price(estimates: DataFrame, within: str, count: int = N_DEAREST) ->
 def affordability(communes: DataFrame, incomes: DataFrame) -> DataFrame:
     """Add each priced commune's `median_income` and the square metres that a year of it buys."""
     joined = communes.join(income_lookup(incomes), F.col("id") == F.col("commune"), "left")
-    bought = {
-        f"m2_{kind.lower()}": F.try_divide("median_income", price) for kind, price in ESTIMATE_COLUMNS.items()
-    }
+    bought = {f"m2_{kind.lower()}": F.try_divide("median_income", price) for kind, price in ESTIMATE_COLUMNS.items()}
     return joined.drop("commune").withColumns(bought)
 
 

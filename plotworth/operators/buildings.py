@@ -76,9 +76,7 @@ def income_lookup(incomes: DataFrame) -> DataFrame:
     return lookup(incomes.groupBy("commune").agg(F.avg("median_income").alias("median_income")))
 
 
-def with_building_and_income(
-    sales: DataFrame, groups: DataFrame, links: DataFrame, incomes: DataFrame
-) -> DataFrame:
+def with_building_and_income(sales: DataFrame, groups: DataFrame, links: DataFrame, incomes: DataFrame) -> DataFrame:
     """Add each sale's `commune`, main building and `median_income`, without multiplying any."""
     buildings, income = concurrently(
         sales.sparkSession, lambda: lookup(main_buildings(groups, links)), lambda: income_lookup(incomes)

@@ -37,13 +37,12 @@ def ancestor_fallback(areas: DataFrame, surface: DataFrame, keys: Sequence[str])
     covers = checkpointed(cover_polygons(areas, [*keys, "own_res"], with_coarser=True))
     own = covers.where("res = own_res").select(*keys, *CELL)
     chosen = own.join(lookup(nearest_priced_ancestors(own, surface)), CELL).drop(*CELL).distinct()
-    weighted = chosen.withColumnsRenamed(dict(zip(ANCESTOR, CELL))).join(covers, [*keys, *CELL])
+    # A cover can be far larger than the outlines from which Spark would estimate its size.
+    weighted = chosen.withColumnsRenamed(dict(zip(ANCESTOR, CELL))).join(covers.hint("merge"), [*keys, *CELL])
     return weighted.withColumn("is_ancestor", F.expr("res < own_res")).drop("own_res")
 
 
-def area_cell_values(
-    areas: DataFrame, surface: DataFrame, keys: Sequence[str], fallback: bool = False
-) -> DataFrame:
+def area_cell_values(areas: DataFrame, surface: DataFrame, keys: Sequence[str], fallback: bool = False) -> DataFrame:
     """The cells that price each area (`geom` in degrees, at its `res`), with their overlap `w_isect`."""
     if fallback:
         return ancestor_fallback(areas, surface, keys)
@@ -73,9 +72,7 @@ def with_estimates(areas: DataFrame, area_cells: DataFrame, keys: Sequence[str])
     return areas.join(summary, list(keys), "left").fillna(0, list(counts))
 
 
-def estimate_areas(
-    areas: DataFrame, surface: DataFrame, keys: Sequence[str], fallback: bool = False
-) -> DataFrame:
+def estimate_areas(areas: DataFrame, surface: DataFrame, keys: Sequence[str], fallback: bool = False) -> DataFrame:
     """Price every row of `areas`, which `keys` identify. Without priced cells the estimate is null."""
     return with_estimates(areas, area_cell_values(areas, surface, keys, fallback), keys)
 

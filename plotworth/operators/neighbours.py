@@ -100,9 +100,7 @@ def label_zones(cells: DataFrame, block_cells: int = FIRST_BLOCK_CELLS) -> DataF
         block_cells *= BLOCK_GROWTH
 
 
-def expensive_zones(
-    surface: DataFrame, res: int = ZONE_RES, threshold: int = EXPENSIVE_EUR_M2
-) -> DataFrame:
+def expensive_zones(surface: DataFrame, res: int = ZONE_RES, threshold: int = EXPENSIVE_EUR_M2) -> DataFrame:
     """One row per connected set of cells priced at the threshold or more, named after its first cell."""
     expensive = surface.where((F.col("res") == res) & (whole_euros("price_m2") >= threshold))
     zones = label_zones(expensive).groupBy("property_type", "zone").agg(

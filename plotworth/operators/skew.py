@@ -41,20 +41,20 @@ class HotKeys:
 
 
 class SaltedLookup:
-    """A table to join facts with on `key`: broadcast if it measures small, else salted as `history` suggests."""
+    """A table to join facts with: broadcast if it measures small, else salted for the hot keys of `typical`."""
 
-    def __init__(self, table: DataFrame, key: str, history: DataFrame):
+    def __init__(self, table: DataFrame, keys: Sequence[str], typical: DataFrame):
         table, seen = observed(table, n_bytes=F.sum(row_bytes(table)))
         n_bytes = seen["n_bytes"] or 0
-        self.key = key
-        self.hot = None if fits_broadcast(table.sparkSession, n_bytes) else HotKeys(history, [key])
+        self.keys = list(keys)
+        self.hot = None if fits_broadcast(table.sparkSession, n_bytes) else HotKeys(typical, keys)
         self.table = join_side(self.hot.replicate(table) if self.hot else table, n_bytes)
 
     def join(self, facts: DataFrame) -> DataFrame:
         """The inner join with `facts`, which may be a stream."""
         if self.hot is None:
-            return facts.join(self.table, self.key)
-        return self.hot.spread(facts).join(self.table, [self.key, "salt"]).drop("salt")
+            return facts.join(self.table, self.keys)
+        return self.hot.spread(facts).join(self.table, [*self.keys, "salt"]).drop("salt")
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from plotworth.functions import predicates
 from plotworth.functions.outlines import patches_of
-from plotworth.operators.skew import HotKeys
+from plotworth.operators.skew import HotKeys, SaltedLookup
 from plotworth.session import concurrently
 from plotworth.staging import fits_broadcast, lookup, observed, row_bytes
 
@@ -67,7 +67,7 @@ def index_outlines(layer: DataFrame) -> BoxIndex:
 
 
 def _on_grids(rows: DataFrame, right_tiers: Sequence[int], left_tiers: Sequence[int] = ()) -> DataFrame:
-    """One copy of each row per grid, with the grid's number, tier, side and owner."""
+    """One copy of each row per grid. A grid is `of_right` if it hosts the pairs whose right box is the larger."""
     grids = [(tier, True) for tier in right_tiers] + [(tier, False) for tier in left_tiers]
     listed = ", ".join(
         f"({number}, {tier}, {float(TIER_FACTOR**tier)!r}D, {of_right})"
@@ -128,9 +128,7 @@ def bbox_join(left: BoxIndex, right: BoxIndex, *conditions: Column, how: str = "
     return _join_on_squares(squares, columns, right, left_tiers, conditions, (), how)
 
 
-def points_within(
-    points: DataFrame, areas: BoxIndex, on: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
+def points_within(points: DataFrame, areas: BoxIndex, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """Pair points (`lon`, `lat`) with the indexed outlines strictly around them and equal in `on`.
 
     With how="left" a point also yields rows of nulls, to be aggregated away, for grids without a match.
@@ -169,6 +167,6 @@ def join_near(points: DataFrame, centres: DataFrame, radius: float) -> DataFrame
         reach = (F.floor(F.col(f"centre_{axis}") / radius) + step for step in (-1, 1))
         centres = centres.withColumn(square, F.explode(F.sequence(*reach)))
         points = points.withColumn(square, F.floor(F.col(axis) / radius))
-    pairs = points.join(lookup(centres), squares).drop(*squares)
+    pairs = SaltedLookup(centres, squares, points).join(points).drop(*squares)
     distance = F.expr("sqrt(pow(x - centre_x, 2) + pow(y - centre_y, 2))")
     return pairs.withColumn("distance", distance).where(F.col("distance") <= radius)

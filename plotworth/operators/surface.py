@@ -95,9 +95,7 @@ def outliers(indexed: DataFrame, bounds: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def with_weight(
-    sales: DataFrame, run_date: datetime.date = RUN_DATE, rate: float = DECAY_RATE
-) -> DataFrame:
+def with_weight(sales: DataFrame, run_date: datetime.date = RUN_DATE, rate: float = DECAY_RATE) -> DataFrame:
     """Add each sale's recency `weight`."""
     return sales.withColumn("weight", decay_weight("transaction_date", run_date, rate))
 
@@ -133,7 +131,5 @@ def price_surface(
 
 def types_side_by_side(surface: DataFrame) -> DataFrame:
     """One row per cell, with a price column per property type and their joint `tx_count`."""
-    prices = [
-        F.max(of_type(kind, F.col("price_m2"))).alias(f"price_{kind.lower()}") for kind in PROPERTY_TYPES
-    ]
+    prices = [F.max(of_type(kind, F.col("price_m2"))).alias(f"price_{kind.lower()}") for kind in PROPERTY_TYPES]
     return surface.groupBy(*CELL).agg(*prices, F.sum("tx_count").alias("tx_count"))

@@ -38,7 +38,7 @@ def learn_sale_prices(
     guesses = "baseline_price_m2", "predicted_price_m2"
     result, errors = observed(
         predicted.select("record_id", "property_type", "price_m2", *guesses),
-        **{guess: F.percentile_approx(F.expr(f"abs(ln({guess} / price_m2))"), 0.5) for guess in guesses},
+        **{guess: F.percentile_approx(F.expr(f"abs(ln({guess} / price_m2))"), 0.5, 1000) for guess in guesses},
     )
     log.info("median absolute log error on later sales: %s", errors)
     return result

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotworth.functions.outlines import from_coordinates
-from plotworth.sources.sale_files import source_file_name
+from plotworth.sources.tables import source_file_name
 
 AREA_PROPERTIES = "code string, nom string"
 

@@ -77,9 +77,7 @@ def _require_table(paths: list[str], table: str, pattern: str) -> None:
     raise ValueError(f"no layer or table {table!r} in {pattern}; found: {', '.join(layers) or 'none'}")
 
 
-def _read_range(
-    path: str, part: int, n_parts: int, table: str, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _read_range(path: str, part: int, n_parts: int, table: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     with _open(path) as database:
         if table not in _table_names(database):
             return
@@ -118,8 +116,6 @@ def scan_sqlite(
     return spark.range(len(ranges), numPartitions=len(ranges)).mapInArrow(read_ranges, schema)
 
 
-def scan_geopackage(
-    spark: SparkSession, pattern: str, layer: str, schema: str, geometry: str = "geom"
-) -> DataFrame:
+def scan_geopackage(spark: SparkSession, pattern: str, layer: str, schema: str, geometry: str = "geom") -> DataFrame:
     """Read a feature layer by name, with its geometry as plain WKB and an `srid` column."""
     return decode_geometry(scan_sqlite(spark, pattern, layer, schema), geometry)

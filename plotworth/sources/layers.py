@@ -31,9 +31,7 @@ def write_layer(layer: DataFrame, path: str, srid: int, partition_by: Sequence[s
     return store(described.withColumn("srid", F.lit(srid)), path, partition_by).select(layer.columns)
 
 
-def read_layer(
-    spark: SparkSession, path: str, window: Window | None = None, **partition: str | int
-) -> DataFrame:
+def read_layer(spark: SparkSession, path: str, window: Window | None = None, **partition: str | int) -> DataFrame:
     """Read stored features, optionally one partition only and those whose envelope meets a window.
 
     The window is tested on the stored envelopes, so it is pushed into the scan.

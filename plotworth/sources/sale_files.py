@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotworth.sources.tables import SALE_FIELDS
+from plotworth.sources.tables import SALE_FIELDS, source_file_name
 from plotworth.staging import lookup, staged
 
 FILE_PATTERN = "Valeurs*.txt"
@@ -23,19 +23,12 @@ class SaleLines(NamedTuple):
     malformed: DataFrame
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row is read from, without the escaping of a URI."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
 def _column_name(header: Column) -> Column:
     irregular = F.create_map(*(F.lit(each) for pair in IRREGULAR_HEADERS.items() for each in pair))
     return F.coalesce(F.try_element_at(irregular, header), F.translate(header, " ", "_"))
 
 
-def scan_sale_files(
-    spark: SparkSession, folder: str, pattern: str = FILE_PATTERN, sep: str = "|"
-) -> SaleLines:
+def scan_sale_files(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN, sep: str = "|") -> SaleLines:
     """Stack the files of a folder by column name; columns that a file lacks are null.
 
     Spark's CSV reader matches columns by position. Here all files are read as plain lines, in
@@ -77,9 +70,7 @@ def scan_sale_files(
         .withColumn("n_fields", _field_count(F.col("line"), sep))
     )
     well_formed = F.col("n_fields") == F.col("expected_fields")
-    values = [
-        f"nullif(get(fields, positions[{place}]), '') AS {name}" for place, name in enumerate(FILE_FIELDS)
-    ]
+    values = [f"nullif(get(fields, positions[{place}]), '') AS {name}" for place, name in enumerate(FILE_FIELDS)]
     records = body.where(well_formed).withColumn("fields", F.split("line", separator))
     return SaleLines(
         records.selectExpr("record_id", "file_name", *values),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plotworth import files
@@ -78,6 +79,11 @@ def require_inputs(spark: SparkSession, folder: str, names: Iterable[str]) -> No
             raise ValueError(f"input table {name} lacks the column(s) {', '.join(missing)}")
 
 
+def source_file_name() -> Column:
+    """The name of the file that a row is read from, without the escaping of a URI."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def scan_csv(spark: SparkSession, path: str, schema: str, sep: str = ";") -> DataFrame:
     """Read delimited text with a header, picking the columns of `schema` by name, in any case.
 
@@ -90,7 +96,7 @@ def scan_csv(spark: SparkSession, path: str, schema: str, sep: str = ";") -> Dat
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read back."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     files.write(df.sparkSession, f"{path}/{_SCHEMA_FILE}", df.schema.json())
     return load(df.sparkSession, path)
 

@@ -32,7 +32,7 @@ class FrozenMarket:
         self.frozen_on = frozen_on
         earlier = raw.where(F.col("release_date") < frozen_on)
         points = project_points(parcel_points(cadastre).where(F.col("lon").isNotNull()))
-        self.points = SaltedLookup(points.drop("lon", "lat"), "parcel_id", clean_sales(earlier))
+        self.points = SaltedLookup(points.drop("lon", "lat"), ["parcel_id"], clean_sales(earlier))
         self.bounds = surface.trimming_bounds(surface.index_sales(self.locate(earlier)))
 
     def locate(self, raw: DataFrame) -> DataFrame:

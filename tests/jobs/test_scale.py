@@ -74,7 +74,7 @@ def test_a_hot_parcel_is_split_over_several_tasks(hot_sales, points, configure):
 
 def test_salting_evens_out_a_join_without_adaptive_execution(hot_sales, points, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    joined = SaltedLookup(points, "parcel_id", hot_sales).join(hot_sales)
+    joined = SaltedLookup(points, ["parcel_id"], hot_sales).join(hot_sales)
     sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 15_000
 

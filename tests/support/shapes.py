@@ -3,6 +3,7 @@
 import cmath
 import math
 import struct
+from functools import cache
 from itertools import pairwise, product
 
 RADIUS = 6378137.0
@@ -167,6 +168,7 @@ def cell_area(res):
     return 737300.0 * 7 ** (8 - res)
 
 
+@cache
 def _step(res):
     return cmath.rect(math.sqrt(2 * cell_area(res) / math.sqrt(3)), res % 2 * math.asin(math.sqrt(3 / 28)))
 
@@ -176,6 +178,7 @@ def centre(res, q, r):
     return at.real, at.imag
 
 
+@cache
 def hexagon(res, q, r):
     middle = complex(*centre(res, q, r))
     corners = [middle + _step(res) * cmath.rect(3**-0.5, math.pi / 6 + k * math.pi / 3) for k in range(6)]
@@ -189,11 +192,10 @@ def cell_at(res, x, y):
     return min(((res, *each) for each in around), key=lambda cell: math.dist(centre(*cell), (x, y)))
 
 
+@cache
 def ancestors(cell):
     """The cell and those above it, finest first."""
-    yield cell
-    if cell[0] > 2:
-        yield from ancestors(cell_at(cell[0] - 1, *centre(*cell)))
+    return (cell, *ancestors(cell_at(cell[0] - 1, *centre(*cell)))) if cell[0] > 2 else (cell,)
 
 
 def overlap(plane_polygons, cell):
