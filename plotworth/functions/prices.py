@@ -15,11 +15,14 @@ ESTIMATE_COLUMNS = {HOUSE: "price_estimate", APARTMENT: "price_estimate_appartem
 RUN_DATE = datetime.date(2026, 1, 1)
 # Per day of age: a sale's weight halves in two years.
 DECAY_RATE = 0.00095
+# Keeps the weight of a sale misdated by millennia finite; an infinite one would make every mean around it NaN.
+_MAX_EXPONENT = 600.0
 
 
 def decay_weight(day: Column | str, run_date: datetime.date, rate: float = DECAY_RATE) -> Column:
     """A sale's weight: 1 on the run date, less for older sales and more for later ones."""
-    return F.exp(F.datediff(day, F.lit(run_date)) * rate)
+    exponent = F.datediff(day, F.lit(run_date)) * rate
+    return F.exp(F.when(exponent > _MAX_EXPONENT, _MAX_EXPONENT).otherwise(exponent))
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:

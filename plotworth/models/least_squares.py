@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,15 +16,15 @@ from plotworth.functions.batches import on_batches
 _NEGLIGIBLE = 1e-10
 
 
-def _solve(n: int, sums: list[float], products: list[float], ridge: float) -> list[float] | None:
+def _solve(n: int, sums: list[float], products: list[float], origin: list[float], ridge: float) -> list[float] | None:
     means, moments = np.divide(sums, n), np.zeros((len(sums), len(sums)))
     moments[np.triu_indices(len(sums))] = np.divide(products, n)
     covariance = moments + np.triu(moments, 1).T - np.outer(means, means)
     among, with_target = covariance[:-1, :-1] + np.eye(len(sums) - 1) * ridge / n, covariance[:-1, -1]
     if not np.isfinite(covariance).all() or not (ridge or _independent(among, means[:-1])):
         return None
-    slopes = np.linalg.solve(among, with_target)
-    return [means[-1] - slopes @ means[:-1], *slopes]
+    slopes, centre = np.linalg.solve(among, with_target), means + origin
+    return [centre[-1] - slopes @ centre[:-1], *slopes]
 
 
 def _independent(covariance: np.ndarray, means: np.ndarray) -> bool:
@@ -35,23 +35,30 @@ def _independent(covariance: np.ndarray, means: np.ndarray) -> bool:
 
 
 def fit_least_squares(
-    df: DataFrame, by: Sequence[str], target: str, features: Sequence[str], ridge: float = 0.0
+    df: DataFrame,
+    by: Sequence[str],
+    target: str,
+    features: Sequence[str],
+    ridge: float = 0.0,
+    typical: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Per group, `n` and the `coefficients`: the intercept, then one per feature.
 
     They are null where the fit is not unique, which a positive `ridge` penalty on the slopes rules out.
+    Columns far from zero keep their precision if they are summed as distances from a `typical` value.
     """
+    origin = {name: float((typical or {}).get(name, 0)) for name in (*features, target)}
 
     def solve_groups(counts: pa.Array, sums: pa.Array, products: pa.Array) -> pa.Array:
         groups = zip(counts.to_pylist(), sums.to_pylist(), products.to_pylist())
-        return pa.array([_solve(*group, ridge) for group in groups], pa.list_(pa.float64()))
+        return pa.array([_solve(*group, list(origin.values()), ridge) for group in groups], pa.list_(pa.float64()))
 
-    columns = [*features, target]
-    pairs = combinations_with_replacement(columns, 2)
-    moments = df.groupBy(*by).agg(
+    centred = df.withColumns({name: F.col(name) - value for name, value in origin.items()})
+    pairs = combinations_with_replacement(origin, 2)
+    moments = centred.groupBy(*by).agg(
         F.count("*").alias("n"),
-        F.array(*(F.expr(f"sum(double({name}))") for name in columns)).alias("sums"),
-        F.array(*(F.expr(f"sum(double({a}) * {b})") for a, b in pairs)).alias("products"),
+        F.array(*map(F.sum, origin)).alias("sums"),
+        F.array(*(F.sum(F.col(a) * F.col(b)) for a, b in pairs)).alias("products"),
     )
     solved = on_batches(solve_groups, "array<double>", "n", "sums", "products")
     return moments.select(*by, "n", solved.alias("coefficients"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from plotworth.functions.prices import RUN_DATE
 from plotworth.models.least_squares import fit_least_squares
 
+TYPICAL = {"ln_area": 4.3, "energy_score": 3, "ln_income": 10, "years": -2.5, "ln_price": 8}
+
 
 def fit_price_factors(enriched: DataFrame, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """One `coefficient` of ln(price) per property type and `term`, from the sales that have all terms."""
@@ -21,6 +23,6 @@ def fit_price_factors(enriched: DataFrame, run_date: datetime.date = RUN_DATE) -
     }
     complete = enriched.where("building_id IS NOT NULL AND median_income > 0 AND NOT isnan(median_income)")
     rows = complete.withColumns({**features, "ln_price": F.ln("price_m2")})
-    fits = fit_least_squares(rows, ["property_type"], "ln_price", list(features))
+    fits = fit_least_squares(rows, ["property_type"], "ln_price", list(features), typical=TYPICAL)
     terms = fits.select("*", F.posexplode(F.lit(["intercept", *features])).alias("place", "term"))
     return terms.selectExpr("property_type", "term", "coefficients[place] AS coefficient", "n AS n_sales")

@@ -51,7 +51,10 @@ STREAMS = {
 
 
 def catch_up_stream(spark: SparkSession, data_dir: str, stream: str, inbox: str, out_dir: str) -> DataFrame:
-    """Work through the files that reached `inbox` since this stream last ran, and return its result."""
+    """Work through the files that reached `inbox` since this stream last ran, and return its result.
+
+    The streams are clean_sales, cell_prices, outlier_alerts, monthly_sales, city_prices and price_lookups.
+    """
     if stream not in STREAMS:
         raise ValueError(f"unknown stream {stream!r}; there are {', '.join(STREAMS)}")
     job = STREAMS[stream](Inputs(spark, data_dir), f"{out_dir}/{stream}")

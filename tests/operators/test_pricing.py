@@ -27,7 +27,8 @@ def test_outliers_are_trimmed_and_recent_sales_weigh_more(spark):
         *sold(0, [1000, 2000, 3000, 4000]),
         *sold(0, [50_000], kind="Appartement"),
         *sold(1, [1000, 2000]),
-        *sold(2, [1234] * 7),
+        *sold(2, [1234] * 6),
+        *sold(2, [1234], datetime.date.max),
         *sold(3, [1000, 1000], two_years_before),
         *sold(3, [8000, 8000]),
     ]
