@@ -16,7 +16,7 @@ from plotworth.operators.estimates import by_property_type, lookup_cell_values,
 from plotworth.operators.quantiles import median_price, price_counts
 from plotworth.operators.spatial_join import index_outlines, points_within
 from plotworth.session import concurrently
-from plotworth.staging import checkpointed, lookup
+from plotworth.staging import checkpointed, lookup, shuffled
 
 N_DEAREST = 10
 
@@ -55,7 +55,7 @@ def medians_inside(areas: DataFrame, located: DataFrame) -> DataFrame:
 
 def against_estimates(medians: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add to each median the area's `estimate` for that property type, and their `ratio`."""
-    joined = medians.join(by_property_type(estimates, *AREA_KEY), [*AREA_KEY, "property_type"], "left")
+    joined = medians.join(shuffled(by_property_type(estimates, *AREA_KEY)), [*AREA_KEY, "property_type"], "left")
     return joined.withColumn("ratio", F.col("estimate") / F.col("median_price_m2"))
 
 

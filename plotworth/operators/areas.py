@@ -82,7 +82,7 @@ def inland_areas(admin: DataFrame, register: DataFrame, postcodes: DataFrame) ->
     (inland, departments), postcode_patches = concurrently(
         admin.sparkSession, lambda: _inland(admin), lambda: index_outlines(postcodes.select(*AREA_KEY, "geom"))
     )
-    served = postcodes.join(touching(postcode_patches, departments), AREA_KEY, "left_semi")
+    served = postcodes.join(lookup(touching(postcode_patches, departments)), AREA_KEY, "left_semi")
     return admin.join(inland, AREA_KEY, "left_semi").unionByName(register).unionByName(served)
 
 

@@ -9,7 +9,7 @@ from plotworth.functions.parsing import commune_of
 from plotworth.operators.columns import translated
 from plotworth.operators.quantiles import median_of_ratios, median_price, price_counts
 from plotworth.session import concurrently
-from plotworth.staging import checkpointed, lookup
+from plotworth.staging import checkpointed, lookup, shuffled
 
 # Energy classes from best to worst; a building without one is given the middle score.
 ENERGY_SCORES = {"A": 6, "B": 5, "C": 4, "D": 3, "E": 2, "F": 1, "G": 0}
@@ -37,7 +37,7 @@ def join_building_parcels(groups: DataFrame, links: DataFrame, parcels: DataFram
     land = parcels.groupBy("parcel_id").agg(F.max("land_area_sqm").alias("land_area_sqm"))
     plots = links.distinct().join(lookup(land), "parcel_id", "left")
     totals = plots.groupBy("batiment_groupe_id").agg(F.sum("land_area_sqm").alias("parcel_area"))
-    return groups.join(totals, "batiment_groupe_id").select(
+    return groups.join(shuffled(totals), "batiment_groupe_id").select(
         F.col("batiment_groupe_id").alias("building_id"),
         F.col("code_iris").alias("neighborhood_id"),
         F.col("s_geom_groupe").cast("float").alias("building_area"),
@@ -56,7 +56,7 @@ def main_buildings(groups: DataFrame, links: DataFrame) -> DataFrame:
         *building_traits(),
     )
     standing = links.where(F.col("parcel_id").isNotNull()).join(
-        groups.select("batiment_groupe_id", building.alias("building")), "batiment_groupe_id"
+        shuffled(groups.select("batiment_groupe_id", building.alias("building"))), "batiment_groupe_id"
     )
     main = standing.groupBy("parcel_id").agg(F.min("building").alias("main"))
     return main.select("parcel_id", "main.*").drop("unmeasured", "smallness")

@@ -10,6 +10,7 @@ from plotworth.functions.prices import PROPERTY_TYPES
 from plotworth.operators.areas import AREA_KEY
 from plotworth.operators.cells import CELL
 from plotworth.operators.estimates import lookup_cell_values, overlap_geomean
+from plotworth.staging import shuffled
 
 SURFACE_KEY = [*CELL, "property_type"]
 SURFACE_SCHEMA = "res int, q int, r int, property_type string, price_m2 double, tx_count bigint"
@@ -46,4 +47,4 @@ def flag_repriced_areas(areas: DataFrame, cover: DataFrame, editions: DataFrame)
         )
         changed |= ~before.eqNullSafe(after)
     flags = lookup_cell_values(cover, editions).groupBy(*AREA_KEY).agg(changed.alias("changed"))
-    return areas.join(flags, AREA_KEY, "left").fillna(False, ["changed"])
+    return areas.join(shuffled(flags), AREA_KEY, "left").fillna(False, ["changed"])

@@ -165,7 +165,8 @@ def median_prices_within(shapes: DataFrame, parcels: DataFrame, sales: DataFrame
         lambda: checkpointed(price_counts(sales, ["parcel_id", "property_type"])),
         lambda: _index_usable_polygons(shapes),
     )
-    blocks = Blocks(parcels.select("parcel_id", "geom").join(counts, "parcel_id", "left_semi"))
+    sold = lookup(counts.select("parcel_id").distinct())
+    blocks = Blocks(parcels.select("parcel_id", "geom").join(sold, "parcel_id"))
 
     def prices_by_unit() -> DataFrame:
         rows_per_id = lookup(blocks.by_unit("parcel_id").groupBy("unit", "parcel_id").count())

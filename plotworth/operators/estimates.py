@@ -12,7 +12,7 @@ from plotworth.functions.prices import ESTIMATE_COLUMNS, PROPERTY_TYPES, geometr
 from plotworth.operators.areas import AREA_KEY, level_setting
 from plotworth.operators.cells import ANCESTOR, CELL, cell_ancestors, index_points, project_points
 from plotworth.operators.cover import cover_polygons
-from plotworth.staging import checkpointed, lookup, staged
+from plotworth.staging import checkpointed, lookup, shuffled, staged
 
 
 def lookup_cell_values(cover: DataFrame, surface: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ def ancestor_fallback(areas: DataFrame, surface: DataFrame, keys: Sequence[str])
     covers = checkpointed(cover_polygons(areas, [*keys, "own_res"], with_coarser=True))
     own = covers.where("res = own_res").select(*keys, *CELL)
     chosen = own.join(lookup(nearest_priced_ancestors(own, surface)), CELL).drop(*CELL).distinct()
-    # A cover can be far larger than the outlines from which Spark would estimate its size.
-    weighted = chosen.withColumnsRenamed(dict(zip(ANCESTOR, CELL))).join(covers.hint("merge"), [*keys, *CELL])
+    weighted = chosen.withColumnsRenamed(dict(zip(ANCESTOR, CELL))).join(shuffled(covers), [*keys, *CELL])
     return weighted.withColumn("is_ancestor", F.expr("res < own_res")).drop("own_res")
 
 
@@ -69,7 +68,7 @@ def with_estimates(areas: DataFrame, area_cells: DataFrame, keys: Sequence[str])
         if "is_ancestor" in area_cells.columns:
             counts[f"ancestors_{kind.lower()}"] = F.count_if(is_kind & F.col("is_ancestor")).cast("int")
     summary = area_cells.groupBy(*keys).agg(*(v.alias(name) for name, v in (estimates | counts).items()))
-    return areas.join(summary, list(keys), "left").fillna(0, list(counts))
+    return areas.join(shuffled(summary), list(keys), "left").fillna(0, list(counts))
 
 
 def estimate_areas(areas: DataFrame, surface: DataFrame, keys: Sequence[str], fallback: bool = False) -> DataFrame:

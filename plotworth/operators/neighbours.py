@@ -13,7 +13,7 @@ from plotworth.functions import hexgrid
 from plotworth.functions.parsing import whole_euros
 from plotworth.functions.prices import geometric_mean
 from plotworth.session import ship_package
-from plotworth.staging import checkpointed, lookup, observed
+from plotworth.staging import checkpointed, lookup, observed, shuffled
 
 FILL_RES, FILL_STEPS = 7, 5
 ZONE_RES = 8
@@ -84,7 +84,7 @@ def label_zones(cells: DataFrame, block_cells: int = FIRST_BLOCK_CELLS) -> DataF
     onward = cells.select("res", "q", "r", "property_type", "zone", _steps(hexgrid.NEIGHBOURS[:3]))
     links = onward.withColumn("b", hexgrid.cell_id(res, q + F.col("dq"), r + F.col("dr")))
     present = cells.select("property_type", F.col("zone").alias("b"))
-    links = links.withColumnRenamed("zone", "a").join(present, ["property_type", "b"], "left_semi")
+    links = links.withColumnRenamed("zone", "a").join(shuffled(present), ["property_type", "b"], "left_semi")
 
     while True:
         here, there = _block("q", "r", block_cells), _block("q + dq", "r + dr", block_cells)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plotworth.geometry.projections import DEGREES, LAMBERT_93
 from plotworth.operators.layers import interior_points, reproject_layer, simplify_layer
+from plotworth.staging import shuffled
 
 SIMPLIFY_METRES = 1.0
 
@@ -51,5 +52,5 @@ def superseding_versions(delivery: DataFrame, current: DataFrame) -> DataFrame:
     """The newest versions of a delivery that are new to `current`, or newer than what it holds."""
     age = F.struct("updated", "fid")
     held = current.select("parcel_id", age.alias("held"))
-    compared = newest_versions(delivery).join(held, "parcel_id", "left")
+    compared = newest_versions(delivery).join(shuffled(held), "parcel_id", "left")
     return compared.where(F.col("held").isNull() | (age > F.col("held"))).drop("held")

@@ -14,6 +14,7 @@ from plotworth.functions import parsing
 from plotworth.functions.prices import PROPERTY_TYPES
 from plotworth.geometry.projections import LAMBERT_93
 from plotworth.operators.columns import with_computed
+from plotworth.staging import shuffled
 
 SALE_COLUMNS = (
     "parcel_id",
@@ -168,7 +169,7 @@ def match_statuses(raw: DataFrame, cadastre: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        sold.join(registered, "parcel_id", "left")
+        sold.join(shuffled(registered), "parcel_id", "left")
         .groupBy("departement", status.alias("status"))
         .agg(F.sum("count").alias("n_sales"), F.count("parcel_id").alias("n_parcels"))
     )

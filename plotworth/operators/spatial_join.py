@@ -22,7 +22,7 @@ from plotworth.functions import predicates
 from plotworth.functions.outlines import patches_of
 from plotworth.operators.skew import HotKeys, SaltedLookup
 from plotworth.session import concurrently
-from plotworth.staging import fits_broadcast, lookup, observed, row_bytes
+from plotworth.staging import fits_broadcast, lookup, observed, row_bytes, shuffled
 
 # The squares of tier t have side 4 ** t. In degrees the finest are about 100 m wide.
 TIER_FACTOR = 4
@@ -98,10 +98,10 @@ def _join_on_squares(
     keys = [*_SQUARE, *on]
     other = squares.select(*keys, *payload)
     if fits_broadcast(left.sparkSession, right.n_bytes * (1 + len(left_tiers)) // BROADCAST_ALLOWANCE):
-        other = other.hint("broadcast")
+        other = F.broadcast(other)
     else:
         crowded = HotKeys(left, keys)
-        left, other, keys = crowded.spread(left), crowded.replicate(other).hint("merge"), [*keys, "salt"]
+        left, other, keys = crowded.spread(left), shuffled(crowded.replicate(other)), [*keys, "salt"]
 
     renamed = {name: f"area_{name}" for name in (*keys, "box", "edges")}
     same_square = F.expr(" AND ".join(f"{key} = area_{key}" for key in keys))

@@ -25,7 +25,7 @@ from plotworth.functions.prices import (
 )
 from plotworth.operators.cells import CELL, index_points, project_points
 from plotworth.operators.quantiles import Quantile, copies, price_counts, price_quantiles
-from plotworth.staging import lookup, staged
+from plotworth.staging import lookup, shuffled, staged
 
 # A sale is judged by these percentiles of the cell that lies this many resolutions above its own.
 BOUND_PERCENTILES = (0.05, 0.95)
@@ -38,8 +38,11 @@ SALE_FACTS = ("transaction_date", "property_type", "price_m2", "n")
 
 
 def join_sales_parcels(sales: DataFrame, points: DataFrame) -> DataFrame:
-    """Locate sales: one row per sale and parcel with its id and a point. Others are dropped."""
-    return sales.join(points.where(F.col("lon").isNotNull()), "parcel_id")
+    """Locate sales: one row per sale and parcel with its id and a point. Others are dropped.
+
+    Both sides are plainly shuffled, so adaptive execution splits a parcel that holds many of the sales.
+    """
+    return sales.join(shuffled(points.where(F.col("lon").isNotNull())), "parcel_id")
 
 
 def join_sales_spots(sales: DataFrame, points: DataFrame) -> DataFrame:

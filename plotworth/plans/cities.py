@@ -15,7 +15,7 @@ from plotworth.operators.layers import with_measures
 from plotworth.operators.parcels import in_degrees
 from plotworth.plans.steps import Inputs, output_folder
 from plotworth.sources.layers import write_layer
-from plotworth.staging import checkpointed
+from plotworth.staging import checkpointed, shuffled
 
 HISTORY_YEARS = 4
 
@@ -38,7 +38,7 @@ def town_price_report(spark: SparkSession, data_dir: str, run_date: datetime.dat
     inputs = Inputs(spark, data_dir)
     towns = checkpointed(inputs.inland_places(["city", "town"]))
     medians = cities.zone_medians(inputs.recent_sales(run_date), inputs.parcels(), towns, ["place_id"])
-    return towns.drop("lon", "lat").join(medians, "place_id", "left").fillna(0, ["n_sales"])
+    return towns.drop("lon", "lat").join(shuffled(medians), "place_id", "left").fillna(0, ["n_sales"])
 
 
 def city_price_history(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:

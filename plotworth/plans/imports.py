@@ -19,6 +19,7 @@ from plotworth.sources.geojson import scan_geojson
 from plotworth.sources.geopackage import scan_geopackage, scan_sqlite
 from plotworth.sources.sale_files import FILE_PATTERN, scan_sale_files
 from plotworth.sources.tables import SCHEMAS, store
+from plotworth.staging import shuffled
 
 # The default names of the layers and tables inside the GeoPackage files.
 POSTCODE_LAYER = "codes_postaux"
@@ -79,7 +80,7 @@ def import_geopackage_buildings(spark: SparkSession, source: str) -> DataFrame:
     counts = links.groupBy("batiment_groupe_id").agg(
         F.count("*").alias("n_links"), F.count_distinct("parcel_id").alias("n_parcels")
     )
-    return buildings.join(counts, "batiment_groupe_id", "left").fillna(0, ["n_links", "n_parcels"])
+    return buildings.join(shuffled(counts), "batiment_groupe_id", "left").fillna(0, ["n_links", "n_parcels"])
 
 
 def scan_partitioned_places(spark: SparkSession, source: str, country: str = COUNTRY_CODE) -> DataFrame:

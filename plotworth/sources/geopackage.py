@@ -96,7 +96,10 @@ def _read_range(path: str, part: int, n_parts: int, table: str, schema: pa.Schem
 def scan_sqlite(
     spark: SparkSession, pattern: str, table: str, schema: str, bytes_per_task: int = BYTES_PER_TASK
 ) -> DataFrame:
-    """Read the columns of `schema` from a table, out of all matching files that have it."""
+    """Read the columns of `schema` from a table, out of all matching files that have it.
+
+    Spark cannot see how large the result is, so join it by way of `staging.lookup` or `staging.shuffled`.
+    """
     found = files.matching(spark, pattern)
     if not found:
         raise FileNotFoundError(f"no GeoPackage file matches {pattern}")

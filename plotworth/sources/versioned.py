@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plotworth import files
+from plotworth.staging import lookup
 
 _FULL, _CHANGES, _MARKER = "full", "changes", "_COMMITTED"
 
@@ -41,7 +42,9 @@ class VersionedTable:
             return rows
         log = self._scan(f"{self.schema}, deleted boolean, version int", changes)
         newest = F.max_by(F.struct(*rows.columns, "deleted"), "version").alias("newest")
-        return self._apply(rows, log.groupBy(*self.key).agg(newest).select("newest.*"))
+        changed = log.groupBy(*self.key).agg(newest).select("newest.*").where("NOT deleted").drop("deleted")
+        untouched = rows.join(lookup(log.select(*self.key)), list(self.key), "left_anti")
+        return changed.unionByName(untouched)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -62,10 +65,6 @@ class VersionedTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(self.key), "left_anti").select(rows.columns)
-        return untouched.unionByName(changes.where("NOT deleted").drop("deleted"))
-
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)

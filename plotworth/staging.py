@@ -71,7 +71,15 @@ def lookup(df: DataFrame) -> DataFrame:
 
 def join_side(df: DataFrame, n_bytes: int) -> DataFrame:
     """Mark `df`, known to hold at most `n_bytes`, for a broadcast or else for a sort-merge join."""
-    return df.hint("broadcast" if fits_broadcast(df.sparkSession, n_bytes) else "merge")
+    return F.broadcast(df) if fits_broadcast(df.sparkSession, n_bytes) else shuffled(df)
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a side for a sort-merge join, where both sides grow with the data and neither is measured.
+
+    Left alone, Spark may broadcast one on an estimate that knows nothing of what a generator adds.
+    """
+    return df.hint("merge")
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
