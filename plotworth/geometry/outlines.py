@@ -139,7 +139,8 @@ class Outlines:
         scan = (group_max(polygon[low], y[low], n) + group_min(polygon[~low], y[~low], n)) / 2
 
         crossing = np.flatnonzero(low != low[self.successor])
-        a, b = self.points[crossing], self.points[self.successor[crossing]]
+        # With its ends in a fixed order, an edge that is run both ways gives a width of exactly zero.
+        a, b = np.sort([self.points[crossing], self.points[self.successor[crossing]]], axis=0)
         polygon = polygon[crossing]
         x = a.real + (scan[polygon] - a.imag) * (b.real - a.real) / (b.imag - a.imag)
         x = x[np.lexsort((x, polygon))]

@@ -19,7 +19,7 @@ scans AS (
     GROUP BY 1, 2
 ),
 crossings AS (
-    SELECT fid, polygon_no, scan, lon + (scan - lat) / (lat1 - lat) * (lon1 - lon) AS x,
+    SELECT fid, polygon_no, scan, (lon + lon1) / 2 + (scan - (lat + lat1) / 2) / (lat1 - lat) * (lon1 - lon) AS x,
         (row_number() OVER (PARTITION BY fid, polygon_no ORDER BY x) - 1) // 2 AS pair_no
     FROM edges JOIN scans USING (fid, polygon_no)
     WHERE (lat > scan) != (lat1 > scan)

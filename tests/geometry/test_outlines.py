@@ -90,6 +90,7 @@ def test_repair_is_valid_and_covers_the_even_odd_ground(jts, scale, offset, draw
 def test_interior_points_take_the_widest_stretch_and_the_earlier_of_equals():
     twins, flat = [[box(8, 0, 9, 1)], [box(0, 0, 1, 1)]], [[box(0, 0, 5, 0)]]
     drawings = [[[U_SHAPE]], [[FIELD, box(2, 2, 4, 4)]], twins, [], flat]
+    drawings += [[[ring((0.1 * step, 47.3), (4.7, 0.3 * step))]] for step in range(50)]
     points = batch_of(drawings).interior_points()
     assert points[:3].tolist() == [5 + 3.5j, 1 + 3j, 8.5 + 0.5j] and np.isnan(points[3:]).all()
 

@@ -76,27 +76,40 @@ def test_tiles_to_refresh(spark, data_dir, atlas, pieces):
     assert_same(refresh.tiles_to_refresh(spark, data_dir), expected, "z x y")
 
 
-def test_vector_tiles_decode_to_their_pieces(spark, data_dir, atlas, pieces, tmp_path):
+def as_multipolygon(rings):
+    """In a vector tile, a ring of positive area starts a polygon and the others are its holes."""
+    polygons = []
+    for ring in rings:
+        if shapes.ring_area(ring) > 0:
+            polygons.append([])
+        polygons[-1].append(ring)
+    return shapes.multipolygon(*polygons)
+
+
+def test_vector_tiles_decode_to_their_pieces(spark, data_dir, atlas, pieces, jts, tmp_path):
     rows = keyed(maps.encode_vector_tiles(spark, data_dir, str(tmp_path)), "z", "x", "y")
     assert rows.keys() == pieces.keys()
     index = json.loads((tmp_path / "tile_set" / "tiles.json").read_text())
     assert (index["minzoom"], index["maxzoom"], index["vector_layers"][0]["id"]) == (1, 14, "prices")
+    drawn = []
     for tile, row in rows.items():
         assert (tmp_path / "tile_set" / index["tiles"][0].format(**columns_of(tile))).read_bytes() == row["tile"]
         header, features = decode_tile(row["tile"])
         assert (header, len(features)) == (("prices", 2, 4096), row["n_features"])
         unit = 2 * HALF_WORLD / 2 ** tile[0] / 4096
         for area, size in pieces[tile].items():
-            feature = features.pop(area.row["fid"], None)
+            feature = features.pop(area.row["fid"] % 2**64, None)
             if feature is None:
                 assert size / unit**2 < 4096
                 continue
+            drawn.append(as_multipolygon(feature["rings"]))
             # No vertex moves by more than one unit, so the area changes by less than the perimeter.
             perimeter = sum(sum(map(math.dist, ring, ring[1:])) for ring in feature["rings"])
             assert abs(sum(map(shapes.ring_area, feature["rings"])) - size / unit**2) < perimeter
             shown = {name: atlas.priced[area][name] for name in ("id", "name", *ESTIMATES.values())}
             assert feature["properties"] == pytest.approx({k: v for k, v in shown.items() if v is not None})
         assert not features
+    assert jts.all_valid(drawn)
 
 
 def test_zoom_pyramid(spark, data_dir, atlas, jts):

@@ -48,12 +48,17 @@ class Outline:
         return shapes.cover(self.in_plane, res) if res in range(2, 9) else {}
 
     @cached_property
-    def prepared(self):
-        return self.jts.prepared(self.polygons)
+    def border(self):
+        return self.jts.geometry(self.polygons).getBoundary()
 
     def touches_any(self, others):
-        near = (other for other in others if shapes.envelopes_meet(self.box, other.box))
-        return any(other.prepared.intersects(self.jts.geometry(self.polygons)) for other in near)
+        """JTS only compares the borders, as it does not read invalid outlines by the even-odd rule."""
+        near = [other for other in others if shapes.envelopes_meet(self.box, other.box)]
+        nested = any(self.starts_in(other) or other.starts_in(self) for other in near)
+        return nested or any(self.border.intersects(other.border) for other in near)
+
+    def starts_in(self, other):
+        return any(other.contains(*ring[0]) for ring in shapes.rings_of(self.polygons))
 
     def contains(self, lon, lat):
         box = self.box
@@ -112,7 +117,7 @@ class Atlas:
             polygons = [geometry["coordinates"]] if geometry["type"] == "Polygon" else geometry["coordinates"]
             named = {"code": "1", "nom": "France"} if level == "country" else feature["properties"]
             columns = {"level": level, "fid": row["fid"], "id": named.get("code"), "name": named.get("nom")}
-            outlines.append(Outline(columns, shapes.converted(polygons, lambda x, y: (x, y)), self.jts))
+            outlines.append(Outline(columns, shapes.decode(shapes.multipolygon(*polygons)), self.jts))
         return outlines
 
     @cached_property

@@ -65,7 +65,7 @@ def assert_same(actual, expected, key, rel=1e-9, near=1e-9):
     """The same keys, and the same values in every column that the expected rows have."""
     actual, expected = keyed(actual, *key.split()), keyed(expected, *key.split())
     assert expected, "nothing to compare"
-    assert actual.keys() == expected.keys()
+    assert actual.keys() == expected.keys(), (list(actual.keys() - expected)[:5], list(expected.keys() - actual)[:5])
     for row_key, wanted in expected.items():
         for name, value in wanted.items():
             found = actual[row_key][name]
