@@ -62,6 +62,12 @@ def write(spark: SparkSession, path: str, content: str | bytes) -> None:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from its root, which means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and inner path by which Python code in a task reaches a Spark path."""
+    """The file system and inner path by which Python code in a task reaches a `qualified` path."""
     return pyarrow.fs.FileSystem.from_uri(path.removeprefix("file:").replace("s3a://", "s3://", 1))

@@ -23,6 +23,7 @@ from plotworth.geometry.validity import rebuild, valid_polygons, valid_rows
 from plotworth.geometry.wkb import read_outlines, read_points, write_outlines
 
 BOX_FIELDS = ("xmin", "ymin", "xmax", "ymax")
+COORDINATES = "array<array<array<array<double>>>>"
 
 _BOX = "xmin double, ymin double, xmax double, ymax double"
 _POINT = "x double, y double"
@@ -70,6 +71,20 @@ def from_coordinates(polygons: Column | str, is_multi: Column) -> Column:
     return on_batches(encode_outlines, "binary", polygons, is_multi)
 
 
+def to_coordinates(geom: Column | str) -> Column:
+    """The inverse of `from_coordinates`: a struct of `polygons` and `is_multi`."""
+
+    def decode_outlines(wkb: pa.Array) -> pa.Array:
+        batch = read_outlines(wkb)
+        n_points = len(batch.points)
+        positions = nest(np.repeat(np.arange(n_points), 2), pa.array(batch.points.view(np.float64)), n_points)
+        shapes = nest(batch.ring_polygon, nest(batch.point_ring, positions, batch.n_rings), batch.n_polygons)
+        polygons = nest(batch.polygon_row, shapes, batch.n_rows)
+        return structs(wkb.is_null(), polygons=polygons, is_multi=batch.kinds == MULTIPOLYGON)
+
+    return on_batches(decode_outlines, f"polygons {COORDINATES}, is_multi boolean", geom)
+
+
 def from_ring(ring: Column) -> Column:
     """The WKB polygon inside one closed array of [x, y]."""
     return from_coordinates(F.array(F.array(ring)), F.lit(False))

@@ -16,6 +16,7 @@ from plotworth.operators.layers import with_measures
 from plotworth.operators.nearest import comparable_sales
 from plotworth.plans.estimates import estimate_all_levels
 from plotworth.plans.steps import Inputs, output_folder
+from plotworth.sources.geojson import scan_feature_lines, write_feature_lines
 from plotworth.sources.layers import Window, read_layer, write_layer
 from plotworth.sources.tables import store
 from plotworth.sources.tile_set import write_tile_set
@@ -40,6 +41,14 @@ def read_exported_layer(
     return visible.select("fid", *tiles.TILE_PROPERTIES, "srid", "n_vertices", *BOX_FIELDS, "geom")
 
 
+def export_geojson_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the priced layers as line-delimited GeoJSON, which GIS tools and tilers read, and read them back."""
+    priced, path = Inputs(spark, data_dir).priced_areas(), f"{output_folder(spark, out_dir)}/geojson"
+    write_feature_lines(priced, path, ["level"])
+    properties = ", ".join(f"{name} {kind}" for name, kind in priced.drop("level", "geom").dtypes)
+    return scan_feature_lines(spark, path, properties, ["level"]).select(priced.columns)
+
+
 def build_zoom_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a simplified map layer of priced areas for each zoom from 3 to 14."""
     out_dir = output_folder(spark, out_dir)

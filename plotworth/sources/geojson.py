@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotworth.functions.outlines import from_coordinates
+from plotworth.functions.outlines import COORDINATES, from_coordinates, to_coordinates
 from plotworth.sources.tables import source_file_name
 
 AREA_PROPERTIES = "code string, nom string"
@@ -21,7 +23,7 @@ def _flatten(features: DataFrame) -> DataFrame:
     """Replace the struct `feature` with its properties, `geometry_type` and the WKB `geom`."""
     kind, text = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
     nested = F.when(kind == "MultiPolygon", text).when(kind == "Polygon", F.format_string("[%s]", text))
-    polygons = F.from_json(nested, "array<array<array<array<double>>>>")
+    polygons = F.from_json(nested, COORDINATES)
     return features.select(
         "*",
         "feature.properties.*",
@@ -39,10 +41,30 @@ def scan_geojson(spark: SparkSession, path: str, properties: str = AREA_PROPERTI
     """One row per feature of the collection files at `path`, with its id as `fid`.
 
     `layer` is the file's name without extension. A collection is one JSON value and cannot be split,
-    so each file is read by one task: deliver a large layer as several files.
+    so each file is read by one task: deliver a large layer as several files, or one feature per line.
     """
     schema = f"features array<{_feature_schema(properties)}>"
     collections = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
     layer = F.regexp_replace(source_file_name(), r"\.[^.]*\z", "")
     features = collections.select(layer.alias("layer"), F.explode("features").alias("feature"))
     return _flatten(features.withColumn("fid", F.col("feature.id").try_cast("bigint")))
+
+
+def scan_feature_lines(
+    spark: SparkSession, path: str, properties: str = AREA_PROPERTIES, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Read files with one feature per line, in splits, with the keys of their folders as text columns."""
+    schema = ", ".join(f"{name} string" for name in ("feature", *partition_by))
+    return parse_features(spark.read.schema(schema).text(path), properties)
+
+
+def write_feature_lines(layer: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a layer in degrees as one feature per line, with its other columns as properties."""
+    properties = F.struct(*(name for name in layer.columns if name not in ("geom", *partition_by)))
+    multipolygon = F.expr("to_json(struct('MultiPolygon' AS type, geom.polygons AS coordinates))")
+    polygon = F.expr("to_json(struct('Polygon' AS type, geom.polygons[0] AS coordinates))")
+    geometry = F.when(F.col("geom").isNull(), "null").when(F.col("geom.is_multi"), multipolygon).otherwise(polygon)
+    template = '{"type":"Feature","properties":%s,"geometry":%s}'
+    feature = F.format_string(template, F.to_json(properties, {"ignoreNullFields": "false"}), geometry)
+    lines = layer.withColumn("geom", to_coordinates("geom")).select(*partition_by, feature.alias("value"))
+    lines.write.mode("overwrite").partitionBy(*partition_by).text(path)

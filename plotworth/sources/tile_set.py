@@ -23,9 +23,10 @@ def write_tile_set(tiles: DataFrame, path: str, layer: str, fields: Mapping[str,
     mixes editions, and a retried task merely writes the same files again.
     """
     edition = uuid.uuid4().hex
+    folder = files.qualified(tiles.sparkSession, f"{path}/{edition}")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = files.in_task(f"{path}/{edition}")
+        system, root = files.in_task(folder)
         for batch in batches:
             zs, xs, ys, contents = (column.to_pylist() for column in batch.columns)
             for z, x in set(zip(zs, xs)):

@@ -144,6 +144,17 @@ def test_exported_layer_in_a_window(spark, data_dir, atlas):
     assert all("/level=section/" in path for path in sections.inputFiles())
 
 
+def test_geojson_layers_come_back_as_written(spark, data_dir, atlas, tmp_path):
+    rows = keyed(maps.export_geojson_layers(spark, data_dir, str(tmp_path)), "level", "fid")
+    assert_same(rows.values(), atlas.priced.values(), "level fid", rel=1e-7)
+    for area in atlas.level("postcode") + atlas.level("country"):
+        assert shapes.decode(rows[area.row["level"], area.row["fid"]]["geom"]) == area.polygons
+    for path in tmp_path.glob("geojson/level=section/part-*"):
+        for feature in map(json.loads, path.read_bytes().splitlines()):
+            geometry, wkb = feature["geometry"], rows["section", feature["properties"]["fid"]]["geom"]
+            assert wkb == (geometry and getattr(shapes, geometry["type"].lower())(*geometry["coordinates"]))
+
+
 def test_prices_at_points(spark, data_dir, atlas):
     nothing = dict.fromkeys(["fid", "id", "name", *ESTIMATES.values()])
     expected = [
