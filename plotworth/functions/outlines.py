@@ -36,6 +36,11 @@ def _edge_fields(a: np.ndarray, b: np.ndarray, forward: np.ndarray) -> dict[str,
     return {"x0": a.real, "y0": a.imag, "x1": b.real, "y1": b.imag}
 
 
+def digest(geom: Column | str) -> Column:
+    """A short key that outlines with the same bytes share."""
+    return F.unhex(F.sha2(geom, 256))
+
+
 def point_coordinates(point: Column | str) -> Column:
     """The struct (x, y) of a WKB point."""
 

@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plotworth.functions.outlines import digest
 from plotworth.functions.parsing import whole_euros
 from plotworth.functions.prices import ESTIMATE_COLUMNS
 from plotworth.operators.areas import AREA_KEY
 from plotworth.operators.buildings import income_lookup
 from plotworth.operators.estimates import by_property_type, lookup_cell_values, overlap_geomean
 from plotworth.operators.quantiles import median_price, price_counts
+from plotworth.operators.skew import SaltedLookup
 from plotworth.operators.spatial_join import index_outlines, points_within
 from plotworth.session import concurrently
 from plotworth.staging import checkpointed, lookup, shuffled
@@ -41,16 +43,17 @@ def affordability(communes: DataFrame, incomes: DataFrame) -> DataFrame:
 def medians_inside(areas: DataFrame, located: DataFrame) -> DataFrame:
     """Per area and property type, the median price of the located sales whose point is inside it.
 
-    Each point is looked up once, however many parcels and sales share it.
+    Each point is looked up once, however many parcels and sales share it, and so is each distinct outline.
     """
-    spot = ["lon", "lat"]
+    spot, keyed = ["lon", "lat"], areas.withColumn("outline", digest("geom"))
     counts, index = concurrently(
         areas.sparkSession,
         lambda: checkpointed(price_counts(located, [*spot, "property_type"])),
-        lambda: index_outlines(areas.select(*AREA_KEY, "geom")),
+        lambda: index_outlines(keyed.select("outline", "geom").distinct()),
     )
-    members = lookup(points_within(counts.select(spot).distinct(), index))
-    return median_price(counts.join(members, spot), [*AREA_KEY, "property_type"])
+    members = SaltedLookup(points_within(counts.select(spot).distinct(), index), spot, counts)
+    medians = median_price(members.join(counts), ["outline", "property_type"])
+    return keyed.select(*AREA_KEY, "outline").join(lookup(medians), "outline").drop("outline")
 
 
 def against_estimates(medians: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from plotworth.functions import outlines, predicates
 from plotworth.operators.columns import with_computed
 from plotworth.operators.layers import explode_parts, with_box
 from plotworth.operators.quantiles import median_by_type, price_counts
+from plotworth.operators.skew import SaltedLookup
 from plotworth.operators.spatial_join import BoxIndex, bbox_join, index_boxes, index_outlines
 from plotworth.session import concurrently
 from plotworth.staging import checkpointed, join_side, lookup, observed, row_bytes
@@ -28,11 +29,6 @@ BLOCK_DEGREES = (1 / 256, 1 / 1024, 1 / 8192)
 OUTLINES_PER_BLOCK = 256
 
 
-def _digest() -> Column:
-    """A short key that equal outlines share."""
-    return F.unhex(F.sha2("geom", 256))
-
-
 def _block(degrees: float) -> Column:
     """The key of a feature's block. An oversized feature would stretch it, so size counts as well."""
     extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) / {BLOCK_DEGREES[0]}D"
@@ -47,7 +43,7 @@ class Blocks:
     """
 
     def __init__(self, features: DataFrame, outlines_per_block: int = OUTLINES_PER_BLOCK):
-        self.rows = checkpointed(with_box(features).withColumn("outline", _digest()))
+        self.rows = checkpointed(with_box(features).withColumn("outline", outlines.digest("geom")))
         envelope = F.expr("struct(min(box.xmin) xmin, min(box.ymin) ymin, max(box.xmax) xmax, max(box.ymax) ymax)")
         self.keys, self.levels, parent = [], [], F.lit(b"")
         for key in map(_block, BLOCK_DEGREES):
@@ -110,7 +106,7 @@ def _judge_boxes(pairs: DataFrame) -> DataFrame:
 
 
 def _distinct_shapes(shapes: DataFrame) -> DataFrame:
-    return shapes.select("geom").distinct().withColumn("shape", _digest())
+    return shapes.select("geom").distinct().withColumn("shape", outlines.digest("geom"))
 
 
 def _index_usable_polygons(shapes: DataFrame) -> BoxIndex:
@@ -119,8 +115,12 @@ def _index_usable_polygons(shapes: DataFrame) -> BoxIndex:
     return index_outlines(with_box(polygons).withColumnRenamed("box", "polygon_box"))
 
 
+def _keyed(shapes: DataFrame) -> DataFrame:
+    return shapes.withColumn("shape", outlines.digest("geom")).drop("geom")
+
+
 def _per_shape(shapes: DataFrame, results: DataFrame) -> DataFrame:
-    return shapes.withColumn("shape", _digest()).drop("geom").join(lookup(results), "shape", "left").drop("shape")
+    return _keyed(shapes).join(lookup(results), "shape", "left").drop("shape")
 
 
 def contains_join(shapes: DataFrame, features: DataFrame, outlines_per_block: int = OUTLINES_PER_BLOCK) -> DataFrame:
@@ -128,7 +128,7 @@ def contains_join(shapes: DataFrame, features: DataFrame, outlines_per_block: in
     blocks = Blocks(features, outlines_per_block)
     members = blocks.by_unit(*(name for name in features.columns if name != "geom"))
     held = members.join(lookup(blocks.within(_index_usable_polygons(shapes))), "unit")
-    return held.join(lookup(shapes.withColumn("shape", _digest()).drop("geom")), "shape").drop("shape", "unit")
+    return held.join(lookup(_keyed(shapes)), "shape").drop("shape", "unit")
 
 
 def count_parcels(shapes: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -171,7 +171,8 @@ def median_prices_within(shapes: DataFrame, parcels: DataFrame, sales: DataFrame
     def prices_by_unit() -> DataFrame:
         rows_per_id = lookup(blocks.by_unit("parcel_id").groupBy("unit", "parcel_id").count())
         pairs = counts.join(rows_per_id, "parcel_id").withColumn("n", F.col("n") * F.col("count"))
-        return lookup(price_counts(pairs, ["unit", "property_type"]))
+        return checkpointed(price_counts(pairs, ["unit", "property_type"]))
 
     within, prices = concurrently(spark, lambda: blocks.within(polygons), prices_by_unit)
-    return _per_shape(shapes, median_by_type(within.join(prices, "unit"), ["shape"])).fillna(0, ["n_sales"])
+    by_shape = SaltedLookup(within, ["unit"], prices).join(prices)
+    return _per_shape(shapes, median_by_type(by_shape, ["shape"])).fillna(0, ["n_sales"])

@@ -105,8 +105,15 @@ def commune_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimates_against_medians(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """Check every area's estimate against the median of last year's sales inside it."""
     inputs = Inputs(spark, data_dir)
-    priced = checkpointed(inputs.priced_areas())
-    medians = area_reports.medians_inside(priced, filter_trailing_days(inputs.counted_sales(), run_date))
+    (areas, cover), placed = concurrently(
+        spark, inputs.covered_areas, lambda: surface.place_sales(inputs.counted_sales(), "lon", "lat")
+    )
+    cells, medians = concurrently(
+        spark,
+        lambda: lookup(surface.price_surface(placed, run_date, LEVEL_RESOLUTIONS)),
+        lambda: area_reports.medians_inside(areas, filter_trailing_days(placed, run_date)),
+    )
+    priced = estimates.with_estimates(areas, estimates.lookup_cell_values(cover, cells), AREA_KEY)
     return area_reports.against_estimates(medians, priced)
 
 
