@@ -32,7 +32,7 @@ class Patches(NamedTuple):
     opens_ring: np.ndarray
 
 
-def divide(outlines: Outlines) -> Patches:
+def divide(outlines: Outlines, edges_per_patch: int = EDGES_PER_PATCH) -> Patches:
     """The patches of every row with vertices, in row order. They tile the row's envelope."""
     outlines = outlines.keep_points(np.isfinite(outlines.points))
     a, b = outlines.points, outlines.points[outlines.successor]
@@ -47,7 +47,7 @@ def divide(outlines: Outlines) -> Patches:
     for _ in range(MAX_HALVINGS):
         load = np.bincount(patches.edges.group, minlength=len(patches.row))
         may_grow = np.bincount(patches.row, load, outlines.n_rows) < allowance
-        crowded = (load > EDGES_PER_PATCH) & may_grow[patches.row]
+        crowded = (load > edges_per_patch) & may_grow[patches.row]
         if not crowded.any():
             break
         patches = _drop_distant_edges(_halve(patches, crowded))
@@ -110,9 +110,8 @@ def strays(outlines: Outlines, box: np.ndarray, border: Edges) -> np.ndarray:
     undecided = undecided[~left[edges.group[undecided]]]
     spokes = Spokes(edges.take(undecided))
     of_border = undecided[spokes.source] >= len(own.a)
-    inside = spokes.enclosed_on_left(of_border)
-    runs_outside = (spokes.copies(~of_border) > 0) & ~inside[spokes.twin]
-    astray = ~inside & (spokes.enclosed_on_left(~of_border) | runs_outside)
+    off_border = spokes.copies(of_border) == 0
+    astray = ~spokes.enclosed_on_left(of_border) & (spokes.enclosed_on_left(~of_border) | off_border)
     return left | group_any(spokes.group, astray & _in_box(spokes.origin, box[spokes.group]), n)
 
 

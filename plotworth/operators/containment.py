@@ -76,8 +76,9 @@ class Blocks:
             polygons, lambda pairs: _judge_boxes(pairs).withColumn("whole", is_whole).drop("covered", "in_one_patch")
         )
         border = _judge_boxes(border.where(predicates.box_within("box", "polygon_box")))
-        geom, edges = (F.when(F.col("covered").isNull(), F.col(name)) for name in ("geom", "area_edges"))
-        stays = F.coalesce("covered", ~outlines.strays_from_patch(geom, F.col("area_box"), edges))
+        # An outline may stay inside although its envelope does not; only those in doubt are sent to Python.
+        geom, edges = (F.expr(f"if(covered, NULL, {name})") for name in ("geom", "area_edges"))
+        stays = ~outlines.strays_from_patch(geom, F.col("area_box"), edges)
         verdicts = border.select("shape", "unit", "polygon_no", stays.alias("stays")).repartition("shape", "unit")
         held = verdicts.groupBy("shape", "unit", "polygon_no").agg(F.bool_and("stays").alias("stays"))
         return whole.unionByName(held.where("stays").select("shape", "unit").distinct())

@@ -10,7 +10,6 @@ from hypothesis import given, settings
 
 from plotworth.geometry import patches
 from plotworth.geometry.clipping import cut_into_squares
-from plotworth.geometry.edges import Edges
 from plotworth.geometry.simplify import simplify
 from plotworth.geometry.validity import rebuild, valid_polygons, valid_rows
 from plotworth.geometry.wkb import read_outlines, write_outlines
@@ -148,14 +147,17 @@ def test_patches_tile_the_envelope_and_know_inside_from_outside(inner):
         assert found.tolist() == [shapes.strictly_contains(polygons, *spot) for spot in spots]
 
 
-@pytest.mark.parametrize("host", [[FIELD], [U_SHAPE], [FIELD, box(2, 2, 3, 3)], [FIELD, ring((0, 3), (2, 2), (2, 4))]])
+HOSTS = [[FIELD], [U_SHAPE], [FIELD, box(2, 2, 4, 4)], [FIELD, ring((0, 3), (2, 2), (2, 4)), box(3, 1, 5, 2)]]
+
+
+@pytest.mark.parametrize("edges_per_patch", [32, 3])
+@pytest.mark.parametrize("host", HOSTS)
 @thorough
 @given(drawings=batches)
-def test_straying_from_a_polygon_agrees_with_jts(jts, host, drawings):
-    guests = [[[each]] for each in shapes.rings_of([*sum(drawings, []), host])] + [[host]]
+def test_straying_from_a_polygon_agrees_with_jts(jts, host, edges_per_patch, drawings):
+    guests = [[[each]] for each in shapes.rings_of([*sum(drawings, []), host])] + drawings + [[host]]
     guests = [guest for guest, valid in zip(guests, valid_rows(batch_of(guests))) if valid]
-    hosts = batch_of([[host]] * len(guests))
-    border = Edges(hosts.point_row, hosts.points, hosts.points[hosts.successor])
-    found = patches.strays(batch_of(guests), np.tile([0, 0, 6, 6], (len(guests), 1)), border)
+    guest_of, boxes, border, _ = patches.divide(batch_of([[host]] * len(guests)), edges_per_patch)
+    strayed = patches.strays(batch_of(guests[number] for number in guest_of), boxes, border)
     covers = jts.geometry([host]).covers
-    assert found.tolist() == [not covers(jts.geometry(guest)) for guest in guests]
+    assert set(guest_of[strayed]) == {n for n, guest in enumerate(guests) if not covers(jts.geometry(guest))}

@@ -96,6 +96,35 @@ def test_containment_through_blocks_of_every_size(spark, jts, either_way):
     assert pairs(found, "host", "guest") == expected
 
 
+def test_long_parcels_across_the_patches_of_a_winding_shape(spark, jts):
+    chance = random.Random(8)
+
+    def at(radius, turn):
+        return 2 + radius * math.cos(turn) / 100, 47 + radius * math.sin(turn) / 100
+
+    def winding(radius):
+        return ring(*(at(radius + 0.05 * math.sin(step * math.pi / 20), step * math.pi / 200) for step in range(400)))
+
+    def splinter(turn):
+        return [[ring(*(at(chance.uniform(0.55, 1.05), turn + chance.uniform(0, 1.2)) for _ in range(3)))]]
+
+    host, guests = [winding(1), winding(0.6)], [splinter(chance.uniform(0, 7)) for _ in range(400)]
+    expected = [(number,) for number, guest in enumerate(guests) if jts.holds(host, guest)]
+    assert 50 < len(expected) < 350
+    assert pairs(contains_join(layer(spark, "host", [[host]]), layer(spark, "guest", guests)), "guest") == expected
+
+
+def test_random_outlines_touch_a_divided_mask_as_jts_says(spark, jts):
+    chance = random.Random(9)
+    corners = [(chance.randint(-130, 130) / 4, chance.randint(-28, 28) / 4) for _ in range(600)]
+    features = [[[ring((x, y), (x + 0.25, y + chance.randint(-3, 3) / 4), (x, y + 0.5))]] for x, y in corners]
+    features += [shapes.converted([[COMB]], lambda x, y, up=up: (x + 0.5, up - y)) for up in (8.75, 9, 9.25)]
+    mask = [[COMB, box(-20, -5, 20, 2)]]
+    kept = spatial_semi_join(layer(spark, "fid", features), ["fid"], layer(spark, "mask_id", [mask]))
+    touches = jts.prepared(mask).intersects
+    assert keyed(kept, "fid").keys() == {fid for fid, each in enumerate(features) if touches(jts.geometry(each))}
+
+
 def test_shapes_without_parcels_count_zero(spark):
     plot = multipolygon([box(2.001, 47.001, 2.002, 47.002)])
     parcels = frame(spark, "land_area_sqm bigint, geom binary", [(70, plot), (None, plot), (5, None)])
