@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 
 class FileInfo(NamedTuple):
+    """A qualified path, its size in bytes and its time of change in milliseconds."""
+
     path: str
     size: int
     modified: int

@@ -1,5 +1,5 @@
 """Array arithmetic on the outlines of one Arrow batch, run inside Spark tasks.
 
-Only what concerns a single outline is here. Whatever relates outlines to each other, to points or to
-the grid is a Spark join or aggregation in `plotworth.operators`.
+Only what concerns a single row is here. Whatever brings outlines together with each other, with points or
+with the grid is a Spark join or aggregation in `plotworth.operators`.
 """

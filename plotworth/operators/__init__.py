@@ -1 +1,4 @@
-"""Functions from DataFrames to DataFrames. They read no inputs and write no outputs of their own."""
+"""Functions from DataFrames to DataFrames. They read no inputs and write no outputs of their own.
+
+Those that must measure or reuse an intermediate result compute it when called; see `plotworth.staging`.
+"""

@@ -81,7 +81,7 @@ def parcels_in_zones(
     """Count as `n` the parcel rows wholly in a place's zone, per parcel id and the place's columns `by`.
 
     Parcels are in EPSG:2154. A zone is convex, so it holds whatever has all its vertices in it.
-    The result is ready to be joined with sales on `parcel_id`; no outline is shuffled with them.
+    Only the ids go on to meet the sales, so no outline is shuffled with them.
     """
     decoded = with_computed(parcels, corners=outlines.vertices("geom"))
     anchored = decoded.selectExpr("parcel_id", "corners", *(f"get(corners, 0).{axis} AS {axis}" for axis in "xy"))
@@ -92,12 +92,12 @@ def parcels_in_zones(
     toward_side = f"cos(pmod(atan2({dy}, {dx}), {angle}) - {angle} / 2)"
     apothem = f"{metres * math.cos(_CORNER_ANGLE / 2) + _BORDER_METRES!r}D"
     inside = near.where(f"forall(corners, v -> {reach} <= {apothem} OR {reach} * {toward_side} <= {apothem})")
-    return lookup(inside.groupBy("parcel_id", *by).agg(F.count("*").alias("n")))
+    return inside.groupBy("parcel_id", *by).agg(F.count("*").alias("n"))
 
 
 def zone_medians(sales: DataFrame, parcels: DataFrame, places: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number and median prices of the sales in the places' zones. A sale counts in every zone it is in."""
-    return median_by_type(sales.join(parcels_in_zones(parcels, places, by), "parcel_id"), by)
+    return median_by_type(sales.join(lookup(parcels_in_zones(parcels, places, by)), "parcel_id"), by)
 
 
 def city_medians(sales: DataFrame, parcels: DataFrame, cities: DataFrame) -> DataFrame:

@@ -49,8 +49,9 @@ class Blocks:
         for key in map(_block, BLOCK_DEGREES):
             members = self.rows.groupBy(parent.alias("parent"), key.alias("unit"))
             blocks, seen = observed(members.agg(envelope.alias("box"), F.count("*").alias("n")), most=F.max("n"))
-            self.keys.append(parent := key)
+            self.keys.append(key)
             self.levels.append(blocks.drop("n"))
+            parent = key
             if (seen["most"] or 0) <= outlines_per_block:
                 break
         self.keys.append(F.col("outline"))

@@ -45,7 +45,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Build:
-    """One build into `out_dir`. Each stage is a method that reads the stored stages before it."""
+    """One build into `out_dir`. Each stage is a method `store_STAGE` that reads the stored stages before it."""
 
     spark: SparkSession
     data_dir: str

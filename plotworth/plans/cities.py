@@ -15,7 +15,7 @@ from plotworth.operators.layers import with_measures
 from plotworth.operators.parcels import in_degrees
 from plotworth.plans.steps import Inputs, output_folder
 from plotworth.sources.layers import write_layer
-from plotworth.staging import checkpointed, shuffled
+from plotworth.staging import checkpointed, lookup, shuffled
 
 HISTORY_YEARS = 4
 
@@ -45,7 +45,8 @@ def city_price_history(spark: SparkSession, data_dir: str, run_date: datetime.da
     """Replay the city report for the first of every month of the last four years."""
     inputs = Inputs(spark, data_dir)
     city, last = ["place_id", "name"], run_date.replace(day=1)
-    sales = inputs.sales().join(cities.parcels_in_zones(inputs.parcels(), inputs.cities(), city), "parcel_id")
+    members = lookup(cities.parcels_in_zones(inputs.parcels(), inputs.cities(), city))
+    sales = inputs.sales().join(members, "parcel_id")
     return cities.monthly_trailing_medians(sales, city, last.replace(year=last.year - HISTORY_YEARS), last)
 
 

@@ -36,7 +36,8 @@ def monthly_sales(inputs: Inputs, out_dir: str) -> StreamJob:
 
 def city_prices(inputs: Inputs, out_dir: str) -> StreamJob:
     """Keep the median prices of the ten largest cities current."""
-    return sales.CityPrices(inputs.spark, out_dir, inputs.table("cadastre"), inputs.cities())
+    history = inputs.table("sale_records")
+    return sales.CityPrices(inputs.spark, out_dir, history, inputs.table("cadastre"), inputs.cities())
 
 
 def price_lookups(inputs: Inputs, out_dir: str) -> StreamJob:

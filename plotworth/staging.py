@@ -90,7 +90,7 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """The size of each row in Spark's row format."""
+    """The size of each row in Spark's row format. The elements of an array must be of one size."""
     return F.expr(" + ".join(_bytes(f"`{field.name}`", field.dataType) for field in df.schema))
 
 

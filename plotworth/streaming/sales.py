@@ -95,7 +95,10 @@ class MonthlySales(UpsertingJob):
 
 
 class CityPrices(UpsertingJob):
-    """Keep the exact median prices around a few cities. The state is a count per city, type and price."""
+    """Keep the exact median prices around a few cities. The state is a count per city, type and price.
+
+    The raw lines in `history` are not counted; they only show which parcels are hot.
+    """
 
     schema = """place_id string, name string, population bigint, n_sales bigint, price_all double,
         price_maison double, price_appartement double"""
@@ -105,17 +108,19 @@ class CityPrices(UpsertingJob):
         self,
         spark: SparkSession,
         out_dir: str,
+        history: DataFrame,
         cadastre: DataFrame,
         cities: DataFrame,
         run_date: datetime.date = RUN_DATE,
     ):
         super().__init__(spark, out_dir)
         self.run_date = run_date
-        self.members = parcels_in_zones(parcel_rows(cadastre), cities, self.city)
+        members = parcels_in_zones(parcel_rows(cadastre), cities, self.city)
+        self.members = SaltedLookup(members, ["parcel_id"], clean_sales(history))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         recent = filter_trailing_days(clean_sales(stream), self.run_date)
-        return price_counts(recent.join(self.members, "parcel_id"), [*self.city, "property_type"])
+        return price_counts(self.members.join(recent), [*self.city, "property_type"])
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         def replace_report(counts: DataFrame, _: int) -> None:

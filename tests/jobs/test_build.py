@@ -2,6 +2,7 @@
 
 import datetime
 import logging
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,3 +80,8 @@ def test_the_command_line_offers_the_parameters_of_every_job():
         assert parser.parse_args([name, "inputs", *more]).job is job
     assert parser.parse_args(["locate_sales", "inputs", "--run-date", "2024-02-29"]).run_date.day == 29
     assert parser.parse_args(["read_exported_layer", "inputs", "--window=-1,2,3,4"]).window.xmin == -1
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []

@@ -83,7 +83,7 @@ def test_months_count_repeats_once_and_late_sales_in_place(run, deliveries):
 def test_city_medians_span_all_batches(spark, run, deliveries, cadastre):
     schema = "place_id string, name string, population bigint, lon double, lat double"
     cities = frame(spark, schema, [("origin", None, None, 3.0, 46.5), ("elsewhere", "Bville", 9, 0.0, 44.0)])
-    (row,) = run(sales.CityPrices, deliveries, cadastre, cities).result().collect()
+    (row,) = run(sales.CityPrices, deliveries, deliveries[0], cadastre, cities).result().collect()
     assert tuple(row) == ("origin", None, None, 3, 1100, 1100, None)
 
 
