@@ -11,6 +11,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +22,9 @@ from pyspark.sql import types as T
 from plotworth import files
 
 _WORD = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folder_lock = threading.Lock()
+_settings_lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,9 +44,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the short while in which a plan or a stream takes them over."""
+    with _settings_lock:
+        earlier = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                spark.conf.set(key, value)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute `df` once, now, and cut its lineage."""
+    """Compute `df` once, now, and cut its lineage. Spark then frees the shuffle files that led to it."""
     shared_folder(df.sparkSession)
+    with with_settings(df.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        df = df.select("*")
     return df.checkpoint()
 
 
