@@ -127,10 +127,10 @@ class CrossParser:
         table *= width
         self.table = table.ravel()
 
-    def count_phrases(self, stretches: np.ndarray) -> np.ndarray:
+    def count_phrases(self, matrix: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of a matrix of bytes, padded with zeros."""
-        state, n_phrases = np.zeros((2, stretches.shape[1]), np.int32)
-        for symbols in stretches:
+        state, n_phrases = np.zeros((2, matrix.shape[1]), np.int32)
+        for symbols in matrix:
             state = self.table.take(state + self.column.take(symbols))
             n_phrases += state < self.width**2
         return n_phrases
@@ -142,7 +142,7 @@ def _parsers(references: tuple[bytes, ...]) -> list[CrossParser]:
     return [CrossParser(reference) for reference in references]
 
 
-def _stretches(offsets: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def stretches(offsets: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text that each stretch belongs to, and the stretches as the columns of a matrix."""
     sizes = np.diff(offsets)
     owner, step = expand(-(-sizes // STRETCH_BYTES))
@@ -153,10 +153,10 @@ def _stretches(offsets: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np
 
 def _predict(references: Mapping[str, bytes], texts: pa.Array) -> pa.Array:
     offsets, content = letters(texts)
-    owner, stretches = _stretches(offsets, content)
+    owner, matrix = stretches(offsets, content)
     bits = np.zeros((max(len(references), 1), len(texts)))
     for row, parser, reference in zip(bits, _parsers(tuple(references.values())), references.values()):
-        row += np.bincount(owner, parser.count_phrases(stretches), len(texts)) * np.log2(max(len(reference), 256))
+        row += np.bincount(owner, parser.count_phrases(matrix), len(texts)) * np.log2(max(len(reference), 256))
 
     known = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False) & bool(references)
     fields = {
