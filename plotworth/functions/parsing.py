@@ -11,12 +11,13 @@ def whole_number(text: Column, strip_all: bool = False) -> Column:
 
     One stray character is forgiven, such as a thousands separator; with `strip_all`, all are.
     A point or a sign is a stray character like any other, so '45.0' reads as 450 and '-5' as 5.
+    A point that is left over is a decimal point, so '150 000.00' reads as 150000.
     """
     if strip_all:
         cleaned = F.regexp_replace(text, "[^0-9,]", "")
     else:
         cleaned = F.regexp_replace(text, "^([0-9,]*+)[^0-9,]", "$1")
-    readable = cleaned.rlike(r"^([0-9]++(,[0-9]*+)?|,[0-9]++)\z")
+    readable = cleaned.rlike(r"^([0-9]++([,.][0-9]*+)?|[,.][0-9]++)\z")
     rounded = F.translate(cleaned, ",", ".").try_cast("decimal(10,0)").try_cast("int")
     # Nearly all values are whole already, and skip the rewriting and the decimal arithmetic.
     plain = text.rlike(r"^[0-9]{1,9}+(,00)?\z")

@@ -3,14 +3,16 @@ WITH lines AS (SELECT *, unnest([false, true]) AS lenient FROM sale_records),
 digits AS (
     SELECT *, list_transform(
         [valeur_fonciere, surface_reelle_bati, surface_terrain, nombre_pieces_principales],
-        lambda t: if(lenient, array_to_string(regexp_extract_all(t, '[\d,]'), ''), regexp_replace(t, '[^\d,]', ''))
+        lambda t: replace(
+            if(lenient, array_to_string(regexp_extract_all(t, '[\d,]'), ''), regexp_replace(t, '[^\d,]', '')), ',', '.'
+        )
     ) AS texts
     FROM lines
 ),
 numbers AS (
     SELECT *,
-        list_transform(texts, lambda t: CASE WHEN regexp_full_match(t, '\d+,?\d*|,\d+') THEN try_cast(
-            try_cast('0' || split_part(t, ',', 1) AS HUGEINT) + (split_part(t, ',', 2) >= '5')::INT AS INT
+        list_transform(texts, lambda t: CASE WHEN regexp_full_match(t, '\d+\.?\d*|\.\d+') THEN try_cast(
+            try_cast('0' || split_part(t, '.', 1) AS HUGEINT) + (split_part(t, '.', 2) >= '5')::INT AS INT
         ) END) AS n,
         upper(trim(section, ' ')) AS letters,
         CASE WHEN regexp_full_match(date_mutation, '\d\d/\d\d/\d{4}|\d{4}-\d\d-\d\d')

@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 from plotworth.operators import sales
+from plotworth.plans.sales import build_transactions
 from tests.support.rows import deed_lines, frame, keyed
 
 NUMBERS = {
@@ -14,6 +15,11 @@ NUMBERS = {
     "1\N{NO-BREAK SPACE}234\N{NO-BREAK SPACE}567,00": (None, 1234567),
     "45.0": (450, 450),
     "-5": (5, 5),
+    "150 000.00": (150000, 15000000),
+    "1 234.50": (1235, 123450),
+    "1.234.567": (1235, 1234567),
+    "-5.5": (6, 55),
+    "1 2.3,4": (None, 123),
     "12\n": (12, 12),
     "12 \n": (None, 12),
     ",5": (1, 1),
@@ -85,3 +91,8 @@ def test_the_trailing_year_ends_before_day_365_and_lets_later_sales_pass(spark):
     today = datetime.date(2026, 1, 1)
     ages = frame(spark, "age int, transaction_date date", [(n, today - datetime.timedelta(n)) for n in (-1, 364, 365)])
     assert keyed(sales.filter_trailing_days(ages, today), "age").keys() == {-1, 364}
+
+
+def test_a_price_with_a_space_and_a_decimal_point_is_a_clean_sale(spark, tmp_path):
+    deed_lines(spark, {"valeur_fonciere": "150 000.00"}).write.parquet(f"{tmp_path}/sale_records.parquet")
+    assert [sale.price_eur for sale in build_transactions(spark, str(tmp_path)).collect()] == [150_000]
