@@ -70,6 +70,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def is_mounted(path: str) -> bool:
+    """Whether a `qualified` path is one that every machine can open like a local file."""
+    return path.startswith("file:")
+
+
 def in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and inner path by which Python code in a task reaches a `qualified` path."""
     return pyarrow.fs.FileSystem.from_uri(path.removeprefix("file:").replace("s3a://", "s3://", 1))

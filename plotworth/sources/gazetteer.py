@@ -1,21 +1,29 @@
-"""The worldwide gazetteer: nested Parquet in folders theme=.../type=.../country=..."""
+"""The worldwide gazetteer: nested Parquet in folders theme=.../type=..., and perhaps country=... below them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plotworth import files
 from plotworth.sources.tables import SCHEMAS
 
 
-def scan_gazetteer(spark: SparkSession, root: str, country: str) -> DataFrame:
-    """One country's places, with the folder keys as columns. Other countries are not even listed."""
+def scan_gazetteer(spark: SparkSession, root: str, country: str, branch: str = "theme=*/type=*") -> DataFrame:
+    """One country's places in a branch of the tree, with the folder keys as columns.
+
+    Where countries have folders, the others' files are not even listed; otherwise `country` is a column.
+    """
     if not country.isalnum():
         raise ValueError(f"{country!r} is not a country code")
+    branches = [each.path for each in files.matching(spark, f"{root}/{branch}")]
+    if not branches:
+        raise FileNotFoundError(f"there is no gazetteer at {root}/{branch}")
+    folders = []
+    for path in branches:
+        countries = [each.path for each in files.matching(spark, f"{path}/country=*")]
+        folders += [each for each in countries if each.endswith(f"={country}")] if countries else [path]
     schema = f"{SCHEMAS['places']}, theme string, type string"
-    folders = [each.path for each in files.matching(spark, f"{root}/theme=*/type=*/country={country}")]
     if not folders:
-        if not files.exists(spark, root):
-            raise FileNotFoundError(f"there is no gazetteer at {root}")
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).where(F.col("country") == country)

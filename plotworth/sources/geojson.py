@@ -41,12 +41,14 @@ def scan_geojson(spark: SparkSession, path: str, properties: str = AREA_PROPERTI
     """One row per feature of the collection files at `path`, with its id as `fid`.
 
     `layer` is the file's name without extension. A collection is one JSON value and cannot be split,
-    so each file is read by one task: deliver a large layer as several files, or one feature per line.
+    so one task cuts each file into features, which all tasks then decode. Deliver a layer of
+    gigabytes as several files, or with one feature per line.
     """
     schema = f"features array<{_feature_schema(properties)}>"
     collections = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
     layer = F.regexp_replace(source_file_name(), r"\.[^.]*\z", "")
     features = collections.select(layer.alias("layer"), F.explode("features").alias("feature"))
+    features = features.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     return _flatten(features.withColumn("fid", F.col("feature.id").try_cast("bigint")))
 
 

@@ -1,11 +1,17 @@
-"""GeoPackage files, read on the executors in ranges of row ids and never changed."""
+"""GeoPackage files, opened only on the executors, read in ranges of row ids and never changed.
+
+SQLite reads a mounted file in place. It cannot read from an object store, so there a task streams the
+file to a scratch copy on its own disk, which no other task needs and which goes when the task ends.
+"""
 
 from __future__ import annotations
 
 import math
+import shutil
 import sqlite3
-from collections.abc import Iterator
-from contextlib import closing
+import tempfile
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,6 +24,8 @@ from plotworth import files
 from plotworth.session import ship_package
 
 BYTES_PER_TASK = 64 << 20
+# Every task that reads a part of a file in an object store fetches all of it, so the parts are fewer.
+MAX_FETCHES = 8
 ROWS_PER_BATCH = 10_000
 # A geometry's header has 8 bytes and then an envelope, whose size bits 1 to 3 of the flags choose.
 HEADER_BYTES = 8
@@ -43,19 +51,17 @@ def decode_geometry(features: DataFrame, column: str = "geom") -> DataFrame:
     )
 
 
-def _is_mounted(path: str) -> bool:
-    return path.startswith("file:")
-
-
-def _open(path: str) -> closing[sqlite3.Connection]:
-    """SQLite reads a mounted file in place; a file in an object store has to be fetched whole."""
-    system, inner = files.in_task(path)
-    if _is_mounted(path):
-        return closing(sqlite3.connect(f"file:{quote(inner)}?mode=ro&immutable=1", uri=True))
-    database = sqlite3.connect(":memory:")
-    with system.open_input_stream(inner) as stream:
-        database.deserialize(stream.read())
-    return closing(database)
+@contextmanager
+def _open(path: str, mounted: bool) -> Iterator[sqlite3.Connection]:
+    system, local = files.in_task(path)
+    with ExitStack() as held:
+        if not mounted:
+            scratch = held.enter_context(tempfile.NamedTemporaryFile(suffix=".gpkg"))
+            with system.open_input_stream(local, compression=None) as stream:
+                shutil.copyfileobj(stream, scratch, 8 << 20)
+            scratch.flush()
+            local = scratch.name
+        yield held.enter_context(closing(sqlite3.connect(f"file:{quote(local)}?mode=ro&immutable=1", uri=True)))
 
 
 def _quoted(name: str) -> str:
@@ -66,21 +72,27 @@ def _table_names(database: sqlite3.Connection) -> set[str]:
     return {name for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
 
 
-def _require_table(paths: list[str], table: str, pattern: str) -> None:
-    seen = set()
-    for path in paths:
-        with _open(path) as database:
-            seen |= _table_names(database)
-        if table in seen:
-            return
-    layers = sorted(name for name in seen if not name.startswith(("gpkg_", "rtree_", "sqlite_")))
-    raise ValueError(f"no layer or table {table!r} in {pattern}; found: {', '.join(layers) or 'none'}")
+def _in_tasks(spark: SparkSession, read: Callable[..., Iterator], calls: Sequence[tuple], schema: str) -> DataFrame:
+    """The batches that `read` yields for each tuple of arguments, in one task per tuple."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from read(*calls[number])
+
+    ship_package(spark)
+    return spark.range(len(calls), numPartitions=len(calls)).mapInArrow(run, schema)
+
+
+def _read_catalog(path: str, mounted: bool) -> Iterator[pa.RecordBatch]:
+    with _open(path, mounted) as database:
+        yield pa.record_batch({"path": [path], "tables": pa.array([_table_names(database)], pa.list_(pa.string()))})
 
 
-def _read_range(path: str, part: int, n_parts: int, table: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    with _open(path) as database:
-        if table not in _table_names(database):
-            return
+def _read_range(
+    path: str, mounted: bool, part: int, n_parts: int, table: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    with _open(path, mounted) as database:
         first, last = (
             database.execute(f"SELECT {end}(rowid) FROM {_quoted(table)}").fetchone()[0] or 0
             for end in ("min", "max")
@@ -103,20 +115,19 @@ def scan_sqlite(
     found = files.matching(spark, pattern)
     if not found:
         raise FileNotFoundError(f"no GeoPackage file matches {pattern}")
-    _require_table([file.path for file in found], table, pattern)
-    ranges = []
-    for file in found:
-        n_parts = math.ceil(file.size / bytes_per_task) if _is_mounted(file.path) else 1
-        ranges += [(file.path, part, n_parts) for part in range(n_parts)]
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield from _read_range(*ranges[number], table, arrow_schema)
-
-    ship_package(spark)
-    return spark.range(len(ranges), numPartitions=len(ranges)).mapInArrow(read_ranges, schema)
+    opened = [(file.path, files.is_mounted(file.path)) for file in found]
+    tables = dict(_in_tasks(spark, _read_catalog, opened, "path string, tables array<string>").collect())
+    names = set().union(*tables.values())
+    if table not in names:
+        layers = sorted(name for name in names if not name.startswith(("gpkg_", "rtree_", "sqlite_")))
+        raise ValueError(f"no layer or table {table!r} in {pattern}; found: {', '.join(layers) or 'none'}")
+
+    ranges, arrow_schema = [], to_arrow_schema(StructType.fromDDL(schema))
+    for file, (path, mounted) in zip(found, opened):
+        n_parts = math.ceil(file.size / bytes_per_task) if table in tables[path] else 0
+        n_parts = n_parts if mounted else min(n_parts, MAX_FETCHES)
+        ranges += [(path, mounted, part, n_parts, table, arrow_schema) for part in range(n_parts)]
+    return _in_tasks(spark, _read_range, ranges, schema)
 
 
 def scan_geopackage(spark: SparkSession, pattern: str, layer: str, schema: str, geometry: str = "geom") -> DataFrame:

@@ -99,7 +99,11 @@ def test_geopackage_headers_with_and_without_envelope(spark, tmp_path):
         imports.import_geopackage_layer(spark, str(path), "roads")
 
 
-def test_row_ranges_of_several_files_lose_and_repeat_nothing(spark, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "object store"])
+def test_row_ranges_of_several_files_lose_and_repeat_nothing(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr("plotworth.files.is_mounted", lambda path: mounted)
+    # Only tasks may open a file, and they run in other processes.
+    monkeypatch.delattr("plotworth.files.in_task")
     ids = [-(2**63), -5, *range(0, 9000, 3), 2**63 - 1]
     for name, own in ("a", ids[:-1]), ("b", ids[-1:]), ("c", []):
         write_database(tmp_path / f"{name}.gpkg", "things", "id INTEGER PRIMARY KEY", zip(own))
@@ -130,6 +134,15 @@ def test_only_the_folder_of_one_country_is_read(spark, tmp_path):
     assert imports.scan_partitioned_places(spark, str(tmp_path), "DE").count() == 0
 
 
+def test_a_gazetteer_without_country_folders_is_filtered_by_its_column(spark, tmp_path):
+    places = frame(spark, SCHEMAS["places"], [{"id": "a", "country": "FR"}, {"id": "b", "country": "DE"}])
+    with pytest.raises(FileNotFoundError, match="no gazetteer"):
+        imports.scan_partitioned_places(spark, str(tmp_path))
+    places.write.parquet(f"{tmp_path}/theme=t/type=u")
+    (found,) = imports.scan_partitioned_places(spark, str(tmp_path)).collect()
+    assert found[:4] == ("a", "t", "u", "FR")
+
+
 def test_income_from_a_delimited_file_keeps_its_codes(spark, tmp_path):
     lines = ['"OBS_VALUE";"GEO";"NOTE";"GEO_OBJECT";"AGE_RF";"UNIT_MEASURE"', '21000.5;"01053";"a;b";COM;_T;EUR_YR']
     lines += [";2A004;;COM;_T;EUR_YR", "9;01053;;BV;_T;EUR_YR"]
