@@ -11,7 +11,8 @@ from plotworth.geometry.arrays import as_points, group_any, index_pairs, run_sta
 
 # Relative error bound of a floating-point 2x2 determinant (Shewchuk 1997), rounded up.
 DETERMINANT_ERROR = 4e-16
-MAX_SPLITTING_PASSES = 40
+# From the 54th pass on, every crossing snaps to an end point however far away, so no new points arise.
+MAX_SPLITTING_PASSES = 200
 
 
 def side(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
@@ -104,7 +105,7 @@ def split_where_they_meet(edges: Edges) -> tuple[Edges, np.ndarray]:
         i, j = i[crossing], j[crossing]
         at = _crossing_points(edges.take(i), edges.take(j), snap_ulps=2.0 ** (passes + 1))
         edges, source = _cut(edges, source, np.concatenate([i, j]), np.concatenate([at, at]))
-    raise ValueError("the edges of an outline cross too closely to be told apart")
+    raise ValueError(f"the edges of the outline at x={at[0].real}, y={at[0].imag} cannot be untangled")
 
 
 def _ends_on_edges(edges: Edges, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,9 +27,6 @@ from plotworth.staging import fits_broadcast, lookup, observed, row_bytes, shuff
 # The squares of tier t have side 4 ** t. In degrees the finest are about 100 m wide.
 TIER_FACTOR = 4
 FINEST_TIER = -5
-# A broadcast spares shuffling the other side once per grid, so an index may measure this many times the
-# session's broadcast threshold. A larger one is shuffled, with its crowded squares salted.
-BROADCAST_ALLOWANCE = 6
 
 _SQUARE = ("grid", "square_x", "square_y")
 
@@ -97,7 +94,7 @@ def _join_on_squares(
     payload = [name for name in right.rows.columns if name not in ("tier", *on)]
     keys = [*_SQUARE, *on]
     other = squares.select(*keys, *payload)
-    if fits_broadcast(left.sparkSession, right.n_bytes * (1 + len(left_tiers)) // BROADCAST_ALLOWANCE):
+    if fits_broadcast(left.sparkSession, right.n_bytes * (1 + len(left_tiers))):
         other = F.broadcast(other)
     else:
         crowded = HotKeys(left, keys)

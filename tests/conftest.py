@@ -27,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The tables that whole jobs are tested on; TEST_TABLES picks another folder under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01"))
 
 
