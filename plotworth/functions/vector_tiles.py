@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-import struct
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from plotworth.functions.batches import on_batches
+from plotworth.functions.batches import on_batches, unnest
 from plotworth.functions.outlines import repair_batch
+from plotworth.functions.varints import concatenate, concatenate_by, write_varints
 from plotworth.geometry.arrays import group_any, offsets_of, run_starts
 from plotworth.geometry.outlines import Outlines
 from plotworth.geometry.wkb import read_outlines, write_outlines
 
 EXTENT = 4096
 
-# Geometry commands, the polygon type, and the field numbers of the format's messages.
+# Geometry commands, the polygon type, and the field numbers and wire types of the format's messages.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _POLYGON = 3
 _TILE_LAYER = 3
 _LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VERSION = 1, 2, 3, 4, 5, 15
 _FEATURE_ID, _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 1, 2, 3, 4
 _VALUE_STRING, _VALUE_DOUBLE = 1, 3
+_NUMBER, _DOUBLE, _BYTES = 0, 1, 2
 
-_SNAPPING_PASSES = 3
+_PASSES_PER_GRID = 4
 
 
 def drawing(geom: Column | str, west: Column, north: Column, side: Column) -> Column:
@@ -40,14 +43,19 @@ def drawing(geom: Column | str, west: Column, north: Column, side: Column) -> Co
 
 
 def _snapped(pieces: Outlines) -> Outlines:
-    """Move vertices to whole grid points, and mend what that makes invalid."""
-    for _ in range(_SNAPPING_PASSES):
-        pieces = pieces.project(lambda x, y: (np.rint(x), np.rint(y)))
+    """Move vertices to whole grid points, and mend what that makes invalid, until all are valid.
+
+    A piece that stays invalid moves to an ever coarser grid, on which it at last collapses to nothing.
+    """
+    step = np.ones(pieces.n_rows)
+    for passes in count(1):
+        grid = step[pieces.point_row]
+        pieces = pieces.project(lambda x, y, grid=grid: (np.rint(x / grid) * grid, np.rint(y / grid) * grid))
         mended = repair_batch(write_outlines(pieces), pieces)
         if not mended["repaired"].any():
             return pieces
         pieces = read_outlines(mended["geom"])
-    return pieces.project(lambda x, y: (np.rint(x), np.rint(y)))
+        step[mended["repaired"]] = 2 ** (passes // _PASSES_PER_GRID)
 
 
 def _commands(pieces: Outlines) -> pa.Array:
@@ -65,51 +73,89 @@ def _commands(pieces: Outlines) -> pa.Array:
     opening = np.where(step == 0, _MOVE_TO | 1 << 3, _LINE_TO | (size - 1) << 3)
     words = np.stack([opening, dx, dy, np.full_like(dx, _CLOSE_PATH | 1 << 3)], axis=1)
     point, slot = np.nonzero(np.stack([step < 2, step >= 0, step >= 0, step == size - 1], axis=1))
-
-    septets = words[point, slot][:, None] >> np.arange(0, 35, 7)
-    word, place = np.nonzero((septets > 0) | (np.arange(5) == 0))
-    data = np.where(septets > 127, septets & 127 | 128, septets)[word, place].astype(np.uint8)
-    offsets = offsets_of(np.bincount(rings.point_row[point[word]], minlength=rings.n_rows))
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), rings.n_rows, buffers)
+    return concatenate_by(rings.point_row[point], write_varints(words[point, slot]), rings.n_rows)
 
 
 def tile_of(features: Column | str, layer: str) -> Column:
     """A tile with one layer, from an array of structs: `fid`, `drawing`, and text or double properties."""
 
     def assemble_tiles(tiles: pa.Array) -> pa.Array:
-        return pa.array([_tile(layer, each) for each in tiles.to_pylist()], pa.binary())
+        tile, rows = unnest(tiles)
+        keys = [field.name for field in rows.type if field.name not in ("fid", "drawing")]
+        tags, values = _properties(tile, [rows.field(key) for key in keys], len(tiles))
+        features = concatenate(
+            _number_field(_FEATURE_ID, rows.field("fid")),
+            _bytes_field(_FEATURE_TAGS, tags),
+            _number_field(_FEATURE_TYPE, [_POLYGON])[0],
+            _bytes_field(_FEATURE_GEOMETRY, rows.field("drawing")),
+        )
+        layers = concatenate(
+            _number_field(_LAYER_VERSION, [2])[0],
+            _bytes_field(_LAYER_NAME, pa.array([layer]))[0],
+            _number_field(_LAYER_EXTENT, [EXTENT])[0],
+            concatenate_by(tile, _bytes_field(_LAYER_FEATURE, features), len(tiles)),
+            *_bytes_field(_LAYER_KEY, pa.array(keys)),
+            values,
+        )
+        return _bytes_field(_TILE_LAYER, layers)
 
     return on_batches(assemble_tiles, "binary", features)
 
 
-def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
+def feature_count(tile: Column | str) -> Column:
+    """The number of features in a tile with one layer."""
 
+    def count_features(tiles: pa.Array) -> pa.Array:
+        data = np.frombuffer(b"".join(tiles.to_numpy(zero_copy_only=False)), np.uint8)
+        bounds = offsets_of(pc.binary_length(tiles).to_numpy())
+        # All tiles step through their layer's fields together. Each has a one-byte key and a number or a length.
+        n_features, tile = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
+        _, at = _number_at(data, bounds[:-1] + 1)
+        while len(tile):
+            key, (number, after) = data[at], _number_at(data, at + 1)
+            n_features[tile] += key >> 3 == _LAYER_FEATURE
+            at = after + number * (key & 7 == _BYTES)
+            unfinished = at < bounds[tile + 1]
+            tile, at = tile[unfinished], at[unfinished]
+        return pa.array(n_features)
 
-def _field(number: int, value: int | float | str | bytes) -> bytes:
-    if isinstance(value, int):
-        return _varint(number << 3) + _varint(value % (1 << 64))
-    if isinstance(value, float):
-        return _varint(number << 3 | 1) + struct.pack("<d", value)
-    content = value.encode() if isinstance(value, str) else value
-    return _varint(number << 3 | 2) + _varint(len(content)) + content
+    return on_batches(count_features, "bigint", tile)
 
 
-def _tile(layer: str, features: list[dict]) -> bytes:
-    keys, values = {}, {}
-    body = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, layer), _field(_LAYER_EXTENT, EXTENT)]
-    for feature in features:
-        fid, commands = feature.pop("fid"), feature.pop("drawing")
-        tags = b"".join(
-            _varint(keys.setdefault(key, len(keys))) + _varint(values.setdefault(value, len(values)))
-            for key, value in feature.items()
-            if value is not None
-        )
-        parts = {_FEATURE_ID: fid, _FEATURE_TAGS: tags, _FEATURE_TYPE: _POLYGON, _FEATURE_GEOMETRY: commands}
-        body.append(_field(_LAYER_FEATURE, b"".join(_field(*part) for part in parts.items())))
-    body += [_field(_LAYER_KEY, key) for key in keys]
-    for value in values:
-        kind = _VALUE_STRING if isinstance(value, str) else _VALUE_DOUBLE
-        body.append(_field(_LAYER_VALUE, _field(kind, value)))
-    return _field(_TILE_LAYER, b"".join(body))
+def _number_at(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    number, at, going, shift = np.zeros(len(at), np.int64), at.copy(), np.arange(len(at)), 0
+    while len(going):
+        byte = data[at[going]].astype(np.int64)
+        number[going] |= (byte & 127) << shift
+        at[going] += 1
+        going, shift = going[byte > 127], shift + 7
+    return number, at
+
+
+def _number_field(field: int, numbers: np.ndarray) -> pa.Array:
+    return concatenate(bytes([field << 3 | _NUMBER]), write_varints(numbers))
+
+
+def _bytes_field(field: int, contents: pa.Array) -> pa.Array:
+    lengths = write_varints(pc.binary_length(contents).fill_null(0))
+    return concatenate(bytes([field << 3 | _BYTES]), lengths, contents.cast(pa.binary()))
+
+
+def _value(column: pa.Array) -> pa.Array:
+    if not pa.types.is_floating(column.type):
+        return _bytes_field(_VALUE_STRING, column)
+    doubles = np.asarray(column, "<f8").view("S8")
+    doubles = pa.array(doubles, pa.binary(8), mask=np.asarray(column.is_null())).cast(pa.binary())
+    return concatenate(bytes([_VALUE_DOUBLE << 3 | _DOUBLE]), doubles)
+
+
+def _properties(tile: np.ndarray, columns: list[pa.Array], n_tiles: int) -> tuple[pa.Array, pa.Array]:
+    """Each feature's pairs of key and value number, and each tile's list of its distinct values."""
+    coded = pa.concat_arrays([_value(column) for column in columns]).dictionary_encode()
+    codes = np.asarray(coded.indices.fill_null(-1)).reshape(len(columns), len(tile)).T
+    feature, key = np.nonzero(codes >= 0)
+    listed, place = np.unique(tile[feature] << 32 | codes[feature, key], return_inverse=True)
+    number = place - np.searchsorted(listed >> 32, tile[feature])
+    tags = concatenate_by(feature, concatenate(write_varints(key), write_varints(number)), len(tile))
+    values = _bytes_field(_LAYER_VALUE, coded.dictionary.take(listed & 0xFFFFFFFF))
+    return tags, concatenate_by(listed >> 32, values, n_tiles)

@@ -23,6 +23,11 @@ def assign_row_ids(
     return _running_total(df, F.col(order_by), F.lit(1), name, list(partition_by), block_bits)
 
 
+def running_total(df: DataFrame, order_by: str, size: Column, name: str) -> DataFrame:
+    """Add `name`, the sum of `size` up to and including each row, by a unique bigint; see `assign_row_ids`."""
+    return _running_total(df, F.col(order_by), size, name, [], BLOCK_BITS)
+
+
 def _running_total(
     df: DataFrame, key: Column, size: Column, name: str, groups: list[str], bits: int, one_block: bool = False
 ) -> DataFrame:

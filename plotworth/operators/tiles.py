@@ -97,7 +97,7 @@ def tile_pieces(areas: DataFrame) -> DataFrame:
 
 
 def encode_tiles(pieces: DataFrame, layer: str = LAYER_NAME) -> DataFrame:
-    """One row per tile with pieces: `n_features` that are large enough to show, and the binary `tile`.
+    """One row per tile with pieces: the binary `tile`, with `n_features` drawn and `n_dropped` too small for its grid.
 
     Pieces shrink to a few bytes of drawing commands before they are shuffled to their tile.
     """
@@ -105,9 +105,10 @@ def encode_tiles(pieces: DataFrame, layer: str = LAYER_NAME) -> DataFrame:
     west, north = F.col("x") * side - WORLD_METRES / 2, WORLD_METRES / 2 - F.col("y") * side
     drawn = with_computed(pieces, drawing=vector_tiles.drawing("geom", west, north, side))
     feature = F.when(F.length("drawing") > 0, F.struct("fid", "drawing", *TILE_PROPERTIES))
-    tiles = drawn.groupBy(*TILE).agg(F.sort_array(F.collect_list(feature)).alias("features"))
+    n_dropped = F.count_if(F.length("drawing") == 0).cast("int").alias("n_dropped")
+    tiles = drawn.groupBy(*TILE).agg(F.sort_array(F.collect_list(feature)).alias("features"), n_dropped)
     tile = vector_tiles.tile_of("features", layer).alias("tile")
-    return tiles.select(*TILE, F.size("features").alias("n_features"), tile)
+    return tiles.select(*TILE, F.size("features").alias("n_features"), "n_dropped", tile)
 
 
 def tile_load(pieces: DataFrame) -> DataFrame:

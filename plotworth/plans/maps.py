@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plotworth.functions.outlines import BOX_FIELDS
 from plotworth.functions.prices import ESTIMATE_COLUMNS, RUN_DATE
+from plotworth.functions.vector_tiles import feature_count
 from plotworth.geometry.projections import WEB_MERCATOR
 from plotworth.operators import map_lookup, tiles
 from plotworth.operators.layers import with_measures
@@ -19,10 +20,12 @@ from plotworth.plans.steps import Inputs, output_folder
 from plotworth.sources.geojson import scan_feature_lines, write_feature_lines
 from plotworth.sources.layers import Window, read_layer, write_layer
 from plotworth.sources.tables import store
+from plotworth.sources.tile_archive import read_tile_archive, write_tile_archive
 from plotworth.sources.tile_set import write_tile_set
 from plotworth.staging import checkpointed
 
 CENTRAL_WINDOW = Window(xmin=0.0, ymin=45.0, xmax=5.0, ymax=49.0)
+TILE_FIELDS = {name: "Number" if name in ESTIMATE_COLUMNS.values() else "String" for name in tiles.TILE_PROPERTIES}
 
 log = logging.getLogger(__name__)
 
@@ -74,12 +77,20 @@ def encode_vector_tiles(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = output_folder(spark, out_dir)
     pieces = tiles.tile_pieces(Inputs(spark, data_dir).priced_areas())
     encoded = store(tiles.encode_tiles(pieces), f"{out_dir}/vector_tiles", ["z"])
-    fields = {name: "Number" if name in ESTIMATE_COLUMNS.values() else "String" for name in tiles.TILE_PROPERTIES}
-    count = write_tile_set(encoded, f"{out_dir}/tile_set", tiles.LAYER_NAME, fields)
+    count = write_tile_set(encoded, f"{out_dir}/tile_set", tiles.LAYER_NAME, TILE_FIELDS)
     log.info("%d vector tiles published in %s/tile_set", count, out_dir)
     return encoded
 
 
+def pack_tile_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pack all vector tiles into the one PMTiles file that the web map loads, and read every tile back from it."""
+    path = f"{output_folder(spark, out_dir)}/{tiles.LAYER_NAME}.pmtiles"
+    encoded = tiles.encode_tiles(tiles.tile_pieces(Inputs(spark, data_dir).priced_areas()))
+    write_tile_archive(encoded, path, tiles.LAYER_NAME, TILE_FIELDS)
+    found = read_tile_archive(spark, path).withColumn("n_features", feature_count("tile"))
+    return found.select(*tiles.TILE, "tile_id", "n_features", "byte_offset", "byte_length", "tile")
+
+
 def tile_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every map tile, to find overloaded and blank ones before publishing."""
     return tiles.tile_load(tiles.tile_pieces(Inputs(spark, data_dir).priced_areas()))

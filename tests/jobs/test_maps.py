@@ -1,5 +1,6 @@
 """Jobs that make the map and answer its users."""
 
+import gzip
 import json
 import math
 from collections import defaultdict
@@ -96,11 +97,15 @@ def test_vector_tiles_decode_to_their_pieces(spark, data_dir, atlas, pieces, jts
         assert (tmp_path / "tile_set" / index["tiles"][0].format(**columns_of(tile))).read_bytes() == row["tile"]
         header, features = decode_tile(row["tile"])
         assert (header, len(features)) == (("prices", 2, 4096), row["n_features"])
+        assert row["n_features"] + row["n_dropped"] == len(pieces[tile])
         unit = 2 * HALF_WORLD / 2 ** tile[0] / 4096
         for area, size in pieces[tile].items():
             feature = features.pop(area.row["fid"] % 2**64, None)
             if feature is None:
-                assert size / unit**2 < 4096
+                # Only a sliver under two units wide can collapse.
+                square = jts.geometry([[shapes.box(*tile_box(*tile))]])
+                sliver = jts.geometry(area.on_map).buffer(0.0).intersection(square)
+                assert sliver.buffer(-unit).isEmpty()
                 continue
             drawn.append(as_multipolygon(feature["rings"]))
             # No vertex moves by more than one unit, so the area changes by less than the perimeter.
@@ -112,6 +117,16 @@ def test_vector_tiles_decode_to_their_pieces(spark, data_dir, atlas, pieces, jts
     assert jts.all_valid(drawn)
 
 
+def test_the_archive_holds_every_tile(spark, data_dir, pieces, tmp_path):
+    rows = keyed(maps.pack_tile_archive(spark, data_dir, str(tmp_path)), "z", "x", "y")
+    assert rows.keys() == pieces.keys()
+    content = (tmp_path / "prices.pmtiles").read_bytes()
+    for tile, row in rows.items():
+        assert gzip.decompress(content[row["byte_offset"] : row["byte_offset"] + row["byte_length"]]) == row["tile"]
+        features = decode_tile(row["tile"])[1]
+        assert len(features) == row["n_features"] and features.keys() <= {a.row["fid"] % 2**64 for a in pieces[tile]}
+
+
 def test_zoom_pyramid(spark, data_dir, atlas, jts):
     rows = keyed(maps.build_zoom_pyramid(spark, data_dir), "z", "fid")
     assert len(rows) == 2 * len(atlas.areas)

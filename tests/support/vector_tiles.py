@@ -13,7 +13,7 @@ def _varint(stream, first):
     return number
 
 
-def _numbers(data):
+def numbers_in(data):
     stream = iter(data)
     return [_varint(stream, first) for first in stream]
 
@@ -28,7 +28,7 @@ def _fields(data):
 
 
 def _rings(commands):
-    words, rings, at = iter(_numbers(commands)), [], (0, 0)
+    words, rings, at = iter(numbers_in(commands)), [], (0, 0)
     for word in words:
         count, command = divmod(word, 8)
         if command == 7:
@@ -49,7 +49,7 @@ def decode_tile(data):
     values = [v[1][0].decode() if 1 in v else struct.unpack("<d", v[3][0])[0] for v in map(_fields, layer[4])]
     features = {}
     for feature in map(_fields, layer[2]):
-        tags = _numbers(feature[2][0])
+        tags = numbers_in(feature[2][0])
         properties = {keys[key]: values[value] for key, value in zip(tags[::2], tags[1::2])}
         features[feature[1][0]] = {"type": feature[3][0], "properties": properties, "rings": _rings(feature[4][0])}
     return (layer[1][0].decode(), layer[15][0], layer[5][0]), features
