@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotworth.llm.blocks import BLOCK_BYTES, Blocks, count_table, join_counts
-from plotworth.llm.words import Words, split_words
+from plotworth.llm.words import Words, combine, distinct_hashes, split_words
 from plotworth.staging import checkpointed
 
 _SCORES = "doc_id bigint, n_words bigint, log_score double, n_matched array<bigint>"
@@ -65,7 +65,7 @@ def _counted_words(docs: pa.RecordBatch) -> tuple[Words, np.ndarray]:
 def _distinct_ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words at which an n-gram ends, the distinct n-grams, and which of them ends at each of those words."""
     ends = np.flatnonzero(words.position >= n - 1)
-    return ends, *np.unique(words.ngrams(n)[ends], return_inverse=True)
+    return ends, *distinct_hashes(words.ngrams(n)[ends])
 
 
 def _ngram_counts(n: int, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -83,9 +83,9 @@ def _sum_scores(
     score, matched = 1 / context, np.zeros(len(context), np.int64)
     for n, totals in enumerate((unigrams[1:], *longer), 1):
         ends, _, which = _distinct_ngrams(words, n)
-        _, cell, own = np.unique(words.owner[ends] << 32 | which, return_inverse=True, return_counts=True)
+        _, in_document = distinct_hashes(combine(words.owner[ends], which))
         elsewhere = np.zeros(len(score), np.int64)
-        elsewhere[ends] = totals[which] - counted[ends] * own[cell]
+        elsewhere[ends] = totals[which] - counted[ends] * np.bincount(in_document)[in_document]
         seen = (elsewhere > 0) & (context > 0)
         score[ends] *= alpha
         score[seen], matched[seen] = elsewhere[seen] / context[seen], n

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plotworth.llm.words import run_offsets, slices, sum_between
+from plotworth.llm.words import ascending_order, run_offsets, slices, sum_between
 from plotworth.session import ship_package
 from plotworth.staging import checkpointed, observed
 
@@ -116,7 +116,7 @@ def _explode(keys_of: KeysOf, n_shards: int, batches: Iterator[pa.RecordBatch])
 
 def _add_up(shard: pa.Table) -> pa.Table:
     keys = _read_keys(shard)
-    order = np.argsort(keys)
+    order = ascending_order(keys << 64 - 8 * KEY_BYTES)
     runs = run_offsets(keys[order])
     shared = np.diff(runs) > 1
     offsets = np.array([0, shared.sum()], np.int32)

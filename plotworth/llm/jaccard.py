@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 from plotworth.functions.batches import nest, unnest
 from plotworth.llm.blocks import Blocks
 from plotworth.llm.components import TILE_SUMMARY, connected_components, summarise_tile
-from plotworth.llm.words import combine, count_cells, run_offsets, running_total, split_words, sum_between
+from plotworth.llm.words import (
+    combine,
+    count_cells,
+    distinct_hashes,
+    run_offsets,
+    running_total,
+    split_words,
+    sum_between,
+)
 from plotworth.staging import checkpointed, lookup, observed, shuffled
 
 # Rows and entries that a block of the matrix is cut to, and columns that one step of a tile multiplies.
@@ -94,7 +102,7 @@ def _incidence(shingle_words: int, docs: pa.RecordBatch) -> tuple[np.ndarray, np
     """The distinct shingles of a block, and the row and column index of each entry of its matrix."""
     words = split_words(pc.ascii_lower(docs["text"]))
     complete = words.position + 1 >= np.minimum(words.sizes, shingle_words)[words.owner]
-    shingles, column = np.unique(words.ngrams(shingle_words)[complete], return_inverse=True)
+    shingles, column = distinct_hashes(words.ngrams(shingle_words)[complete])
     return shingles, *count_cells(words.owner[complete], column)[:2]
 
 

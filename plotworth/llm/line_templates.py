@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from plotworth.functions.batches import nest, unnest
 from plotworth.llm.blocks import BLOCK_BYTES, Blocks
-from plotworth.llm.words import combine, count_cells, hash_strings, split_words, sum_between
+from plotworth.llm.words import combine, count_cells, distinct_hashes, hash_strings, split_words, sum_between
 from plotworth.staging import checkpointed, lookup
 
 _LINES = """block bigint, row int, line int, template bigint, n_constants int, n_tokens int,
@@ -87,12 +87,12 @@ class _ParsedLines:
     def __init__(self, tree: TemplateTree, docs: pa.RecordBatch):
         self.row, lines = unnest(pc.split_pattern(docs["text"], "\n"))
         self.tokens = tokens = split_words(lines)
-        is_field = pc.match_substring_regex(tokens.vocabulary, "[0-9@]").to_numpy(zero_copy_only=False)[tokens.ids]
+        is_field = tokens.containing(b"0123456789@")
         # A line that is mostly fields is data, such as a row of a table, and is taken as it is.
         is_field &= (2 * sum_between(is_field, tokens.offsets) <= tokens.sizes)[tokens.owner]
         placed = combine(np.where(is_field, 1, tokens.hashes), tokens.position)
         leaf = combine(sum_between(placed * (tokens.position < tree.depth), tokens.offsets), tokens.sizes)
-        self.keys, self.key_of_token = np.unique(combine(leaf[tokens.owner], placed), return_inverse=True)
+        self.keys, self.key_of_token = distinct_hashes(combine(leaf[tokens.owner], placed))
 
 
 def _token_support(tree: TemplateTree, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -109,9 +109,9 @@ def _templates(tree: TemplateTree, block: pa.Scalar, docs: pa.RecordBatch, suppo
 
     # The weakest support that is needed to have enough constants; ties with it are constants too.
     needed = np.minimum(size, np.maximum(np.ceil(size * tree.similarity - 1e-9), max(tree.min_constants, 1)))
-    levels, level = np.unique(support, return_inverse=True)
-    ascending = np.sort(tokens.owner << 32 | level) & 0xFFFFFFFF
-    weakest = levels[ascending[tokens.offsets[line + 1] - needed.astype(np.int64)]]
+    beyond = support.max(initial=0) + 1
+    ascending = np.sort(tokens.owner * beyond + support)
+    weakest = ascending[tokens.offsets[line + 1] - needed.astype(np.int64)] % beyond
     constant = support >= np.repeat(weakest, size)
 
     document = {

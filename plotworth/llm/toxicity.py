@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotworth.functions.batches import nest, unnest
-from plotworth.llm.words import Words, count_cells, per_text, plain_words, slices
+from plotworth.llm.words import PlainWords, count_cells, per_text, plain_words, slices
 from plotworth.session import ship_package
 from plotworth.staging import observed, shuffled
 
@@ -142,7 +142,7 @@ def _terms_of(vocabulary: pa.Array) -> pa.Array:
     return pa.concat_arrays([vocabulary, *beginnings])
 
 
-def _term_counts(words: Words, term_ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _term_counts(words: PlainWords, term_ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, term, count), given the id of each of `_terms_of` the vocabulary, or null to ignore it."""
     texts, terms = [], []
     for of_word in np.split(term_ids.fill_null(-1).to_numpy(), len(PREFIX_LENGTHS) + 1):

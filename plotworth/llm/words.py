@@ -20,17 +20,19 @@ SLICE_BYTES = 2 << 20
 
 # Bytes that can be part of a word: ASCII letters and digits, and all that is not ASCII.
 _WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
+_IS_VISIBLE = bytes(not bytes([code]).isspace() for code in range(256))
+# Spans up to this long are hashed all together, eight bytes at a time; longer ones are rare, and go one by one.
+_SHORT_BYTES = 32
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_A, _MIX_B = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
 @dataclass(frozen=True)
 class Words:
-    """All words of some texts in a row. Text i has `ids[offsets[i]:offsets[i + 1]]`, indices into `vocabulary`."""
+    """All words of some texts in a row, as 64-bit hashes. Text i has `hashes[offsets[i]:offsets[i + 1]]`."""
 
     offsets: np.ndarray
-    ids: np.ndarray
-    vocabulary: pa.Array
+    hashes: np.ndarray
 
     @cached_property
     def sizes(self) -> np.ndarray:
@@ -45,12 +47,7 @@ class Words:
     @cached_property
     def position(self) -> np.ndarray:
         """The place of each word in its text, from 0."""
-        return np.arange(len(self.ids)) - self.offsets[self.owner]
-
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return hash_strings(self.vocabulary)[self.ids]
+        return np.arange(len(self.hashes)) - self.offsets[self.owner]
 
     def ngrams(self, n: int) -> np.ndarray:
         """For each word, a hash of the n words that end with it, or of fewer where its text has no more."""
@@ -62,24 +59,52 @@ class Words:
         return grams
 
 
-def split_words(texts: pa.Array) -> Words:
+@dataclass(frozen=True)
+class RawWords(Words):
+    """Words that know where they start among the bytes of all texts."""
+
+    content: bytes
+    starts: np.ndarray
+
+    def containing(self, characters: bytes) -> np.ndarray:
+        """Whether each word holds one of these visible ASCII characters."""
+        marked = np.frombuffer(self.content.translate(bytes(code in characters for code in range(256))), bool)
+        found = np.zeros(len(self.starts), bool)
+        found[np.searchsorted(self.starts, np.flatnonzero(marked), "right") - 1] = True
+        return found
+
+
+@dataclass(frozen=True)
+class PlainWords(Words):
+    """Words that are also spelled out, as `ids` into a `vocabulary`."""
+
+    ids: np.ndarray
+    vocabulary: pa.Array
+
+
+def split_words(texts: pa.Array) -> RawWords:
     """The runs of characters between ASCII white space, as they are. A null text has none."""
-    return _split(texts, lambda vocabulary: vocabulary)
+    offsets, content = text_bytes(texts)
+    visible = np.frombuffer(content.translate(_IS_VISIBLE), bool)
+    is_break = np.ones(len(content) + 1, bool)
+    np.not_equal(visible[1:], visible[:-1], out=is_break[1:-1])
+    is_break[offsets] = True
+    breaks = np.flatnonzero(is_break)
+    word = np.flatnonzero(visible[breaks[:-1]])
+    starts = breaks[word]
+    return RawWords(np.searchsorted(starts, offsets), _hash_spans(content, starts, breaks[word + 1]), content, starts)
 
 
-def plain_words(texts: pa.Array) -> Words:
+def plain_words(texts: pa.Array) -> PlainWords:
     """The runs of letters and digits, in lower case and without punctuation. A null text has none."""
     offsets, content = text_bytes(texts)
     spaced = pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, (offsets, content.translate(_WORD_BYTES))))
-    return _split(spaced, lambda vocabulary: pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pM\pN]", ""))
-
-
-def _split(texts: pa.Array, normalise: Callable[[pa.Array], pa.Array]) -> Words:
-    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    lists = pc.ascii_split_whitespace(spaced)
     coded = lists.flatten().dictionary_encode()
-    ids, vocabulary = coded.indices.to_numpy(), normalise(coded.dictionary)
-    real = (pc.binary_length(vocabulary).to_numpy() > 0)[ids]
-    return Words(running_total(real)[lists.offsets.to_numpy()], ids[real], vocabulary)
+    vocabulary = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM\pN]", "")
+    real = (pc.binary_length(vocabulary).to_numpy() > 0)[coded.indices.to_numpy()]
+    ids = coded.indices.to_numpy()[real]
+    return PlainWords(running_total(real)[lists.offsets.to_numpy()], hash_strings(vocabulary)[ids], ids, vocabulary)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, bytes]:
@@ -92,8 +117,25 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, bytes]:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string; null counts as empty."""
-    values = strings.fill_null("").cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+    offsets, content = text_bytes(strings)
+    return _hash_spans(content, offsets[:-1], offsets[1:])
+
+
+def _hash_spans(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    eight_from = np.ndarray(len(content) + 1, "<u8", content + bytes(8), strides=1)
+    lengths = ends - starts
+
+    def piece(spans: np.ndarray | slice, skipped: int) -> np.ndarray:
+        beyond_end = 8 * np.maximum(skipped + 8 - lengths[spans], 0)
+        return eight_from[starts[spans] + skipped] << beyond_end.astype(np.uint64)
+
+    hashes, longer = combine(lengths + 1, piece(slice(None), 0)), np.flatnonzero(lengths > 8)
+    for skipped in range(8, _SHORT_BYTES, 8):
+        hashes[longer] = combine(hashes[longer], piece(longer, skipped))
+        longer = longer[lengths[longer] > skipped + 8]
+    for span in longer.tolist():
+        hashes[span] = xxhash.xxh3_64_intdigest(content[starts[span] : ends[span]])
+    return hashes
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -128,6 +170,21 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, np.arange(len(index)) - running_total(counts)[index]
 
 
+def ascending_order(hashes: np.ndarray) -> np.ndarray:
+    """`np.argsort` for hashes, but faster: their indices ride along in the low bits of a plain sort."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and which of them each one is."""
+    order = ascending_order(hashes)
+    runs, which = run_offsets(hashes[order]), np.empty(len(hashes), np.int64)
+    which[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return hashes[order[runs[:-1]]], which
+
+
 def count_cells(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of row and column index in ascending order, and how often each occurs."""
     cells = np.sort(rows.astype(np.int64) << 32 | columns)
