@@ -142,46 +142,49 @@ def _terms_of(vocabulary: pa.Array) -> pa.Array:
     return pa.concat_arrays([vocabulary, *beginnings])
 
 
-def _term_counts(words: PlainWords, term_ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, term, count), given the id of each of `_terms_of` the vocabulary, or null to ignore it."""
+def _matrix(words: PlainWords, term_ids: pa.Array) -> _Matrix:
+    """Frequencies damped by a logarithm, given the id of each of `_terms_of` the vocabulary, or null to ignore it."""
     texts, terms = [], []
     for of_word in np.split(term_ids.fill_null(-1).to_numpy(), len(PREFIX_LENGTHS) + 1):
         term = of_word[words.ids]
         texts.append(words.owner[term >= 0])
         terms.append(term[term >= 0])
-    return count_cells(np.concatenate(texts), np.concatenate(terms))
+    row, term, count = count_cells(np.concatenate(texts), np.concatenate(terms))
+    frequency = count * SMOOTHING_WORDS / (words.sizes[row] + SMOOTHING_WORDS)
+    return _Matrix(len(words.sizes), row, term, np.log1p(frequency))
 
 
 def _frequencies(texts: pa.Array, terms: Sequence[str]) -> _Matrix:
-    """Each term's frequency in each text, damped by a logarithm."""
     words = plain_words(texts)
-    row, term, count = _term_counts(words, pc.index_in(_terms_of(words.vocabulary), pa.array(terms, pa.string())))
-    return _Matrix(len(texts), row, term, np.log1p(count * SMOOTHING_WORDS / (words.sizes[row] + SMOOTHING_WORDS)))
+    return _matrix(words, pc.index_in(_terms_of(words.vocabulary), pa.array(terms, pa.string())))
 
 
-def _term_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
             words = plain_words(batch["text"][part])
             coded = _terms_of(words.vocabulary).dictionary_encode()
-            row, term, _ = _term_counts(words, coded.indices)
-            toxic = batch["toxic"][part].to_numpy()[row] == 1
-            n_all, n_toxic = (np.bincount(held, minlength=len(coded.dictionary)) for held in (term, term[toxic]))
-            yield pa.record_batch({"term": coded.dictionary, "n_all": n_all, "n_toxic": n_toxic})
+            _, row, term, value = _matrix(words, coded.indices)
+            toxic = batch["toxic"][part].to_numpy()[row]
+            amounts = {"in_toxic": value * toxic, "in_harmless": value * (1 - toxic), "n_toxic": toxic}
+            n_terms = len(coded.dictionary)
+            sums = {name: np.bincount(term, each, n_terms).astype(float) for name, each in amounts.items()}
+            yield pa.record_batch({"term": coded.dictionary, **sums})
 
 
 def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The terms whose documents are toxic most beyond chance, by the likelihood ratio test."""
+    """The terms whose frequency in toxic texts is most beyond chance, by the likelihood ratio test."""
     if not 0 < toxic_share < 1:
         return []
-    holders = sample.mapInArrow(_term_holders, "term string, n_all bigint, n_toxic bigint")
-    holders = holders.groupBy("term").agg(F.sum("n_all").alias("n_all"), F.sum("n_toxic").alias("n_toxic"))
+    sums = sample.mapInArrow(_term_sums, "term string, in_toxic double, in_harmless double, n_toxic double")
+    sums = sums.groupBy("term").sum().toDF(*sums.columns)
+    in_all = F.col("in_toxic") + F.col("in_harmless")
 
-    def surprise(count: Column, share: float) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)) / (F.col("n_all") * share))
+    def surprise(amount: str, share: float) -> Column:
+        return F.zeroifnull(F.col(amount) * F.ln(F.col(amount) / (in_all * share)))
 
-    evidence = surprise(F.col("n_toxic"), toxic_share) + surprise(F.col("n_all") - F.col("n_toxic"), 1 - toxic_share)
-    telling = holders.where(F.col("n_toxic") > F.greatest(F.col("n_all") * toxic_share, F.lit(1)))
+    evidence = F.round(surprise("in_toxic", toxic_share) + surprise("in_harmless", 1 - toxic_share), 6)
+    telling = sums.where((F.col("n_toxic") > 1) & (F.col("in_toxic") > in_all * toxic_share))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
 
 

@@ -38,8 +38,8 @@ def crowded_corpus():
             edited[draw.randrange(len(edited))] = word
         texts.append(" ".join(edited[: draw.randint(80, 90)]))
     texts += [f"{prose(f'body {seed}', seed % 7)}\n{footer}" for seed in range(60)]
-    texts += [None, "", " \n\t", "", "one", "ONE", "one two", "one  Two", "É a b", "é a b", "a a a a a a a", "a a a a a"]
-    texts += [prose(5, 20_000), prose(5, 19_000), prose(5, 12_000)]
+    texts += [None, "", " \n\t", "", "one", "ONE", "one two", "one  Two", "É a b", "é a b"]
+    texts += ["a a a a a a a", "a a a a a", prose(5, 20_000), prose(5, 19_000), prose(5, 12_000)]
     draw.shuffle(texts)
     return texts
 

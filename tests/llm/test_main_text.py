@@ -25,7 +25,9 @@ CASES = {
     AROUND % f"<div>{LINKS}</div><div><p>{ONE}</p><p>{TWO}</p></div><div>{LINKS}<div>Imprint</div>": f"{ONE} {TWO}",
     AROUND % f"<div class='has-sidebar'><div class=post><p>{TWO}</div><div class=sidebar><p>{NOISE}</div>": TWO,
     f"<form><div class=menu>{LINKS}</div><main><p>{TWO}</p></main></form>": TWO,
-    f"<article><p>{TWO}<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li><a href=x>e</a></ul></article>": f"{TWO} a b c d e",
+    f"<article><p>{TWO}<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li><a href=x>e</a></ul></article>": (
+        f"{TWO} a b c d e"
+    ),
     "<article><P title='a > b'>un<b>bro</b>ken &amp;\n\t&lt;p&gt; caf&eacute;&#33;<br>1 < 2<!-- <p>no -->": (
         "unbroken & <p> café! 1 < 2"
     ),

@@ -42,7 +42,8 @@ def assert_mixed(rows):
 @pytest.fixture(scope="module")
 def docs(spark):
     draw = random.Random(5)
-    sources = ["big"] * 4000 + ["Zed"] * 30 + ["é"] * 700 + ["\N{GRINNING FACE}"] * 500 + ["\uff21"] * 900 + [None] * 600
+    sources = ["big"] * 4000 + ["Zed"] * 30 + ["é"] * 700
+    sources += ["\N{GRINNING FACE}"] * 500 + ["\uff21"] * 900 + [None] * 600
     rows = [(number, source, "word\t" * draw.choice([1, 5, 40])) for number, source in enumerate(sources)]
     return frame(spark, SCHEMA, [*rows, (-1, "empty", None), (-2, "big", " "), (None, "é", "word " * 20_000)])
 

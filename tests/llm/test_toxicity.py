@@ -62,4 +62,4 @@ def test_the_query_is_accurate_on_labels_it_never_saw(spark, data_dir, text_sql)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
     held_out = [label for label in text_sql("FROM labels WHERE toxic IS NOT NULL") if rows[label["doc_id"]]["held_out"]]
     harmless, toxic = ([rows[each["doc_id"]]["predicted"] for each in held_out if each["toxic"] == n] for n in (0, 1))
-    assert sum(harmless) <= 0.02 * len(harmless) and sum(toxic) >= 0.65 * len(toxic)
+    assert sum(harmless) <= 0.02 * len(harmless) and sum(toxic) >= 0.8 * len(toxic)

@@ -11,7 +11,8 @@ from plotworth.llm.url_rules import filter_urls
 from tests.llm.support import SPREAD_OUT
 from tests.support.rows import assert_same, frame
 
-PAGES, SITES, PATTERNS = "id int, url string", "verdict string, host string, path string", "verdict string, pattern string"
+PAGES = "id int, url string"
+SITES, PATTERNS = "verdict string, host string, path string", "verdict string, pattern string"
 
 
 def by_every_rule(url, sites, patterns):
