@@ -237,8 +237,8 @@ def parts_as_edges(geom: Column | str) -> Column:
     return on_batches(split_into_edges, f"array<struct<{_PART}, edges array<struct<{_EDGE}>>>>", geom)
 
 
-def parts_on_faces(geom: Column | str) -> Column:
-    """Like `parts_as_edges`, with the polygon's piece on each `face` of the world grid, in that face's plane."""
+def edges_on_faces(geom: Column | str) -> Column:
+    """The edges of a small, valid outline's piece on each `face` of the world grid, in that face's plane."""
 
     def split_over_faces(wkb: pa.Array) -> pa.Array:
         batch = read_outlines(wkb)
@@ -247,14 +247,13 @@ def parts_on_faces(geom: Column | str) -> Column:
             seen = batch.polygons().project(face.project)
             beyond_horizon = group_any(seen.point_row, np.isnan(seen.points), seen.n_rows)
             pieces, polygon = cut_to_triangle(seen.keep_points(~beyond_horizon[seen.point_row]), icosahedron.BASE_STEP)
-            owners.append(polygon[pieces.point_row])
+            owners.append(batch.polygon_row[polygon[pieces.point_row]])
             on_face = np.full(len(pieces.points), number, np.int32)
             edges.append(structs(**_edges_with_interior_on_left(pieces), face=on_face))
         owner = np.concatenate(owners)
-        by_polygon = nest(owner, pa.concat_arrays(edges).take(np.argsort(owner)), batch.n_polygons)
-        return _parts(batch, batch.project(projections.degrees_to_plane), edges=by_polygon)
+        return nest(owner, pa.concat_arrays(edges).take(np.argsort(owner)), len(wkb))
 
-    return on_batches(split_over_faces, f"array<struct<{_PART}, edges array<struct<{_EDGE}, face int>>>>", geom)
+    return on_batches(split_over_faces, f"array<struct<{_EDGE}, face int>>", geom)
 
 
 def patches_of(geom: Column | str) -> Column:

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import operator
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,14 +19,63 @@ ESTIMATE_COLUMNS = {HOUSE: "price_estimate", APARTMENT: "price_estimate_appartem
 RUN_DATE = datetime.date(2026, 1, 1)
 # Per day of age: a sale's weight halves in two years.
 DECAY_RATE = 0.00095
-# Keeps the weight of a sale misdated by millennia finite; an infinite one would make every mean around it NaN.
-_MAX_EXPONENT = 600.0
+
+_CALENDAR_DAYS, _DAYS_BEFORE_1970 = datetime.date.max.toordinal(), datetime.date(1970, 1, 1).toordinal()
+# Weights within an era lie between exp(-600) and exp(600), which leaves room to sum any number of them.
+_ERA_EXPONENTS = 1200
 
 
 def decay_weight(day: Column | str, run_date: datetime.date, rate: float = DECAY_RATE) -> Column:
-    """A sale's weight: 1 on the run date, less for older sales and more for later ones."""
-    exponent = F.datediff(day, F.lit(run_date)) * rate
-    return F.exp(F.when(exponent > _MAX_EXPONENT, _MAX_EXPONENT).otherwise(exponent))
+    """A sale's weight: 1 on the run date, less for older sales and more for later ones. For sums, see `Recency`."""
+    return F.exp(F.datediff(day, F.lit(run_date)) * rate)
+
+
+@dataclass(frozen=True)
+class Recency:
+    """Means under `decay_weight` that stay exact and finite for any dates, and need no run date.
+
+    The weights of the years 1 to 9999 span more than a double can. So the calendar is cut into a few eras,
+    weights are taken from the middle of their own era, and the eras' sums are combined through logarithms.
+    """
+
+    rate: float = DECAY_RATE
+
+    @property
+    def n_eras(self) -> int:
+        return int(_CALENDAR_DAYS * self.rate / _ERA_EXPONENTS) + 1
+
+    @property
+    def era_days(self) -> int:
+        return _CALENDAR_DAYS // self.n_eras + 1
+
+    def of_day(self, day: Column | str) -> tuple[Column, Column]:
+        """A day's era, and its weight within that era."""
+        days = F.unix_date(day) + _DAYS_BEFORE_1970
+        return (days / self.era_days).cast("int"), F.exp((days % self.era_days - self.era_days // 2) * self.rate)
+
+    def mean(self, value: Column, era: Column, weight: Column) -> Column:
+        """Aggregate to the weighted mean."""
+        logs = self._log_totals(era, weight)
+        shares = [F.exp(each - _greatest(logs)) for each in logs]
+        means = (weighted_mean(value, F.when(era == each, weight)) for each in range(self.n_eras))
+        return _sum(map(operator.mul, shares, means)) / _sum(shares)
+
+    def log_total(self, era: Column, weight: Column) -> Column:
+        """Aggregate to the logarithm of the total weight, with which means can be merged later."""
+        logs = self._log_totals(era, weight)
+        return _greatest(logs) + F.ln(_sum(F.exp(each - _greatest(logs)) for each in logs))
+
+    def _log_totals(self, era: Column, weight: Column) -> list[Column]:
+        step = self.era_days * self.rate
+        return [F.ln(F.sum(F.when(era == each, weight))) + each * step for each in range(self.n_eras)]
+
+
+def _greatest(values: list[Column]) -> Column:
+    return reduce(F.greatest, values)
+
+
+def _sum(values: Iterable[Column]) -> Column:
+    return reduce(operator.add, (F.coalesce(value, F.lit(0.0)) for value in values))
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:

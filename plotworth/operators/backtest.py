@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotworth.functions.prices import decay_weight, geometric_mean, weighted_mean
+from plotworth.functions.prices import Recency, weighted_mean
 from plotworth.operators.surface import index_sales, trim_outliers, trimming_bounds
 from plotworth.staging import lookup
 
@@ -42,10 +42,14 @@ def prediction_errors(
     return totals.select("*", F.inline("scores")).drop("scores")
 
 
+def _recent_mean(value: Column, recency: Recency = Recency()) -> Column:
+    era, weight = recency.of_day("transaction_date")
+    return recency.mean(value, era, weight * F.col("n"))
+
+
 def compare_means(placed: DataFrame, test_from: datetime.date = TEST_FROM) -> DataFrame:
     """The errors of the geometric and of the arithmetic mean, by `mean_kind`."""
-    price, weight = F.col("price_m2"), decay_weight("transaction_date", test_from) * F.col("n")
-    means = {"geometric": geometric_mean(price, weight), "arithmetic": weighted_mean(price, weight)}
+    means = {"geometric": F.exp(_recent_mean(F.ln("price_m2"))), "arithmetic": _recent_mean(F.col("price_m2"))}
     return prediction_errors(placed, means, "mean_kind", test_from)
 
 
@@ -53,8 +57,5 @@ def compare_rates(
     placed: DataFrame, rates: Sequence[int] = DECAY_RATES, test_from: datetime.date = TEST_FROM
 ) -> DataFrame:
     """The errors of the geometric mean under several decay rates, by `rate_per_100k`."""
-    means = {
-        rate: geometric_mean("price_m2", decay_weight("transaction_date", test_from, rate / 100_000) * F.col("n"))
-        for rate in rates
-    }
+    means = {rate: F.exp(_recent_mean(F.ln("price_m2"), Recency(rate / 100_000))) for rate in rates}
     return prediction_errors(placed, means, "rate_per_100k", test_from).where("n_predicted > 0")

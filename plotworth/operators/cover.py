@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotworth.functions import hexgrid
@@ -36,14 +36,19 @@ def cover_polygons(areas: DataFrame, keys: Sequence[str], with_coarser: bool = F
     return cover_edges(edges, keys)
 
 
-def usable_edges(areas: DataFrame, keys: Sequence[str], split: Callable[[str], Column] = parts_as_edges) -> DataFrame:
+def usable_edges(areas: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per edge of the usable polygons of the areas whose `res` is on the grid."""
     on_grid = areas.where(F.col("res").between(hexgrid.MIN_RES, hexgrid.MAX_RES))
-    polygons = explode_parts(on_grid.select(*keys, "res", "geom"), split).where("usable")
+    polygons = explode_parts(on_grid.select(*keys, "res", "geom"), parts_as_edges).where("usable")
     return polygons.select(*keys, "res", F.inline("edges"))
 
 
-def cover_edges(edges: DataFrame, keys: Sequence[str], step: Callable[[int], complex] = hexgrid.step) -> DataFrame:
+def cover_edges(
+    edges: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[int], complex] = hexgrid.step,
+    min_overlap: float = MIN_OVERLAP,
+) -> DataFrame:
     """The cells, with `w_isect`, that the edges of each key enclose on the grid with this step vector."""
     ends = {}
     for end in "01":
@@ -51,7 +56,7 @@ def cover_edges(edges: DataFrame, keys: Sequence[str], step: Callable[[int], com
         ends |= zip((f"u{end}", f"v{end}"), position)
     row = [*keys, "res", "r"]
     cells = _fill_rows(_cells_passed(_pieces_by_row(edges.withColumns(ends)), row), row)
-    return cells.select(*keys, "res", "q", "r", "w_isect").where(F.col("w_isect") > MIN_OVERLAP)
+    return cells.select(*keys, "res", "q", "r", "w_isect").where(F.col("w_isect") > min_overlap)
 
 
 def _pieces_by_row(edges: DataFrame) -> DataFrame:

@@ -71,6 +71,16 @@ def with_estimates(areas: DataFrame, area_cells: DataFrame, keys: Sequence[str])
     return areas.join(shuffled(summary), list(keys), "left").fillna(0, list(counts))
 
 
+def with_both_estimates(areas: DataFrame, area_cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the estimates from each area's own cells, and as `fallback_...` those with the ancestors among its cells."""
+    direct, wide = [], []
+    for kind, column in ESTIMATE_COLUMNS.items():
+        is_kind = F.col("property_type") == kind
+        direct.append(overlap_geomean(is_kind & ~F.col("is_ancestor")).alias(column))
+        wide.append(overlap_geomean(is_kind).alias(f"fallback_{kind.lower()}"))
+    return areas.join(shuffled(area_cells.groupBy(*keys).agg(*direct, *wide)), list(keys), "left")
+
+
 def estimate_areas(areas: DataFrame, surface: DataFrame, keys: Sequence[str], fallback: bool = False) -> DataFrame:
     """Price every row of `areas`, which `keys` identify. Without priced cells the estimate is null."""
     return with_estimates(areas, area_cell_values(areas, surface, keys, fallback), keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plotworth.functions import hexgrid, parsing
 from plotworth.operators.areas import COUNTRY_ID
 from plotworth.operators.cells import ANCESTOR, CELL, cell_ancestors, index_points, project_points
-from plotworth.operators.quantiles import median_price, price_counts
+from plotworth.operators.quantiles import Quantile, median_price, price_counts, price_quantiles
 from plotworth.operators.sales import with_parcel_id
 from plotworth.operators.surface import BOUND_PERCENTILES
 from plotworth.staging import checkpointed, lookup
@@ -16,6 +16,8 @@ from plotworth.staging import checkpointed, lookup
 MAX_SALES_PER_CELL = 200
 # Quantile sketches are off by at most one rank in this many.
 QUANTILE_ACCURACY = 500
+# Sketches of different weights are merged through this many evenly spaced prices of each.
+SKETCH_POINTS = 200
 # 2 ** 13 HyperLogLog registers have a standard error of 1.1%; small counts are all but exact.
 DISTINCT_SKETCH_BITS = 13
 
@@ -26,7 +28,7 @@ def adaptive_cells(located: DataFrame, max_sales: int = MAX_SALES_PER_CELL) -> D
     Counts only shrink on the way down, so no iteration is needed: each finest cell belongs to its
     coarsest ancestor that is small enough, or else stands for itself.
     """
-    counts = checkpointed(price_counts(index_points(project_points(located), [hexgrid.MAX_RES]), CELL))
+    counts = checkpointed(price_counts(index_points(located, [hexgrid.MAX_RES]), CELL))
     chains = checkpointed(cell_ancestors(counts.groupBy(*CELL).agg(F.sum("n").alias("n"))))
     sizes = chains.groupBy(*ANCESTOR).agg(F.sum("n").alias("size"))
     unsplit = sizes.where((F.col("size") <= max_sales) | (F.col("ancestor_res") == hexgrid.MAX_RES))
@@ -37,11 +39,22 @@ def adaptive_cells(located: DataFrame, max_sales: int = MAX_SALES_PER_CELL) -> D
 
 
 def approximate_bounds(located: DataFrame) -> DataFrame:
-    """Every cell's `n_sales` with sketched `p5` and `p95`, in one pass and one shuffle."""
-    bounds = F.percentile_approx("price_m2", list(BOUND_PERCENTILES), QUANTILE_ACCURACY)
-    low, high = (bounds[end].cast("double") for end in (0, 1))
-    cells = index_points(project_points(located)).groupBy(*CELL)
-    return cells.agg(F.count("*").alias("n_sales"), low.alias("p5"), high.alias("p95"))
+    """Every cell's exact `n_sales` with sketched `p5` and `p95`, in one pass over rows that stand for `n` sales each.
+
+    A sketch takes no weights, so there is one per cell and `n`, and each hands on a few prices with their counts.
+    """
+    shares = [(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)]
+    sketches = index_points(located).groupBy(*CELL, "n").agg(
+        F.count("*").alias("n_rows"),
+        F.least(F.count("*"), F.lit(SKETCH_POINTS)).alias("n_points"),
+        F.percentile_approx("price_m2", shares, QUANTILE_ACCURACY).alias("prices"),
+    )
+    point = f"""struct(
+        prices[int((i + 0.5D) * {SKETCH_POINTS} / n_points)] AS price_m2,
+        n * ((i + 1) * n_rows div n_points - i * n_rows div n_points) AS n)"""
+    counts = sketches.selectExpr(*CELL, f"inline(transform(sequence(0, n_points - 1), i -> {point}))")
+    low, high = map(Quantile, BOUND_PERCENTILES)
+    return price_quantiles(counts, CELL, p5=low, p95=high)
 
 
 def approximate_medians(sales: DataFrame) -> DataFrame:

@@ -7,22 +7,14 @@ the map side, so the sales themselves are not shuffled again.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Iterable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotworth.functions import hexgrid
-from plotworth.functions.prices import (
-    DECAY_RATE,
-    PROPERTY_TYPES,
-    RUN_DATE,
-    decay_weight,
-    geometric_mean,
-    of_type,
-)
+from plotworth.functions.prices import PROPERTY_TYPES, Recency, of_type
 from plotworth.operators.cells import CELL, index_points, project_points
 from plotworth.operators.quantiles import Quantile, copies, price_counts, price_quantiles
 from plotworth.staging import lookup, shuffled, staged
@@ -45,14 +37,20 @@ def join_sales_parcels(sales: DataFrame, points: DataFrame) -> DataFrame:
     return sales.join(shuffled(points.where(F.col("lon").isNotNull())), "parcel_id")
 
 
+def parcel_spots(points: DataFrame) -> DataFrame:
+    """One row for the `n` copies of a parcel's point in the register, projected to `x` and `y` in the grid's plane."""
+    spots = points.where(F.col("lon").isNotNull()).groupBy("parcel_id", "lon", "lat")
+    return project_points(spots.agg(F.count("*").alias("n")))
+
+
 def join_sales_spots(sales: DataFrame, points: DataFrame) -> DataFrame:
-    """Like `join_sales_parcels` for sums: a row stands for the `n` copies of a parcel in the register."""
-    return join_sales_parcels(sales, points.groupBy("parcel_id", "lon", "lat").agg(F.count("*").alias("n")))
+    """Like `join_sales_parcels` for sums: sales meet the `parcel_spots`, so register copies do not multiply them."""
+    return join_sales_parcels(sales, parcel_spots(points))
 
 
 def place_sales(located: DataFrame, *keep: str) -> DataFrame:
-    """Store what the surface needs of located sales, with `x` and `y` in the grid's plane."""
-    return staged(project_points(located.withColumn("n", copies(located))).select("x", "y", *SALE_FACTS, *keep))
+    """Store what the surface needs of located sales that have `x` and `y` in the grid's plane."""
+    return staged(located.withColumn("n", copies(located)).select("x", "y", *SALE_FACTS, *keep))
 
 
 @cache
@@ -98,41 +96,49 @@ def outliers(indexed: DataFrame, bounds: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def with_weight(sales: DataFrame, run_date: datetime.date = RUN_DATE, rate: float = DECAY_RATE) -> DataFrame:
-    """Add each sale's recency `weight`."""
-    return sales.withColumn("weight", decay_weight("transaction_date", run_date, rate))
+def with_weight(sales: DataFrame) -> DataFrame:
+    """Add `era` and the recency `weight` in it of all the sales that a row stands for."""
+    era, weight = Recency().of_day("transaction_date")
+    return sales.withColumns({"era": era, "weight": weight * copies(sales)})
 
 
-def cell_geomean(survivors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per `cell` and property type, the weighted geometric mean `price_m2` and the `tx_count`."""
-    n = copies(survivors)
+@cache
+def _recent_geomean() -> Column:
+    return F.exp(Recency().mean(F.ln("price_m2"), F.col("era"), F.col("weight")))
+
+
+def cell_geomean(survivors: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:
+    """Per `cell` and property type, the weighted geometric mean `price_m2`, the `tx_count` and `more` aggregates."""
     return survivors.groupBy(*by, "cell", "property_type").agg(
-        geometric_mean("price_m2", F.col("weight") * n).alias("price_m2"), F.sum(n).alias("tx_count")
+        _recent_geomean().alias("price_m2"), F.sum(copies(survivors)).alias("tx_count"), *more
     )
 
 
+def tally_prices(indexed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce weighted, indexed sales to sums per cell, property type and price. Tallies can be stacked."""
+    groups = indexed.groupBy(*by, "res", "cell", "bounds_cell", "property_type", "price_m2", "era")
+    return groups.agg(F.sum(copies(indexed)).alias("n"), F.sum("weight").alias("weight"))
+
+
 def unpack_cells(df: DataFrame) -> DataFrame:
     """Replace the id `cell` with leading columns res, q and r."""
     return df.select(*hexgrid.cell_parts("cell"), *(name for name in df.columns if name != "cell"))
 
 
 def price_surface(
-    placed: DataFrame,
-    run_date: datetime.date = RUN_DATE,
-    resolutions: Sequence[int] = hexgrid.RESOLUTIONS,
-    by: Sequence[str] = (),
+    placed: DataFrame, resolutions: Sequence[int] = hexgrid.RESOLUTIONS, by: Sequence[str] = ()
 ) -> DataFrame:
     """res, q, r, property_type, price_m2 and tx_count; one surface for each value of `by`.
 
-    Every resolution is indexed and trimmed by itself. The run date only scales all weights alike.
+    Every resolution is indexed and trimmed by itself. A run date would only scale all weights alike.
     """
     judging = sorted({max(res - BOUNDS_LEVELS_UP, hexgrid.MIN_RES) for res in resolutions})
     bounds = trimming_bounds(index_sales(placed, judging), by)
-    indexed = index_sales(with_weight(placed, run_date), resolutions)
+    indexed = index_sales(with_weight(placed), resolutions)
     return unpack_cells(cell_geomean(trim_outliers(indexed, bounds, by), by))
 
 
-def types_side_by_side(surface: DataFrame) -> DataFrame:
+def types_side_by_side(surface: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
     """One row per cell, with a price column per property type and their joint `tx_count`."""
     prices = [F.max(of_type(kind, F.col("price_m2"))).alias(f"price_{kind.lower()}") for kind in PROPERTY_TYPES]
-    return surface.groupBy(*CELL).agg(*prices, F.sum("tx_count").alias("tx_count"))
+    return surface.groupBy(*cell).agg(*prices, F.sum("tx_count").alias("tx_count"))

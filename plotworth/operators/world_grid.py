@@ -6,8 +6,6 @@ base cell followed by one digit per resolution, which names the step from parent
 
 from __future__ import annotations
 
-import cmath
-import datetime
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -15,44 +13,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotworth.functions import hexgrid
-from plotworth.functions.outlines import parts_on_faces
-from plotworth.functions.prices import RUN_DATE
+from plotworth.functions.outlines import edges_on_faces, square_pieces
+from plotworth.functions.world_cells import (
+    BASE_SHIFT,
+    CELL_MODE,
+    DIGIT_BITS,
+    DIGITS,
+    RES_SHIFT,
+    SPHERE_RADIUS,
+    cell_outline,
+    step,
+)
 from plotworth.geometry import icosahedron
 from plotworth.geometry.icosahedron import CENTRE
 from plotworth.operators import surface
-from plotworth.operators.columns import with_fields
-from plotworth.operators.cover import cover_edges, usable_edges
+from plotworth.operators.columns import with_computed, with_fields
+from plotworth.operators.cover import MIN_OVERLAP, cover_edges
+from plotworth.operators.layers import explode_parts
 from plotworth.operators.quantiles import copies
-from plotworth.staging import staged
+from plotworth.staging import checkpointed, lookup, shuffled, staged
 
-# The digit for each direction counter-clockwise from a face's first axis, and the layout of an id.
-DIGITS = (4, 6, 2, 3, 1, 5)
-_CELL_MODE, _RES_SHIFT, _BASE_SHIFT, _DIGIT_BITS = 1 << 59, 52, 45, 3
+# Polygons are covered in pieces of this many degrees a side. A face's plane stretches the ground unevenly,
+# but within such a piece by at most a thousandth.
+PIECE_DEGREES = 1 / 32
 
 
-def _step(res: int) -> complex:
-    return cmath.rect(icosahedron.BASE_STEP * 7 ** (-res / 2), hexgrid.ODD_TURN * (res % 2))
+def _along(vector: str) -> str:
+    """The component of the point `unit0` to `unit2` along one of the vectors of its `face`."""
+    faces = icosahedron.faces()
+    tables = (", ".join(f"{getattr(face, vector)[axis]:.17e}" for face in faces) for axis in range(3))
+    return " + ".join(f"unit{axis} * get(array({table}), face)" for axis, table in enumerate(tables))
+
+
+def _in_space(points: DataFrame) -> DataFrame:
+    unit = "cos(radians(lat)) * cos(radians(lon))", "cos(radians(lat)) * sin(radians(lon))", "sin(radians(lat))"
+    return points.selectExpr("*", *(f"{value} AS unit{axis}" for axis, value in enumerate(unit)))
 
 
 def _on_faces(points: DataFrame) -> DataFrame:
     """Add the nearest `face` and the position (`face_x`, `face_y`) in its gnomonic plane."""
     faces = icosahedron.faces()
-
-    def along(vector: str) -> str:
-        tables = (", ".join(f"{getattr(face, vector)[axis]:.17e}" for face in faces) for axis in range(3))
-        return " + ".join(f"unit{axis} * get(array({table}), face)" for axis, table in enumerate(tables))
-
     nearness = (" + ".join(f"unit{axis} * {face.centre[axis]:.17e}" for axis in range(3)) for face in faces)
-    unit = "cos(radians(lat)) * cos(radians(lon))", "cos(radians(lat)) * sin(radians(lon))", "sin(radians(lat))"
     return (
-        points.selectExpr("*", *(f"{value} AS unit{axis}" for axis, value in enumerate(unit)))
+        _in_space(points)
         .selectExpr("*", f"array({', '.join(nearness)}) AS nearness")
         .selectExpr("*", "int(array_position(nearness, array_max(nearness))) - 1 AS face")
         .select(
             *points.columns,
             "face",
-            F.expr(f"({along('axis')}) / ({along('centre')}) AS face_x"),
-            F.expr(f"({along('left')}) / ({along('centre')}) AS face_y"),
+            F.expr(f"({_along('axis')}) / ({_along('centre')}) AS face_x"),
+            F.expr(f"({_along('left')}) / ({_along('centre')}) AS face_y"),
         )
     )
 
@@ -76,9 +86,9 @@ def _climb_to_base(cells: DataFrame, finest: int) -> DataFrame:
 
 def world_ancestor(cell: Column, res: Column) -> Column:
     """The id of a cell's ancestor at a resolution: its digits up to there, and sevens after."""
-    unused = F.call_function("shiftleft", F.lit(1).cast("long"), _BASE_SHIFT - _DIGIT_BITS * res) - 1
-    header = res.cast("long") * (1 << _RES_SHIFT) + _CELL_MODE
-    return F.coalesce(header + cell.bitwiseAND((1 << _RES_SHIFT) - 1).bitwiseOR(unused), F.lit(0))
+    unused = F.call_function("shiftleft", F.lit(1).cast("long"), BASE_SHIFT - DIGIT_BITS * res) - 1
+    header = res.cast("long") * (1 << RES_SHIFT) + CELL_MODE
+    return F.coalesce(header + cell.bitwiseAND((1 << RES_SHIFT) - 1).bitwiseOR(unused), F.lit(0))
 
 
 def _with_ids(cells: DataFrame, finest: int) -> DataFrame:
@@ -90,10 +100,10 @@ def _with_ids(cells: DataFrame, finest: int) -> DataFrame:
     table = cells.sparkSession.createDataFrame(pa.Table.from_pylist(list(icosahedron.base_cell_table())))
     based = with_fields(climbed.drop(*position), F.col("position")).join(F.broadcast(table), position)
 
-    terms = [f"shiftleft(base, {_BASE_SHIFT})"]
+    terms = [f"shiftleft(base, {BASE_SHIFT})"]
     for level in levels:
         digit = f"if(way{level} = {CENTRE}, 0L, get(array{DIGITS}, int(way{level} + turn) % 6))"
-        terms.append(f"shiftleft({digit}, {_BASE_SHIFT - _DIGIT_BITS * level})")
+        terms.append(f"shiftleft({digit}, {BASE_SHIFT - DIGIT_BITS * level})")
     cell = world_ancestor(F.expr(" + ".join(terms)), F.col("res")).alias("cell")
     return based.select(*(name for name in cells.columns if name not in position), cell)
 
@@ -101,17 +111,46 @@ def _with_ids(cells: DataFrame, finest: int) -> DataFrame:
 def index_on_world_grid(points: DataFrame, resolutions: Sequence[int] = hexgrid.RESOLUTIONS) -> DataFrame:
     """One row per point (`lon`, `lat`) and `res`, with its H3 id as the bigint `cell`. Null points give none."""
     rows = _on_faces(points).withColumn("res", F.explode(F.lit(list(resolutions))))
-    q, r = hexgrid.nearest_cell(*hexgrid.grid_position(F.col("face_x"), F.col("face_y"), F.col("res"), _step))
+    q, r = hexgrid.nearest_cell(*hexgrid.grid_position(F.col("face_x"), F.col("face_y"), F.col("res"), step))
     return _with_ids(rows.select(*points.columns, "res", "face", q.alias("q"), r.alias("r")), max(resolutions))
 
 
-def cover_on_world_grid(areas: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `cover_polygons`, on H3 cells. A cell that spans two faces adds up its shares on both.
+def cover_on_world_grid(areas: DataFrame, keys: Sequence[str], with_coarser: bool = False) -> DataFrame:
+    """Like `cover_polygons`, on H3 cells: `w_isect` is the share of the cell's area on the ground.
 
-    Shares are those of a whole hexagon, so each of the twelve pentagons, all at sea, reaches 5/6.
+    Each piece is covered in the plane of each face that it lies on, and scaled by how that plane stretches there.
     """
-    by_face = cover_edges(usable_edges(areas, keys, parts_on_faces), [*keys, "face"], _step)
-    return _with_ids(by_face, hexgrid.MAX_RES).groupBy(*keys, "cell").agg(F.sum("w_isect").alias("w_isect"))
+    on_grid = areas.where(F.col("res").between(hexgrid.MIN_RES, hexgrid.MAX_RES))
+    polygons = explode_parts(on_grid.select(*keys, "res", "geom")).where("usable")
+    pieces = polygons.select(*keys, "res", F.inline(square_pieces("geom", F.lit(PIECE_DEGREES))))
+    # Spread out, so that the pieces of one large polygon are not one task's burden.
+    pieces = pieces.repartition(int(areas.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    edges = pieces.select(*keys, "res", "column", "line", F.inline(edges_on_faces("geom")))
+    if with_coarser:
+        edges = edges.withColumn("res", F.explode(F.sequence(F.lit(hexgrid.MIN_RES), "res")))
+    shares = cover_edges(edges, [*keys, "column", "line", "face"], step, min_overlap=MIN_OVERLAP / 1e4)
+
+    middle = {name: (F.col(index) + 0.5) * PIECE_DEGREES for name, index in (("lon", "column"), ("lat", "line"))}
+    hexagon = hexgrid.per_resolution(F.col("res"), lambda res: abs(step(res) * SPHERE_RADIUS) ** 2 * 3**0.5 / 2)
+    ground = (F.col("w_isect") * hexagon * F.expr(_along("centre")) ** 3).alias("ground")
+    shares = _in_space(shares.withColumns(middle)).select(*keys, "res", "face", "q", "r", ground)
+    cells = _with_ids(shares, hexgrid.MAX_RES).groupBy(*keys, "res", "cell").agg(F.sum("ground").alias("ground"))
+    cells = with_computed(cells, w_isect=F.col("ground") / cell_outline("cell")["area_m2"])
+    return cells.where(F.col("w_isect") > MIN_OVERLAP).drop("ground")
+
+
+def world_ancestor_fallback(areas: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `estimates.ancestor_fallback`, for a surface on H3 cells."""
+    areas = areas.withColumn("own_res", F.col("res"))
+    covers = checkpointed(cover_on_world_grid(areas, [*keys, "own_res"], with_coarser=True))
+    chains = covers.where("res = own_res").selectExpr(
+        *keys, "cell AS own_cell", f"explode(sequence({hexgrid.MIN_RES}, res)) AS res"
+    )
+    priced = chains.withColumn("cell", world_ancestor(F.col("own_cell"), F.col("res")))
+    priced = priced.join(lookup(values.drop("res")), "cell").groupBy(*keys, "own_cell", "property_type")
+    chosen = priced.agg(*(F.max_by(name, "res").alias(name) for name in ("cell", "price_m2", "tx_count")))
+    weighted = chosen.drop("own_cell").distinct().join(shuffled(covers), [*keys, "cell"])
+    return weighted.withColumn("is_ancestor", F.expr("res < own_res")).drop("own_res")
 
 
 def world_cell_text(cell: Column | str) -> Column:
@@ -119,10 +158,10 @@ def world_cell_text(cell: Column | str) -> Column:
     return F.lower(F.hex(cell))
 
 
-def world_price_surface(located: DataFrame, run_date: datetime.date = RUN_DATE) -> DataFrame:
+def world_price_surface(located: DataFrame) -> DataFrame:
     """The price surface on H3 cells: res, cell, property_type, price_m2 and tx_count."""
     located = staged(located.withColumn("n", copies(located)).select("lon", "lat", *surface.SALE_FACTS))
     judging_res = F.greatest(F.col("res") - surface.BOUNDS_LEVELS_UP, F.lit(hexgrid.MIN_RES))
-    indexed = index_on_world_grid(surface.with_weight(located, run_date))
+    indexed = index_on_world_grid(surface.with_weight(located))
     indexed = indexed.withColumn("bounds_cell", world_ancestor(F.col("cell"), judging_res))
     return surface.cell_geomean(surface.trim_outliers(indexed, surface.trimming_bounds(indexed)), ["res"])

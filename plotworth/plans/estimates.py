@@ -54,7 +54,15 @@ def estimate_levels_on_world_grid(spark: SparkSession, data_dir: str) -> DataFra
         lambda: lookup(world_grid.world_price_surface(inputs.counted_sales())),
     )
     cover = world_grid.cover_on_world_grid(estimates.at_level_resolution(areas), AREA_KEY)
-    return estimates.with_estimates(areas, cover.join(cells, "cell"), AREA_KEY).select(*PRICED_AREA_COLUMNS)
+    return estimates.with_estimates(areas, cover.join(cells, ["res", "cell"]), AREA_KEY).select(*PRICED_AREA_COLUMNS)
+
+
+def estimate_shapes_on_world_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price every user-drawn shape on H3 cells, both directly and with coarser cells standing in for empty ones."""
+    inputs = Inputs(spark, data_dir)
+    values = world_grid.world_price_surface(inputs.counted_sales())
+    cells = world_grid.world_ancestor_fallback(inputs.shapes(), values, ["shape_id"])
+    return estimates.with_both_estimates(inputs.shapes().drop("geom"), cells, ["shape_id"])
 
 
 def estimate_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +118,7 @@ def estimates_against_medians(spark: SparkSession, data_dir: str, run_date: date
     )
     cells, medians = concurrently(
         spark,
-        lambda: lookup(surface.price_surface(placed, run_date, LEVEL_RESOLUTIONS)),
+        lambda: lookup(surface.price_surface(placed, LEVEL_RESOLUTIONS)),
         lambda: area_reports.medians_inside(areas, filter_trailing_days(placed, run_date)),
     )
     priced = estimates.with_estimates(areas, estimates.lookup_cell_values(cover, cells), AREA_KEY)
@@ -124,7 +132,7 @@ def area_price_history(spark: SparkSession, data_dir: str, run_date: datetime.da
 
     def yearly_surfaces() -> DataFrame:
         known = area_reports.known_by(inputs.placed_sales(), new_years)
-        return lookup(surface.price_surface(known, run_date, LEVEL_RESOLUTIONS, by=["as_of"]))
+        return lookup(surface.price_surface(known, LEVEL_RESOLUTIONS, by=["as_of"]))
 
     (_, cover), surfaces = concurrently(spark, inputs.covered_areas, yearly_surfaces)
     return area_reports.price_history(cover, surfaces)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotworth.functions.hexgrid import RESOLUTIONS
-from plotworth.functions.prices import ESTIMATE_COLUMNS, RUN_DATE
+from plotworth.functions.prices import ESTIMATE_COLUMNS
 from plotworth.operators import areas, cities, estimates, parcels, sales, surface
 from plotworth.operators.areas import AREA_KEY, LEVEL_RESOLUTIONS
 from plotworth.operators.cover import cover_polygons
 from plotworth.session import concurrently
 from plotworth.sources.geojson import parse_features
 from plotworth.sources.geopackage import decode_geometry
-from plotworth.sources.tables import read_input
-from plotworth.staging import checkpointed, lookup, new_folder
+from plotworth.sources.tables import input_path, read_input, require_inputs
+from plotworth.staging import checkpointed, lookup, new_folder, staged
 
 PRICED_AREA_COLUMNS = (*AREA_KEY, "id", "name", *ESTIMATE_COLUMNS.values())
 
@@ -40,6 +40,18 @@ class Inputs:
         """An input table as delivered."""
         return read_input(self.spark, self.folder, name)
 
+    def path(self, name: str) -> str:
+        """The file or folder that an input comes from."""
+        return input_path(self.folder, name)
+
+    def require(self, names: Collection[str]) -> None:
+        """Fail early and clearly if one of these inputs is missing or incomplete."""
+        require_inputs(self.spark, self.folder, names)
+
+    def admin_features(self, *layers: str) -> DataFrame:
+        """The decoded features of some administrative layers."""
+        return parse_features(self.table("admin_outlines").where(F.col("layer").isin(*layers)))
+
     def sales(self, *keep: str) -> DataFrame:
         """The clean sales, with `record_id` and the raw columns in `keep`."""
         return sales.clean_sales(self.table("sale_records"), ["record_id", *keep])
@@ -68,9 +80,9 @@ class Inputs:
         """Compute the counted sales in the grid's plane."""
         return surface.place_sales(self.counted_sales(*keep), *keep)
 
-    def surface(self, run_date: datetime.date = RUN_DATE, resolutions: Sequence[int] = RESOLUTIONS) -> DataFrame:
+    def surface(self, resolutions: Sequence[int] = RESOLUTIONS) -> DataFrame:
         """The hexagon price surface."""
-        return surface.price_surface(self.placed_sales(), run_date, resolutions)
+        return surface.price_surface(self.placed_sales(), resolutions)
 
     def area_cells(self, layer: DataFrame, keys: Sequence[str], resolutions: Sequence[int] = RESOLUTIONS) -> DataFrame:
         """The priced cells under each outline. Its cover and the surface are computed side by side."""
@@ -87,7 +99,7 @@ class Inputs:
 
     def _area_sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return (
-            areas.admin_areas(parse_features(self.table("admin_outlines"))),
+            areas.admin_areas(self.admin_features(*areas.ADMIN_LAYERS)),
             areas.register_areas(self.table("cadastre")),
             areas.postcode_areas(decode_geometry(self.table("postcode_areas"))),
         )
@@ -115,9 +127,13 @@ class Inputs:
 
     def inland_places(self, classes: Sequence[str] = ("city",)) -> DataFrame:
         """The gazetteer's localities of these classes on the country's mainland."""
-        country = self.table("admin_outlines").where(F.col("layer") == "country")
-        return cities.inland_places(self.table("places"), parse_features(cities.first_feature(country)), classes)
+        mainland = cities.first_feature(self.admin_features("country"))
+        return cities.inland_places(self.table("places"), mainland, classes)
 
     def cities(self) -> DataFrame:
         """Compute the ten largest cities."""
         return checkpointed(cities.top_cities(self.inland_places()))
+
+    def city_parcels(self) -> DataFrame:
+        """Compute the parcels in the zones of the ten largest cities."""
+        return staged(cities.parcels_in_zones(self.parcels(), self.cities()))

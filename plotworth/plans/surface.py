@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from plotworth.functions.hexgrid import cell_id
 from plotworth.functions.outlines import BOX_FIELDS
-from plotworth.functions.prices import RUN_DATE
+from plotworth.functions.prices import RUN_DATE, decay_weight
+from plotworth.functions.world_cells import cell_outline
 from plotworth.geometry.projections import DEGREES
 from plotworth.operators import backtest, cells, neighbours, summaries, surface, world_grid
 from plotworth.operators.cells import CELL
+from plotworth.operators.columns import with_fields
 from plotworth.operators.layers import with_measures
 from plotworth.plans.steps import Inputs, output_folder
 from plotworth.sources.layers import write_layer
@@ -35,28 +37,27 @@ def cell_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_sales(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """Place every clean sale at its parcel's interior point, with its recency weight."""
-    located = surface.with_weight(Inputs(spark, data_dir).located_sales(), run_date)
+    located = Inputs(spark, data_dir).located_sales().withColumn("weight", decay_weight("transaction_date", run_date))
     sale = "parcel_id", "transaction_date", "price_m2", "property_type"
     return located.select("record_id", "fid", *sale, "lon", "lat", "weight")
 
 
-def build_cell_values(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: datetime.date = RUN_DATE
-) -> DataFrame:
+def build_cell_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the price per square metre of every hexagon with sales, trimmed and weighted by recency."""
     path = f"{output_folder(spark, out_dir)}/cell_values"
-    return store(Inputs(spark, data_dir).surface(run_date), path, ["res"])
+    return store(Inputs(spark, data_dir).surface(), path, ["res"])
 
 
 def cell_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact 5th and 95th price percentiles of every hexagon with sales."""
-    placed = cells.project_points(Inputs(spark, data_dir).counted_sales())
-    return surface.unpack_cells(surface.cell_bounds(surface.index_sales(placed)))
+    return surface.unpack_cells(surface.cell_bounds(surface.index_sales(Inputs(spark, data_dir).counted_sales())))
 
 
 def trimmed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sales that the surface throws out at each resolution, with the bounds that did it."""
-    indexed = surface.index_sales(surface.place_sales(Inputs(spark, data_dir).located_sales(), "record_id", "fid"))
+    inputs = Inputs(spark, data_dir)
+    located = surface.join_sales_parcels(inputs.sales(), cells.project_points(inputs.parcel_points()))
+    indexed = surface.index_sales(surface.place_sales(located, "record_id", "fid"))
     trimmed = surface.outliers(indexed, surface.trimming_bounds(indexed))
     return trimmed.select("record_id", "fid", "res", "price_m2", "p5", "p95", "reason")
 
@@ -75,15 +76,23 @@ def index_sales_on_world_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return world_grid.index_on_world_grid(located).withColumn("h3", world_grid.world_cell_text("cell"))
 
 
-def build_world_cell_values(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: datetime.date = RUN_DATE
-) -> DataFrame:
+def build_world_cell_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the price surface on H3 cells, for tools that join on those ids."""
     located = Inputs(spark, data_dir).counted_sales()
-    values = world_grid.world_price_surface(located, run_date).withColumn("h3", world_grid.world_cell_text("cell"))
+    values = world_grid.world_price_surface(located).withColumn("h3", world_grid.world_cell_text("cell"))
     return store(values, f"{output_folder(spark, out_dir)}/world_cell_values", ["res"])
 
 
+def export_world_cell_polygons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the surface on H3 cells as a map layer with both prices, true outlines and areas, by resolution."""
+    values = world_grid.world_price_surface(Inputs(spark, data_dir).counted_sales())
+    values = values.withColumn("cell_hex", world_grid.world_cell_text("cell"))
+    priced = surface.types_side_by_side(values, ["res", "cell", "cell_hex"])
+    drawn = with_measures(with_fields(priced, cell_outline("cell")), "n_vertices", *BOX_FIELDS)
+    layer = drawn.select(*priced.columns, "lon", "lat", "n_vertices", *BOX_FIELDS, "area_m2", "geom")
+    return write_layer(layer, f"{output_folder(spark, out_dir)}/world_cell_polygons", DEGREES, ["res"])
+
+
 def fill_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill holes in the sparse surface by spreading prices up to five hexagons outward."""
     return neighbours.fill_gaps(Inputs(spark, data_dir).surface(resolutions=[neighbours.FILL_RES]))
@@ -101,7 +110,7 @@ def adaptive_price_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cell_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the outlier bounds of every hexagon, for quick previews."""
-    return summaries.approximate_bounds(Inputs(spark, data_dir).located_sales())
+    return summaries.approximate_bounds(Inputs(spark, data_dir).counted_sales())
 
 
 def approx_parcels_sold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Jobs on H3 cells, against sums over the indexed sales and against the same prices on the planar grid."""
+"""Jobs on H3 cells, against sums over the indexed sales and against overlaps that JTS cuts on the ground."""
 
 import math
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import chain, pairwise
 
 import numpy as np
 import pytest
 
+from plotworth.functions.world_cells import cell_outline
+from plotworth.operators.world_grid import cover_on_world_grid
 from plotworth.plans import estimates, surface
+from plotworth.plans.steps import Inputs
+from tests.support import shapes
+from tests.support.atlas import ESTIMATES, RESOLUTION
 from tests.support.rows import assert_same, keyed, rows_of
 
 
@@ -19,27 +25,110 @@ def indexed(spark, data_dir, sql):
     return [located[row["record_id"], row["fid"]] | row for row in rows]
 
 
-def test_the_surface_on_world_cells(spark, data_dir, indexed):
+def ancestor(cell, res):
+    return cell & ~(15 << 52) | res << 52 | 8 ** (15 - res) - 1
+
+
+def test_the_surface_on_world_cells(indexed, values):
     prices, survivors = defaultdict(list), defaultdict(list)
     for sale in indexed:
         prices[sale["cell"]].append(sale["price_m2"])
     bounds = {cell: np.round(np.percentile(each, [5, 95]), 6) for cell, each in prices.items()}
     for sale in indexed:
-        up = max(2, sale["res"] - 2)
-        low, high = bounds.get(sale["cell"] & ~(15 << 52) | up << 52 | 8 ** (15 - up) - 1, (1, 0))
+        low, high = bounds.get(ancestor(sale["cell"], max(2, sale["res"] - 2)), (1, 0))
         if low <= sale["price_m2"] <= high:
             survivors[f"{sale['cell']:x}", sale["property_type"]].append((math.log(sale["price_m2"]), sale["weight"]))
     expected = [
         {"h3": text, "property_type": kind, "price_m2": math.exp(statistics.fmean(*zip(*own))), "tx_count": len(own)}
         for (text, kind), own in survivors.items()
     ]
-    assert_same(surface.build_world_cell_values(spark, data_dir), expected, "h3 property_type")
+    assert_same(values.values(), expected, "h3 property_type")
+
+
+@pytest.fixture(scope="module")
+def values(spark, data_dir):
+    return keyed(surface.build_world_cell_values(spark, data_dir), "cell", "property_type")
+
+
+@pytest.fixture(scope="module")
+def exported(spark, data_dir):
+    return keyed(surface.export_world_cell_polygons(spark, data_dir), "cell")
+
+
+def on_ground(polygons):
+    """Polygons in the equal-area plane, with further vertices along edges that are straight in degrees."""
+
+    def finer(ring):
+        steps = (np.linspace(a, b, int(math.dist(a, b) / 0.02) + 2)[:-1].tolist() for a, b in pairwise(ring))
+        return [*chain.from_iterable(steps), ring[-1]]
+
+    return shapes.converted([list(map(finer, rings)) for rings in polygons], shapes.to_plane)
+
+
+class Cells:
+    """Cell outlines in the equal-area plane, to be cut by JTS."""
+
+    def __init__(self, rows, jts):
+        self.jts, self.by_res = jts, defaultdict(list)
+        for row in rows:
+            lon, lat = np.radians(shapes.vertices(shapes.decode(row["geom"]))).T
+            corners = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+            n_steps = 2 ** max(0, 7 - row["res"])
+            x, y, z = np.concatenate([np.linspace(a, b, n_steps, endpoint=False) for a, b in pairwise(corners)]).T
+            arcs = zip(np.degrees(np.atan2(y, x)), np.degrees(np.atan2(z, np.hypot(x, y))))
+            flat = shapes.converted([[shapes.ring(*arcs)]], shapes.to_plane)
+            self.by_res[row["res"]].append((row["cell"], shapes.envelope(flat), flat))
+
+    def shares(self, outline, res):
+        found = Counter()
+        for rings in on_ground(outline.usable):
+            box = shapes.envelope([rings])
+            for cell, its_box, flat in self.by_res[res]:
+                if shapes.envelopes_meet(box, its_box):
+                    shared = self.jts.geometry([rings]).intersection(self.jts.geometry(flat))
+                    found[cell] += shared.getArea() / shapes.area(flat)
+        return {cell: share for cell, share in found.items() if share > 1e-9}
+
+
+def estimate(shares, values, kind):
+    priced = [(values[cell, kind], share) for cell, share in shares.items() if (cell, kind) in values]
+    pairs = [(math.log(row["price_m2"]), row["tx_count"] ** 0.5 * share) for row, share in priced]
+    return math.exp(statistics.fmean(*zip(*pairs))) if pairs else None
+
+
+def test_exported_cells_carry_the_surface(exported, values):
+    assert exported.keys() == {cell for cell, _ in values}
+    for cell, row in exported.items():
+        own, outline = [values.get((cell, kind), {}) for kind in ESTIMATES], shapes.decode(row["geom"])
+        assert [row["price_maison"], row["price_appartement"]] == pytest.approx([each.get("price_m2") for each in own])
+        assert (row["cell_hex"], row["tx_count"]) == (f"{cell:x}", sum(each.get("tx_count", 0) for each in own))
+        assert row["n_vertices"] == len(shapes.vertices(outline)) and shapes.envelope(outline).items() <= row.items()
+
+
+def test_every_area_has_the_estimates_of_the_cells_that_it_overlaps(spark, data_dir, atlas, exported, values, jts):
+    cells, expected = Cells(exported.values(), jts), []
+    for area in atlas.areas:
+        shares = cells.shares(area, RESOLUTION[area.row["level"]])
+        expected.append(area.row | {column: estimate(shares, values, kind) for kind, column in ESTIMATES.items()})
+    assert_same(estimates.estimate_levels_on_world_grid(spark, data_dir), expected, "level fid", rel=3e-4)
 
 
-def test_both_grids_give_much_the_same_estimates(spark, data_dir, atlas):
-    rows = keyed(estimates.estimate_levels_on_world_grid(spark, data_dir), "level", "fid")
-    planar = keyed(atlas.priced.values(), "level", "fid")
-    assert rows.keys() == planar.keys()
-    priced = [(rows[key]["price_estimate"], own) for key, row in planar.items() if (own := row["price_estimate"])]
-    gaps = [abs(math.log(world / own)) for world, own in priced if world]
-    assert len(gaps) > 0.8 * len(priced) and statistics.median(gaps) < 0.03
+def test_shapes_are_priced_directly_and_from_ancestors(spark, data_dir, atlas, exported, values, jts):
+    priced, expected = Cells(exported.values(), jts), []
+    covered = cover_on_world_grid(Inputs(spark, data_dir).shapes(), ["shape_id"]).select("res", "cell").distinct()
+    candidates = Cells(rows_of(covered.withColumn("geom", cell_outline("cell")["geom"])), jts)
+    areas = {cell: shapes.area(flat) for level in candidates.by_res.values() for cell, _, flat in level}
+    for shape in atlas.shapes:
+        res, row = shape.row["res"], dict(shape.row)
+        own, climb = candidates.shares(shape, res), range(res, 1, -1) if res in range(2, 9) else ()
+        if own:
+            ground = sum(share * areas[cell] for cell, share in own.items())
+            assert ground == pytest.approx(shapes.area(on_ground(shape.usable)), rel=1e-3)
+        shares = {cell: share for up in climb for cell, share in priced.shares(shape, up).items()}
+        for kind, column in ESTIMATES.items():
+            chains = ([ancestor(cell, up) for up in climb] for cell in own)
+            reached = {next((cell for cell in cells if (cell, kind) in values), None) for cells in chains}
+            row[column] = estimate(own, values, kind)
+            row[f"fallback_{kind.lower()}"] = estimate({c: shares[c] for c in reached & shares.keys()}, values, kind)
+        expected.append(row)
+    assert_same(estimates.estimate_shapes_on_world_grid(spark, data_dir), expected, "shape_id", rel=3e-4)

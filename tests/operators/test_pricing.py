@@ -1,13 +1,16 @@
 """Trimming, weighting and estimating, on cases small enough to work out by hand."""
 
 import datetime
+import math
+from bisect import bisect
 
 import pytest
 from pyspark.sql import functions as F
 
 from plotworth.functions import styling
+from plotworth.functions.prices import DECAY_RATE, Recency
 from plotworth.geometry.projections import plane_to_degrees
-from plotworth.operators import estimates, surface
+from plotworth.operators import estimates, summaries, surface
 from plotworth.operators.changes import SURFACE_SCHEMA, surface_changes
 from tests.support import shapes
 from tests.support.rows import assert_same, frame, keyed, rows_of
@@ -42,7 +45,35 @@ def test_outliers_are_trimmed_and_recent_sales_weigh_more(spark):
     assert coarsest[0] == (pytest.approx((2000 * 3000 * 4000) ** (1 / 3)), 3)
     assert coarsest[2] == (pytest.approx(1234), 7)
     assert coarsest[3] == (pytest.approx(4000, rel=1e-3), 4)
-    assert_same(surface.price_surface(placed.repartition(3), datetime.date(1999, 1, 1)), cells, "res q r")
+    assert_same(surface.price_surface(placed.repartition(3)), cells, "res q r")
+
+
+def test_weights_keep_their_ratios_over_the_whole_calendar(spark):
+    def two_years_apart(later):
+        return [(later - datetime.timedelta(730), 1000), (later, 8000)]
+
+    first_of_an_era = datetime.date.fromordinal(Recency().era_days)
+    cases = [two_years_apart(day) for day in (datetime.date(3, 1, 1), first_of_an_era, datetime.date.max)]
+    cases += [[(datetime.date(3800, 1, 1), 1000), (datetime.date(4000, 1, 1), 4000)]]
+    cases += [[(datetime.date.min, 200), (DAY, 300), (datetime.date(4000, 1, 1), 1000), (datetime.date.max, 4000)]]
+    sales = [sale for q, case in enumerate(cases) for day, price in case for sale in sold(q, [price] * 2, day)]
+    cells = keyed(surface.price_surface(frame(spark, PLACED, sales), [2]), "q")
+    weighted = 1000 * 8 ** (1 / (1 + math.exp(-730 * DECAY_RATE)))
+    assert [cells[q]["price_m2"] for q in range(5)] == pytest.approx([weighted] * 3 + [4000] * 2, rel=1e-11)
+
+
+def test_register_copies_of_a_hot_parcel_weigh_on_its_sales_without_multiplying_them(spark):
+    schema = "parcel_id string, transaction_date date, property_type string, price_m2 int"
+    prices = {"hot": range(1000, 4000), "plain": range(5000, 45_000, 2)}
+    sales = frame(spark, schema, [(name, DAY, "Maison", price) for name, own in prices.items() for price in own])
+    register = [("hot", 2.0, 47.0)] * 50 + [("plain", 2.0, 47.0)]
+    points = frame(spark, "parcel_id string, lon double, lat double", register)
+    located = surface.join_sales_spots(sales, points)
+    assert located.count() == sales.count()
+    in_order = sorted([*prices["hot"]] * 50 + [*prices["plain"]])
+    for row in summaries.approximate_bounds(located).collect():
+        ranks = [bisect(in_order, bound) / row.n_sales for bound in (row.p5, row.p95)]
+        assert row.n_sales == len(in_order) and ranks == pytest.approx([0.05, 0.95], abs=0.005)
 
 
 def test_a_sale_whose_ancestor_holds_no_sale_has_no_bounds(spark):

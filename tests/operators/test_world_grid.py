@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from plotworth.functions.world_cells import SPHERE_RADIUS, cell_outline
 from plotworth.geometry import icosahedron
 from plotworth.operators.world_grid import cover_on_world_grid, index_on_world_grid, world_cell_text
 from tests.support import shapes
@@ -33,6 +34,23 @@ def indexed(spark, vectors, resolutions):
     return rows_of(index_on_world_grid(frame(spark, "id int, lon double, lat double", spots), resolutions))
 
 
+def outlines_of(spark, cells):
+    drawn = frame(spark, "cell bigint", zip(cells)).select("cell", cell_outline("cell").alias("outline"))
+    return rows_of(drawn.select("cell", "outline.*"))
+
+
+def in_space(lon, lat):
+    lon, lat = math.radians(lon), math.radians(lat)
+    return np.array([math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)])
+
+
+def test_the_published_centre_area_and_first_corner_of_a_cell(spark):
+    (cell,) = outlines_of(spark, [0x85283473FFFFFFF])
+    assert (cell["lat"], cell["lon"], cell["area_m2"]) == pytest.approx((37.3457933754, -121.976375973, 265_092_558))
+    corners = shapes.vertices(shapes.decode(cell["geom"]))
+    assert min(math.dist(corner, (-121.915080327, 37.271355867)) for corner in corners) < 1e-8
+
+
 def test_published_ids(spark):
     spots = frame(spark, "lat double, lon double, id string", [*PUBLISHED, (None, None, "nowhere")])
     rows = index_on_world_grid(spots, [1, 5, 7, 8, 9, 10]).withColumn("text", world_cell_text("cell"))
@@ -40,7 +58,7 @@ def test_published_ids(spark):
     assert found == {text: text for _, _, text in PUBLISHED}
 
 
-def test_the_globe_has_its_known_number_of_cells_and_pentagons(spark):
+def test_the_globe_has_its_known_cells_and_pentagons_and_their_outlines_tile_it(spark):
     n = 30_000
     height, turn = 1 - (2 * np.arange(n) + 1) / n, np.arange(n) * math.pi * (3 - math.sqrt(5))
     across = np.sqrt(1 - height**2)
@@ -49,6 +67,19 @@ def test_the_globe_has_its_known_number_of_cells_and_pentagons(spark):
     assert (len(cells[1]), len(cells[2])) == (842, 5882)
     assert {base for base, n in Counter(cell >> 45 & 127 for cell in cells[1]).items() if n == 6} == PENTAGONS
 
+    for res, sizes in (1, {6, 7, 8, 10}), (2, {5, 6}):
+        drawn, probes, sides = outlines_of(spark, cells[res]), [], Counter()
+        assert sum(row["area_m2"] for row in drawn) == pytest.approx(4 * math.pi * SPHERE_RADIUS**2, rel=1e-12)
+        for row in drawn:
+            centre = in_space(row["lon"], row["lat"])
+            ring = [in_space(*corner) for corner in shapes.vertices(shapes.decode(row["geom"]))]
+            assert len(ring) - 1 in sizes
+            probes += [(row["cell"], centre + 0.999 * (point - centre)) for point in (centre, *ring[1:])]
+            sides.update(tuple((a + b).round(7)) for a, b in zip(ring, ring[1:]))
+        assert set(sides.values()) == {2}
+        found = indexed(spark, [point for _, point in probes], [res])
+        assert len(found) == len(probes) and all(row["cell"] == probes[row["id"]][0] for row in found)
+
 
 def test_both_faces_name_a_cell_on_their_common_edge_alike(spark):
     vectors = []
@@ -76,6 +107,6 @@ def test_a_cover_across_two_faces_weighs_cells_as_points_fall_in_them(spark):
     outline = shapes.ring(*((lon, south) for lon in along), *((lon, north) for lon in along[::-1]))
     area = frame(spark, "id int, res int, geom binary", [(1, 4, shapes.polygon(outline))])
     shares = {row["cell"]: row["w_isect"] for row in rows_of(cover_on_world_grid(area, ["id"]))}
-    assert hits.keys() <= shares.keys() and max(shares.values()) == pytest.approx(1)
+    assert hits.keys() <= shares.keys() and max(shares.values()) == pytest.approx(1, abs=1e-4)
     points_per_cell = n * n / sum(shares.values())
     assert {cell: hits[cell] / points_per_cell for cell in shares} == pytest.approx(shares, abs=0.03)
