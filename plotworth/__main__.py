@@ -9,9 +9,11 @@ import logging
 from collections.abc import Callable, Sequence
 
 from plotworth.plans import (
+    answers,
     build,
     buildings,
     cities,
+    delivery,
     estimates,
     imports,
     land,
@@ -25,7 +27,10 @@ from plotworth.plans import (
 from plotworth.session import build_session
 from plotworth.sources.layers import Window
 
-JOB_MODULES = build, imports, sales, land, surface, estimates, maps, cities, buildings, models, refresh, streams
+JOB_MODULES = (
+    build, delivery, answers, imports, sales, land, surface, estimates,
+    maps, cities, buildings, models, refresh, streams,
+)
 
 
 def jobs() -> dict[str, Callable]:

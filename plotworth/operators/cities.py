@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotworth.functions import outlines, predicates
@@ -14,15 +15,19 @@ from plotworth.geometry.projections import DEGREES, LAMBERT_93, degrees_to_lambe
 from plotworth.operators.cells import project_points
 from plotworth.operators.columns import with_computed, with_fields
 from plotworth.operators.layers import with_box
-from plotworth.operators.quantiles import median_by_type, median_price, price_counts
+from plotworth.operators.quantiles import median_by_type, median_price, medians_over_units, price_counts, prices_by_unit
 from plotworth.operators.spatial_join import index_outlines, join_near, points_within
-from plotworth.staging import lookup
+from plotworth.session import concurrently
+from plotworth.staging import checkpointed, join_side, lookup, observed, row_bytes
 
 COUNTRY_CODE = "FR"
 N_CITIES = 10
+CITY = "place_id", "name", "population"
 # A zone is a regular polygon in EPSG:2154 with one corner due east of the city's point.
 ZONE_METRES, ZONE_CORNERS = 5000.0, 32
 GRADIENT_METRES = 10_000.0
+# The sides of the squares in which zones take parcels wholesale; each divides the one before.
+BLOCK_METRES = 2048, 512, 128
 
 _CORNER_ANGLE = 2 * math.pi / ZONE_CORNERS
 # Keeps a vertex that lies on a zone's border from falling out through rounding.
@@ -75,37 +80,88 @@ def _centres(places: DataFrame, by: Sequence[str]) -> DataFrame:
     return project_points(places, degrees_to_lambert).selectExpr(*by, "x AS centre_x", "y AS centre_y")
 
 
-def parcels_in_zones(
-    parcels: DataFrame, places: DataFrame, by: Sequence[str], metres: float = ZONE_METRES
-) -> DataFrame:
-    """Count as `n` the parcel rows wholly in a place's zone, per parcel id and the place's columns `by`.
-
-    Parcels are in EPSG:2154. A zone is convex, so it holds whatever has all its vertices in it.
-    Only the ids go on to meet the sales, so no outline is shuffled with them.
-    """
+def _with_corners(parcels: DataFrame) -> DataFrame:
+    """`parcel_id`, all vertices as `corners`, and the first of them as `x` and `y`."""
     decoded = with_computed(parcels, corners=outlines.vertices("geom"))
-    anchored = decoded.selectExpr("parcel_id", "corners", *(f"get(corners, 0).{axis} AS {axis}" for axis in "xy"))
-    near = join_near(anchored, _centres(places, by), metres + 1)
+    return decoded.selectExpr("parcel_id", "corners", *(f"get(corners, 0).{axis} AS {axis}" for axis in "xy"))
+
 
+def _corners_in_zone(metres: float) -> Column:
+    """A zone is convex, so it holds whatever has all its `corners` in it."""
     dx, dy, angle = "(v.x - centre_x)", "(v.y - centre_y)", f"{_CORNER_ANGLE!r}D"
     reach = f"sqrt({dx} * {dx} + {dy} * {dy})"
     toward_side = f"cos(pmod(atan2({dy}, {dx}), {angle}) - {angle} / 2)"
     apothem = f"{metres * math.cos(_CORNER_ANGLE / 2) + _BORDER_METRES!r}D"
-    inside = near.where(f"forall(corners, v -> {reach} <= {apothem} OR {reach} * {toward_side} <= {apothem})")
-    return inside.groupBy("parcel_id", *by).agg(F.count("*").alias("n"))
+    return F.expr(f"forall(corners, v -> {reach} <= {apothem} OR {reach} * {toward_side} <= {apothem})")
+
+
+def parcels_in_zones(
+    parcels: DataFrame, places: DataFrame, by: Sequence[str] = CITY, metres: float = ZONE_METRES
+) -> DataFrame:
+    """Count as `n` the parcel rows wholly in a place's zone, per parcel id and the place's columns `by`.
+
+    Parcels are in EPSG:2154. Only the ids go on to meet the sales, so no outline is shuffled with them.
+    This is for a few places; for many, whose zones overlap, see `town_medians`.
+    """
+    near = join_near(_with_corners(parcels), _centres(places, by), metres + 1)
+    return near.where(_corners_in_zone(metres)).groupBy("parcel_id", *by).agg(F.count("*").alias("n"))
 
 
-def zone_medians(sales: DataFrame, parcels: DataFrame, places: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The number and median prices of the sales in the places' zones. A sale counts in every zone it is in."""
-    return median_by_type(sales.join(lookup(parcels_in_zones(parcels, places, by)), "parcel_id"), by)
+def zone_medians(sales: DataFrame, members: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
+    """The number and median prices of the sales of the `parcels_in_zones`. A sale counts in every zone it is in."""
+    return median_by_type(sales.join(lookup(members), "parcel_id"), by)
 
 
-def city_medians(sales: DataFrame, parcels: DataFrame, cities: DataFrame) -> DataFrame:
+def city_medians(sales: DataFrame, members: DataFrame) -> DataFrame:
     """Median prices per name and population, largest city first. Cities without sales have no row."""
-    report = zone_medians(sales, parcels, cities, ["name", "population"]).drop("n_sales")
+    report = zone_medians(sales, members, ["name", "population"]).drop("n_sales")
     return report.orderBy(F.desc_nulls_last("population"), F.asc_nulls_last("name"))
 
 
+def town_medians(sales: DataFrame, parcels: DataFrame, places: DataFrame, metres: float = ZONE_METRES) -> DataFrame:
+    """`zone_medians` per `place_id` for any number of places, without pairing each with every parcel around it."""
+    counts = checkpointed(price_counts(sales, ["parcel_id", "property_type"]))
+    sold = parcels.join(lookup(counts.select("parcel_id").distinct()), "parcel_id", "left_semi")
+    blocks = parcel_blocks(sold)
+    members, prices = concurrently(
+        sales.sparkSession,
+        lambda: units_in_zones(blocks, places, metres),
+        lambda: prices_by_unit(counts, blocks.select("parcel_id", F.explode("units").alias("unit"))),
+    )
+    return medians_over_units(members, prices, "place_id")
+
+
+def parcel_blocks(parcels: DataFrame) -> DataFrame:
+    """Compute each parcel's `units`: the squares of `BLOCK_METRES` that hold its first vertex, and its outline."""
+    squares = (F.expr(f"concat_ws(' ', {side}, floor(x / {side}), floor(y / {side}))") for side in BLOCK_METRES)
+    units = F.array(*squares, F.md5(F.to_json("corners")))
+    return checkpointed(_with_corners(parcels).where("x IS NOT NULL").withColumn("units", units))
+
+
+def units_in_zones(blocks: DataFrame, places: DataFrame, metres: float = ZONE_METRES) -> DataFrame:
+    """(place_id, unit): a zone takes the largest of the `parcel_blocks` that are wholly in it.
+
+    Only the squares on its border are opened, into smaller ones and at last into single outlines.
+    """
+    low, high = ({axis: f"{end}(array_{end}(corners.{axis}))" for axis in "xy"} for end in ("min", "max"))
+    envelope = ", ".join(f"struct({one['x']} AS x, {other['y']} AS y)" for one in (low, high) for other in (low, high))
+    by_unit = blocks.selectExpr("*", "posexplode(units) AS (level, unit)")
+    by_unit = by_unit.groupBy("level", "unit", F.expr("get(units, level - 1) AS parent"))
+    corners = F.expr(f"if(level < {len(BLOCK_METRES)}, array({envelope}), first(corners)) AS corners")
+    units = checkpointed(by_unit.agg(corners, F.min("x").alias("x"), F.min("y").alias("y")))
+
+    pairs = join_near(units.where("level = 0"), _centres(places, ["place_id"]), metres + 2 * BLOCK_METRES[0])
+    taken = []
+    for level, side in enumerate(BLOCK_METRES, 1):
+        in_reach = pairs.where(f"hypot(x - centre_x, y - centre_y) <= {metres + 1.5 * side}")
+        judged = in_reach.select("place_id", "centre_x", "centre_y", "unit", _corners_in_zone(metres).alias("whole"))
+        judged, seen = observed(judged, n_bytes=F.sum(row_bytes(judged)))
+        taken.append(judged.where("whole").select("place_id", "unit"))
+        opened = join_side(judged.where("NOT whole").withColumnRenamed("unit", "parent"), seen["n_bytes"] or 0)
+        pairs = units.where(F.col("level") == level).join(opened, "parent")
+    return reduce(DataFrame.union, taken, pairs.where(_corners_in_zone(metres)).select("place_id", "unit"))
+
+
 def monthly_trailing_medians(
     sales: DataFrame, by: Sequence[str], first: datetime.date, last: datetime.date, days: int = 365
 ) -> DataFrame:

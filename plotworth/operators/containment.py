@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from plotworth.functions import outlines, predicates
 from plotworth.operators.columns import with_computed
 from plotworth.operators.layers import explode_parts, with_box
-from plotworth.operators.quantiles import median_by_type, price_counts
-from plotworth.operators.skew import SaltedLookup
+from plotworth.operators.quantiles import medians_over_units, price_counts, prices_by_unit
 from plotworth.operators.spatial_join import BoxIndex, bbox_join, index_boxes, index_outlines
 from plotworth.session import concurrently
 from plotworth.staging import checkpointed, join_side, lookup, observed, row_bytes
@@ -169,12 +168,7 @@ def median_prices_within(shapes: DataFrame, parcels: DataFrame, sales: DataFrame
     )
     sold = lookup(counts.select("parcel_id").distinct())
     blocks = Blocks(parcels.select("parcel_id", "geom").join(sold, "parcel_id"))
-
-    def prices_by_unit() -> DataFrame:
-        rows_per_id = lookup(blocks.by_unit("parcel_id").groupBy("unit", "parcel_id").count())
-        pairs = counts.join(rows_per_id, "parcel_id").withColumn("n", F.col("n") * F.col("count"))
-        return checkpointed(price_counts(pairs, ["unit", "property_type"]))
-
-    within, prices = concurrently(spark, lambda: blocks.within(polygons), prices_by_unit)
-    by_shape = SaltedLookup(within, ["unit"], prices).join(prices)
-    return _per_shape(shapes, median_by_type(by_shape, ["shape"])).fillna(0, ["n_sales"])
+    within, prices = concurrently(
+        spark, lambda: blocks.within(polygons), lambda: prices_by_unit(counts, blocks.by_unit("parcel_id"))
+    )
+    return _per_shape(shapes, medians_over_units(within, prices, "shape")).fillna(0, ["n_sales"])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +14,8 @@ from plotworth.functions.prices import PROPERTY_TYPES, of_type
 from plotworth.staging import checkpointed, lookup
 
 BANDS_PER_E_FOLD = 4096
+# Widths of price bands as powers of two: all prices, 1,024 euros, 32 euros and single prices.
+PRICE_BAND_BITS = 31, 10, 5, 0
 
 
 def copies(sales: DataFrame) -> Column:
@@ -86,3 +90,44 @@ def median_of_ratios(counted: DataFrame, keys: Sequence[str], ratio: str, name:
     in_band = F.sum("n").over(Window.partitionBy(*keys, "band").orderBy(ratio))
     middle = middle.withColumn("before", F.col("before") + in_band - F.col("n"))
     return middle.where(holds_middle).groupBy(*keys).agg(F.avg(ratio).alias(name))
+
+
+def prices_by_unit(counts: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Compute `price_counts` per unit and property type from those per parcel id, and rows (unit, parcel_id)."""
+    pairs = counts.join(lookup(parcels.groupBy("unit", "parcel_id").count()), "parcel_id")
+    return checkpointed(price_counts(pairs.withColumn("n", F.col("n") * F.col("count")), ["unit", "property_type"]))
+
+
+def medians_over_units(members: DataFrame, prices: DataFrame, key: str) -> DataFrame:
+    """`median_by_type` for groups made of units (key, unit), given the `price_counts` per unit and property type.
+
+    Many groups may share a unit that holds thousands of prices. So a group first takes its units' counts in
+    wide price bands, and takes finer ones only of the few bands in which one of its medians lies.
+    """
+    members, settled = checkpointed(members), []
+    wanted = members.withColumn("band", F.lit(0))
+    for wide, narrow in pairwise(PRICE_BAND_BITS):
+        bands = _price_band(wide).alias("band"), _price_band(narrow).alias("price_m2")
+        banded = price_counts(prices.select("unit", "property_type", "n", *bands), ["unit", "band", "property_type"])
+        counts = price_counts(wanted.join(lookup(banded), ["unit", "band"]), [key, "property_type"])
+        counts = reduce(DataFrame.unionByName, settled, counts)
+        if narrow:
+            counts = checkpointed(counts.withColumn("open", _holds_a_median(key)))
+            settled = [counts.where("NOT open").drop("open")]
+            wanted = members.join(lookup(counts.where("open").selectExpr(key, "price_m2 AS band").distinct()), key)
+    return median_by_type(counts, [key])
+
+
+def _price_band(bits: int) -> Column:
+    return F.shiftleft(F.shiftright("price_m2", bits), bits)
+
+
+def _holds_a_median(key: str) -> Column:
+    in_order, holds = Window.partitionBy(key).orderBy("price_m2"), F.lit(False)
+    for size in F.col("n"), *(of_type(kind, F.col("n")) for kind in PROPERTY_TYPES):
+        below, up_to, total = (
+            F.zeroifnull(F.sum(size).over(in_order.rangeBetween(Window.unboundedPreceding, end)))
+            for end in (-1, Window.currentRow, Window.unboundedFollowing)
+        )
+        holds |= (below < up_to) & total.between(2 * below, 2 * up_to)
+    return holds

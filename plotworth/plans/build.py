@@ -19,13 +19,13 @@ from plotworth.geometry.projections import DEGREES
 from plotworth.operators import cities, estimates, surface
 from plotworth.operators.areas import AREA_KEY
 from plotworth.operators.sales import filter_trailing_days
-from plotworth.plans.cities import build_cities
-from plotworth.plans.land import build_areas, build_parcels
+from plotworth.plans.cities import store_cities
+from plotworth.plans.land import build_parcels, store_areas
 from plotworth.plans.maps import store_tile_pieces
 from plotworth.plans.sales import build_transactions
 from plotworth.plans.steps import PRICED_AREA_COLUMNS, Inputs, output_folder
 from plotworth.sources.layers import write_layer
-from plotworth.sources.tables import input_path, is_stored, load, require_inputs, store
+from plotworth.sources.tables import is_stored, load, store
 
 # The stages in order, each with the input tables it reads. A stage is stored under its name.
 STAGES = {
@@ -38,6 +38,8 @@ STAGES = {
     "cities": ("admin_outlines", "places"),
     "city_report": ("cadastre",),
 }
+# Stored with the city report, so that it can be repeated for a later date without the land register.
+CITY_PARCELS = "city_parcels"
 PROGRESS_FILE = "_progress.json"
 
 log = logging.getLogger(__name__)
@@ -52,6 +54,11 @@ class Build:
     out_dir: str
     run_date: datetime.date = RUN_DATE
 
+    @property
+    def inputs(self) -> Inputs:
+        """What the stages read."""
+        return Inputs(self.spark, self.data_dir)
+
     def run(self, until: str = "city_report", resume: bool = False) -> list[str]:
         """Run the stages up to `until` and return the names of those that ran; stop at a failure.
 
@@ -59,9 +66,9 @@ class Build:
         that finished on the same inputs and run date are kept.
         """
         names = list(STAGES)[: list(STAGES).index(until) + 1]
-        require_inputs(self.spark, self.data_dir, sorted({table for name in names for table in STAGES[name]}))
+        self.inputs.require(sorted({table for name in names for table in STAGES[name]}))
         stamps = {name: self._stamp(name) for name in names}
-        finished = self._recorded_progress() if resume else {}
+        finished = finished_stages(self.spark, self.out_dir) if resume else {}
         kept = [finished.get(name) == stamps[name] and is_stored(self.spark, self.path(name)) for name in names]
         first = [*kept, False].index(False)
 
@@ -96,13 +103,12 @@ class Build:
         build_parcels(self.spark, self.data_dir, self.out_dir)
 
     def store_areas(self) -> None:
-        build_areas(self.spark, self.data_dir, self.out_dir)
+        store_areas(self.inputs, self.out_dir)
 
     def store_cell_values(self) -> None:
         # Sales are located on the outlines as registered, not on the simplified ones.
-        points = Inputs(self.spark, self.data_dir).parcel_points()
-        placed = surface.place_sales(surface.join_sales_parcels(self.stored("transactions"), points))
-        store(surface.price_surface(placed, self.run_date), self.path("cell_values"), ["res"])
+        located = surface.join_sales_spots(self.stored("transactions"), self.inputs.parcel_points())
+        store(surface.price_surface(surface.place_sales(located)), self.path("cell_values"), ["res"])
 
     def priced_areas(self) -> DataFrame:
         """The stored areas, priced from the stored surface."""
@@ -117,33 +123,35 @@ class Build:
         store_tile_pieces(self.stored("estimates").select(*PRICED_AREA_COLUMNS, "geom"), self.path("tiles"))
 
     def store_cities(self) -> None:
-        build_cities(self.spark, self.data_dir, self.out_dir)
+        store_cities(self.inputs, self.out_dir)
 
     def store_city_report(self) -> None:
         recent = filter_trailing_days(self.stored("transactions"), self.run_date)
-        medians = cities.city_medians(recent, Inputs(self.spark, self.data_dir).parcels(), self.stored("cities"))
-        report = store(medians, self.path("city_report"))
+        members = store(cities.parcels_in_zones(self.inputs.parcels(), self.stored("cities")), self.path(CITY_PARCELS))
+        report = store(cities.city_medians(recent, members), self.path("city_report"))
         rows = report.orderBy(F.desc_nulls_last("population"), "name").take(cities.N_CITIES)
         lines = [report.columns, ["---"] * len(report.columns), *rows]
         log.info("city prices:\n%s", "\n".join(f"| {' | '.join(map(str, line))} |" for line in lines))
 
     def _stamp(self, stage: str) -> str:
         """A digest of the run date and of the paths, sizes and times of the tables a stage reads."""
-        tables = [files.summary(self.spark, input_path(self.data_dir, table)) for table in STAGES[stage]]
+        tables = [files.summary(self.spark, self.inputs.path(table)) for table in STAGES[stage]]
         return hashlib.sha256(repr((self.run_date, tables)).encode()).hexdigest()
 
-    def _recorded_progress(self) -> dict[str, str]:
-        path = self.path(PROGRESS_FILE)
-        try:
-            return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {}
-        except (json.JSONDecodeError, Py4JJavaError):
-            log.warning("%s cannot be read; all stages run again", path)
-            return {}
-
     def _record_progress(self, finished: dict[str, str]) -> None:
         files.write(self.spark, self.path(PROGRESS_FILE), json.dumps(finished, indent=2))
 
 
+def finished_stages(session: SparkSession, out_dir: str) -> dict[str, str]:
+    """The stages that the build in a folder has recorded as finished, each with the stamp of its inputs."""
+    path = f"{out_dir}/{PROGRESS_FILE}"
+    try:
+        return json.loads(files.read_text(session, path)) if files.exists(session, path) else {}
+    except (json.JSONDecodeError, Py4JJavaError):
+        log.warning("%s cannot be read; no stage counts as finished", path)
+        return {}
+
+
 def run_full_build(
     spark: SparkSession,
     data_dir: str,

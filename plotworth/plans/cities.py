@@ -20,24 +20,30 @@ from plotworth.staging import checkpointed, lookup, shuffled
 HISTORY_YEARS = 4
 
 
+def store_cities(inputs: Inputs, out_dir: str) -> DataFrame:
+    """Store the largest cities with their zones."""
+    largest = cities.top_cities(inputs.inland_places())
+    zones = with_measures(cities.buffer_points(largest), *BOX_FIELDS).select(*largest.columns, *BOX_FIELDS, "geom")
+    return write_layer(zones, f"{out_dir}/cities", DEGREES)
+
+
 def build_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the ten most populous cities of the country, each with a zone of 5 km around it."""
-    largest = cities.top_cities(Inputs(spark, data_dir).inland_places())
-    zones = with_measures(cities.buffer_points(largest), *BOX_FIELDS).select(*largest.columns, *BOX_FIELDS, "geom")
-    return write_layer(zones, f"{output_folder(spark, out_dir)}/cities", DEGREES)
+    return store_cities(Inputs(spark, data_dir), output_folder(spark, out_dir))
 
 
 def city_price_report(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """Report last year's median prices around the ten largest cities, largest first."""
     inputs = Inputs(spark, data_dir)
-    return cities.city_medians(inputs.recent_sales(run_date), inputs.parcels(), inputs.cities())
+    members = cities.parcels_in_zones(inputs.parcels(), inputs.cities())
+    return cities.city_medians(inputs.recent_sales(run_date), members)
 
 
 def town_price_report(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """Report last year's median prices around every city and town, also those without sales."""
     inputs = Inputs(spark, data_dir)
     towns = checkpointed(inputs.inland_places(["city", "town"]))
-    medians = cities.zone_medians(inputs.recent_sales(run_date), inputs.parcels(), towns, ["place_id"])
+    medians = cities.town_medians(inputs.recent_sales(run_date), inputs.parcels(), towns)
     return towns.drop("lon", "lat").join(shuffled(medians), "place_id", "left").fillna(0, ["n_sales"])
 
 

@@ -30,11 +30,15 @@ def build_parcels(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stored.select(*parcels.drop("geom").columns, *counts, "geom")
 
 
+def store_areas(inputs: Inputs, out_dir: str) -> DataFrame:
+    """Store the areas of all six levels with their envelopes."""
+    stored = write_layer(layers.with_measures(inputs.areas(), *BOX_FIELDS), f"{out_dir}/areas", DEGREES, ["level"])
+    return stored.select(*AREA_KEY, "id", "name", *BOX_FIELDS, "geom")
+
+
 def build_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the country and its regions, departments, communes, postcodes and sections, by level."""
-    areas = layers.with_measures(Inputs(spark, data_dir).areas(), *BOX_FIELDS)
-    stored = write_layer(areas, f"{output_folder(spark, out_dir)}/areas", DEGREES, ["level"])
-    return stored.select(*AREA_KEY, "id", "name", *BOX_FIELDS, "geom")
+    return store_areas(Inputs(spark, data_dir), output_folder(spark, out_dir))
 
 
 def reproject_cadastre(spark: SparkSession, data_dir: str) -> DataFrame:

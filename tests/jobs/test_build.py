@@ -1,6 +1,7 @@
 """The whole build, its restart and its command line."""
 
 import datetime
+import inspect
 import logging
 from pathlib import Path
 
@@ -8,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from plotworth.__main__ import build_parser, jobs, main
+from plotworth.plans.answers import FinishedBuild, answer_from_finished_build
 from plotworth.plans.build import STAGES, Build, resume_stopped_build
 from plotworth.sources.tables import SCHEMAS, input_path, store
+from tests.support.atlas import ESTIMATES
 from tests.support.rows import assert_same, keyed
 
 
@@ -17,7 +20,23 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
-def test_a_stopped_build_resumes_and_runs_to_its_end(spark, data_dir, sql, atlas, tmp_path, monkeypatch, caplog):
+def expected_answers(sql, atlas):
+    def answer(kind, key, name, priced):
+        prices = {f"price_{each.lower()}": priced.get(column) for each, column in ESTIMATES.items()}
+        return {"kind": kind, "request_id": str(key), "name": name, "price_all": None, **prices}
+
+    for shape in atlas.shapes:
+        yield answer("shape", shape.row["shape_id"], shape.row["title"], shape.estimates(atlas.surface))
+    for probe, _, area in atlas.probes:
+        yield answer("probe", probe["probe_id"], area and area.row["name"], atlas.priced.get(area, {}))
+    yield from sql(
+        """SELECT 'city' AS kind, place_id AS request_id, name, median(price_m2) AS price_all,
+            median(house) AS price_maison, median(flat) AS price_appartement
+        FROM zone_sales WHERE is_top AND DATE '2026-04-01' - transaction_date < 365 GROUP BY ALL"""
+    )
+
+
+def test_a_stopped_build_resumes_ends_and_answers(spark, data_dir, sql, atlas, tmp_path, monkeypatch, caplog):
     def stop_halfway(self):
         store(self.priced_areas().where("level = 'region'"), self.path("estimates"), ["level"])
         raise InterruptedError
@@ -28,6 +47,8 @@ def test_a_stopped_build_resumes_and_runs_to_its_end(spark, data_dir, sql, atlas
         patched.setattr(Build, "store_estimates", stop_halfway)
         build.run()
     assert not (out / "tiles").exists()
+    with pytest.raises(FileNotFoundError, match="no finished build .* lacks estimates, tiles"):
+        FinishedBuild(spark, str(out))
     finished = {name: files_under(out / name) for name in list(STAGES)[:4]}
 
     summary = keyed(resume_stopped_build(spark, data_dir, str(out)), "level")
@@ -47,6 +68,12 @@ def test_a_stopped_build_resumes_and_runs_to_its_end(spark, data_dir, sql, atlas
     assert_same(build.stored("city_report"), sql("FROM city_medians"), "name population")
     assert "| name | population | price_all |" in caplog.text
 
+    stored = files_under(out)
+    answers = answer_from_finished_build(spark, data_dir, str(out))
+    assert_same(answers, expected_answers(sql, atlas), "kind request_id", rel=1e-7)
+    assert files_under(out) == stored
+    assert not [path for path in answers.inputFiles() if "sale_records" in path or "cadastre" in path]
+
 
 def test_stages_are_kept_only_on_request_and_for_the_same_run_date(spark, data_dir, tmp_path, monkeypatch):
     names = list(STAGES)[:2]
@@ -76,8 +103,8 @@ def test_a_missing_table_or_column_stops_the_build_before_it_writes(spark, data_
 def test_the_command_line_offers_the_parameters_of_every_job():
     parser = build_parser()
     for name, job in jobs().items():
-        more = ["cell_prices", "inbox", "out"] if name == "catch_up_stream" else []
-        assert parser.parse_args([name, "inputs", *more]).job is job
+        needed = [each.name for each in inspect.signature(job).parameters.values() if each.default is each.empty]
+        assert parser.parse_args([name, *needed[1:]]).job is job
     assert parser.parse_args(["locate_sales", "inputs", "--run-date", "2024-02-29"]).run_date.day == 29
     assert parser.parse_args(["read_exported_layer", "inputs", "--window=-1,2,3,4"]).window.xmin == -1
 

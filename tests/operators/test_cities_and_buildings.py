@@ -1,9 +1,10 @@
 import datetime
 import math
+import random
 
 from plotworth.operators import buildings, cities
 from plotworth.sources.tables import SCHEMAS
-from tests.support.rows import frame, keyed
+from tests.support.rows import assert_same, frame, keyed
 from tests.support.shapes import box, point, polygon, ring
 
 
@@ -50,6 +51,22 @@ def test_a_zone_is_a_polygon_of_32_corners_not_a_disc(spark):
     assert {row.parcel_id: row.n for row in inside} == {"to a corner": 2, "short of a side": 2}
 
 
+def test_towns_take_crowded_ground_in_blocks_and_get_the_same_medians(spark):
+    draw, parcels, sales = random.Random(1), [], []
+    for number in range(6000):
+        x, y, side = draw.gauss(700_000, 1500), draw.gauss(6_600_000, 1500), draw.choice([20] * 999 + [3000])
+        parcels += [(str(number), polygon(box(x, y, x + side, y + side)))] * draw.choice([1, 1, 2])
+        sales += [(str(number), draw.choice(["Maison", "Appartement"]), draw.randint(100, 9000))] * (number % 3)
+    towns = [(str(number), draw.gauss(3, 0.03), draw.gauss(46.5, 0.02)) for number in range(40)]
+    sales = frame(spark, "parcel_id string, property_type string, price_m2 int", sales)
+    parcels = frame(spark, "parcel_id string, geom binary", [*parcels, ("1", None)])
+    towns = frame(spark, "place_id string, lon double, lat double", towns)
+
+    pairs = cities.parcels_in_zones(parcels, towns, ["place_id"])
+    assert_same(cities.town_medians(sales, parcels, towns), cities.zone_medians(sales, pairs, ["place_id"]), "place_id")
+    assert cities.units_in_zones(cities.parcel_blocks(parcels), towns).count() < pairs.count() / 8
+
+
 def test_a_sale_counts_in_the_months_from_its_day_until_it_is_a_year_old(spark):
     days = [datetime.date(2023, 3, 1), datetime.date(2023, 3, 2), datetime.date(2023, 3, 3), datetime.date(2019, 1, 1)]
     schema = "sale int, transaction_date date, property_type string, price_m2 int"
