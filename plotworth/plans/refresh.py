@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotworth import files
 from plotworth.operators import changes, surface, tiles
 from plotworth.operators.areas import LEVEL_RESOLUTIONS
-from plotworth.operators.cells import project_points
 from plotworth.operators.parcels import superseding_versions
 from plotworth.operators.sales import clean_sales
 from plotworth.plans.steps import Inputs, output_folder
@@ -24,29 +27,38 @@ _SUMMATION_NOISE = 1e-13
 class StoredSurface:
     """A price surface that takes in one release of sales after another.
 
-    New sales move the outlier bounds, so old sales can enter or leave any cell. The located sales
-    of each release are therefore kept in a few narrow columns beside the surface: earlier releases
-    are never parsed or located again, and only the cells that differ are written.
+    New sales move the outlier bounds, so old sales can enter or leave any cell. Each release is therefore
+    kept beside the surface as counts and weights per cell and price. Earlier sales are never parsed, located
+    or indexed again, and only the cells that differ are written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.sales_path = spark, f"{path}/located_sales"
+        self.spark, self.tallies_path, self.releases_path = spark, f"{path}/tallies", f"{path}/releases.txt"
         self.table = VersionedTable(spark, f"{path}/cells", changes.SURFACE_SCHEMA, changes.SURFACE_KEY)
 
-    def merge(self, releases: DataFrame, points: DataFrame) -> DataFrame:
-        """Take in the raw lines of whole releases, and return what happened to every cell.
+    def releases(self) -> set[datetime.date]:
+        """The releases whose merge has run to its end."""
+        text = files.read_text(self.spark, self.releases_path) if files.exists(self.spark, self.releases_path) else ""
+        return set(map(datetime.date.fromisoformat, text.split("\n")[:-1]))
+
+    def merge(self, raw: DataFrame, releases: Collection[datetime.date], points: DataFrame) -> DataFrame:
+        """Take in the raw lines of these releases, and return what happened to every cell.
 
         A release that is delivered again replaces itself. The surface changes in one commit.
         """
-        located = surface.join_sales_spots(clean_sales(releases, ["release_date"]), points)
-        placed = project_points(located).select("x", "y", *surface.SALE_FACTS, "release_date")
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("release_date").parquet(self.sales_path)
-
-        rebuilt = surface.price_surface(self.spark.read.schema(placed.schema).parquet(self.sales_path))
-        report = checkpointed(changes.surface_changes(self.table.read(), rebuilt))
+        sales = clean_sales(raw.where(F.col("release_date").isin(list(releases))), ["release_date"])
+        indexed = surface.index_sales(surface.with_weight(surface.join_sales_spots(sales, points)))
+        new = surface.tally_prices(indexed, ["release_date"])
+        writer = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("release_date").parquet(self.tallies_path)
+
+        tallies = self.spark.read.schema(new.schema).parquet(self.tallies_path)
+        merged = surface.cell_geomean(surface.trim_outliers(tallies, surface.trimming_bounds(tallies)))
+        report = checkpointed(changes.surface_changes(self.table.read(), surface.unpack_cells(merged)))
         differs = f"action != 'keep' OR abs(price_m2 / old_price_m2 - 1) > {_SUMMATION_NOISE}"
         self.table.upsert(report.where(differs).withColumn("deleted", F.col("action") == "delete"))
+        listed = "".join(f"{release}\n" for release in sorted({*self.releases(), *releases}))
+        files.write(self.spark, self.releases_path, listed)
         return report
 
 
@@ -67,17 +79,20 @@ def _in_newest_release(raw: DataFrame) -> Column:
 
 
 def refresh_cell_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the newest release into the stored surface, and report each cell's old and new value.
+    """Merge the newest release, and any that it lacks, into the stored surface; report each cell's old and new value.
 
     If no surface is stored yet, that of the earlier releases is stored first.
     """
     inputs = Inputs(spark, data_dir)
     raw = inputs.table("sale_records")
-    is_new, points = concurrently(spark, lambda: _in_newest_release(raw), lambda: staged(inputs.parcel_points()))
+    dates, points = concurrently(
+        spark, raw.select("release_date").dropna().distinct().collect, lambda: staged(inputs.parcel_points())
+    )
+    releases = sorted(row.release_date for row in dates)
     stored = StoredSurface(spark, f"{output_folder(spark, out_dir)}/current_surface")
     if not stored.table.exists():
-        stored.merge(raw.where(~is_new), points)
-    return stored.merge(raw.where(is_new), points)
+        stored.merge(raw, releases[:-1], points)
+    return stored.merge(raw, {*releases} - stored.releases() | {*releases[-1:]}, points)
 
 
 def upsert_parcel_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

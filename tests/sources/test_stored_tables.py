@@ -5,11 +5,12 @@ import pytest
 from plotworth import files
 from plotworth.operators import surface
 from plotworth.operators.sales import clean_sales
-from plotworth.plans.refresh import CurrentParcels, StoredSurface
+from plotworth.plans.refresh import CurrentParcels, StoredSurface, refresh_cell_values
+from plotworth.plans.steps import Inputs
 from plotworth.sources.layers import Window, read_layer, write_layer
 from plotworth.sources.tables import SCHEMAS
 from plotworth.sources.versioned import VersionedTable
-from tests.support.rows import assert_same, deed_lines, frame, keyed
+from tests.support.rows import GOOD_LINE, assert_same, deed_lines, frame, keyed
 from tests.support.shapes import box, polygon
 
 
@@ -72,9 +73,19 @@ def test_merging_a_release_equals_a_rebuild_and_may_be_repeated(spark, tmp_path)
     second = deed_lines(spark, later | {"no_plan": "0", "valeur_fonciere": "300000"}, later | {"no_plan": "2"})
 
     stored = StoredSurface(spark, str(tmp_path))
-    stored.merge(first, points)
-    assert {row.action for row in stored.merge(second, points).collect()} == {"insert", "delete", "keep"}
-    assert {row.action for row in stored.merge(second, points).collect()} == {"keep"}
-    located = surface.join_sales_parcels(clean_sales(first.union(second)), points)
+    stored.merge(first, [GOOD_LINE["release_date"]], points)
+    for actions in {"insert", "delete", "keep"}, {"keep"}:
+        assert {row.action for row in stored.merge(second, later.values(), points).collect()} == actions
+    located = surface.join_sales_spots(clean_sales(first.union(second)), points)
     assert_same(stored.table.read(), surface.price_surface(surface.place_sales(located)), "res q r")
     assert (8, 0, 0) not in keyed(stored.table.read(), "res", "q", "r")
+
+
+def test_a_store_that_is_several_releases_behind_ends_equal_to_a_rebuild(spark, data_dir, sql, tmp_path):
+    inputs, stored = Inputs(spark, data_dir), StoredSurface(spark, f"{tmp_path}/current_surface")
+    releases = [row["release_date"] for row in sql("SELECT DISTINCT release_date FROM sale_records ORDER BY 1")]
+    stored.merge(inputs.table("sale_records"), releases[1:-2], inputs.parcel_points())
+    earlier = set(tmp_path.glob("current_surface/tallies/*/*.parquet"))
+    refresh_cell_values(spark, data_dir, str(tmp_path))
+    assert_same(stored.table.read(), sql("FROM surface_values"), "res q r property_type")
+    assert stored.releases() == set(releases) and earlier and all(path.exists() for path in earlier)
