@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotworth.session import ship_package
-from plotworth.staging import checkpointed, fits_broadcast, join_side, observed, row_bytes
+from plotworth.staging import checkpointed, fits_broadcast, join_side, lookup, observed, row_bytes
 
 PARTS_PER_PARTITION = 8
 
@@ -51,12 +51,21 @@ class SaltedLookup:
         self.table = join_side(self.hot.replicate(table) if self.hot else table, n_bytes)
 
     def join(self, facts: DataFrame) -> DataFrame:
-        """The inner join with `facts`, which may be a stream."""
+        """The inner join with `facts`."""
         if self.hot is None:
             return facts.join(self.table, self.keys)
         return self.hot.spread(facts).join(self.table, [*self.keys, "salt"]).drop("salt")
 
 
+def join_batch(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join one batch of a stream with a large table, which is scanned but not shuffled for a small batch.
+
+    The table is first narrowed to the batch's keys, and the batch itself shows which of them are hot.
+    """
+    needed = table.join(lookup(batch.select(key).distinct()), key, "left_semi")
+    return SaltedLookup(needed, [key], batch).join(batch)
+
+
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])

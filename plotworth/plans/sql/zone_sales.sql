@@ -7,6 +7,6 @@ WITH members AS (
         range(1, 64, 2), lambda k: (v.x - town.x) * cos(k * pi() / 32) + (v.y - town.y) * sin(k * pi() / 32)
     )) <= 5000 * cos(pi() / 32) END)
 )
-SELECT members.*, transaction_date, price_m2, DATE '2026-01-01' - transaction_date < 365 AS is_recent,
+SELECT members.*, record_id, transaction_date, price_m2, DATE '2026-01-01' - transaction_date < 365 AS is_recent,
     if(property_type = 'Maison', price_m2, NULL) AS house, if(property_type = 'Appartement', price_m2, NULL) AS flat
 FROM members JOIN parcel_rows USING (fid) JOIN clean_sales USING (parcel_id)

@@ -2,62 +2,58 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from plotworth.functions.prices import RUN_DATE
 from plotworth.plans.steps import Inputs
 from plotworth.staging import checkpointed
 from plotworth.streaming import probes, sales
 from plotworth.streaming.job import StreamJob
 
 
-def _frozen_market(inputs: Inputs) -> sales.FrozenMarket:
-    return sales.FrozenMarket(inputs.table("sale_records"), inputs.table("cadastre"))
-
-
-def clean_sales(inputs: Inputs, out_dir: str) -> StreamJob:
-    """Append arriving sales to the transactions table."""
-    return sales.CleanSales(inputs.spark, out_dir)
-
-
-def cell_prices(inputs: Inputs, out_dir: str) -> StreamJob:
-    """Keep the price surface current, trimming against the bounds of earlier releases."""
-    return sales.CellPrices(inputs.spark, out_dir, _frozen_market(inputs))
-
-
-def outlier_alerts(inputs: Inputs, out_dir: str) -> StreamJob:
-    """Raise an alert for each new sale outside the bounds of earlier releases."""
-    return sales.OutlierAlerts(inputs.spark, out_dir, _frozen_market(inputs))
-
-
-def monthly_sales(inputs: Inputs, out_dir: str) -> StreamJob:
-    """Keep monthly counts and price levels per commune."""
-    return sales.MonthlySales(inputs.spark, out_dir)
-
-
-def city_prices(inputs: Inputs, out_dir: str) -> StreamJob:
-    """Keep the median prices of the ten largest cities current."""
-    history = inputs.table("sale_records")
-    return sales.CityPrices(inputs.spark, out_dir, history, inputs.table("cadastre"), inputs.cities())
-
-
-def price_lookups(inputs: Inputs, out_dir: str) -> StreamJob:
-    """Answer arriving map probes, and count per hour how often each price was shown."""
-    return probes.PriceLookups(inputs.spark, out_dir, checkpointed(inputs.priced_areas()))
-
-
-STREAMS = {
-    each.__name__: each
-    for each in (clean_sales, cell_prices, outlier_alerts, monthly_sales, city_prices, price_lookups)
-}
-
-
-def catch_up_stream(spark: SparkSession, data_dir: str, stream: str, inbox: str, out_dir: str) -> DataFrame:
+def set_up_stream(
+    inputs: Inputs,
+    stream: str,
+    out_dir: str,
+    run_date: datetime.date = RUN_DATE,
+    frozen_on: datetime.date = sales.BOUNDS_FROZEN_ON,
+) -> StreamJob:
+    """The job of this name, with what it needs of the static tables computed."""
+
+    def market() -> sales.FrozenMarket:
+        return sales.FrozenMarket(inputs.table("sale_records"), inputs.table("cadastre"), frozen_on)
+
+    spark = inputs.spark
+    jobs = {
+        "clean_sales": lambda: sales.CleanSales(spark, out_dir),
+        "cell_prices": lambda: sales.CellPrices(spark, out_dir, market()),
+        "outlier_alerts": lambda: sales.OutlierAlerts(spark, out_dir, market()),
+        "monthly_sales": lambda: sales.MonthlySales(spark, out_dir),
+        "city_prices": lambda: sales.CityPrices(spark, out_dir, inputs.city_parcels(), run_date),
+        "price_lookups": lambda: probes.PriceLookups(spark, out_dir, checkpointed(inputs.priced_areas())),
+    }
+    if stream not in jobs:
+        raise ValueError(f"unknown stream {stream!r}; there are {', '.join(jobs)}")
+    return jobs[stream]()
+
+
+def catch_up_stream(
+    spark: SparkSession,
+    data_dir: str,
+    stream: str,
+    inbox: str,
+    out_dir: str,
+    run_date: datetime.date = RUN_DATE,
+    frozen_on: datetime.date = sales.BOUNDS_FROZEN_ON,
+) -> DataFrame:
     """Work through the files that reached `inbox` since this stream last ran, and return its result.
 
     The streams are clean_sales, cell_prices, outlier_alerts, monthly_sales, city_prices and price_lookups.
+    The city prices are those of the year before `run_date`, which may move on from run to run. Outlier bounds
+    come from the releases before `frozen_on`.
     """
-    if stream not in STREAMS:
-        raise ValueError(f"unknown stream {stream!r}; there are {', '.join(STREAMS)}")
-    job = STREAMS[stream](Inputs(spark, data_dir), f"{out_dir}/{stream}")
+    job = set_up_stream(Inputs(spark, data_dir), stream, f"{out_dir}/{stream}", run_date, frozen_on)
     job.catch_up(inbox)
     return job.result()

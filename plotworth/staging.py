@@ -48,14 +48,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the short while in which a plan or a stream takes them over."""
     with _settings_lock:
-        earlier = {key: spark.conf.get(key) for key in settings}
+        earlier = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in earlier.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""What all streaming jobs share: their source, their saved progress and their two kinds of sink.
+"""What all streaming jobs share: their source, their saved progress and their kinds of sink.
 
 No job sets a watermark. Sales are released up to two years late and repeats may come at any time,
-so nothing may be dropped for its age. On a cluster, keep the state in RocksDB.
+so nothing may be dropped for its age. State that grows for ever is therefore kept in RocksDB, off the heap.
 """
 
 from __future__ import annotations
@@ -15,8 +15,15 @@ from pyspark.sql.types import StructType
 from plotworth import files
 from plotworth.sources.tables import SCHEMAS
 from plotworth.sources.versioned import VersionedTable
+from plotworth.staging import checkpointed, with_settings
 
 FILES_PER_BATCH = 1000
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -49,11 +56,14 @@ class StreamJob(ABC):
         """Follow the Parquet files that arrive in a folder, from the saved progress on, with a Spark trigger."""
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
         writer = self.sink(self.transform(reader.parquet(inbox))).option("checkpointLocation", self.progress_path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with with_settings(self.spark, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Work through all that has arrived since the last run, batch by batch, and stop."""
-        self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
+    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> bool:
+        """Work through all that has arrived since the last run, batch by batch, and say whether there were any rows."""
+        query = self.start(inbox, files_per_batch, availableNow=True)
+        query.awaitTermination()
+        return any(progress.numInputRows for progress in query.recentProgress)
 
     def _read_files(self) -> DataFrame:
         if not files.exists(self.spark, self.table_path):
@@ -72,6 +82,25 @@ class AppendingJob(StreamJob):
         return self._read_files()
 
 
+class BatchwiseJob(StreamJob):
+    """Works on each batch as a table, and stores the outcome in a folder of its own, which a replay rewrites."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame) -> DataFrame:
+        """The rows to store for one batch of the transformed stream."""
+
+    def store_batch(self, batch: DataFrame, number: int) -> None:
+        """Process and store one batch."""
+        rows = self.process(checkpointed(batch)).select(StructType.fromDDL(self.schema).names)
+        rows.write.mode("overwrite").parquet(f"{self.table_path}/batch={number}")
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self.store_batch)
+
+    def result(self) -> DataFrame:
+        return self._read_files().drop("batch")
+
+
 class UpsertingJob(StreamJob):
     """Upserts the groups that a batch changed. They carry totals, so a replayed batch does no harm."""
 

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from plotworth.functions.prices import ESTIMATE_COLUMNS
 from plotworth.operators.areas import AREA_KEY
 from plotworth.operators.map_lookup import areas_under, index_visible_areas
 from plotworth.operators.skew import first_of_each
-from plotworth.staging import checkpointed, lookup
-from plotworth.streaming.job import StreamJob
+from plotworth.staging import lookup
+from plotworth.streaming.job import BatchwiseJob
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-class PriceLookups(StreamJob):
+class PriceLookups(BatchwiseJob):
     """Store one answer per probe: the area and prices it was shown. The result counts them per hour."""
 
     source = "map_probes"
@@ -31,18 +30,12 @@ class PriceLookups(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_of_each(stream, ["probe_id"])
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        # Each batch has a folder of its own, which a replay of that batch rewrites.
-        def append_answers(probes: DataFrame, batch: int) -> None:
-            found = areas_under(checkpointed(probes), self.visible, ["probed_at"])
-            answers = found.join(self.shown, AREA_KEY, "left")
-            answers.write.mode("overwrite").parquet(f"{self.table_path}/batch={batch}")
-
-        return rows.writeStream.foreachBatch(append_answers)
+    def process(self, batch: DataFrame) -> DataFrame:
+        return areas_under(batch, self.visible, ["probed_at"]).join(self.shown, AREA_KEY, "left")
 
     def answers(self) -> DataFrame:
         """One row per probe so far; the area's columns are null where it has none."""
-        return self._read_files()
+        return super().result()
 
     def result(self) -> DataFrame:
         micros, prices = F.unix_micros("probed_at"), list(ESTIMATE_COLUMNS.values())

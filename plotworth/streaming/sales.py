@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plotworth.functions import hexgrid
 from plotworth.functions.parsing import commune_of
-from plotworth.functions.prices import RUN_DATE, geometric_mean
+from plotworth.functions.prices import RUN_DATE, Recency, geometric_mean
 from plotworth.operators import surface
 from plotworth.operators.cells import project_points
 from plotworth.operators.changes import SURFACE_KEY, SURFACE_SCHEMA
-from plotworth.operators.cities import parcels_in_zones
-from plotworth.operators.parcels import parcel_points, parcel_rows
+from plotworth.operators.cities import CITY
+from plotworth.operators.parcels import parcel_points
 from plotworth.operators.quantiles import median_by_type, price_counts
 from plotworth.operators.sales import SALE_IDENTITY, clean_sales, filter_trailing_days, with_parcel_id
-from plotworth.operators.skew import SaltedLookup, first_of_each
-from plotworth.streaming.job import AppendingJob, UpsertingJob
+from plotworth.operators.skew import first_of_each, join_batch
+from plotworth.sources.versioned import VersionedTable
+from plotworth.staging import checkpointed, lookup, staged
+from plotworth.streaming.job import FILES_PER_BATCH, AppendingJob, BatchwiseJob, UpsertingJob
 
 # Outlier bounds are taken from the releases before this day, and then held fixed.
 BOUNDS_FROZEN_ON = datetime.date(2025, 1, 1)
@@ -30,14 +32,10 @@ class FrozenMarket:
 
     def __init__(self, raw: DataFrame, cadastre: DataFrame, frozen_on: datetime.date = BOUNDS_FROZEN_ON):
         self.frozen_on = frozen_on
-        earlier = raw.where(F.col("release_date") < frozen_on)
-        points = project_points(parcel_points(cadastre).where(F.col("lon").isNotNull()))
-        self.points = SaltedLookup(points.drop("lon", "lat"), ["parcel_id"], clean_sales(earlier))
-        self.bounds = surface.trimming_bounds(surface.index_sales(self.locate(earlier)))
-
-    def locate(self, raw: DataFrame) -> DataFrame:
-        """Clean deed lines and place them in the grid's plane."""
-        return self.points.join(clean_sales(raw))
+        self.points = staged(project_points(parcel_points(cadastre).where(F.col("lon").isNotNull())))
+        self.spots = staged(surface.parcel_spots(self.points))
+        earlier = surface.join_sales_parcels(clean_sales(raw.where(F.col("release_date") < frozen_on)), self.spots)
+        self.bounds = surface.trimming_bounds(surface.index_sales(earlier))
 
 
 class CleanSales(AppendingJob):
@@ -51,20 +49,46 @@ class CleanSales(AppendingJob):
 
 
 class CellPrices(UpsertingJob):
-    """Keep the price surface current. Frozen bounds make each cell a running sum of fixed size."""
+    """Keep the price surface current. Frozen bounds make each cell a running mean of fixed size.
+
+    A stored cell also has the logarithm of its total weight, and the last batch in it, which is not added twice.
+    """
 
-    schema, key = SURFACE_SCHEMA, tuple(SURFACE_KEY)
+    schema, key = f"{SURFACE_SCHEMA}, log_weight double, batch bigint", tuple(SURFACE_KEY)
 
     def __init__(self, spark: SparkSession, out_dir: str, market: FrozenMarket):
         super().__init__(spark, out_dir)
         self.market = market
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        indexed = surface.index_sales(surface.with_weight(self.market.locate(stream)))
-        return surface.unpack_cells(surface.cell_geomean(surface.trim_outliers(indexed, self.market.bounds)))
+        return clean_sales(stream)
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self._add_batch)
+
+    def result(self) -> DataFrame:
+        return super().result().drop("log_weight", "batch")
+
+    def _add_batch(self, sales: DataFrame, number: int) -> None:
+        located = join_batch(checkpointed(sales), self.market.spots, "parcel_id")
+        survivors = surface.trim_outliers(surface.index_sales(surface.with_weight(located)), self.market.bounds)
+        log_weight = Recency().log_total(F.col("era"), F.col("weight")).alias("log_weight")
+        added = checkpointed(surface.unpack_cells(surface.cell_geomean(survivors, (), log_weight)))
+
+        stored = self.table.read().join(lookup(added.select(SURFACE_KEY)), SURFACE_KEY, "left_semi")
+        both = added.unionByName(stored, allowMissingColumns=True)
+        both = both.withColumn("heavier", F.max("log_weight").over(Window.partitionBy(SURFACE_KEY)))
+        weight = F.exp(F.col("log_weight") - F.col("heavier"))
+        merged = both.groupBy(SURFACE_KEY).agg(
+            geometric_mean("price_m2", weight).alias("price_m2"),
+            F.sum("tx_count").alias("tx_count"),
+            (F.max("heavier") + F.ln(F.sum(weight))).alias("log_weight"),
+            F.max("batch").alias("batch"),
+        )
+        self.table.upsert(merged.where(f"batch IS DISTINCT FROM {number}").withColumn("batch", F.expr(f"{number}L")))
 
 
-class OutlierAlerts(AppendingJob):
+class OutlierAlerts(BatchwiseJob):
     """Append an alert for each newly released sale that the finest resolution would trim."""
 
     schema = "record_id bigint, fid bigint, parcel_id string, price_m2 int, p5 double, p95 double, reason string"
@@ -74,8 +98,11 @@ class OutlierAlerts(AppendingJob):
         self.market = market
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        new = self.market.locate(stream.where(F.col("release_date") >= self.market.frozen_on))
-        return surface.outliers(surface.index_sales(new, [hexgrid.MAX_RES]), self.market.bounds)
+        return clean_sales(stream.where(F.col("release_date") >= self.market.frozen_on))
+
+    def process(self, batch: DataFrame) -> DataFrame:
+        located = join_batch(batch, self.market.points, "parcel_id")
+        return surface.outliers(surface.index_sales(located, [hexgrid.MAX_RES]), self.market.bounds)
 
 
 class MonthlySales(UpsertingJob):
@@ -94,36 +121,48 @@ class MonthlySales(UpsertingJob):
         )
 
 
-class CityPrices(UpsertingJob):
-    """Keep the exact median prices around a few cities. The state is a count per city, type and price.
+class CityPrices(BatchwiseJob):
+    """Keep the exact median prices around a few cities, with one stored report per run date.
 
-    The raw lines in `history` are not counted; they only show which parcels are hot.
+    Each batch is stored as counts per city, day and price, whatever their age. So the job can be started
+    again under a later run date, and old sales leave the report while the earlier reports stay.
     """
 
-    schema = """place_id string, name string, population bigint, n_sales bigint, price_all double,
-        price_maison double, price_appartement double"""
-    key, city = ("place_id",), ("place_id", "name", "population")
+    schema = """place_id string, name string, population bigint, transaction_date date, property_type string,
+        price_m2 int, n bigint"""
+    report_schema = """run_date date, place_id string, name string, population bigint, n_sales bigint,
+        price_all double, price_maison double, price_appartement double"""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str,
-        history: DataFrame,
-        cadastre: DataFrame,
-        cities: DataFrame,
-        run_date: datetime.date = RUN_DATE,
+        self, spark: SparkSession, out_dir: str, city_parcels: DataFrame, run_date: datetime.date = RUN_DATE
     ):
+        """`city_parcels` is the stored outcome of `parcels_in_zones` by `CITY`."""
         super().__init__(spark, out_dir)
-        self.run_date = run_date
-        members = parcels_in_zones(parcel_rows(cadastre), cities, self.city)
-        self.members = SaltedLookup(members, ["parcel_id"], clean_sales(history))
+        self.city_parcels, self.run_date = city_parcels, run_date
+        self.reports = VersionedTable(spark, f"{out_dir}/reports", self.report_schema, ["run_date", "place_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        recent = filter_trailing_days(clean_sales(stream), self.run_date)
-        return price_counts(self.members.join(recent), [*self.city, "property_type"])
+        return clean_sales(stream)
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        def replace_report(counts: DataFrame, _: int) -> None:
-            self.table.replace(median_by_type(counts, self.city))
+    def process(self, batch: DataFrame) -> DataFrame:
+        pairs = join_batch(batch, self.city_parcels, "parcel_id")
+        return price_counts(pairs, [*CITY, "transaction_date", "property_type"])
+
+    def store_batch(self, batch: DataFrame, number: int) -> None:
+        super().store_batch(batch, number)
+        self.publish()
+
+    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> bool:
+        arrived = super().catch_up(inbox, files_per_batch)
+        if not arrived:
+            self.publish()
+        return arrived
+
+    def publish(self) -> None:
+        """Replace the report of this run date with one on all that has arrived."""
+        medians = median_by_type(filter_trailing_days(super().result(), self.run_date), CITY)
+        others = self.reports.read().where(F.col("run_date") != self.run_date)
+        self.reports.replace(others.unionByName(medians.withColumn("run_date", F.lit(self.run_date))))
 
-        return rows.writeStream.outputMode("complete").foreachBatch(replace_report)
+    def result(self) -> DataFrame:
+        return self.reports.read().where(F.col("run_date") == self.run_date).drop("run_date")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plotworth import staging
 from plotworth.operators import surface
-from plotworth.operators.skew import SaltedLookup
+from plotworth.operators.skew import SaltedLookup, join_batch
 from plotworth.plans import land
 from plotworth.plans.steps import Inputs
 
@@ -79,6 +79,12 @@ def test_salting_evens_out_a_join_without_adaptive_execution(hot_sales, points,
     assert sum(sizes) == 60_000 and max(sizes) < 15_000
 
 
+def test_a_small_batch_meets_a_large_table_without_shuffling_it(hot_sales, points, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    joined = join_batch(hot_sales.where("id < 30"), points, "parcel_id")
+    assert len(joined.collect()) == 30 and "hashpartitioning" not in plan_of(joined)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,9 +1,13 @@
 """Streaming jobs over three deliveries of made-up rows, with a restart and a replayed batch."""
 
 import datetime
+import math
 
 import pytest
 
+from plotworth.functions.prices import DECAY_RATE
+from plotworth.operators.cities import parcels_in_zones
+from plotworth.operators.parcels import parcel_rows
 from plotworth.operators.sales import clean_sales
 from plotworth.sources.tables import SCHEMAS
 from plotworth.streaming import sales
@@ -60,11 +64,11 @@ def test_clean_sales_are_appended_once(run, deliveries):
 def test_cell_prices_are_trimmed_by_the_frozen_bounds(run, deliveries, cadastre, configure, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     market = sales.FrozenMarket(deliveries[0].union(deliveries[1]), cadastre)
-    assert (market.points.hot is None) == (threshold != "-1")
     cells = keyed(run(sales.CellPrices, deliveries, market).result(), "res")
     assert cells.keys() == set(range(2, 9))
+    old = math.exp(-527 * DECAY_RATE) + math.exp(-512 * DECAY_RATE)
     for cell in cells.values():
-        assert cell["tx_count"] == 4 and 1100 < cell["price_m2"] < (1100 * 2000) ** 0.5
+        assert (cell["tx_count"], cell["price_m2"]) == (4, pytest.approx(1100 * (2000 / 1100) ** (old / (old + 2))))
 
 
 def test_only_new_sales_outside_the_bounds_raise_alerts(run, deliveries, cadastre):
@@ -73,19 +77,26 @@ def test_only_new_sales_outside_the_bounds_raise_alerts(run, deliveries, cadastr
     assert found == [(11, 1100, 2900, "high"), (22, None, None, "no_bounds")]
 
 
-def test_months_count_repeats_once_and_late_sales_in_place(run, deliveries):
+def test_months_count_repeats_once_and_late_sales_in_place(run, deliveries, tmp_path):
     months = sorted(run(sales.MonthlySales, deliveries).result().collect())
     found = [(str(row.sale_month), row.n_sales, row.total_eur) for row in months]
     assert found == [("2024-01-01", 4, 800_000), ("2025-06-01", 2, 310_000), ("2040-01-01", 1, 500_000)]
     assert months[0].price_m2 == pytest.approx((1000 * 2000 * 2000 * 3000) ** 0.25)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
 
 
-def test_city_medians_span_all_batches(spark, run, deliveries, cadastre):
+def test_city_medians_span_all_batches_and_age_with_the_run_date(spark, run, deliveries, cadastre, tmp_path):
     schema = "place_id string, name string, population bigint, lon double, lat double"
     cities = frame(spark, schema, [("origin", None, None, 3.0, 46.5), ("elsewhere", "Bville", 9, 0.0, 44.0)])
-    (row,) = run(sales.CityPrices, deliveries, deliveries[0], cadastre, cities).result().collect()
+    members = parcels_in_zones(parcel_rows(cadastre), cities)
+    (row,) = run(sales.CityPrices, deliveries, members).result().collect()
     assert tuple(row) == ("origin", None, None, 3, 1100, 1100, None)
 
+    later = sales.CityPrices(spark, str(tmp_path), members, datetime.date(2026, 6, 15))
+    assert not later.catch_up(f"{tmp_path}/inbox")
+    reports = sorted((str(row.run_date), row.n_sales, row.price_all) for row in later.reports.read().collect())
+    assert reports == [("2026-01-01", 3, 1100), ("2026-06-15", 1, 5000)]
+
 
 def test_each_probe_is_answered_once_and_counted_in_its_own_utc_hour(spark, run, configure):
     def at(hour, minute=0):
