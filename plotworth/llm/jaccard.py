@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, as a blocked product of the incidence matrix with its transpose.
 
-The matrix has a row per distinct shingle set and a column per shingle; its product holds all overlaps.
-At threshold t a row of size n needs an overlap of ceil(t n), which rules out most of the product:
+The matrix has a row per document, copies counted once, and a column per shingle; its product holds all
+overlaps. At threshold t a row of size n needs an overlap of ceil(t n), which rules out most of the product:
 
 1. A column with one entry adds to no overlap. A row left with too few columns links with nothing.
 2. With the rarest columns first, two linked rows share one among their first n - ceil(t n) + 1.
@@ -114,16 +114,21 @@ def _column_counts(shingle_words: int, docs: pa.RecordBatch) -> tuple[np.ndarray
 def _matrix_rows(
     shingle_words: int, least: Fraction, _: pa.Scalar, docs: pa.RecordBatch, holders: np.ndarray
 ) -> pa.Table:
-    """Each document's set size and, if it can link, a digest of its set and its shared columns, rarest first."""
+    """Each document's set size and, if it can link, its shared columns, rarest first, and a digest.
+
+    Documents with one digest are linked with each other and overlap alike with all the rest. They are
+    copies, or differ only in a few shingles that no other document has, such as a time stamp.
+    """
     shingles, row, column = _incidence(shingle_words, docs)
     size = np.bincount(row, minlength=len(docs))
     shared = holders[column] > 1
-    needed = -(-size * least.numerator // least.denominator)
-    n_leading = np.bincount(row[shared], minlength=len(docs)) - needed + 1
+    n_shared, (p, q) = np.bincount(row[shared], minlength=len(docs)), least.as_integer_ratio()
+    n_leading = n_shared - (size * p + q - 1) // q + 1
     can_link = (size > 0) & (n_leading > 0) & docs["doc_id"].is_valid().to_numpy(zero_copy_only=False)
 
-    halves = shingles, combine(shingles, shingles >> 32)
-    sums = [sum_between(hashes[column], running_total(size)) for hashes in halves]
+    own_are_few = n_shared * q >= (2 * size - n_shared) * p
+    entries = np.where(own_are_few[row] & ~shared, 1, shingles[column])
+    sums = [sum_between(hashes, running_total(size)) for hashes in (entries, combine(entries, entries >> 32))]
     digest = pa.array(np.column_stack(sums).view("S16").ravel(), pa.binary(16), mask=~can_link)
     row, column = (index[shared & can_link[row]] for index in (row, column))
     order = np.lexsort((holders[column], row))
@@ -139,7 +144,7 @@ def _matrix_rows(
 
 
 def _distinct_rows(rows: DataFrame) -> DataFrame:
-    """One numbered `row` per distinct set, with its smallest doc_id as `node` and its number of `copies`."""
+    """One numbered `row` per digest, with its smallest doc_id as `node` and its number of `copies`."""
     same = (F.first(name).alias(name) for name in ("size", "columns", "n_leading"))
     sets = rows.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *same)
     return checkpointed(sets.withColumn("row", F.monotonically_increasing_id()))

@@ -52,6 +52,12 @@ def test_every_link_is_found_and_counted_once(spark, configure, width, percent,
     assert_same(found, by_all_pairs(texts, width, percent), "doc_id")
 
 
+def test_pages_that_differ_only_in_a_stamp_of_their_own_are_never_compared_in_pairs(spark):
+    stamped = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{prose(1, 40)} ', id) AS text")
+    found = jaccard_join(stamped, block_rows=2).groupBy("component_id", "n_links").count()
+    assert found.collect() == [(0, 29_999, 30_000)]
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = [prose(1, 20), prose(1, 17), prose(2, 19), prose(2, 16)]
     found = jaccard_join(documents(spark, texts), 1, 0.85)
