@@ -25,6 +25,8 @@ from plotworth.session import ship_package
 TAG_COST = 3.25
 # The weight, in pages, of a coarser estimate in a finer one.
 PRIOR_PAGES = 2
+# An article element with less than this share of a page's prose is a teaser, and no landmark.
+LANDMARK_SHARE = 0.1
 # Tags that articles are written in, which count as content until labelled pages say otherwise.
 PROSE_TAGS = frozenset(f"<{name}>" for name in (INLINE - {"a"}) | {*"p br h1 h2 h3 h4 h5 h6 blockquote pre".split()})
 
@@ -73,9 +75,20 @@ def best_subsequence(scores: Sequence[float]) -> tuple[float, slice]:
     return best, region
 
 
+def _main_landmark(tokens: Sequence[Token]) -> tuple[int, int]:
+    """The wordiest of the surest landmarks."""
+    sizes = Counter()
+    for token in tokens:
+        if token.n_words and token.kind != "a":
+            sizes[token.landmark] += token.n_words
+    least = LANDMARK_SHARE * sizes.total()
+    large = (landmark for landmark, size in sizes.items() if size >= least)
+    return max(large, key=lambda landmark: (landmark[0], sizes[landmark]), default=(NO_LANDMARK, 0))
+
+
 def _features(tokens: Sequence[Token]) -> list[tuple[str, str, str]]:
     """Each token's kind, zone and style, from coarse to fine."""
-    rank = max((token.landmark[0] for token in tokens if token.n_words), default=NO_LANDMARK)
+    rank, _ = _main_landmark(tokens)
     inside = "unmarked" if rank == NO_LANDMARK else "inside"
     return [(token.kind, inside if token.landmark[0] >= rank else "outside", token.style) for token in tokens]
 
@@ -86,14 +99,10 @@ def _labelled_region(tokens: Sequence[Token], known: str | None) -> range | None
         known = " ".join(known.split())
         agree = [token.n_words * (1 if " ".join(token.text.split()) in known else -0.25) for token in tokens]
         return range(len(tokens))[best_subsequence(agree)[1]]
-    sizes = Counter()
-    for token in tokens:
-        if token.n_words and token.landmark[0] != NO_LANDMARK:
-            sizes[token.landmark] += token.n_words
-    if not sizes:
+    landmark = _main_landmark(tokens)
+    if landmark[0] == NO_LANDMARK:
         return None
-    largest = max(sizes, key=lambda landmark: (landmark[0], sizes[landmark]))
-    within = [index for index, token in enumerate(tokens) if token.landmark == largest]
+    within = [index for index, token in enumerate(tokens) if token.landmark == landmark]
     return range(within[0], within[-1] + 1)
 
 

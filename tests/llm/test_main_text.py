@@ -32,6 +32,7 @@ CASES = {
         "unbroken & <p> café! 1 < 2"
     ),
     f"<article><p hidden>{NOISE}</p><svg/><p>{TWO}</p><style>p {{}}</style><script>never closed": TWO,
+    f"<div><div><p>{ONE}<p>{NOISE}</div></div><div>{LINKS}<article><p>A teaser</article></div>": f"{ONE} {NOISE}",
     "just text": "just text",
     f"<nav>{LINKS}</nav>": "",
     "": "",
