@@ -68,7 +68,7 @@ def with_estimates(areas: DataFrame, area_cells: DataFrame, keys: Sequence[str])
         if "is_ancestor" in area_cells.columns:
             counts[f"ancestors_{kind.lower()}"] = F.count_if(is_kind & F.col("is_ancestor")).cast("int")
     summary = area_cells.groupBy(*keys).agg(*(v.alias(name) for name, v in (estimates | counts).items()))
-    return areas.join(shuffled(summary), list(keys), "left").fillna(0, list(counts))
+    return areas.join(lookup(summary), list(keys), "left").fillna(0, list(counts))
 
 
 def with_both_estimates(areas: DataFrame, area_cells: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -134,5 +134,5 @@ def area_price_history(spark: SparkSession, data_dir: str, run_date: datetime.da
         known = area_reports.known_by(inputs.placed_sales(), new_years)
         return lookup(surface.price_surface(known, LEVEL_RESOLUTIONS, by=["as_of"]))
 
-    (_, cover), surfaces = concurrently(spark, inputs.covered_areas, yearly_surfaces)
-    return area_reports.price_history(cover, surfaces)
+    (areas, cover), surfaces = concurrently(spark, inputs.covered_areas, yearly_surfaces)
+    return area_reports.price_history(cover.join(lookup(areas.select(AREA_KEY)), AREA_KEY, "left_semi"), surfaces)

@@ -97,33 +97,39 @@ class Inputs:
         """The outlines that users want priced."""
         return self.table("query_shapes").withColumnRenamed("geometry", "geom")
 
-    def _area_sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return (
-            areas.admin_areas(self.admin_features(*areas.ADMIN_LAYERS)),
-            areas.register_areas(self.table("cadastre")),
-            areas.postcode_areas(decode_geometry(self.table("postcode_areas"))),
-        )
+    def _decoded_areas(self) -> tuple[DataFrame, DataFrame]:
+        """Compute the administrative areas and the postcodes, whose outlines several steps need."""
+        admin = areas.admin_areas(self.admin_features(*areas.ADMIN_LAYERS))
+        both = checkpointed(admin.union(areas.postcode_areas(decode_geometry(self.table("postcode_areas")))))
+        return both.where("level != 'postcode'"), both.where("level = 'postcode'")
 
     def areas(self) -> DataFrame:
         """The areas of all six levels: level, fid, id, name and `geom` in degrees."""
-        return areas.inland_areas(*self._area_sources())
+        admin, postcodes = self._decoded_areas()
+        return areas.inland_areas(admin, areas.register_areas(self.table("cadastre")), postcodes)
+
+    def covered_areas(self) -> list[DataFrame]:
+        """Compute the areas, and the cells that cover each at its level's resolution.
 
-    def covered_areas(self) -> tuple[DataFrame, DataFrame]:
-        """Compute the areas, and the cells that cover each at its level's resolution."""
-        layer = checkpointed(self.areas())
-        return layer, checkpointed(cover_polygons(estimates.at_level_resolution(layer), AREA_KEY))
+        The cover does not wait for the few overseas areas to be sorted out, and so has their cells too.
+        """
+        (admin, postcodes), register = concurrently(
+            self.spark, self._decoded_areas, lambda: checkpointed(areas.register_areas(self.table("cadastre")))
+        )
+        candidates = estimates.at_level_resolution(reduce(DataFrame.union, (admin, register, postcodes)))
+        return concurrently(
+            self.spark,
+            lambda: areas.inland_areas(admin, register, postcodes),
+            lambda: checkpointed(cover_polygons(candidates, AREA_KEY)),
+        )
 
     def priced_areas(self) -> DataFrame:
         """The areas of all six levels with both estimates and `geom`."""
-        # Pricing does not wait for the few overseas areas to be sorted out.
-        sources = self._area_sources()
-        candidates = estimates.at_level_resolution(reduce(DataFrame.unionByName, sources))
-        layer, cells = concurrently(
-            self.spark,
-            lambda: checkpointed(areas.inland_areas(*sources)),
-            lambda: self.area_cells(candidates, AREA_KEY, LEVEL_RESOLUTIONS),
+        (layer, cover), cells = concurrently(
+            self.spark, self.covered_areas, lambda: lookup(self.surface(LEVEL_RESOLUTIONS))
         )
-        return estimates.with_estimates(layer, cells, AREA_KEY).select(*PRICED_AREA_COLUMNS, "geom")
+        priced = estimates.with_estimates(layer, estimates.lookup_cell_values(cover, cells), AREA_KEY)
+        return priced.select(*PRICED_AREA_COLUMNS, "geom")
 
     def inland_places(self, classes: Sequence[str] = ("city",)) -> DataFrame:
         """The gazetteer's localities of these classes on the country's mainland."""
