@@ -7,6 +7,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from plotworth.plans import (
     answers,
@@ -33,11 +34,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The public functions of the job modules that take a session first."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -56,11 +57,11 @@ def _option(default: object) -> dict:
     return {}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an argument or an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="plotworth", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for each in list(inspect.signature(job).parameters.values())[1:]:
@@ -73,9 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("plotworth").setLevel(logging.INFO)

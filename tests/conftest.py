@@ -37,7 +37,7 @@ def sql(data_dir):
     """Run a query over the input tables and the library's statements; rows come back as dicts."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for table in (*SCHEMAS, "sale_file_lines"):
+    for table in (*SCHEMAS, "sale_file_lines", "documents", "pages"):
         database.read_parquet(input_path(data_dir, table)).create_view(table)
 
     def run(query):
