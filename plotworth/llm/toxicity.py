@@ -5,7 +5,7 @@ identity terms of each labelled sentence are swapped for others, and the squared
 to the loss (counterfactual logit pairing, Garg et al., 2019).
 
 The model is a sparse logistic regression on words and word beginnings. Spark draws a bounded sample of the
-labelled documents, picks the terms that go with toxicity and reduces the sample to their frequencies; only that
+labelled documents, picks the terms that go with toxicity and reduces the sample to their features; only that
 small matrix is fitted on the driver. Scoring is one scan of whole texts.
 """
 
@@ -42,6 +42,8 @@ IDENTITY_TERMS = (
 PREFIX_LENGTHS = range(4, 9)
 # A term's count is weighed against the length of its text plus this many words.
 SMOOTHING_WORDS = 200
+# The value of a term being there at all, on the scale of the frequencies.
+PRESENCE = 0.5
 
 _ALTERNATIVES = {term: [other for other in row if other != term] for row in IDENTITY_TERMS for term in row}
 _IDENTITY = re.compile(rf"\b(?:{'|'.join(_ALTERNATIVES)})\b")
@@ -52,10 +54,10 @@ _EXAMPLES = f"toxic int, whole {_ENTRIES}, original {_ENTRIES}, swapped {_ENTRIE
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms with their weights. A term that ends in `*` stands for every word that begins so."""
+    """Terms with the weights of their frequency and presence. A term with `*` stands for all words that begin so."""
 
     terms: tuple[str, ...]
-    weights: tuple[float, ...]
+    weights: tuple[tuple[float, float], ...]
     bias: float
 
     def score(self, text: Column | str) -> Column:
@@ -63,7 +65,7 @@ class ToxicityModel:
         return per_text(self._probabilities, "double", text)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(_frequencies(texts, self.terms).times(np.array(self.weights)) + self.bias))
+        return pa.array(_sigmoid(_features(texts, self.terms).times(np.ravel(self.weights)) + self.bias))
 
 
 def fit_toxicity(
@@ -90,9 +92,9 @@ def fit_toxicity(
 
     terms = _telling_terms(sample, seen["n_toxic"] / max(seen["n_all"], 1), max_terms)
     examples = sample.mapInArrow(partial(_examples, terms), _EXAMPLES).toArrow()
-    weights, bias = _minimise_loss(examples, len(terms), pairing, sparsity)
+    weights, bias = _minimise_loss(examples, 2 * len(terms), pairing, sparsity)
     # Rounded, so that the order in which the examples were summed leaves no trace.
-    used = {term: weight for term, weight in zip(terms, weights.round(6).tolist()) if weight}
+    used = {term: tuple(pair) for term, pair in zip(terms, weights.round(6).reshape(-1, 2).tolist()) if any(pair)}
     return ToxicityModel(tuple(used), tuple(used.values()), round(bias, 6))
 
 
@@ -154,9 +156,12 @@ def _matrix(words: PlainWords, term_ids: pa.Array) -> _Matrix:
     return _Matrix(len(words.sizes), row, term, np.log1p(frequency))
 
 
-def _frequencies(texts: pa.Array, terms: Sequence[str]) -> _Matrix:
+def _features(texts: pa.Array, terms: Sequence[str]) -> _Matrix:
+    """Two columns per term: its frequency, and its presence, which no amount of harmless text dilutes."""
     words = plain_words(texts)
-    return _matrix(words, pc.index_in(_terms_of(words.vocabulary), pa.array(terms, pa.string())))
+    n_rows, row, term, value = _matrix(words, pc.index_in(_terms_of(words.vocabulary), pa.array(terms, pa.string())))
+    values = np.column_stack([value, np.full(len(value), PRESENCE)])
+    return _Matrix(n_rows, row.repeat(2), (2 * term[:, None] + [0, 1]).ravel(), values.ravel())
 
 
 def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +200,7 @@ def _examples(terms: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterat
             names_group = pc.match_substring_regex(texts, _IDENTITY.pattern, ignore_case=True).to_pylist()
             pairs = (swap_identities(text.as_py() if named else None) for text, named in zip(texts, names_group))
             versions = texts, *map(pa.array, zip(*pairs))
-            matrices = (_frequencies(version, terms).to_arrow() for version in versions)
+            matrices = (_features(version, terms).to_arrow() for version in versions)
             yield pa.record_batch([batch["toxic"][part], *matrices], ["toxic", "whole", "original", "swapped"])
 
 

@@ -44,7 +44,7 @@ def test_whole_texts_are_scored_and_odd_rows_pass(spark, biased):
     model = fit_toxicity(docs.union(docs).union(documents(spark, [(None, "idiot"), (399, None)])), odd_labels)
     assert model == fit_toxicity(docs.repartition(3), labels)
 
-    texts = [None, "", "?!", prose(1, 50_000), f"{prose(1, 2000)} {'IDIOT, clown! ' * 40}"]
+    texts = [None, "", "?!", prose(1, 50_000), f"{prose(1, 50_000)} IDIOT, clown!"]
     kept = drop_toxic(documents(spark, texts).withColumn("score", F.lit("mine")), model)
     assert sorted(kept.select("doc_id", "score").collect()) == [(number, "mine") for number in range(4)]
 
