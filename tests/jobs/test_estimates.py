@@ -5,6 +5,7 @@ import math
 import statistics
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from plotworth.plans import estimates, surface
@@ -124,18 +125,31 @@ def test_estimates_against_medians(spark, data_dir, atlas, sql):
     assert_same(estimates.estimates_against_medians(spark, data_dir), expected, "level fid property_type", rel=1e-7)
 
 
-def test_history_ignores_later_sales(spark, data_dir, atlas):
+def surface_of(sales):
+    prices, survivors = defaultdict(list), defaultdict(list)
+    for sale in sales:
+        prices[sale["res"], sale["q"], sale["r"]].append(sale["price_m2"])
+    bounds = {cell: np.percentile(own, [5, 95]).round(6) for cell, own in prices.items()}
+    for sale in sales:
+        low, high = bounds.get((sale["ancestor_res"], sale["ancestor_q"], sale["ancestor_r"]), (1, 0))
+        if low <= sale["price_m2"] <= high:
+            cell = sale["res"], sale["q"], sale["r"]
+            survivors[cell, sale["property_type"]].append((math.log(sale["price_m2"]), sale["weight"]))
+    return {key: (math.exp(statistics.fmean(*zip(*own))), len(own)) for key, own in survivors.items()}
+
+
+def test_history_ignores_later_sales(spark, data_dir, sql, atlas):
     rows = keyed(estimates.area_price_history(spark, data_dir), "level", "fid", "property_type", "as_of")
-    assert {key[3] for key in rows} == {datetime.date(year, 1, 1) for year in range(2022, 2027)}
-    then = atlas.edition("sold_before_2025")
-    expected = [
-        key_of(area) | {"property_type": kind, "estimate": estimate}
-        for area in atlas.areas
-        for kind in ESTIMATES
-        if (estimate := area.estimate(then, kind))
-    ]
-    in_2025 = [row for row in rows.values() if row["as_of"].year == 2025]
-    assert_same(in_2025, expected, "level fid property_type", rel=1e-7)
+    sales, expected = sql("FROM sale_cells"), []
+    for as_of in (datetime.date(year, 1, 1) for year in range(2022, 2027)):
+        then = surface_of([sale for sale in sales if sale["transaction_date"] < as_of])
+        expected += [
+            key_of(area) | {"property_type": kind, "as_of": as_of, "estimate": estimate}
+            for area in atlas.areas
+            for kind in ESTIMATES
+            if (estimate := area.estimate(then, kind))
+        ]
+    assert_same(rows.values(), expected, "level fid property_type as_of", rel=1e-7)
     for (*series, day), row in rows.items():
         before = rows.get((*series, day.replace(year=day.year - 1)))
         assert row["year_ratio"] == (before and pytest.approx(row["estimate"] / before["estimate"]))
