@@ -1,17 +1,11 @@
-"""GeoPackage files, opened only on the executors, read in ranges of row ids and never changed.
-
-SQLite reads a mounted file in place. It cannot read from an object store, so there a task streams the
-file to a scratch copy on its own disk, which no other task needs and which goes when the task ends.
-"""
+"""GeoPackage files, opened only on the executors, read in ranges of row ids and never changed."""
 
 from __future__ import annotations
 
 import math
-import shutil
 import sqlite3
-import tempfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,10 +16,9 @@ from pyspark.sql.types import StructType
 
 from plotworth import files
 from plotworth.session import ship_package
+from plotworth.sources import remote_sqlite
 
 BYTES_PER_TASK = 64 << 20
-# Every task that reads a part of a file in an object store fetches all of it, so the parts are fewer.
-MAX_FETCHES = 8
 ROWS_PER_BATCH = 10_000
 # A geometry's header has 8 bytes and then an envelope, whose size bits 1 to 3 of the flags choose.
 HEADER_BYTES = 8
@@ -53,15 +46,14 @@ def decode_geometry(features: DataFrame, column: str = "geom") -> DataFrame:
 
 @contextmanager
 def _open(path: str, mounted: bool) -> Iterator[sqlite3.Connection]:
-    system, local = files.in_task(path)
-    with ExitStack() as held:
-        if not mounted:
-            scratch = held.enter_context(tempfile.NamedTemporaryFile(suffix=".gpkg"))
-            with system.open_input_stream(local, compression=None) as stream:
-                shutil.copyfileobj(stream, scratch, 8 << 20)
-            scratch.flush()
-            local = scratch.name
-        yield held.enter_context(closing(sqlite3.connect(f"file:{quote(local)}?mode=ro&immutable=1", uri=True)))
+    """SQLite reads a mounted file in place, and of any other only the byte ranges that it needs."""
+    system, inner = files.in_task(path)
+    if mounted:
+        with closing(sqlite3.connect(f"file:{quote(inner)}?mode=ro&immutable=1", uri=True)) as database:
+            yield database
+    else:
+        with system.open_input_file(inner) as file, remote_sqlite.connect(file) as database:
+            yield database
 
 
 def _quoted(name: str) -> str:
@@ -125,7 +117,6 @@ def scan_sqlite(
     ranges, arrow_schema = [], to_arrow_schema(StructType.fromDDL(schema))
     for file, (path, mounted) in zip(found, opened):
         n_parts = math.ceil(file.size / bytes_per_task) if table in tables[path] else 0
-        n_parts = n_parts if mounted else min(n_parts, MAX_FETCHES)
         ranges += [(path, mounted, part, n_parts, table, arrow_schema) for part in range(n_parts)]
     return _in_tasks(spark, _read_range, ranges, schema)
 

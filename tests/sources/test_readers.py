@@ -4,10 +4,12 @@ import json
 import sqlite3
 import struct
 from contextlib import closing
+from types import SimpleNamespace
 
 import pytest
 
 from plotworth.plans import buildings, imports
+from plotworth.sources import remote_sqlite
 from plotworth.sources.geopackage import scan_sqlite
 from plotworth.sources.tables import SCHEMAS, load
 from tests.support.rows import frame, keyed, rows_of
@@ -113,6 +115,25 @@ def test_row_ranges_of_several_files_lose_and_repeat_nothing(spark, tmp_path, mo
     assert sorted(row.id for row in things.collect()) == ids
 
 
+def test_a_range_of_rows_fetches_only_its_part_of_a_remote_file(tmp_path):
+    path, fetched = tmp_path / "large.gpkg", []
+    write_database(path, "things", "id INTEGER PRIMARY KEY, text TEXT", [(n, f"{n:900}") for n in range(40_000)])
+
+    def read_at(n_bytes, offset):
+        if len(fetched) == 10:
+            raise ConnectionResetError
+        fetched.append(n_bytes)
+        return path.read_bytes()[offset : offset + n_bytes]
+
+    file = SimpleNamespace(size=lambda: path.stat().st_size, read_at=read_at)
+    with pytest.raises(ConnectionResetError), remote_sqlite.connect(file) as database:
+        rows = database.execute("SELECT text FROM things WHERE rowid BETWEEN 20000 AND 21999").fetchall()
+        assert [int(text) for (text,) in rows] == list(range(20_000, 22_000)) and sum(fetched) < file.size() / 5
+        fetched += [0] * (10 - len(fetched))
+        database.execute("SELECT max(text) FROM things").fetchall()
+    assert len(rows) == 2000
+
+
 def test_buildings_keep_null_blank_and_zero_apart(spark, tmp_path):
     groups = [("a", "", 0.0, 0, None, " ", "Résidentiel"), ("b", None, None, None, None, None, None)]
     names = ", ".join(column.split()[0] for column in SCHEMAS["building_groups"].split(","))
