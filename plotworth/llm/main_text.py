@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotworth.llm.markup import INLINE, NO_LANDMARK, Token, read_page
+from plotworth.llm.markup import INLINE, NO_LANDMARK, Token, read_page, words_by_landmark
 from plotworth.llm.words import per_text
 from plotworth.session import ship_package
 
@@ -77,10 +77,7 @@ def best_subsequence(scores: Sequence[float]) -> tuple[float, slice]:
 
 def _main_landmark(tokens: Sequence[Token]) -> tuple[int, int]:
     """The wordiest of the surest landmarks."""
-    sizes = Counter()
-    for token in tokens:
-        if token.n_words and token.kind != "a":
-            sizes[token.landmark] += token.n_words
+    sizes = words_by_landmark(tokens)
     least = LANDMARK_SHARE * sizes.total()
     large = (landmark for landmark, size in sizes.items() if size >= least)
     return max(large, key=lambda landmark: (landmark[0], sizes[landmark]), default=(NO_LANDMARK, 0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -49,6 +50,7 @@ _MARKUP = re.compile(
         | [!?/] [^>]*+ >? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_LANDMARK_TAG = re.compile("<main|<article", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Classes such as has-sidebar or tag-social describe an element's content, not its own role.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
@@ -89,11 +91,24 @@ class _Element:
 def read_page(page: str | None) -> list[Token]:
     """The tokens of a page. A piece of furniture, such as a menu or an advert, shrinks to one tag without text.
 
-    Some pages wrap everything in a form or in a block named after their sidebar. If no text is left, main and
-    article elements therefore count also inside furniture.
+    Some pages wrap their content in a form, or never close their menu. So a main or article element counts also
+    inside furniture if the page has no other, and it has over twice as many words as all that is outside.
     """
     tokens = _tokens(page or "", False)
-    return tokens if any(token.n_words for token in tokens) else _tokens(page or "", True)
+    outside = words_by_landmark(tokens)
+    if any(rank != NO_LANDMARK for rank, _ in outside) or not _LANDMARK_TAG.search(page or ""):
+        return tokens
+    unwrapped = _tokens(page, True)
+    return unwrapped if max(words_by_landmark(unwrapped).values(), default=0) > 2 * outside.total() else tokens
+
+
+def words_by_landmark(tokens: Iterable[Token]) -> Counter:
+    """The number of words outside links, for each landmark that has any."""
+    sizes = Counter()
+    for token in tokens:
+        if token.n_words and token.kind != "a":
+            sizes[token.landmark] += token.n_words
+    return sizes
 
 
 def _tokens(page: str, unwrap: bool) -> list[Token]:
@@ -132,7 +147,8 @@ def _tokens(page: str, unwrap: bool) -> list[Token]:
 
 
 def _open(parent: _Element, name: str, attributes: str, position: int, unwrap: bool) -> _Element:
-    style, rank, is_furniture = _role(name, attributes)
+    # Within a code listing, classes such as "comment" only colour the text.
+    style, rank, is_furniture = _role(name, "" if parent.block == "pre" else attributes)
     return _Element(
         name,
         parent.block if parent.block == "a" or (name in INLINE and name != "a") else name,

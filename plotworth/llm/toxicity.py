@@ -6,7 +6,7 @@ to the loss (counterfactual logit pairing, Garg et al., 2019).
 
 The model is a sparse logistic regression on words and word beginnings. Spark draws a bounded sample of the
 labelled documents, picks the terms that go with toxicity and reduces the sample to their features; only that
-small matrix is fitted on the driver. Scoring is one scan of whole texts.
+small matrix is collected and fitted. Scoring is one scan of whole texts.
 """
 
 from __future__ import annotations

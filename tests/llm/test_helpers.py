@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from plotworth.llm.blocks import Blocks, count_table, join_counts
 from plotworth.llm.components import connected_components
-from plotworth.llm.words import distinct_hashes, hash_strings, plain_words, slices, split_words
+from plotworth.llm.words import distinct_hashes, hash_strings, per_text, plain_words, slices, split_words
 from tests.llm.support import documents, gibberish, smallest_reachable
 from tests.support.rows import frame
 
@@ -26,7 +26,7 @@ def hashes_of(words):
     return hash_strings(pa.array(words, pa.string())).tolist()
 
 
-def per_text(words, values):
+def by_text(words, values):
     return [values[start:end] for start, end in zip(words.offsets, words.offsets[1:])]
 
 
@@ -35,7 +35,7 @@ def per_text(words, values):
 def test_words_are_split_at_ascii_white_space_only(texts):
     sliced = pa.array(["before", *texts, "after"], pa.string())[1:-1]
     words = split_words(sliced)
-    assert per_text(words, words.hashes.tolist()) == list(map(hashes_of, by_pattern(texts)))
+    assert by_text(words, words.hashes.tolist()) == list(map(hashes_of, by_pattern(texts)))
     assert words.containing(b"a.").tolist() == [bool({*word} & {*"a."}) for each in by_pattern(texts) for word in each]
     assert [text for part in slices(sliced, 8) for text in sliced[part].to_pylist()] == texts
 
@@ -63,7 +63,7 @@ def test_distinct_hashes_also_tells_close_values_apart(values):
 def test_plain_words_lose_case_and_punctuation():
     texts = pa.array(["skipped", "«ÉTÉ»,well-known — 42!", None, "..."])[1:]
     words = plain_words(texts)
-    assert per_text(words, words.vocabulary.take(words.ids).to_pylist()) == [["été", "well", "known", "42"], [], []]
+    assert by_text(words, words.vocabulary.take(words.ids).to_pylist()) == [["été", "well", "known", "42"], [], []]
 
 
 def test_blocks_get_the_counts_of_the_whole_corpus_from_one_shuffle_of_their_keys(spark):
@@ -100,3 +100,11 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     expected = {(node, root) for node, root in enumerate(smallest_reachable(900, partners.__getitem__)) if node != root}
     found = connected_components(frame(spark, "node bigint, root bigint", [*links, (None, 1)])).collect()
     assert sorted(found) == sorted(expected)
+
+
+def test_batches_of_only_empty_texts_or_broken_bytes_are_read(spark):
+    # The second text is deliberately not UTF-8.
+    for text, n_words in ("''", 0), ("string(x'6f6bff20c3206f6b')", 2):
+        docs = spark.range(2).selectExpr(f"{text} AS text")
+        sizes = per_text(lambda texts: pa.array(plain_words(texts).sizes), "bigint", "text")
+        assert docs.select(sizes).collect() == [(n_words,)] * 2

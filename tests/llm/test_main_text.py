@@ -33,6 +33,8 @@ CASES = {
     ),
     f"<article><p hidden>{NOISE}</p><svg/><p>{TWO}</p><style>p {{}}</style><script>never closed": TWO,
     f"<div><div><p>{ONE}<p>{NOISE}</div></div><div>{LINKS}<article><p>A teaser</article></div>": f"{ONE} {NOISE}",
+    f"<div>Site name</div><nav>{LINKS}<article><p>{TWO}</article>": TWO,
+    f"<article><p>{TWO}<pre>x = 1 <span class=comment># why</span></pre></article>": f"{TWO} x = 1 # why",
     "just text": "just text",
     f"<nav>{LINKS}</nav>": "",
     "": "",

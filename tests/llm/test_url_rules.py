@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from plotworth.__main__ import main
 from plotworth.llm import queries
 from plotworth.llm.sql import URL_VERDICTS_SQL
 from plotworth.llm.url_rules import filter_urls
@@ -64,3 +65,8 @@ def test_incomplete_rules_empty_tables_and_clashing_columns(spark):
 
 def test_the_query_returns_what_its_sql_says(spark, data_dir, text_sql):
     assert_same(queries.url_verdicts(spark, data_dir), text_sql(URL_VERDICTS_SQL), "page_id")
+
+
+def test_a_query_runs_from_the_command_line(spark, data_dir, text_sql, tmp_path):
+    main(["url_verdicts", data_dir, "--save", f"{tmp_path}/verdicts"], [queries])
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == len(text_sql("SELECT page_id FROM pages"))
