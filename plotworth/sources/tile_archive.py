@@ -1,7 +1,7 @@
 """A whole tile set as one PMTiles archive (version 3), which a web map reads by byte ranges without a tile server.
 
 Spark orders the tiles, sums their sizes into offsets and builds the leaf directories. Every piece then has its
-place in the file, and the executors write it there. The driver only handles the header and the root directory.
+place in the file, and the executors write it there. Only the header and the root directory are made centrally.
 """
 
 from __future__ import annotations
