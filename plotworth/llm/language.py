@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotworth.llm.words import expand, per_text, running_total, text_bytes
-from plotworth.staging import lookup
+from plotworth.staging import checkpointed, lookup
 
 UNDETERMINED = "und"
 # Texts are parsed in stretches of this many bytes side by side, so a phrase also ends where its stretch does.
@@ -41,10 +41,13 @@ def fit_references(
     """
     labelled = docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
     labelled = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    by_draw = Window.partitionBy("lang").orderBy("draw")
-    draws = labelled.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(by_draw))
-    draws = lookup(draws.where(F.col("rank") <= max_documents))
-    n_languages = draws.where("rank = 1").count()
+    draws = checkpointed(labelled.select("lang", "draw").distinct())
+    sizes = lookup(draws.groupBy("lang").count())
+    # Only the smallest draws can be chosen, so no language sends more than a few times its sample to one task.
+    small = draws.join(sizes, "lang").where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * max_documents + 50)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    draws = lookup(small.select("lang", "draw", rank.alias("rank")).where(F.col("rank") <= max_documents))
+    n_languages = sizes.count()
     budget = min(bytes_per_language, total_bytes // max(n_languages, 1))
     if budget < 4 * EXCERPT_CHARS + 1:
         raise ValueError(f"{n_languages} languages leave only {budget} bytes of reference text for each")
