@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plotworth import files
 from plotworth.functions.prices import RUN_DATE
 from plotworth.operators.areas import ADMIN_LAYERS, AREA_KEY
-from plotworth.operators.cities import COUNTRY_CODE
+from plotworth.operators.cities import COUNTRY_CODE, first_feature
 from plotworth.plans.build import Build
 from plotworth.plans.imports import POSTCODE_LAYER, clean_sales_from_files
 from plotworth.plans.steps import PRICED_AREA_COLUMNS, Inputs, output_folder
@@ -46,8 +46,11 @@ class Delivery(Inputs):
             return scan_gazetteer(self.spark, self.path(name), COUNTRY_CODE, PLACES_BRANCH)
         return super().table(name)
 
-    def admin_features(self, *layers: str) -> DataFrame:
-        return scan_geojson(self.spark, f"{self.path('admin_outlines')}/{{{','.join(layers)}}}.geojson")
+    def admin_features(self) -> DataFrame:
+        return scan_geojson(self.spark, f"{self.path('admin_outlines')}/{{{','.join(ADMIN_LAYERS)}}}.geojson")
+
+    def mainland(self) -> DataFrame:
+        return first_feature(scan_geojson(self.spark, f"{self.path('admin_outlines')}/country.geojson"))
 
     def require(self, names: Collection[str]) -> None:
         contents = {

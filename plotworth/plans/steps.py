@@ -48,9 +48,13 @@ class Inputs:
         """Fail early and clearly if one of these inputs is missing or incomplete."""
         require_inputs(self.spark, self.folder, names)
 
-    def admin_features(self, *layers: str) -> DataFrame:
-        """The decoded features of some administrative layers."""
-        return parse_features(self.table("admin_outlines").where(F.col("layer").isin(*layers)))
+    def admin_features(self) -> DataFrame:
+        """The decoded features of the administrative layers."""
+        return parse_features(self.table("admin_outlines"))
+
+    def mainland(self) -> DataFrame:
+        """The country's first feature, decoded."""
+        return parse_features(cities.first_feature(self.table("admin_outlines").where(F.col("layer") == "country")))
 
     def sales(self, *keep: str) -> DataFrame:
         """The clean sales, with `record_id` and the raw columns in `keep`."""
@@ -99,7 +103,7 @@ class Inputs:
 
     def _decoded_areas(self) -> tuple[DataFrame, DataFrame]:
         """Compute the administrative areas and the postcodes, whose outlines several steps need."""
-        admin = areas.admin_areas(self.admin_features(*areas.ADMIN_LAYERS))
+        admin = areas.admin_areas(self.admin_features())
         both = checkpointed(admin.union(areas.postcode_areas(decode_geometry(self.table("postcode_areas")))))
         return both.where("level != 'postcode'"), both.where("level = 'postcode'")
 
@@ -133,8 +137,7 @@ class Inputs:
 
     def inland_places(self, classes: Sequence[str] = ("city",)) -> DataFrame:
         """The gazetteer's localities of these classes on the country's mainland."""
-        mainland = cities.first_feature(self.admin_features("country"))
-        return cities.inland_places(self.table("places"), mainland, classes)
+        return cities.inland_places(self.table("places"), self.mainland(), classes)
 
     def cities(self) -> DataFrame:
         """Compute the ten largest cities."""
