@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plotworth.llm.words import ascending_order, run_offsets, slices, sum_between
+from plotworth.llm.words import ascending_order, run_offsets, running_total, slices, sum_between
 from plotworth.session import ship_package
 from plotworth.staging import checkpointed, observed
 
@@ -29,10 +29,13 @@ SHARD_BYTES = 6 << 20
 # The top bits of a hash choose its shard; this many low bytes tell it from the others there.
 # Two keys of a shard are taken for one about once in 250 million keys.
 KEY_BYTES = 6
+# Nearly all counts are small and travel as one byte. This value stands for one that is listed apart.
+_LARGE = 255
 
-_EXPLODED = "shard int, block bigint, keys binary, counts array<int>"
-_COUNT_TABLE = "shard int, keys binary, counts array<bigint>"
-_JOINED = "block bigint, shard int, counts array<bigint>"
+_COUNTS = "counts binary, large_counts array<bigint>"
+_EXPLODED = f"shard int, block bigint, keys binary, {_COUNTS}"
+_COUNT_TABLE = f"shard int, keys binary, {_COUNTS}"
+_JOINED = f"block bigint, shard int, {_COUNTS}"
 
 # From the rows of a block to its distinct 64-bit keys in ascending order, and its own count of each.
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -109,7 +112,7 @@ def _explode(keys_of: KeysOf, n_shards: int, batches: Iterator[pa.RecordBatch])
                     "shard": shard[offsets[:-1]],
                     "block": pa.repeat(block, len(offsets) - 1),
                     "keys": _write_keys(offsets, keys),
-                    "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+                    **_write_counts(offsets, counts),
                 }
             )
 
@@ -124,7 +127,7 @@ def _add_up(shard: pa.Table) -> pa.Table:
         {
             "shard": shard["shard"][:1],
             "keys": _write_keys(offsets, keys[order[runs[:-1][shared]]]),
-            "counts": pa.ListArray.from_arrays(offsets, sum_between(_read_counts(shard)[order], runs)[shared]),
+            **_write_counts(offsets, sum_between(_read_counts(shard)[order], runs)[shared]),
         }
     )
 
@@ -132,9 +135,8 @@ def _add_up(shard: pa.Table) -> pa.Table:
 def _look_up(shard: pa.Table, table: pa.Table) -> pa.Table:
     found = pc.index_in(_read_keys(shard), pa.array(_read_keys(table)))
     counts = pc.coalesce(pc.take(_read_counts(table), found), pa.array(_read_counts(shard)))
-    offsets = shard["counts"].combine_chunks().offsets.to_numpy()
-    counts = pa.ListArray.from_arrays(offsets - offsets[0], counts)
-    return pa.table({"block": shard["block"], "shard": shard["shard"], "counts": counts})
+    offsets = running_total(pc.binary_length(shard["counts"]).to_numpy()).astype(np.int32)
+    return pa.table({"block": shard["block"], "shard": shard["shard"], **_write_counts(offsets, counts.to_numpy())})
 
 
 def _with_counts(finish: Callable, n_kinds: int, block: pa.Scalar, rows: pa.RecordBatch, notes: pa.Table) -> pa.Table:
@@ -142,10 +144,13 @@ def _with_counts(finish: Callable, n_kinds: int, block: pa.Scalar, rows: pa.Reco
     return finish(block, rows, *map(_read_counts, by_kind))
 
 
+def _cut(offsets: np.ndarray, content: bytes) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
 def _write_keys(offsets: np.ndarray, keys: np.ndarray) -> pa.Array:
     low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
-    buffers = [None, pa.py_buffer(offsets * KEY_BYTES), pa.py_buffer(low_bytes)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return _cut(offsets * KEY_BYTES, low_bytes)
 
 
 def _read_keys(rows: pa.Table) -> np.ndarray:
@@ -155,5 +160,15 @@ def _read_keys(rows: pa.Table) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
+def _write_counts(offsets: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "counts": _cut(offsets, np.minimum(counts, _LARGE).astype(np.uint8).tobytes()),
+        "large_counts": pa.ListArray.from_arrays(np.searchsorted(large, offsets).astype(np.int32), counts[large]),
+    }
+
+
 def _read_counts(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["counts"]).to_numpy().astype(np.int64, copy=False)
+    counts = np.frombuffer(b"".join(rows["counts"].to_numpy()), np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = pc.list_flatten(rows["large_counts"]).to_numpy()
+    return counts
