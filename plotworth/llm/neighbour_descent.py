@@ -4,9 +4,9 @@ Equal vectors are merged first. Every vector then keeps a short list of its near
 round, the vectors around each one are compared with each other, since a neighbour's neighbour is likely a
 neighbour; fresh random projections propose more, so that the descent starts well and does not get stuck.
 
-A list that holds only links is saturated, and is enlarged. If it still is at its largest, the vector lies in a
-dense group, whose links are counted exactly in tiles instead of being listed. Recall is audited against brute
-force for a bounded sample of vectors, and rounds go on until it is met and hardly any new links turn up.
+A list that holds only links is saturated, and grows to take more. If it is full at its largest, the vector lies
+in a dense group, whose links are counted exactly in tiles instead of being listed. Recall is audited against
+brute force for a bounded sample of vectors, and rounds go on until it is met and hardly any new links turn up.
 """
 
 from __future__ import annotations
@@ -114,15 +114,15 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
 
 def _descend(vectors: DataFrame, truth: DataFrame, threshold: float, descent: Descent) -> DataFrame:
     """(node, partners, saturated) for the vectors that have links in their final lists."""
-    lists, n_links = None, 0
+    lists, n_links, capacity = None, 0, descent.max_list_size
     for step in range(descent.max_rounds):
-        capacity = min(descent.list_size << 2 * step, descent.max_list_size)
         project = partial(_project, descent.n_projections, (descent.seed, step))
         projected = vectors.select("space", "node", "vector").mapInArrow(project, _projected_schema(vectors))
-        proposals = _compare_within_groups(projected, threshold, descent.list_size, capacity)
-        if lists is not None:
+        if lists is None:
+            proposals = _compare_within_groups(projected, threshold, descent.list_size, capacity)
+        else:
             around = _neighbourhoods(lists).join(shuffled(vectors.select("node", "vector")), "node")
-            proposals = proposals.union(_compare_within_groups(around, threshold, 2, capacity)).union(lists)
+            proposals = _compare_within_groups(projected.unionByName(around), threshold, 2, capacity).union(lists)
 
         ranked = proposals.groupBy("node", "neighbour").agg(F.max("rank").alias("rank"))
         best_first = Window.partitionBy("node").orderBy(F.desc("rank"), "neighbour")
