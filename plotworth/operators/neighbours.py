@@ -13,7 +13,7 @@ from plotworth.functions import hexgrid
 from plotworth.functions.parsing import whole_euros
 from plotworth.functions.prices import geometric_mean
 from plotworth.session import ship_package
-from plotworth.staging import checkpointed, lookup, observed, shuffled
+from plotworth.staging import checkpointed, lookup, observed, shuffled, staged
 
 FILL_RES, FILL_STEPS = 7, 5
 ZONE_RES = 8
@@ -89,7 +89,7 @@ def label_zones(cells: DataFrame, block_cells: int = FIRST_BLOCK_CELLS) -> DataF
     while True:
         here, there = _block("q", "r", block_cells), _block("q + dq", "r + dr", block_cells)
         links = links.withColumns({"block": here, "is_local": here == there})
-        links, seen = observed(links, crossing=F.count_if(~F.col("is_local")))
+        links, seen = observed(links, staged, crossing=F.count_if(~F.col("is_local")))
         local = links.where("is_local").select("property_type", "block", "a", "b")
         returns = "property_type string, label bigint, merged bigint"
         merges = lookup(local.groupBy("property_type", "block").applyInArrow(_merge_linked, returns))

@@ -11,7 +11,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -69,15 +69,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `df` and take aggregates over it in the same pass."""
+def observed(
+    df: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep `df`, by default as a checkpoint, and take aggregates over it in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return checkpointed(df.observe(observation, *named)), observation.get
+    return keep(df.observe(observation, *named)), observation.get
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: for fact-sized data whose readers need few columns."""
+    """Like `checkpointed`, but as Parquet: for fact-sized data whose readers need few columns, and for loops.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a loop that joins a
+    result with itself, the digits of that number multiply each time, until planning takes hours. Files are measured.
+    """
     spark = df.sparkSession
     path = new_folder(spark, "staged")
     df.write.parquet(path)
