@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotworth.staging import lookup, observed
+from plotworth.staging import lookup, observed, staged
 
 TILE_SUMMARY = "node bigint, root bigint, n_links bigint"
 
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         steps = steps.withColumn("moved", ~to_parent | F.col("above").isNotNull())
         start = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         links = _downward(steps, start, F.coalesce("above", "root"), "moved")
-        links, seen = observed(links.distinct(), n_moved=F.count_if("moved"))
+        links, seen = observed(links.distinct(), staged, n_moved=F.count_if("moved"))
         links = links.drop("moved")
     return links
 

@@ -102,6 +102,11 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_a_chain_of_fifty_thousand_links_is_one_component(spark):
+    found = connected_components(spark.range(50_000).selectExpr("id + 1 AS node", "id AS root"))
+    assert found.groupBy("root").count().collect() == [(0, 50_000)]
+
+
 def test_batches_of_only_empty_texts_or_broken_bytes_are_read(spark):
     # The second text is deliberately not UTF-8.
     for text, n_words in ("''", 0), ("string(x'6f6bff20c3206f6b')", 2):
