@@ -10,10 +10,14 @@ overlaps. At threshold t a row of size n needs an overlap of ceil(t n), which ru
 Rows that lead with the same columns are gathered into blocks of bounded size. Only the tiles of the
 product that rules 2 and 3 leave open are computed, each in one task and with just the rows concerned.
 A tile returns one row per row, so the pairs within a large group of near copies are counted, not listed.
+
+Where only the groups are wanted, not even those pairs are counted. The blocks of a large group are first multiplied
+along a tree, each with its parent. Rows that this connects form a crowd, and the tiles within a crowd are closed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -41,8 +45,12 @@ from plotworth.staging import checkpointed, lookup, observed, shuffled
 BLOCK_ROWS = 512
 BLOCK_ENTRIES = 1 << 19
 STEP_COLUMNS = 4096
+# The children of a block in the tree that connects a large group.
+FAN_OUT = 16
 
 _ROWS = "doc_id bigint, size bigint, digest binary, columns array<bigint>, n_leading int"
+# A crowd is named after its first row; this stands for none.
+_NO_CROWD = -1
 
 
 def jaccard_join(
@@ -58,6 +66,39 @@ def jaccard_join(
     Linked rows that share a doc_id share a component. A row without doc_id is not linked, and is kept.
     Other columns are ignored.
     """
+    return _join(docs, shingle_words, threshold, block_rows, _Product.all_links)
+
+
+def jaccard_groups(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The result of `jaccard_join`, with `linked` (n_links is above 0) in place of the counts.
+
+    The components are just as exact, but near copies that all resemble each other cost only linear work.
+    """
+    joined = _join(docs, shingle_words, threshold, block_rows, _Product.spanning_links)
+    return joined.withColumn("linked", F.col("n_links") > 0).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep one row of each component of `jaccard_groups`, with all its columns: one with the smallest doc_id.
+
+    Rows that share a doc_id count as one document: if one of them is a near duplicate of another document they
+    all go, and if they are copies of each other one stays. Rows without links, text or doc_id stay as they are.
+    """
+    linked = jaccard_groups(docs, shingle_words, threshold).where("linked")
+    verdicts = linked.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
+    verdicts, seen = observed(verdicts.where("NOT kept OR n_rows > 1"), n_repeated=F.count_if("kept"))
+    untouched = docs.join(lookup(verdicts.select("doc_id")), "doc_id", "left_anti")
+    if seen["n_repeated"]:
+        repeated = docs.join(lookup(verdicts.where("kept").select("doc_id")), "doc_id", "left_semi")
+        untouched = untouched.union(repeated.dropDuplicates(["doc_id"]))
+    return untouched.to(docs.schema)
+
+
+def _join(
+    docs: DataFrame, shingle_words: int, threshold: float, block_rows: int, links_of: Callable[[_Product], DataFrame]
+) -> DataFrame:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and a shingle needs at least one word")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -66,8 +107,7 @@ def jaccard_join(
     rows = checkpointed(blocks.with_counts([holders], partial(_matrix_rows, shingle_words, least), _ROWS))
 
     matrix = _distinct_rows(rows.where("n_leading > 0"))
-    tiles = _open_tiles(matrix, least, block_rows).join(shuffled(matrix), "row").groupBy("tile")
-    found = checkpointed(tiles.applyInArrow(lambda tile: _multiply(least, tile), f"{TILE_SUMMARY}, digest binary"))
+    found = links_of(_Product(matrix, least, block_rows)).drop("row")
 
     among_copies = matrix.select("digest", "node", (F.col("copies") - 1).alias("n_links"))
     sets = among_copies.unionByName(found.drop("root")).groupBy("digest", "node").agg(F.sum("n_links").alias("n_links"))
@@ -82,22 +122,6 @@ def jaccard_join(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each component of `jaccard_join`, with all its columns: one with the smallest doc_id.
-
-    Rows that share a doc_id count as one document: if one of them is a near duplicate of another document they
-    all go, and if they are copies of each other one stays. Rows without links, text or doc_id stay as they are.
-    """
-    linked = jaccard_join(docs, shingle_words, threshold).where("n_links > 0")
-    verdicts = linked.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
-    verdicts, seen = observed(verdicts.where("NOT kept OR n_rows > 1"), n_repeated=F.count_if("kept"))
-    untouched = docs.join(lookup(verdicts.select("doc_id")), "doc_id", "left_anti")
-    if seen["n_repeated"]:
-        repeated = docs.join(lookup(verdicts.where("kept").select("doc_id")), "doc_id", "left_semi")
-        untouched = untouched.union(repeated.dropDuplicates(["doc_id"]))
-    return untouched.to(docs.schema)
-
-
 def _incidence(shingle_words: int, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of a block, and the row and column index of each entry of its matrix."""
     words = split_words(pc.ascii_lower(docs["text"]))
@@ -150,33 +174,87 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
     return checkpointed(sets.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _open_tiles(matrix: DataFrame, least: Fraction, block_rows: int) -> DataFrame:
-    """(row, tile, on_left, on_right) for every tile in which a row may have a partner."""
-    leading = matrix.select("row", "size", F.explode(F.slice("columns", 1, F.col("n_leading"))).alias("column"))
-    anchors = leading.groupBy("column").agg(F.min("row").alias("anchor"), F.count("*").alias("n_rows"))
-    leading = checkpointed(leading.join(lookup(anchors.where("n_rows > 1").drop("n_rows")), "column"))
-    leading = checkpointed(leading.drop("anchor").join(shuffled(_row_blocks(leading, block_rows)), "row"))
-
-    spans = leading.groupBy("column", F.col("block").alias("other"))
-    spans = spans.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    p, q = least.as_integer_ratio()
-    sizes_fit = f"size * {q} >= smallest * {p} AND largest * {q} >= size * {p}"
-    facing = leading.join(lookup(spans), "column").where(sizes_fit)
+class _Product:
+    """The product of a matrix of `_distinct_rows` with its transpose. Links come as one summary per tile and row."""
+
+    def __init__(self, matrix: DataFrame, least: Fraction, block_rows: int):
+        self.matrix, self.least, self.block_rows = matrix, least, block_rows
+        leading = matrix.select("row", "size", F.explode(F.slice("columns", 1, F.col("n_leading"))).alias("column"))
+        anchors = leading.groupBy("column").agg(F.min("row").alias("anchor"), F.count("*").alias("n_rows"))
+        self.leading = checkpointed(leading.join(lookup(anchors.where("n_rows > 1").drop("n_rows")), "column"))
+        # Rows gather around the first row that they share a leading column with.
+        rows = self.leading.groupBy("row", "size").agg(F.min("anchor").alias("anchor"))
+        self.rows = checkpointed(rows).withColumn("crowd", F.lit(_NO_CROWD).cast("bigint"))
+
+    def all_links(self) -> DataFrame:
+        """Every link, once."""
+        return self._links_in(self._open_tiles(self._blocks(self.rows)))
+
+    def spanning_links(self) -> DataFrame:
+        """Enough of the links to connect all rows that links connect; some come twice."""
+        crowded, seen = observed(self._blocks(self.rows).where("n_parts > 1"), n_rows=F.count("*"))
+        if not seen["n_rows"]:
+            return self.all_links()
+        # One group may gather around several anchors; their trees meet in their first blocks.
+        found = self._links_in(_tree_tiles(crowded).union(self._open_tiles(crowded.where("block.part = 0"))))
+        members = found.where("n_links > 0").groupBy("row", "digest", "node").agg(F.sum("n_links").alias("n_links"))
+        members = members.join(lookup(connected_components(found)), "node", "left")
+        members = checkpointed(members.withColumn("root", F.coalesce("root", "node")))
+        blocks = self._blocks(self._in_crowds(members))
+        return members.unionByName(self._links_in(self._open_tiles(blocks, close_crowds=True)))
+
+    def _in_crowds(self, members: DataFrame) -> DataFrame:
+        """The rows, gathered anew: `members` (row, root) of one root are a `crowd` if they fill more than a block."""
+        crowds = members.groupBy("root").agg(F.min("row").alias("crowd"), F.count("*").alias("n_rows"))
+        members = members.join(lookup(crowds.where(F.col("n_rows") > self.block_rows)), "root")
+        rows = self.rows.drop("crowd").join(shuffled(members.select("row", "crowd")), "row", "left")
+        return checkpointed(rows.withColumn("anchor", F.coalesce("crowd", "anchor")).fillna({"crowd": _NO_CROWD}))
+
+    def _blocks(self, rows: DataFrame) -> DataFrame:
+        """(row, block, n_parts): the rows around an anchor, in enough parts; n_parts is null where one will do."""
+        gathering = ["crowd", "anchor"]
+        n_parts = F.ceil(F.greatest(F.count("*") / self.block_rows, F.sum("size") / BLOCK_ENTRIES))
+        divided = lookup(rows.groupBy(gathering).agg(n_parts.alias("n_parts")).where("n_parts > 1"))
+        block = F.struct(*gathering, F.zeroifnull(F.pmod(F.xxhash64("row"), F.col("n_parts"))).alias("part"))
+        return rows.join(divided, gathering, "left").select("row", block.alias("block"), "n_parts")
+
+    def _open_tiles(self, blocks: DataFrame, close_crowds: bool = False) -> DataFrame:
+        """The `_tiles` in which a row may have a partner; with `close_crowds`, one outside its own crowd."""
+        leading = self.leading.drop("anchor").join(shuffled(blocks.select("row", "block")), "row")
+        leading, keys = checkpointed(leading).withColumn("crowd", F.col("block.crowd")), ["column"]
+        spans = leading.groupBy("column", F.col("block").alias("other"))
+        spans = spans.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+        if close_crowds:
+            # Decided per crowd, before the join, so that a row never even meets the blocks of its own.
+            keys = ["column", "crowd"]
+            spans = spans.join(lookup(leading.select(keys).distinct()), "column")
+            spans = spans.where((F.col("crowd") == _NO_CROWD) | (F.col("crowd") != F.col("other.crowd")))
+        p, q = self.least.as_integer_ratio()
+        sizes_fit = f"size * {q} >= smallest * {p} AND largest * {q} >= size * {p}"
+        return _tiles(leading.join(lookup(spans), keys).where(sizes_fit)).distinct()
+
+    def _links_in(self, tiles: DataFrame) -> DataFrame:
+        least, returns = self.least, f"{TILE_SUMMARY}, row bigint, digest binary"
+        filled = tiles.join(shuffled(self.matrix), "row").groupBy("tile")
+        return checkpointed(filled.applyInArrow(lambda tile: _multiply(least, tile), returns))
+
+
+def _tiles(facing: DataFrame) -> DataFrame:
+    """(row, tile, on_left, on_right) for each row of a `block` that faces an `other` one."""
     return facing.selectExpr(
         "row",
         "struct(least(block, other) AS left, greatest(block, other) AS right) AS tile",
         "block <= other AS on_left",
         "block >= other AS on_right",
-    ).distinct()
+    )
 
 
-def _row_blocks(leading: DataFrame, block_rows: int) -> DataFrame:
-    """(row, block): rows gather around the first row that they share a leading column with, in enough parts."""
-    rows = checkpointed(leading.groupBy("row", "size").agg(F.min("anchor").alias("anchor")))
-    n_parts = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_ENTRIES))
-    crowded = lookup(rows.groupBy("anchor").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
-    part = F.zeroifnull(F.pmod(F.xxhash64("row"), F.col("n_parts")))
-    return rows.join(crowded, "anchor", "left").select("row", F.struct("anchor", part.alias("part")).alias("block"))
+def _tree_tiles(blocks: DataFrame) -> DataFrame:
+    """The `_tiles` between each part of an anchor's rows and its parent: about two for each row, on average."""
+    part = F.col("block.part")
+    kin = F.array_append(F.sequence(part * FAN_OUT + 1, (part + 1) * FAN_OUT), F.floor((part - 1) / FAN_OUT))
+    facing = blocks.withColumn("kin", F.explode(kin)).where("kin BETWEEN 0 AND n_parts - 1")
+    return _tiles(facing.withColumn("other", F.col("block").withField("part", F.col("kin"))))
 
 
 def _multiply(least: Fraction, tile: pa.Table) -> pa.Table:
@@ -187,7 +265,7 @@ def _multiply(least: Fraction, tile: pa.Table) -> pa.Table:
     linked = overlap * least.denominator >= union * least.numerator
     sides = np.flatnonzero(on_left), np.flatnonzero(on_right)
     summary = summarise_tile(tile["node"].to_numpy(), tile["copies"].to_numpy(), *sides, linked)
-    return summary.append_column("digest", tile["digest"])
+    return summary.append_column("row", tile["row"]).append_column("digest", tile["digest"])
 
 
 def _overlaps(row: np.ndarray, shingles: pa.Array, on_left: np.ndarray, on_right: np.ndarray) -> np.ndarray:

@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plotworth.llm import queries
-from plotworth.llm.jaccard import drop_near_duplicates, jaccard_join
+from plotworth.llm import jaccard, queries
+from plotworth.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_join
 from plotworth.llm.sql import SIMILAR_DOCUMENTS_SQL
 from tests.llm.support import SPREAD_OUT, documents, gibberish, prose, smallest_reachable
 from tests.support.rows import assert_same
@@ -52,6 +52,31 @@ def test_every_link_is_found_and_counted_once(spark, configure, width, percent,
     assert_same(found, by_all_pairs(texts, width, percent), "doc_id")
 
 
+def test_groups_without_counts_are_those_of_all_pairs(spark, configure):
+    configure(SPREAD_OUT)
+    texts = crowded_corpus()
+    expected = by_all_pairs(texts, 5, 80)
+    for row in expected:
+        row["linked"] = row.pop("n_links") > 0
+    assert_same(jaccard_groups(documents(spark, texts), block_rows=8), expected, "doc_id")
+
+
+def test_a_crowd_of_different_near_copies_puts_each_row_in_a_few_tiles(spark, monkeypatch):
+    tile_rows, links_in = [], jaccard._Product._links_in
+
+    def counting(product, tiles):
+        links = links_in(product, tiles)
+        tile_rows.append(links.count())
+        return links
+
+    monkeypatch.setattr(jaccard._Product, "_links_in", counting)
+    # Every first and last word is shared with other texts, so no two of them are merged beforehand.
+    text = f"concat_ws(' ', id % 60, '{prose(1, 60)}', id div 60) AS text"
+    found = jaccard_groups(spark.range(3600).selectExpr("id AS doc_id", text), block_rows=16)
+    assert found.groupBy("component_id", "linked").count().collect() == [(0, True, 3600)]
+    assert sum(tile_rows) < 3 * 3600
+
+
 def test_pages_that_differ_only_in_a_stamp_of_their_own_are_never_compared_in_pairs(spark):
     stamped = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{prose(1, 40)} ', id) AS text")
     found = jaccard_join(stamped, block_rows=2).groupBy("component_id", "n_links").count()
