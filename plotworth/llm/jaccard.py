@@ -47,6 +47,8 @@ BLOCK_ENTRIES = 1 << 19
 STEP_COLUMNS = 4096
 # The children of a block in the tree that connects a large group.
 FAN_OUT = 16
+# Up to this many blocks around one anchor, multiplying them all costs less than a second pass. Results are the same.
+DIRECT_PARTS = 16
 
 _ROWS = "doc_id bigint, size bigint, digest binary, columns array<bigint>, n_leading int"
 # A crowd is named after its first row; this stands for none.
@@ -192,9 +194,10 @@ class _Product:
 
     def spanning_links(self) -> DataFrame:
         """Enough of the links to connect all rows that links connect; some come twice."""
-        crowded, seen = observed(self._blocks(self.rows).where("n_parts > 1"), n_rows=F.count("*"))
-        if not seen["n_rows"]:
-            return self.all_links()
+        blocks, seen = observed(self._blocks(self.rows), n_parts=F.max("n_parts"))
+        if (seen["n_parts"] or 1) <= DIRECT_PARTS:
+            return self._links_in(self._open_tiles(blocks))
+        crowded = blocks.where("n_parts > 1")
         # One group may gather around several anchors; their trees meet in their first blocks.
         found = self._links_in(_tree_tiles(crowded).union(self._open_tiles(crowded.where("block.part = 0"))))
         members = found.where("n_links > 0").groupBy("row", "digest", "node").agg(F.sum("n_links").alias("n_links"))

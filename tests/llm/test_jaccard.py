@@ -52,8 +52,9 @@ def test_every_link_is_found_and_counted_once(spark, configure, width, percent,
     assert_same(found, by_all_pairs(texts, width, percent), "doc_id")
 
 
-def test_groups_without_counts_are_those_of_all_pairs(spark, configure):
+def test_groups_without_counts_are_those_of_all_pairs(spark, configure, monkeypatch):
     configure(SPREAD_OUT)
+    monkeypatch.setattr(jaccard, "DIRECT_PARTS", 1)
     texts = crowded_corpus()
     expected = by_all_pairs(texts, 5, 80)
     for row in expected:
