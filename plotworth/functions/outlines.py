@@ -29,6 +29,7 @@ _BOX = "xmin double, ymin double, xmax double, ymax double"
 _POINT = "x double, y double"
 _EDGE = "x0 double, y0 double, x1 double, y1 double"
 _PART = "n_holes int, is_valid boolean, area_m2 double"
+_PIECE = "column bigint, line bigint, area double"
 
 
 def _edge_fields(a: np.ndarray, b: np.ndarray, forward: np.ndarray) -> dict[str, np.ndarray]:
@@ -194,8 +195,17 @@ def square_pieces(geom: Column | str, size: Column) -> Column:
         items = structs(column=column, line=line, area=valid["area"], geom=valid["geom"])
         return nest(row, items, len(wkb))
 
-    returns = "array<struct<column bigint, line bigint, area double, geom binary>>"
-    return on_batches(cut_outlines, returns, geom, size)
+    return on_batches(cut_outlines, f"array<struct<{_PIECE}, geom binary>>", geom, size)
+
+
+def square_areas(geom: Column | str, size: Column) -> Column:
+    """The places and areas of the `square_pieces`, without the cost of validating and encoding them."""
+
+    def measure_pieces(wkb: pa.Array, side: pa.Array) -> pa.Array:
+        pieces, row, column, line = cut_into_squares(read_outlines(wkb), np.asarray(side))
+        return nest(row, structs(column=column, line=line, area=pieces.row_areas()), len(wkb))
+
+    return on_batches(measure_pieces, f"array<struct<{_PIECE}>>", geom, size)
 
 
 def _parts(batch: Outlines, flat: Outlines, **payload: pa.Array) -> pa.Array:

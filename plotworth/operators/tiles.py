@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from plotworth.operators.areas import AREA_KEY, level_setting
 from plotworth.operators.columns import with_computed
 from plotworth.operators.layers import repair_layer, reproject_layer, simplify_layer
 from plotworth.operators.numbering import assign_row_ids
+from plotworth.staging import observed
 
 TILE = ["z", "x", "y"]
 LAYER_NAME = "prices"
@@ -26,6 +28,7 @@ WORLD_METRES = 2 * math.pi * EQUATOR_RADIUS
 MIN_PIECE_AREA = 1.0
 # An area is first cut into blocks of this many tiles a side, which tasks then cut independently.
 TILES_PER_BLOCK = 16
+PIECES_PER_TASK = 200_000
 
 
 def stack_zoom_bands(areas: DataFrame, min_zoom: int = 1) -> DataFrame:
@@ -67,31 +70,32 @@ def zoom_layers(estimates: DataFrame, srid: int = WEB_MERCATOR, layer: str = LAY
     return shown.select("z", *AREA_KEY, *columns, properties, "geom")
 
 
-def tile_pieces(areas: DataFrame) -> DataFrame:
-    """Cut areas in degrees into the tiles of their zoom band: z, x, y, `piece_area` and `geom`.
+def tile_pieces(areas: DataFrame, with_outlines: bool = True) -> DataFrame:
+    """Cut areas in degrees into the tiles of their zoom band: z, x, y, `piece_area` and, if wanted, `geom`.
 
     A piece is valid, in EPSG:3857 and without margin. Cutting in two steps keeps a large area from
-    being one task's burden, and its border from being copied to every tile.
+    being one task's burden, and its border from being copied to every tile. A block of a few bytes
+    may give hundreds of pieces, so the tasks of the second step are counted from the ground it covers.
     """
     others = [name for name in areas.columns if name != "geom"]
 
-    def cut(shapes: DataFrame, tiles_per_side: int) -> DataFrame:
-        pieces = outlines.square_pieces("geom", tile_side("z") * tiles_per_side)
+    def cut(shapes: DataFrame, tiles_per_side: int, split: Callable[[str, Column], Column]) -> DataFrame:
+        pieces = split("geom", tile_side("z") * tiles_per_side)
         return shapes.select(*others, "z", F.inline(pieces)).where(F.col("area") > MIN_PIECE_AREA)
 
     valid = repair_layer(reproject_layer(areas, DEGREES, WEB_MERCATOR))
-    blocks = cut(stack_zoom_bands(valid), TILES_PER_BLOCK)
-    tasks = int(areas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = cut(blocks.repartition(tasks, "z", "column", "line", "fid"), 1)
+    blocks = cut(stack_zoom_bands(valid), TILES_PER_BLOCK, outlines.square_pieces)
+    blocks, seen = observed(blocks, n_pieces=F.sum(F.ceil(F.col("area") / tile_side("z") ** 2)))
+    tasks = max(areas.sparkSession.sparkContext.defaultParallelism, (seen["n_pieces"] or 0) // PIECES_PER_TASK)
+    blocks = blocks.repartition(tasks, "z", "column", "line", "fid")
+    pieces = cut(blocks, 1, outlines.square_pieces if with_outlines else outlines.square_areas)
 
     placed = pieces.selectExpr(
         "z",
         "shiftleft(1, z - 1) + column AS x",
         "shiftleft(1, z - 1) - 1 - line AS y",
-        *others,
-        "area AS piece_area",
-        "geom",
-    )
+        "* EXCEPT (z, column, line)",
+    ).withColumnRenamed("area", "piece_area")
     on_map = placed.where("least(x, y) >= 0 AND greatest(x, y) < shiftleft(1, z)")
     return on_map.withColumns({axis: F.col(axis).cast("int") for axis in "xy"})
 
@@ -124,7 +128,7 @@ def tile_load(pieces: DataFrame) -> DataFrame:
 
 def changed_tiles(areas: DataFrame) -> DataFrame:
     """The tiles that hold a piece of an area flagged as `changed`, with their counts of areas."""
-    tiles = tile_pieces(areas.select(*AREA_KEY, "changed", "geom")).groupBy(*TILE)
+    tiles = tile_pieces(areas.select(*AREA_KEY, "changed", "geom"), with_outlines=False).groupBy(*TILE)
     counted = tiles.agg(F.count_if("changed").alias("n_changed"), F.count("*").alias("n_features"))
     return counted.where(F.col("n_changed") > 0)
 

@@ -93,7 +93,7 @@ def pack_tile_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def tile_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every map tile, to find overloaded and blank ones before publishing."""
-    return tiles.tile_load(tiles.tile_pieces(Inputs(spark, data_dir).priced_areas()))
+    return tiles.tile_load(tiles.tile_pieces(Inputs(spark, data_dir).priced_areas(), with_outlines=False))
 
 
 def choropleth_styles(spark: SparkSession, data_dir: str) -> DataFrame:
