@@ -32,6 +32,7 @@ BLOCK_METRES = 2048, 512, 128
 _CORNER_ANGLE = 2 * math.pi / ZONE_CORNERS
 # Keeps a vertex that lies on a zone's border from falling out through rounding.
 _BORDER_METRES = 1e-7
+_ENDS = "min", "max"
 
 
 def flatten_places(places: DataFrame, *keep: str) -> DataFrame:
@@ -100,11 +101,18 @@ def parcels_in_zones(
 ) -> DataFrame:
     """Count as `n` the parcel rows wholly in a place's zone, per parcel id and the place's columns `by`.
 
-    Parcels are in EPSG:2154. Only the ids go on to meet the sales, so no outline is shuffled with them.
+    Parcels are in EPSG:2154. Their envelopes settle nearly all; vertices are fetched only on a zone's border.
+    Only the ids go on to meet the sales, so no outline is shuffled with them.
     This is for a few places; for many, whose zones overlap, see `town_medians`.
     """
-    near = join_near(_with_corners(parcels), _centres(places, by), metres + 1)
-    return near.where(_corners_in_zone(metres)).groupBy("parcel_id", *by).agg(F.count("*").alias("n"))
+    # A convex zone that holds an outline also holds the middle of its envelope.
+    middle = (f"(box.{axis}min + box.{axis}max) / 2 AS {axis}" for axis in "xy")
+    boxed = with_box(parcels.select("parcel_id", "geom")).selectExpr("*", *middle)
+    envelope = ", ".join(f"struct(box.x{one} AS x, box.y{other} AS y)" for one in _ENDS for other in _ENDS)
+    near = join_near(boxed, _centres(places, by), metres + 1).selectExpr("*", f"array({envelope}) AS corners")
+    in_doubt = near.withColumn("geom", F.when(~_corners_in_zone(metres), F.col("geom"))).drop("corners")
+    judged = with_computed(in_doubt, corners=outlines.vertices("geom"))
+    return judged.where(_corners_in_zone(metres)).groupBy("parcel_id", *by).agg(F.count("*").alias("n"))
 
 
 def zone_medians(sales: DataFrame, members: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
@@ -143,7 +151,7 @@ def units_in_zones(blocks: DataFrame, places: DataFrame, metres: float = ZONE_ME
 
     Only the squares on its border are opened, into smaller ones and at last into single outlines.
     """
-    low, high = ({axis: f"{end}(array_{end}(corners.{axis}))" for axis in "xy"} for end in ("min", "max"))
+    low, high = ({axis: f"{end}(array_{end}(corners.{axis}))" for axis in "xy"} for end in _ENDS)
     envelope = ", ".join(f"struct({one['x']} AS x, {other['y']} AS y)" for one in (low, high) for other in (low, high))
     by_unit = blocks.selectExpr("*", "posexplode(units) AS (level, unit)")
     by_unit = by_unit.groupBy("level", "unit", F.expr("get(units, level - 1) AS parent"))
