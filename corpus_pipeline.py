@@ -7,6 +7,8 @@ no copy of a document without words.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from plotworth.llm import decontamination, jaccard, line_templates, mixing, toxi
 from plotworth.llm.queries import read_table, weighted_mix
 from plotworth.staging import staged
 
-# Two texts with this share of their words in common lines are left whole, for the next stage to choose between.
-NEAR_COPY_SHARE = 0.3
+# What links two texts as near copies. Lines are spared by the same rule by which their documents are then removed.
+NEAR_COPIES = {"shingle_words": 5, "threshold": 0.8}
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,16 +26,19 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and the documents that had nothing else; `n_chars` follows the new text."""
+    """Drop recurring lines, and the documents that had nothing else; `n_chars` follows the new text.
+
+    A line stays only in its first holder, and in those near copies of it that `remove_near_duplicates` removes.
+    """
     rows = docs.select("doc_id", "text", F.struct(*(docs[name] for name in docs.drop("text").columns)).alias("rest"))
-    cleaned = line_templates.drop_recurring_lines(rows, near_copy_share=NEAR_COPY_SHARE)
+    cleaned = line_templates.drop_recurring_lines(rows, near_copies=partial(jaccard.jaccard_groups, **NEAR_COPIES))
     kept = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S")).select("text", "rest.*")
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by 80% of their 5-word shingles."""
-    return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return jaccard.drop_near_duplicates(docs, **NEAR_COPIES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

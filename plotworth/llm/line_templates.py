@@ -10,23 +10,23 @@ Templates thus come from counts and not from the order in which lines arrive, an
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plotworth.functions.batches import nest, unnest
 from plotworth.llm.blocks import BLOCK_BYTES, Blocks
 from plotworth.llm.words import combine, count_cells, distinct_hashes, hash_strings, split_words, sum_between
-from plotworth.staging import checkpointed, lookup
+from plotworth.staging import checkpointed, lookup, observed, staged
 
-_LINES = """block bigint, row int, line int, template bigint, n_constants int, n_tokens int,
-    document struct<doc_id: bigint, digest: bigint, n_tokens: bigint>"""
+_LINES = "block bigint, line int, template bigint, n_constants int, document struct<doc_id: bigint, digest: bigint>"
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -45,7 +45,7 @@ def drop_recurring_lines(
     min_documents: int = 2,
     min_repeated_tokens: int = 16,
     keep_first: bool = True,
-    near_copy_share: float | None = None,
+    near_copies: Callable[[DataFrame], DataFrame] | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Return every row of `docs` (doc_id, text, ...) without its recurring lines, whose numbers are `dropped_lines`.
@@ -53,8 +53,10 @@ def drop_recurring_lines(
     A template recurs if `min_documents` different texts hold it and its constants repeat `min_repeated_tokens`
     tokens: short lines also agree by chance, so they need more documents. Exact copies and repeated rows count
     as one text, and are treated alike. With `keep_first`, the text with the smallest doc_id (null last) keeps
-    the lines, so that nothing vanishes from the corpus. With `near_copy_share`, so does a text that has that
-    share of its tokens, and of the first one's, in common with it: it is better removed whole than in pieces.
+    the lines, so that nothing vanishes from the corpus.
+
+    `near_copies` groups texts as `jaccard_groups` does. A text then also keeps the lines whose first holder is in
+    its group, both as the texts came and as they are returned: it is better removed whole than in pieces.
 
     Lines end at line feeds and are numbered from 1. Blank lines, null texts and all other columns stay as they
     are, except that a column named dropped_lines is replaced.
@@ -72,13 +74,44 @@ def drop_recurring_lines(
     dropped = lines.join(lookup(templates.where("recurs").drop("recurs")), "template")
     if keep_first:
         dropped = dropped.where("document.digest != first.digest")
-    if near_copy_share is not None:
-        in_common = F.sum("n_tokens").over(Window.partitionBy("block", "row", "first.digest"))
-        share = in_common / F.greatest("document.n_tokens", "first.n_tokens")
-        dropped = dropped.withColumn("share", share).where(F.col("share") < near_copy_share)
 
     returns = T.StructType([*docs.schema, T.StructField("dropped_lines", T.ArrayType(T.IntegerType()))])
-    return blocks.apply(dropped.select("block", "line"), _rewrite, returns)
+
+    def without(gone: DataFrame) -> DataFrame:
+        return blocks.apply(gone.select("block", "line"), _rewrite, returns)
+
+    return without(dropped if near_copies is None else _outside_groups(dropped, docs, near_copies, without))
+
+
+def _outside_groups(
+    recurring: DataFrame,
+    docs: DataFrame,
+    near_copies: Callable[[DataFrame], DataFrame],
+    without: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The `recurring` lines whose text is not in one group with their first holder.
+
+    Dropping lines can break a group, whose spared lines would then stay for good. So the members are grouped
+    again `without` the dropped lines, until no further line goes.
+    """
+    lines = recurring.selectExpr("block", "line", "document.doc_id", "first.doc_id AS first_id", "true AS spared")
+    while True:
+        groups = near_copies(docs).where("linked").groupBy("doc_id").agg(F.min("component_id").alias("group"))
+        groups = lookup(groups)
+        lines = lines.join(groups, "doc_id", "left").join(groups.toDF("first_id", "first_group"), "first_id", "left")
+        lines = lines.selectExpr(
+            "block",
+            "line",
+            "doc_id",
+            "first_id",
+            "spared AS was_spared",
+            "spared AND (group = first_group) IS TRUE AS spared",
+        )
+        lines, seen = observed(lines, staged, before=F.count_if("was_spared"), after=F.count_if("spared"))
+        gone = lines.where("NOT spared")
+        if seen["after"] in (0, seen["before"]):
+            return gone
+        docs = without(gone).join(groups, "doc_id", "left_semi")
 
 
 class _ParsedLines:
@@ -117,16 +150,13 @@ def _templates(tree: TemplateTree, block: pa.Scalar, docs: pa.RecordBatch, suppo
     document = {
         "doc_id": docs["doc_id"].cast(pa.int64()).fill_null(_LAST_ID),
         "digest": hash_strings(docs["text"]).view(np.int64),
-        "n_tokens": np.bincount(row, size, len(docs)).astype(np.int64),
     }
     return pa.table(
         {
             "block": pa.repeat(block, len(line)),
-            "row": row.astype(np.int32),
             "line": line.astype(np.int32),
             "template": sum_between(parsed.keys[parsed.key_of_token] * constant, tokens.offsets)[line].view(np.int64),
             "n_constants": sum_between(constant, tokens.offsets)[line].astype(np.int32),
-            "n_tokens": size.astype(np.int32),
             "document": pa.record_batch(document).to_struct_array().take(row),
         }
     )

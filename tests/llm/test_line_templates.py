@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from plotworth.llm import queries
+from plotworth.llm.jaccard import jaccard_groups
 from plotworth.llm.line_templates import drop_recurring_lines
 from tests.llm.support import SPREAD_OUT, documents, gibberish, prose
 from tests.support.rows import assert_same
@@ -60,7 +61,7 @@ def test_near_copies_can_be_left_whole(spark):
     passage, article = prose(1, 60), "\n".join(prose(seed, 60) for seed in range(2, 6))
     texts = [f"{passage}\n{prose(6, 400)}", f"{article}\n{passage}", f"{article}\n{passage}\nOne more line."]
     assert dropped_lines(documents(spark, texts)) == [[], [5], [1, 2, 3, 4, 5]]
-    assert dropped_lines(documents(spark, texts), near_copy_share=0.3) == [[], [5], [5]]
+    assert dropped_lines(documents(spark, texts), near_copies=jaccard_groups) == [[], [5], [5]]
 
 
 def test_a_crowded_leaf_gives_the_same_templates_however_the_corpus_is_cut(spark, configure):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import prose
+from tests.llm.support import documents, prose
 from tests.support.rows import bag, frame, keyed
 
 FOOTER, ITEM = "Subscribe to our letter for more stories like this", prose("item", 30)
@@ -46,6 +46,21 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, folder, tmp_p
     assert bag(corpus_pipeline.run(spark, folder)) == bag(mixed)
 
 
+def test_a_long_line_goes_from_a_short_document_that_is_no_near_copy(spark, folder):
+    passage, one, other = prose(1, 60), prose(2, 90), prose(3, 90)
+    docs = documents(spark, [f"{one}\n{passage}", f"{other}\n{passage}"])
+    cleaned = corpus_pipeline.remove_recurring_lines(spark, docs, folder)
+    assert sorted(cleaned.collect()) == [(0, f"{one}\n{passage}"), (1, other)]
+
+
+def test_near_copies_that_a_dropped_line_parts_do_not_both_keep_their_other_lines(spark, folder):
+    article, passage, one, other = prose(1, 400), prose(2, 40), prose(3, 20), prose(4, 20)
+    source = f"{prose(5, 400)}\n{article}"
+    docs = documents(spark, [source, f"{article}\n{passage}\n{one}", f"{article}\n{passage}\n{other}"])
+    cleaned = corpus_pipeline.remove_recurring_lines(spark, docs, folder)
+    assert sorted(cleaned.collect()) == [(0, source), (1, f"{passage}\n{one}"), (2, other)]
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     empty = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert [stage(spark, empty, folder).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
