@@ -5,8 +5,11 @@ round, the vectors around each one are compared with each other, since a neighbo
 neighbour; fresh random projections propose more, so that the descent starts well and does not get stuck.
 
 A list that holds only links is saturated, and grows to take more. If it is full at its largest, the vector lies
-in a dense group, whose links are counted exactly in tiles instead of being listed. Recall is audited against
-brute force for a bounded sample of vectors, and rounds go on until it is met and hardly any new links turn up.
+in a dense group. All links among such vectors, also between groups, are found exactly in tiles instead of being
+listed, and groups that they join are merged.
+
+Recall is audited against brute force for a bounded sample of vectors, and rounds go on until it is met and
+hardly any new links turn up.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotworth.llm.components import connected_components
+from plotworth.llm.components import TILE_SUMMARY, connected_components, summarise_tile
 from plotworth.llm.words import combine, run_offsets
 from plotworth.session import ship_package
 from plotworth.staging import checkpointed, lookup, observed, shuffled
@@ -36,6 +39,9 @@ TILE_SIDE = 512
 # A list is ordered by rank: the cosine, or for a link this value and a random fraction. Were the closest
 # links preferred, two tight groups that touch would fill their lists from within and lose sight of each other.
 _LINK = 2
+# In radians; more than rounding can add to the angles that decide whether two blocks are compared.
+_ANGLE_SLACK = 1e-5
+_BLOCK = pa.struct({"root": pa.int64(), "part": pa.int64()})
 _PROPOSALS = "node bigint, neighbour bigint, rank float"
 _log = logging.getLogger(__name__)
 
@@ -168,27 +174,77 @@ def _count_links(vectors: DataFrame, links: DataFrame, threshold: float) -> Data
     listed = listed.union(listed.select("partner", "node")).distinct()
     copies = shuffled(vectors.selectExpr("node AS partner", "copies AS n_links"))
     dense = checkpointed(members.join(shuffled(links.where("saturated")), "node", "left_semi"))
-    counts = listed.join(copies, "partner").select("node", "n_links").union(_count_in_tiles(dense, threshold))
+    tiled = _link_in_tiles(dense, threshold)
+    counts = listed.join(copies, "partner").select("node", "n_links").union(tiled.select("member", "n_links"))
     counts = shuffled(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")))
     members = members.drop("space", "vector").join(counts, "node", "left").fillna({"n_links": 0})
-    return checkpointed(members.where("n_links + copies > 1"))
 
+    merged = lookup(connected_components(tiled).selectExpr("node AS root", "root AS merged"))
+    members = members.where("n_links + copies > 1").join(merged, "root", "left")
+    return checkpointed(members.withColumn("root", F.coalesce("merged", "root")).drop("merged"))
+
+
+def _link_in_tiles(dense: DataFrame, threshold: float) -> DataFrame:
+    """All links among the `dense` vectors, as a `TILE_SUMMARY` for each `member` of each tile of bounded size.
 
-def _count_in_tiles(dense: DataFrame, threshold: float) -> DataFrame:
-    """Partial counts (node, n_links) of the links within each dense group, from tiles of bounded size."""
+    Its `node` is the member's root so far, so that the summaries link whole groups.
+    """
     n_parts = lookup(dense.groupBy("root").agg(F.ceil(F.count("*") / TILE_SIDE).alias("n_parts")))
-    parts = dense.join(n_parts, "root").withColumn("part", F.pmod(F.xxhash64("node"), F.col("n_parts")))
+    block = F.struct("root", F.pmod(F.xxhash64("node"), F.col("n_parts")).alias("part"))
+    blocks = dense.join(n_parts, "root").select("space", block.alias("block"), "root", "node", "copies", "vector")
+    tiles = blocks.join(lookup(_facing_blocks(blocks, threshold)), "block").selectExpr(
+        "struct(least(block, other) AS left, greatest(block, other) AS right) AS tile",
+        "block <= other AS on_left",
+        "block >= other AS on_right",
+        "root",
+        "node",
+        "copies",
+        "vector",
+    )
+
+    def link(tile: pa.Table) -> pa.Table:
+        unit = _unit(tile["vector"].combine_chunks())
+        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right"))
+        linked = unit[left] @ unit[right].T >= threshold
+        summary = summarise_tile(tile["root"].to_numpy(), tile["copies"].to_numpy(), left, right, linked)
+        return summary.append_column("member", tile["node"]).filter(pc.field("n_links") > 0)
+
+    return checkpointed(tiles.groupBy("tile").applyInArrow(link, f"{TILE_SUMMARY}, member bigint"))
+
+
+def _facing_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
+    """(block, other), both ways and each with itself, for all blocks of one space that a link could join.
+
+    Angles obey the triangle inequality: no link joins two blocks whose centres are further apart than both their
+    radii and the widest angle of a link. The centres are themselves compared in tiles.
+    """
+    kind, reach = blocks.schema["block"].dataType.simpleString(), np.arccos(threshold) + _ANGLE_SLACK
+
+    def enclose(rows: pa.Table) -> pa.Table:
+        unit = _unit(rows["vector"].combine_chunks())
+        total = unit.sum(0)
+        centre = total / length if (length := np.linalg.norm(total)) > 0.5 else unit[0]
+        ball = {"centre": [centre], "radius": [_angles(unit @ centre).max()]}
+        return pa.table({"space": rows["space"][:1], "block": rows["block"][:1].cast(_BLOCK), **ball})
+
+    def face(tile: pa.Table) -> pa.Table:
+        centre, radius, part = _unit(tile["centre"]), tile["radius"].to_numpy(), tile["part"].to_numpy()
+        close = _angles(centre @ centre.T) <= radius[:, None] + radius + reach
+        i, j = np.nonzero((close | close.T) & ((part[:, None] != part) | tile["diagonal"][0].as_py()))
+        return pa.table({"block": tile["block"].cast(_BLOCK).take(i), "other": tile["block"].cast(_BLOCK).take(j)})
+
+    returns = f"space bigint, block {kind}, centre array<double>, radius double"
+    balls = checkpointed(blocks.select("space", "block", "vector").groupBy("block").applyInArrow(enclose, returns))
+    n_parts = lookup(balls.groupBy("space").agg(F.ceil(F.count("*") / TILE_SIDE).alias("n_parts")))
+    parts = balls.join(n_parts, "space").withColumn("part", F.pmod(F.xxhash64("block"), F.col("n_parts")))
     facing = parts.withColumn("other", F.expr("explode(sequence(0, n_parts - 1))"))
-    name = "struct(root, least(part, other), greatest(part, other)) AS tile"
-    tiles = facing.selectExpr(name, "part", "node", "copies", "vector")
+    name = "struct(space, least(part, other), greatest(part, other)) AS tile"
+    tiles = facing.selectExpr(name, "part = other AS diagonal", "part", "block", "centre", "radius")
+    return tiles.groupBy("tile").applyInArrow(face, f"block {kind}, other {kind}")
 
-    def count(tile: pa.Table) -> pa.Table:
-        unit, part, copies = _unit(tile["vector"].combine_chunks()), tile["part"].to_numpy(), tile["copies"].to_numpy()
-        linked = (unit @ unit.T >= threshold) & ((part[:, None] != part) | (part.min() == part.max()))
-        np.fill_diagonal(linked, False)
-        return pa.table({"node": tile["node"], "n_links": linked @ copies})
 
-    return tiles.groupBy("tile").applyInArrow(count, "node bigint, n_links bigint")
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
 
 
 def _brute_force_sample(vectors: DataFrame, threshold: float, size: int) -> DataFrame:

@@ -46,6 +46,17 @@ def test_pairs_chains_copies_and_a_dense_group_of_a_third_of_the_rows(spark):
     assert recall == 1
 
 
+def test_large_groups_are_joined_by_a_single_link(spark):
+    # Under each label, two groups lie 0.45 apart on a circle, and only one outlier of each reaches the other's.
+    angles = np.tile([0.0] * 600 + [0.13, 0.32] + [0.45] * 600 + [2.0] * 40, 3)[:, None]
+    noise = np.random.default_rng(3).standard_normal((len(angles), 32)) * 0.001
+    vectors = (np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1] + noise).astype(np.float32)
+    labels = np.repeat(np.arange(3), len(angles) // 3)
+    expected = by_all_pairs(vectors, labels)
+    assert sum(row["kept"] for row in expected) == 6
+    assert_same(link_embeddings(table(spark, vectors, labels)).vectors, expected, "vec_id")
+
+
 def test_the_audit_reports_what_a_hasty_search_misses(spark):
     draw = np.random.default_rng(2)
     vectors = (np.tile(draw.standard_normal((900, 32)), (2, 1)) + draw.standard_normal((1800, 32)) * 0.11).astype("f")
