@@ -8,8 +8,8 @@ A list that holds only links is saturated, and grows to take more. If it is full
 in a dense group. All links among such vectors, also between groups, are found exactly in tiles instead of being
 listed, and groups that they join are merged.
 
-Recall is audited against brute force for a bounded sample of vectors, and rounds go on until it is met and
-hardly any new links turn up.
+Recall is audited against brute force for a share of the vectors. Rounds go on until, outside the dense groups,
+it is met and hardly any new links turn up.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -35,6 +35,8 @@ from plotworth.staging import checkpointed, lookup, observed, shuffled
 # The most vectors that are compared with each other at once: in a proposal, and on one side of a tile.
 WINDOW = 128
 TILE_SIDE = 512
+# About this many audited vectors are compared with all others in one scan.
+AUDIT_BLOCK = 4096
 
 # A list is ordered by rank: the cosine, or for a link this value and a random fraction. Were the closest
 # links preferred, two tight groups that touch would fill their lists from within and lose sight of each other.
@@ -48,7 +50,10 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Descent:
-    """How hard to search. `audit_size` bounds the sample of vectors that is compared with all others."""
+    """How hard to search. The audit compares some vectors with all others.
+
+    It takes every vec_id divisible by `audit_every`, and `audit_size` vectors by hash, whatever their ids are.
+    """
 
     list_size: int = 6
     max_list_size: int = 24
@@ -57,13 +62,17 @@ class Descent:
     max_rounds: int = 12
     audit_size: int = 2000
     seed: int = 0
+    audit_every: int = 100
 
 
 class NearDuplicates(NamedTuple):
-    """The result per vector, and the audited share of their links that vectors with links have found."""
+    """The result per vector, and the audited share of their links that vectors with links have found.
+
+    `recall` is None if no audited vector has a link.
+    """
 
     vectors: DataFrame
-    recall: float
+    recall: float | None
 
 
 def link_embeddings(embeddings: DataFrame, threshold: float = 0.98, descent: Descent = Descent()) -> NearDuplicates:
@@ -82,13 +91,14 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.98, descent: Des
     rows = _keyed(embeddings)
     same = (F.first(name).alias(name) for name in ("space", "vector"))
     vectors = rows.dropna(subset="digest").groupBy("digest")
-    vectors = vectors.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), *same)
+    audited = F.bool_or(F.col("vec_id") % descent.audit_every == 0).alias("audited")
+    vectors = vectors.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), audited, *same)
     vectors = checkpointed(vectors.withColumn("node", F.monotonically_increasing_id()))
 
     truth = _brute_force_sample(vectors, threshold, descent.audit_size)
     nodes = _count_links(vectors, _descend(vectors, truth, threshold, descent), threshold)
     recall = _recall(truth, nodes, F.col("n_links") / F.col("true_links"))
-    if recall < descent.min_recall:
+    if recall is not None and recall < descent.min_recall:
         _log.warning("the audited recall is only %.3f; allow more rounds, projections or longer lists", recall)
 
     smallest = lookup(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")))
@@ -120,29 +130,34 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
 
 def _descend(vectors: DataFrame, truth: DataFrame, threshold: float, descent: Descent) -> DataFrame:
     """(node, partners, saturated) for the vectors that have links in their final lists."""
-    lists, n_links, capacity = None, 0, descent.max_list_size
+    lists, capacity = None, descent.max_list_size
     for step in range(descent.max_rounds):
         project = partial(_project, descent.n_projections, (descent.seed, step))
         projected = vectors.select("space", "node", "vector").mapInArrow(project, _projected_schema(vectors))
         if lists is None:
             proposals = _compare_within_groups(projected, threshold, descent.list_size, capacity)
+            proposals = proposals.withColumn("since", F.lit(step))
         else:
             around = _neighbourhoods(lists).join(shuffled(vectors.select("node", "vector")), "node")
-            proposals = _compare_within_groups(projected.unionByName(around), threshold, 2, capacity).union(lists)
+            proposals = _compare_within_groups(projected.unionByName(around), threshold, 2, capacity)
+            proposals = proposals.withColumn("since", F.lit(step)).unionByName(lists.drop("saturated"))
 
-        ranked = proposals.groupBy("node", "neighbour").agg(F.max("rank").alias("rank"))
-        best_first = Window.partitionBy("node").orderBy(F.desc("rank"), "neighbour")
+        ranked = proposals.groupBy("node", "neighbour").agg(F.max("rank").alias("rank"), F.min("since").alias("since"))
+        whole_list = Window.partitionBy("node")
+        best_first = whole_list.orderBy(F.desc("rank"), "neighbour")
         ranked = ranked.withColumn("place", F.row_number().over(best_first))
         is_link, place = F.col("rank") >= _LINK, F.col("place")
         kept = ranked.where(place <= capacity).where(is_link | (place <= descent.list_size))
-        lists, seen = observed(kept.drop("place"), n_links=F.count_if(is_link))
-
-        links = lists.where(is_link).groupBy("node")
-        links = links.agg(F.collect_list("neighbour").alias("partners"), (F.count("*") == capacity).alias("saturated"))
-        settled, n_links = step > 0 and seen["n_links"] <= 1.01 * n_links, seen["n_links"]
-        found = F.when(F.col("saturated"), 1.0).otherwise(F.size("partners") / F.col("true_partners"))
-        if settled and _recall(truth, links, found) >= descent.min_recall:
-            break
+        kept = kept.drop("place").withColumn("saturated", F.count_if(is_link).over(whole_list) == capacity)
+        sparse, is_new = is_link & ~F.col("saturated"), F.col("since") == step
+        lists, seen = observed(kept, n_new=F.count_if(sparse & is_new), n_known=F.count_if(sparse & ~is_new))
+
+        links = lists.where(is_link).groupBy("node", "saturated").agg(F.collect_list("neighbour").alias("partners"))
+        if step > 0 and seen["n_new"] <= 0.01 * seen["n_known"]:
+            unsaturated = truth.join(shuffled(links.where("saturated")), "node", "left_anti")
+            recall = _recall(unsaturated, links, F.array_size("partners") / F.col("true_partners"))
+            if recall is None or recall >= descent.min_recall:
+                break
     return checkpointed(links)
 
 
@@ -248,8 +263,16 @@ def _angles(cosines: np.ndarray) -> np.ndarray:
 
 
 def _brute_force_sample(vectors: DataFrame, threshold: float, size: int) -> DataFrame:
-    """(node, true_partners, true_links) for those of `size` vectors, chosen by hash, that have any link."""
-    sample = vectors.orderBy("digest").limit(size).select("space", "node", "vector").toArrow()
+    """(node, true_partners, true_links) for the `audited` vectors and `size` chosen by hash, if they have links."""
+    by_hash = vectors.orderBy("digest").limit(size).where("NOT audited")
+    sample = vectors.where("audited").union(by_hash).select("space", "node", "vector")
+    sample, seen = observed(sample, n_vectors=F.count("*"))
+    n_blocks = seen["n_vectors"] // AUDIT_BLOCK + 1
+    blocks = (sample.where(F.pmod(F.xxhash64("node"), n_blocks) == block).toArrow() for block in range(n_blocks))
+    return reduce(DataFrame.union, (_brute_force(vectors, block, threshold) for block in blocks))
+
+
+def _brute_force(vectors: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
     queries = {space: (rows["node"].to_numpy(), _unit(rows["vector"])) for space, rows in _by_space(sample)}
     shared = vectors.sparkSession.sparkContext.broadcast(queries)
 
@@ -262,16 +285,17 @@ def _brute_force_sample(vectors: DataFrame, threshold: float, size: int) -> Data
                 counts = {"node": nodes, "partners": linked.sum(1), "links": linked @ part["copies"].to_numpy()}
                 yield pa.record_batch(counts).filter(linked.any(1))
 
-    counts = vectors.drop("digest", "first_id").mapInArrow(compare, "node bigint, partners bigint, links bigint")
+    counts = vectors.select("space", "node", "copies", "vector")
+    counts = counts.mapInArrow(compare, "node bigint, partners bigint, links bigint")
     counts = counts.groupBy("node").agg(F.sum("partners").alias("true_partners"), F.sum("links").alias("true_links"))
-    return checkpointed(counts)
+    counts = checkpointed(counts)
+    shared.unpersist()
+    return counts
 
 
-def _recall(truth: DataFrame, found: DataFrame, share: Column) -> float:
-    """The mean `share` over the audited vectors; those that `found` lacks count as 0."""
-    n_audited = truth.count()
-    shares = found.join(F.broadcast(truth), "node").agg(F.zeroifnull(F.sum(share)))
-    return shares.first()[0] / n_audited if n_audited else 1.0
+def _recall(truth: DataFrame, found: DataFrame, share: Column) -> float | None:
+    """The mean `share` over the audited vectors, or None without any; those that `found` lacks count as 0."""
+    return truth.join(shuffled(found), "node", "left").agg(F.avg(F.zeroifnull(share))).first()[0]
 
 
 def _by_space(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:

@@ -79,7 +79,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group the embeddings of one label whose cosine is at least 0.98, with the recall that the audit measured."""
     vectors, recall = neighbour_descent.link_embeddings(read_table(spark, folder, "embeddings"))
-    return vectors.withColumn("audited_recall", F.lit(round(recall, 6)))
+    return vectors.withColumn("audited_recall", F.round(F.lit(recall).cast("double"), 6))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

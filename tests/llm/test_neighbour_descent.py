@@ -66,6 +66,15 @@ def test_the_audit_reports_what_a_hasty_search_misses(spark):
     assert 0.3 < recall < 0.95 and math.isclose(recall, found.agg(F.sum("n_links")).first()[0] / n_true)
 
 
+def test_the_audit_takes_every_hundredth_id_and_reports_nothing_without_links(spark, monkeypatch):
+    monkeypatch.setattr("plotworth.llm.neighbour_descent.AUDIT_BLOCK", 2)
+    vectors, labels = np.random.default_rng(4).standard_normal((202, 32)), np.zeros(202, int)
+    descent = Descent(audit_size=1, max_rounds=1)
+    assert link_embeddings(table(spark, vectors, labels), descent=descent).recall is None
+    vectors[201] = 2 * vectors[200]
+    assert link_embeddings(table(spark, vectors, labels), descent=descent).recall == 1
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
