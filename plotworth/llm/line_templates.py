@@ -47,13 +47,15 @@ def drop_recurring_lines(
     keep_first: bool = True,
     near_copies: Callable[[DataFrame], DataFrame] | None = None,
     block_bytes: int = BLOCK_BYTES,
+    count_copies: bool = False,
 ) -> DataFrame:
     """Return every row of `docs` (doc_id, text, ...) without its recurring lines, whose numbers are `dropped_lines`.
 
     A template recurs if `min_documents` different texts hold it and its constants repeat `min_repeated_tokens`
     tokens: short lines also agree by chance, so they need more documents. Exact copies and repeated rows count
     as one text, and are treated alike. With `keep_first`, the text with the smallest doc_id (null last) keeps
-    the lines, so that nothing vanishes from the corpus.
+    the lines, so that nothing vanishes from the corpus. With `count_copies`, an exact copy under another doc_id
+    counts as a text of its own, so later copies lose their lines too.
 
     `near_copies` groups texts as `jaccard_groups` does. A text then also keeps the lines whose first holder is in
     its group, both as the texts came and as they are returned: it is better removed whole than in pieces.
@@ -66,14 +68,15 @@ def drop_recurring_lines(
     support = blocks.corpus_counts(partial(_token_support, tree))
     lines = checkpointed(blocks.with_counts([support], partial(_templates, tree), _LINES))
 
-    texts = lines.groupBy("template", "document.digest").agg(
+    identity = "" if count_copies else ".digest"
+    texts = lines.groupBy("template", F.col(f"document{identity}").alias("holder")).agg(
         F.min("document").alias("document"), F.max("n_constants").alias("n_constants")
     )
     recurs = (F.count("*") >= min_documents) & ((F.count("*") - 1) * F.max("n_constants") >= min_repeated_tokens)
     templates = texts.groupBy("template").agg(F.min("document").alias("first"), recurs.alias("recurs"))
     dropped = lines.join(lookup(templates.where("recurs").drop("recurs")), "template")
     if keep_first:
-        dropped = dropped.where("document.digest != first.digest")
+        dropped = dropped.where(f"document{identity} != first{identity}")
 
     returns = T.StructType([*docs.schema, T.StructField("dropped_lines", T.ArrayType(T.IntegerType()))])
 

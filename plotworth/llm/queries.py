@@ -65,7 +65,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def texts_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines whose templates recur, and the numbers of those lines."""
-    cleaned = line_templates.drop_recurring_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = line_templates.drop_recurring_lines(docs, count_copies=True)
     return cleaned.withColumns({"n_dropped": F.size("dropped_lines"), "n_chars": F.length("text").cast("bigint")})
 
 

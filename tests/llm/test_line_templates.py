@@ -14,8 +14,9 @@ from tests.llm.support import SPREAD_OUT, documents, gibberish, prose
 from tests.support.rows import assert_same
 
 
-def by_dictionaries(texts):
+def by_dictionaries(texts, count_copies=False):
     """The default rules for texts by doc_id."""
+    identity = {doc_id: doc_id if count_copies else text for doc_id, text in texts.items()}
     lines, support, holders = [], defaultdict(set), defaultdict(dict)
     for doc_id, text in sorted(texts.items()):
         for number, line in enumerate((text or "").split("\n"), 1):
@@ -33,11 +34,11 @@ def by_dictionaries(texts):
         return tuple(key for key in keys if len(support[key]) >= weakest)
 
     for doc_id, _, keys in lines:
-        holders[template(keys)].setdefault(texts[doc_id])
+        holders[template(keys)].setdefault(identity[doc_id])
     dropped = defaultdict(list)
     for doc_id, number, keys in lines:
         first, *others = holders[template(keys)]
-        if len(others) * len(template(keys)) >= 16 and texts[doc_id] != first:
+        if len(others) * len(template(keys)) >= 16 and identity[doc_id] != first:
             dropped[doc_id].append(number)
     for doc_id, text in texts.items():
         kept = text and "\n".join(line for n, line in enumerate(text.split("\n"), 1) if n not in dropped[doc_id])
@@ -85,6 +86,14 @@ def test_copies_repeated_rows_and_other_columns_are_left_alone(spark):
     assert dropped_lines(documents(spark, [])) == [] and dropped_lines(documents(spark, [None])) == [[]]
 
 
+def test_the_query_drops_the_lines_of_later_copies(spark, tmp_path):
+    text = f"{prose(1, 60)}\n{prose(2, 20)}"
+    documents(spark, [text] * 3).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.texts_without_recurring_lines(spark, str(tmp_path)).select("doc_id", "text", "dropped_lines")
+    assert sorted(found.collect()) == [(0, text, []), (1, "", [1, 2]), (2, "", [1, 2])]
+
+
 def test_the_query_follows_the_plain_rules(spark, data_dir, text_sql):
     texts = {row["doc_id"]: row["text"] for row in text_sql("FROM documents")}
-    assert_same(queries.texts_without_recurring_lines(spark, data_dir), by_dictionaries(texts), "doc_id")
+    expected = by_dictionaries(texts, count_copies=True)
+    assert_same(queries.texts_without_recurring_lines(spark, data_dir), expected, "doc_id")
