@@ -13,10 +13,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotworth.llm.words import Words, expand, per_text, plain_words
+from plotworth.llm.words import PlainWords, Words, expand, per_text, plain_words, sum_between
 from plotworth.staging import checkpointed, observed
 
 # Items are searched for in blocks of about this many bytes, one scan of the documents for each block.
@@ -26,6 +27,13 @@ _MATCHES = "array<struct<item_id: bigint, distance: int, last_word: bigint>>"
 _MATCH_LISTS = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "last_word": pa.int64()}))
 _SIEVE_BITS = 22
 _ITEM_OVERHEAD_BYTES = 32
+# A character of a script without spaces, or a space, punctuation mark or symbol that is not ASCII.
+_SET_APART = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]|[^\x00-\x7F\pL\pM\pN\pC]"
+)
+# An ideograph says about as much as this many letters.
+_IDEOGRAPH_CHARS = 3
 
 
 def find_benchmark_items(
@@ -34,12 +42,16 @@ def find_benchmark_items(
     error_rate: float = 0.2,
     min_words: int = 8,
     item_block_bytes: int = ITEM_BLOCK_BYTES,
+    min_chars: int = 20,
 ) -> DataFrame:
     """Add `matches` and `contaminated` to every row of `docs` (text, ...), for the items (item_id, text).
 
-    Words are compared without case and punctuation. An item of n words matches a stretch of a text within
-    floor(error_rate * n) word edits. An item of fewer than `min_words` words occurs by chance, so it only matches
-    a text that has no other words. Null and wordless texts and items match nothing; repeated items count once.
+    Words are compared without case and punctuation; in a script without spaces, each character is a word. An item
+    of n words matches a stretch of a text within floor(error_rate * n) word edits, or exactly if n is below
+    `min_words`. Null and wordless texts and items match nothing; repeated items count once.
+
+    An item with fewer than `min_words` words as written and fewer than `min_chars` letters and digits (an ideograph
+    counts as three) occurs by chance, so it only matches a text that has no other words.
 
     `matches` lists, by item_id, each item's smallest distance and the word (from 1) at which that match first
     ends. Columns of these two names are replaced, and all others stay.
@@ -55,22 +67,30 @@ def find_benchmark_items(
     for block in range(n_blocks):
         # Finishing the scan before lets go of its items, so that only one block is held at a time.
         docs = checkpointed(docs) if block else docs
-        found = _search(items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block), error_rate, min_words)
+        in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block)
+        found = _search(in_block, error_rate, min_words, min_chars)
         docs = docs.withColumn("matches", F.sort_array(F.concat("matches", found)))
     return docs.withColumn("contaminated", F.size("matches") > 0)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8, min_chars: int = 20
+) -> DataFrame:
     """The rows in which `find_benchmark_items` finds nothing, with exactly the columns they came with."""
-    found = find_benchmark_items(docs.select("text", F.struct("*").alias("row")), benchmark, error_rate, min_words)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    found = find_benchmark_items(rows, benchmark, error_rate, min_words, min_chars=min_chars)
     return found.where(~F.col("contaminated")).select("row.*")
 
 
-def _search(items: DataFrame, error_rate: float, min_words: int) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(PieceIndex(items.toArrow(), error_rate, min_words))
+def _search(items: DataFrame, error_rate: float, min_words: int, min_chars: int) -> Column:
+    index = items.sparkSession.sparkContext.broadcast(PieceIndex(items.toArrow(), error_rate, min_words, min_chars))
     return per_text(lambda texts: index.value.search(texts), _MATCHES, "text")
 
 
+def _words(texts: pa.Array) -> PlainWords:
+    return plain_words(pc.replace_substring_regex(texts, _SET_APART, r" \0 "))
+
+
 def myers_distance(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     """The least edit distance between `pattern` and any stretch of `text`, and the length of `text` up to its end."""
     equal = defaultdict(int)
@@ -93,11 +113,15 @@ def myers_distance(pattern: Sequence, text: Sequence) -> tuple[int, int]:
 class PieceIndex:
     """One block of items, with the hashes of their pieces in ascending order."""
 
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int):
-        words = plain_words(items["text"].combine_chunks())
+    def __init__(self, items: pa.Table, error_rate: float, min_words: int, min_chars: int):
+        texts = items["text"].combine_chunks()
+        words = _words(texts)
         self.item_ids, self.words, self.offsets = items["item_id"].combine_chunks(), words.hashes, words.offsets
-        self.sizes, self.stands_alone = words.sizes, words.sizes < min_words
-        self.budget = np.where(self.stands_alone, 0, np.floor(self.sizes * error_rate + 1e-9)).astype(np.int64)
+        spelled = pc.replace_substring_regex(words.vocabulary, r"\p{Han}", "x" * _IDEOGRAPH_CHARS)
+        n_chars = sum_between(pc.utf8_length(spelled).to_numpy()[words.ids], words.offsets)
+        self.sizes, self.stands_alone = words.sizes, (plain_words(texts).sizes < min_words) & (n_chars < min_chars)
+        exact = self.stands_alone | (self.sizes < min_words)
+        self.budget = np.where(exact, 0, np.floor(self.sizes * error_rate + 1e-9)).astype(np.int64)
 
         item, piece = expand(np.where(self.sizes > 0, self.budget + 1, 0))
         start, end = (self.sizes[item] * (piece + step) // (self.budget[item] + 1) for step in (0, 1))
@@ -113,7 +137,7 @@ class PieceIndex:
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of matches of each text."""
-        words = plain_words(texts)
+        words = _words(texts)
         matches = [[] for _ in range(len(texts))]
         for (text, item), hits in groupby(self._hits(words).tolist(), lambda hit: hit[:2]):
             pattern = self.words[self.offsets[item] : self.offsets[item + 1]].tolist()

@@ -62,6 +62,21 @@ def test_odd_items_and_texts(spark):
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found_inside_a_text(spark):
+    # The questions, and the altered copies of them, are made up for the test.
+    items = ["Which river crosses Plotworth?", "哪一条河流从北向南穿过这座古老的城市", "of the", "城市", "สวัสดีครับ"]
+    texts = [
+        f"{prose(1, 30)} which river crosses Plotworth {prose(2, 30)}",
+        "They asked—which river crosses Plotworth—and left",
+        "老师问哪一条河流从北向南穿过这座古老的城市然后离开了",
+        "老师问哪一条河流从东向南穿过这座古老的城市然后离开了",
+        "Which road crosses Plotworth, north of the 城市? สวัสดีครับทุกคน",
+    ]
+    found = find_benchmark_items(documents(spark, texts), frame(spark, ITEMS, list(enumerate(items))))
+    matches = [row.matches for row in found.orderBy("doc_id").collect()]
+    assert matches == [[(0, 0, 34)], [(0, 0, 6)], [(1, 0, 21)], [(1, 1, 21)], []]
+
+
 def test_the_query_finds_every_verbatim_item_and_little_else(spark, data_dir, text_sql):
     rows = keyed(queries.benchmark_leaks(spark, data_dir), "doc_id")
     found = {(doc_id, match["item_id"]) for doc_id, row in rows.items() for match in row["matches"]}
