@@ -113,7 +113,8 @@ def _distinct_shapes(shapes: DataFrame) -> DataFrame:
 def _index_usable_polygons(shapes: DataFrame) -> BoxIndex:
     judged = _distinct_shapes(shapes).withColumn("polygons_apart", outlines.validity("geom")["is_valid"])
     polygons = explode_parts(judged).where("usable").select("shape", "polygons_apart", "polygon_no", "geom")
-    return index_outlines(with_box(polygons).withColumnRenamed("box", "polygon_box"))
+    # Every trip to Python within a stage has a worker of its own; this cut leaves a task two of the four.
+    return index_outlines(with_box(checkpointed(polygons)).withColumnRenamed("box", "polygon_box"))
 
 
 def _keyed(shapes: DataFrame) -> DataFrame:

@@ -161,3 +161,17 @@ def test_probes_see_the_first_area_of_their_zoom(spark):
     found = pairs(map_lookup.areas_under(probes, map_lookup.index_visible_areas(areas)), "probe_id", "level", "fid")
     assert [row[1] for row in found] == ["section", "section", "country", "region", None, None, "country", None]
     assert [row[2] for row in found] == [7, 8] + [None] * 6
+
+
+def test_no_task_of_a_containment_join_holds_more_than_two_python_workers(spark, monkeypatch):
+    areas = layer(spark, "a", [[[box(0, 0, 4, 4)]]])
+    features = layer(spark, "b", [[[box(1, 1, 2, 2)]], [[box(3, 3, 5, 5)]]])
+    trips, checkpoint = [], type(areas).checkpoint
+
+    def counting(df):
+        trips.append(df._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython"))
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(areas), "checkpoint", counting)
+    assert pairs(contains_join(areas, features), "a", "b") == [(0, 0)]
+    assert max(trips) == 2
