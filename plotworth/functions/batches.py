@@ -2,21 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from plotworth.geometry.arrays import offsets_of
 from plotworth.session import ship_package
 
+# Work on outlines takes dozens of times their bytes, so Python takes about this much of a batch at a time.
+SLICE_BYTES = 1 << 19
+
 
 def on_batches(compute: Callable, returns: str, *columns: Column | str) -> Column:
-    """Apply a function of Arrow arrays to columns."""
+    """Apply a function of Arrow arrays to columns, in slices of whole rows, whatever the size of Spark's batches."""
     ship_package(SparkSession.active())
-    return F.arrow_udf(compute, returns)(*columns)
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    @wraps(compute)
+    def in_slices(*arrays: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(*part).cast(kind) for part in _slices(arrays)])
+
+    return F.arrow_udf(in_slices, returns)(*columns)
+
+
+def _slices(arrays: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
+    """Halve the rows, in order, until a part fits in `SLICE_BYTES` or is a single row."""
+    middle = len(arrays[0]) // 2
+    if middle == 0 or sum(array.nbytes for array in arrays) <= SLICE_BYTES:
+        yield arrays
+    else:
+        yield from _slices([array[:middle] for array in arrays])
+        yield from _slices([array[middle:] for array in arrays])
 
 
 def structs(mask: pa.Array | None = None, **fields) -> pa.StructArray:
