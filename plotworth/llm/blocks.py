@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plotworth.llm.words import ascending_order, run_offsets, running_total, slices, sum_between
+from plotworth.llm.words import ascending_order, release_memory, run_offsets, running_total, slices, sum_between
 from plotworth.session import ship_package
 from plotworth.staging import checkpointed, observed
 
@@ -90,6 +90,7 @@ def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
 def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
+        release_memory()
         for part in slices(batch["text"], block_bytes):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:

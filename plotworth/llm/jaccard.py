@@ -39,7 +39,7 @@ from plotworth.llm.words import (
     split_words,
     sum_between,
 )
-from plotworth.staging import checkpointed, lookup, observed, shuffled
+from plotworth.staging import checkpointed, lookup, observed, self_contained, shuffled
 
 # Rows and entries that a block of the matrix is cut to, and columns that one step of a tile multiplies.
 BLOCK_ROWS = 512
@@ -77,8 +77,9 @@ def jaccard_groups(
     """The result of `jaccard_join`, with `linked` (n_links is above 0) in place of the counts.
 
     The components are just as exact, but near copies that all resemble each other cost only linear work.
+    Only the result stays in the shared folder, so a job may group many times.
     """
-    joined = _join(docs, shingle_words, threshold, block_rows, _Product.spanning_links)
+    joined = self_contained(partial(_join, docs, shingle_words, threshold, block_rows, _Product.spanning_links))
     return joined.withColumn("linked", F.col("n_links") > 0).drop("n_links")
 
 

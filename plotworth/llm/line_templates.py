@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from plotworth.functions.batches import nest, unnest
 from plotworth.llm.blocks import BLOCK_BYTES, Blocks
 from plotworth.llm.words import combine, count_cells, distinct_hashes, hash_strings, split_words, sum_between
-from plotworth.staging import checkpointed, lookup, observed, staged
+from plotworth.staging import checkpointed, lookup, observed, self_contained, staged
 
 _LINES = "block bigint, line int, template bigint, n_constants int, document struct<doc_id: bigint, digest: bigint>"
 _LAST_ID = np.iinfo(np.int64).max
@@ -59,11 +59,14 @@ def drop_recurring_lines(
 
     `near_copies` groups texts as `jaccard_groups` does. A text then also keeps the lines whose first holder is in
     its group, both as the texts came and as they are returned: it is better removed whole than in pieces.
+    Only the result of `near_copies` lasts; the texts it is given and its checkpoints may be deleted afterwards.
 
     Lines end at line feeds and are numbered from 1. Blank lines, null texts and all other columns stay as they
     are, except that a column named dropped_lines is replaced.
     """
     docs = docs.drop("dropped_lines")
+    # Grouping comes first, so that its copy of the corpus is gone before the next one is made.
+    groups = None if near_copies is None else _linked_groups(near_copies(docs))
     blocks = Blocks(docs, block_bytes)
     support = blocks.corpus_counts(partial(_token_support, tree))
     lines = checkpointed(blocks.with_counts([support], partial(_templates, tree), _LINES))
@@ -80,41 +83,47 @@ def drop_recurring_lines(
 
     returns = T.StructType([*docs.schema, T.StructField("dropped_lines", T.ArrayType(T.IntegerType()))])
 
-    def without(gone: DataFrame) -> DataFrame:
-        return blocks.apply(gone.select("block", "line"), _rewrite, returns)
+    def regroup(members: DataFrame, gone: DataFrame) -> DataFrame:
+        # The members are picked out within their blocks; a join would shuffle every text unpacked.
+        wanted = lines.select("block", "document.doc_id").distinct().join(members, "doc_id", "left_semi")
+        notes = gone.select("block", "line").unionByName(wanted, allowMissingColumns=True)
+        texts, n_tasks = blocks.apply(notes, _rewrite_wanted, returns), blocks.table.rdd.getNumPartitions()
+        # Kept in between, or each task would hold two Python workers: one to rewrite and one to group.
+        return _linked_groups(self_contained(lambda: near_copies(checkpointed(texts).coalesce(n_tasks))))
 
-    return without(dropped if near_copies is None else _outside_groups(dropped, docs, near_copies, without))
+    if groups is not None:
+        dropped = _outside_groups(dropped, groups, regroup)
+    return blocks.apply(dropped.select("block", "line"), _rewrite, returns)
+
+
+def _linked_groups(grouped: DataFrame) -> DataFrame:
+    return lookup(grouped.where("linked").groupBy("doc_id").agg(F.min("component_id").alias("group")))
 
 
 def _outside_groups(
-    recurring: DataFrame,
-    docs: DataFrame,
-    near_copies: Callable[[DataFrame], DataFrame],
-    without: Callable[[DataFrame], DataFrame],
+    recurring: DataFrame, groups: DataFrame, regroup: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """The `recurring` lines whose text is not in one group with their first holder.
+    """The `recurring` lines whose text is not in one of the `groups` (doc_id, group) with their first holder.
 
-    Dropping lines can break a group, whose spared lines would then stay for good. So the members are grouped
-    again `without` the dropped lines, until no further line goes.
+    Dropping lines can break a group, whose spared lines would then stay for good. So `regroup(members, gone)`
+    groups the members again without the dropped lines, until no member loses a further line.
     """
     lines = recurring.selectExpr("block", "line", "document.doc_id", "first.doc_id AS first_id", "true AS spared")
     while True:
-        groups = near_copies(docs).where("linked").groupBy("doc_id").agg(F.min("component_id").alias("group"))
-        groups = lookup(groups)
         lines = lines.join(groups, "doc_id", "left").join(groups.toDF("first_id", "first_group"), "first_id", "left")
         lines = lines.selectExpr(
             "block",
             "line",
             "doc_id",
             "first_id",
-            "spared AS was_spared",
+            "spared AND group IS NOT NULL AS in_member",
             "spared AND (group = first_group) IS TRUE AS spared",
         )
-        lines, seen = observed(lines, staged, before=F.count_if("was_spared"), after=F.count_if("spared"))
+        lines, seen = observed(lines, staged, before=F.count_if("in_member"), after=F.count_if("spared"))
         gone = lines.where("NOT spared")
         if seen["after"] in (0, seen["before"]):
             return gone
-        docs = without(gone).join(groups, "doc_id", "left_semi")
+        groups = regroup(groups, gone)
 
 
 class _ParsedLines:
@@ -174,3 +183,9 @@ def _rewrite(_: pa.Scalar, docs: pa.RecordBatch, notes: pa.Table) -> pa.Table:
     numbers = np.flatnonzero(goes) - np.searchsorted(row, row[goes]) + 1
     docs = docs.set_column(docs.schema.get_field_index("text"), docs.field("text"), text)
     return pa.table(docs.append_column("dropped_lines", nest(row[goes], pa.array(numbers, pa.int32()), len(docs))))
+
+
+def _rewrite_wanted(block: pa.Scalar, docs: pa.RecordBatch, notes: pa.Table) -> pa.Table:
+    """Like `_rewrite`, where a note names either a `line` that goes or a `doc_id` that is returned."""
+    wanted = pc.is_in(docs["doc_id"].cast(pa.int64()), notes["doc_id"].drop_null())
+    return _rewrite(block, docs, notes.select(["line"]).drop_null()).filter(wanted)

@@ -200,10 +200,17 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Spark reuses workers, which would else stay as large as they ever were."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """Apply a function of an Arrow array to a text column, in slices. Bytes that are not UTF-8 are replaced."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
     ship_package(SparkSession.active())

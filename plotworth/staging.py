@@ -13,6 +13,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +26,8 @@ _WORD = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folder_lock = threading.Lock()
 _settings_lock = threading.RLock()
+# The folders written so far by the innermost `self_contained` computation of this thread.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,7 +69,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     with with_settings(df.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         df = df.select("*")
-    return df.checkpoint()
+    df = df.checkpoint()
+    if (written := _intermediates.get()) is not None:
+        written.append(df._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return df
 
 
 def observed(
@@ -89,9 +95,30 @@ def staged(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     system, location = files.locate(spark, path)
     system.deleteOnExit(location)
+    if (written := _intermediates.get()) is not None:
+        written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def self_contained(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of `compute`, then delete what it `checkpointed` and `staged` on its way, in this thread.
+
+    Spark frees a checkpoint only if the JVM happens to collect it, so those of successive steps would pile up.
+    Nothing but the result may leave `compute`. Tables that were kept before it began stay as they are.
+    """
+    written: list[str] = []
+    token = _intermediates.set(written)
+    try:
+        result = compute()
+    finally:
+        _intermediates.reset(token)
+    result = staged(result)
+    for path in written:
+        system, location = files.locate(result.sparkSession, path)
+        system.delete(location, True)
+    return result
+
+
 def lookup(df: DataFrame) -> DataFrame:
     """Compute and measure the smaller side of a join; see the module's description."""
     frozen, seen = observed(df, n_bytes=F.sum(row_bytes(df)))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plotworth.llm.blocks import Blocks, count_table, join_counts
+from plotworth.llm.blocks import Blocks, _pack, count_table, join_counts
 from plotworth.llm.components import connected_components
 from plotworth.llm.words import distinct_hashes, hash_strings, per_text, plain_words, slices, split_words
 from tests.llm.support import documents, gibberish, smallest_reachable
@@ -113,3 +113,9 @@ def test_batches_of_only_empty_texts_or_broken_bytes_are_read(spark):
         docs = spark.range(2).selectExpr(f"{text} AS text")
         sizes = per_text(lambda texts: pa.array(plain_words(texts).sizes), "bigint", "text")
         assert docs.select(sizes).collect() == [(n_words,)] * 2
+
+
+def test_packing_returns_freed_memory_before_each_batch(monkeypatch):
+    released, batch = [], pa.record_batch({"text": ["one two"]})
+    monkeypatch.setattr("plotworth.llm.blocks.release_memory", lambda: released.append(True))
+    assert [len(released) for _ in _pack(100, iter([batch, batch]))] == [1, 2]

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from plotworth import files, staging
 from plotworth.llm import jaccard, queries
 from plotworth.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_join
 from plotworth.llm.sql import SIMILAR_DOCUMENTS_SQL
@@ -99,6 +100,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert sorted((row.doc_id or 0, row.kept) for row in kept.collect()) == [(n, "mine") for n in (0, 3, 8, 9, 10)]
 
 
+def test_grouping_leaves_its_input_and_its_result_and_no_other_files(spark):
+    def folders():
+        return {found.path for found in files.matching(spark, f"{staging.shared_folder(spark)}/{{rdd,staged}}-*")}
+
+    docs = staging.checkpointed(documents(spark, [prose(1, 50), prose(1, 49), prose(1, 48), prose(2, 50)]))
+    earlier = folders()
+    found = jaccard_groups(docs)
+    assert len(folders() - earlier) == 1
+    assert [row.component_id for row in found.orderBy("doc_id").collect()] == [0, 0, 0, 3]
+    assert docs.count() == 4
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from plotworth import files, staging
 from plotworth.llm import queries
 from plotworth.llm.jaccard import jaccard_groups
 from plotworth.llm.line_templates import drop_recurring_lines
@@ -65,6 +66,38 @@ def test_near_copies_can_be_left_whole(spark):
     assert dropped_lines(documents(spark, texts), near_copies=jaccard_groups) == [[], [5], [5]]
 
 
+def test_grouping_meets_no_second_copy_of_the_corpus_and_leaves_none_behind(spark, configure):
+    configure(SPREAD_OUT)
+    footer, article = prose(1, 20), prose(2, 300)
+    texts = [f"{prose(3, 300)}\n{footer}", f"{article}\n{footer}", f"{article}\n{footer}\nEnd.", (None, prose(4, 9))]
+    docs, calls = documents(spark, texts), []
+
+    def checkpoints():
+        return {found.path for found in files.matching(spark, f"{staging.shared_folder(spark)}/rdd-*")}
+
+    def near_copies(given):
+        calls.append((checkpoints() - earlier, given.select("doc_id", "text").collect()))
+        return jaccard_groups(given)
+
+    earlier = checkpoints()
+    assert dropped_lines(docs, near_copies=near_copies) == [[], [], [2], [2]]
+    (at_first, _), (at_second, members) = calls
+    assert not at_first and at_second - checkpoints()
+    assert sorted(members) == [(1, article), (2, f"{article}\nEnd.")]
+
+
+def test_groups_whose_members_lose_no_line_are_found_once(spark):
+    footer, article, calls = prose(1, 20), prose(2, 300), []
+    texts = [f"{prose(3, 60)}\n{footer}", f"{prose(4, 60)}\n{footer}", article, f"{article}\nEnd."]
+
+    def near_copies(given):
+        calls.append(given)
+        return jaccard_groups(given)
+
+    assert dropped_lines(documents(spark, texts), near_copies=near_copies) == [[], [2], [], []]
+    assert len(calls) == 1
+
+
 def test_a_crowded_leaf_gives_the_same_templates_however_the_corpus_is_cut(spark, configure):
     configure(SPREAD_OUT)
     draw = random.Random(3)
