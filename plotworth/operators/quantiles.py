@@ -16,6 +16,8 @@ from plotworth.staging import checkpointed, lookup
 BANDS_PER_E_FOLD = 4096
 # Widths of price bands as powers of two: all prices, 1,024 euros, 32 euros and single prices.
 PRICE_BAND_BITS = 31, 10, 5, 0
+# The bands around a group's medians come to some hundred counts themselves, so they save nothing on this many.
+FEW_COUNTS = 256
 
 
 def copies(sales: DataFrame) -> Column:
@@ -101,21 +103,43 @@ def prices_by_unit(counts: DataFrame, parcels: DataFrame) -> DataFrame:
 def medians_over_units(members: DataFrame, prices: DataFrame, key: str) -> DataFrame:
     """`median_by_type` for groups made of units (key, unit), given the `price_counts` per unit and property type.
 
+    A group whose units hold `FEW_COUNTS` in all takes them at once. Only larger groups, and the prices of
+    their units, go through the rounds of `_counts_around_medians`.
+    """
+    prices = prices.where(F.col("price_m2") >= 0)
+    members = _mark_large_groups(checkpointed(members), prices, key)
+    small, large = members.where("large IS NULL").drop("large"), members.where("large").drop("large")
+    their_prices = checkpointed(prices.join(lookup(large.select("unit").distinct()), "unit", "left_semi"))
+    direct = prices.join(lookup(small), "unit").select(key, "property_type", "price_m2", "n")
+    return median_by_type(direct.unionByName(_counts_around_medians(large, their_prices, key)), [key])
+
+
+def _mark_large_groups(members: DataFrame, prices: DataFrame, key: str) -> DataFrame:
+    """Compute the members with `large`: true in groups of more than `FEW_COUNTS`, else null."""
+    sizes = members.join(lookup(prices.groupBy("unit").count()), "unit")
+    large = sizes.groupBy(key).agg((F.sum("count") > FEW_COUNTS).alias("large")).where("large")
+    return checkpointed(members.join(lookup(large), key, "left"))
+
+
+def _counts_around_medians(members: DataFrame, prices: DataFrame, key: str) -> DataFrame:
+    """Counts per group and property type that have single prices around the medians, and bands elsewhere.
+
     Many groups may share a unit that holds thousands of prices. So a group first takes its units' counts in
     wide price bands, and takes finer ones only of the few bands in which one of its medians lies.
     """
-    members, settled = checkpointed(members), []
-    wanted = members.withColumn("band", F.lit(0))
+    wanted, settled = members.withColumn("band", F.lit(0)), []
     for wide, narrow in pairwise(PRICE_BAND_BITS):
         bands = _price_band(wide).alias("band"), _price_band(narrow).alias("price_m2")
-        banded = price_counts(prices.select("unit", "property_type", "n", *bands), ["unit", "band", "property_type"])
+        banded = prices.select("unit", "property_type", "n", *bands)
+        if narrow:
+            banded = price_counts(banded, ["unit", "band", "property_type"])
         counts = price_counts(wanted.join(lookup(banded), ["unit", "band"]), [key, "property_type"])
         counts = reduce(DataFrame.unionByName, settled, counts)
         if narrow:
             counts = checkpointed(counts.withColumn("open", _holds_a_median(key)))
             settled = [counts.where("NOT open").drop("open")]
             wanted = members.join(lookup(counts.where("open").selectExpr(key, "price_m2 AS band").distinct()), key)
-    return median_by_type(counts, [key])
+    return counts
 
 
 def _price_band(bits: int) -> Column:

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the input tables with their expected results."""
 
 import os
+from collections import Counter
 
 import duckdb
 import pytest
@@ -8,8 +9,10 @@ import pytest
 from plotworth.plans.sql import with_definitions
 from plotworth.session import build_session
 from plotworth.sources.tables import SCHEMAS, input_path
+from plotworth.staging import checkpointed
 from tests.support.atlas import Atlas
 from tests.support.jts import Jts
+from tests.support.plans import shuffle_totals
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +76,20 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def shuffled_by(spark, configure, monkeypatch):
+    """Run a job without broadcasts, and count the `rows` and `bytes` that it and its checkpoints shuffle."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def run(job):
+        computed = []
+        with monkeypatch.context() as patch:
+            patch.setattr(frames, "checkpoint", lambda df: computed.append(df) or checkpoint(df))
+            checkpointed(job())
+        return sum((shuffle_totals(df._jdf.queryExecution().executedPlan()) for df in computed), Counter())
+
+    return run

@@ -4,8 +4,10 @@ import statistics
 import pytest
 
 from plotworth.operators.numbering import assign_row_ids
-from plotworth.operators.quantiles import median_by_type, median_of_ratios
-from tests.support.rows import frame, keyed, rows_of
+from plotworth.operators.quantiles import median_by_type, median_of_ratios, medians_over_units
+from tests.support.rows import bag, frame, keyed, rows_of
+
+UNIT_PRICES = "unit int, property_type string, price_m2 int, n bigint"
 
 
 @pytest.mark.parametrize("block_bits", [17, 4])
@@ -31,3 +33,31 @@ def test_the_median_of_ratios_is_exact(spark):
     found = keyed(median_of_ratios(frame(spark, "id int, ratio double, n bigint", rows), ["id"], "ratio", "m"), "id")
     expected = [statistics.median(value for value, n in group for _ in range(n)) for group in groups]
     assert [found[number]["m"] for number in range(len(groups))] == expected
+
+
+def test_small_and_large_groups_of_units_get_the_medians_of_all_their_sales(spark):
+    chance, prices = random.Random(3), [(None, "Maison", 500, 9), (0, None, 700, 2), (1, "Maison", None, 5)]
+    for unit, size in enumerate([1, 2, 3, 9] * 10 + [60, 130, 256, 257, 300] * 3):
+        kinds = chance.choice([["Maison"], ["Appartement"], ["Maison", "Appartement"]])
+        offered = chance.choice([range(100, 50_001), range(870, 1200), range(1900, 4200)])
+        prices += [(unit, chance.choice(kinds), price, chance.randint(1, 2)) for price in chance.sample(offered, size)]
+    # The two middle sales of these units lie in different bands.
+    prices += [(unit, "Maison", 200 * unit + step, 1) for unit in (100, 200) for step in range(150)]
+    members = [(group, unit) for group in range(400) for unit in chance.sample(range(55), 1 + group % 12)]
+    members += [(400, 100), (400, 200), (401, 2), (401, 2), (401, 3), (402, None), (403, 999)]
+    members, prices = frame(spark, "id int, unit int", members), frame(spark, UNIT_PRICES, prices)
+    expected = median_by_type(members.join(prices, "unit").dropna(subset="price_m2"), ["id"])
+    assert bag(medians_over_units(members, prices, "id")) == bag(expected)
+    assert medians_over_units(members, prices.limit(0), "id").count() == 0
+
+
+def test_small_groups_of_units_are_not_shuffled_again_for_every_width_of_band(spark, shuffled_by):
+    prices = frame(spark, UNIT_PRICES, [(step // 5, "Maison", 100 + 1777 * step % 9000, 1) for step in range(5000)])
+    members = frame(spark, "id int, unit int", [(unit % 100, unit) for unit in range(1000)])
+    assert 0 < shuffled_by(lambda: medians_over_units(members, prices, "id"))["rows"] < 6 * 5000
+
+
+def test_a_crowded_unit_does_not_give_all_its_prices_to_every_group(spark, shuffled_by):
+    prices = frame(spark, UNIT_PRICES, [(0, "Maison", 100 + step, 1) for step in range(5000)])
+    members = frame(spark, "id int, unit int", [(group, 0) for group in range(200)])
+    assert 0 < shuffled_by(lambda: medians_over_units(members, prices, "id"))["rows"] < 200 * 5000 / 10
