town_price_report: work only on the blocks that a zone takes or opens

Symptom: town_price_report wrote and read 216 MB of shuffle for 64 MB of input.
Evidence: Every sold parcel was grouped with its vertices (45 MB) and priced at all four unit sizes (33 MB), and all those prices went through the median bands (98 MB), although zones open only 3,276 of 68,540 outlines.
Fix: Build finer units only inside opened squares, where the list of those squares measures small, and carry vertices for single outlines only. Price just the units that some zone takes; their sizes are counted alongside the members.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 606 -> 513 s, shuffle 2.13 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 164 -> 137 MB; at 6 GB of input CPU 1918 -> 1268 s, shuffle 13.76 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 285 MB; with hot keys, at 1 GB of input CPU 564 -> 490 s, shuffle 1.99 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 164 -> 137 MB.

@@ -17,8 +17,7 @@ from plotworth.operators.columns import with_computed, with_fields
 from plotworth.operators.layers import with_box
 from plotworth.operators.quantiles import median_by_type, median_price, medians_over_units, price_counts, prices_by_unit
 from plotworth.operators.spatial_join import index_outlines, join_near, points_within
-from plotworth.session import concurrently
-from plotworth.staging import checkpointed, join_side, lookup, observed, row_bytes
+from plotworth.staging import checkpointed, join_side, lookup, observed, prefiltered, row_bytes
 
 COUNTRY_CODE = "FR"
 N_CITIES = 10
@@ -131,12 +130,10 @@ def town_medians(sales: DataFrame, parcels: DataFrame, places: DataFrame, metres
     counts = checkpointed(price_counts(sales, ["parcel_id", "property_type"]))
     sold = parcels.join(lookup(counts.select("parcel_id").distinct()), "parcel_id", "left_semi")
     blocks = parcel_blocks(sold)
-    members, prices = concurrently(
-        sales.sparkSession,
-        lambda: units_in_zones(blocks, places, metres),
-        lambda: prices_by_unit(counts, blocks.select("parcel_id", F.explode("units").alias("unit"))),
-    )
-    return medians_over_units(members, prices, "place_id")
+    members = checkpointed(units_in_zones(blocks, places, metres))
+    by_unit = blocks.select("parcel_id", F.explode("units").alias("unit"))
+    taken = checkpointed(by_unit.join(lookup(members.select("unit").distinct()), "unit", "left_semi"))
+    return medians_over_units(members, prices_by_unit(counts, taken), "place_id")
 
 
 def parcel_blocks(parcels: DataFrame) -> DataFrame:
@@ -151,25 +148,29 @@ def units_in_zones(blocks: DataFrame, places: DataFrame, metres: float = ZONE_ME
 
     Only the squares on its border are opened, into smaller ones and at last into single outlines.
     """
-    low, high = ({axis: f"{end}(array_{end}(corners.{axis}))" for axis in "xy"} for end in _ENDS)
-    envelope = ", ".join(f"struct({one['x']} AS x, {other['y']} AS y)" for one in (low, high) for other in (low, high))
-    by_unit = blocks.selectExpr("*", "posexplode(units) AS (level, unit)")
-    by_unit = by_unit.groupBy("level", "unit", F.expr("get(units, level - 1) AS parent"))
-    corners = F.expr(f"if(level < {len(BLOCK_METRES)}, array({envelope}), first(corners)) AS corners")
-    units = checkpointed(by_unit.agg(corners, F.min("x").alias("x"), F.min("y").alias("y")))
-
-    pairs = join_near(units.where("level = 0"), _centres(places, ["place_id"]), metres + 2 * BLOCK_METRES[0])
-    taken = []
+    largest = checkpointed(_units(blocks, 0))
+    pairs = join_near(largest, _centres(places, ["place_id"]), metres + 2 * BLOCK_METRES[0])
+    taken, border = [], blocks
     for level, side in enumerate(BLOCK_METRES, 1):
         in_reach = pairs.where(f"hypot(x - centre_x, y - centre_y) <= {metres + 1.5 * side}")
         judged = in_reach.select("place_id", "centre_x", "centre_y", "unit", _corners_in_zone(metres).alias("whole"))
         judged, seen = observed(judged, n_bytes=F.sum(row_bytes(judged)))
         taken.append(judged.where("whole").select("place_id", "unit"))
-        opened = join_side(judged.where("NOT whole").withColumnRenamed("unit", "parent"), seen["n_bytes"] or 0)
-        pairs = units.where(F.col("level") == level).join(opened, "parent")
+        opened = judged.where("NOT whole").withColumnRenamed("unit", "parent")
+        border = prefiltered(border, F.col("units")[level - 1], opened.select("parent"))
+        pairs = _units(border, level).join(join_side(opened, seen["n_bytes"] or 0), "parent")
     return reduce(DataFrame.union, taken, pairs.where(_corners_in_zone(metres)).select("place_id", "unit"))
 
 
+def _units(blocks: DataFrame, level: int) -> DataFrame:
+    """Each `unit` of one size with its `parent`, and the `corners` of its parcels' envelope or of its one outline."""
+    low, high = ({axis: f"{end}(array_{end}(corners.{axis}))" for axis in "xy"} for end in _ENDS)
+    envelope = ", ".join(f"struct({one['x']} AS x, {other['y']} AS y)" for one in (low, high) for other in (low, high))
+    corners = F.expr(f"array({envelope})") if level < len(BLOCK_METRES) else F.first("corners")
+    by_unit = blocks.groupBy(F.get("units", level).alias("unit"), F.get("units", level - 1).alias("parent"))
+    return by_unit.agg(corners.alias("corners"), F.min("x").alias("x"), F.min("y").alias("y"))
+
+
 def monthly_trailing_medians(
     sales: DataFrame, by: Sequence[str], first: datetime.date, last: datetime.date, days: int = 365
 ) -> DataFrame:

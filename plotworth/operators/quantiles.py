@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotworth.functions.prices import PROPERTY_TYPES, of_type
+from plotworth.session import concurrently
 from plotworth.staging import checkpointed, lookup
 
 BANDS_PER_E_FOLD = 4096
@@ -107,7 +108,7 @@ def medians_over_units(members: DataFrame, prices: DataFrame, key: str) -> DataF
     their units, go through the rounds of `_counts_around_medians`.
     """
     prices = prices.where(F.col("price_m2") >= 0)
-    members = _mark_large_groups(checkpointed(members), prices, key)
+    members = _mark_large_groups(members, prices, key)
     small, large = members.where("large IS NULL").drop("large"), members.where("large").drop("large")
     their_prices = checkpointed(prices.join(lookup(large.select("unit").distinct()), "unit", "left_semi"))
     direct = prices.join(lookup(small), "unit").select(key, "property_type", "price_m2", "n")
@@ -116,9 +117,11 @@ def medians_over_units(members: DataFrame, prices: DataFrame, key: str) -> DataF
 
 def _mark_large_groups(members: DataFrame, prices: DataFrame, key: str) -> DataFrame:
     """Compute the members with `large`: true in groups of more than `FEW_COUNTS`, else null."""
-    sizes = members.join(lookup(prices.groupBy("unit").count()), "unit")
-    large = sizes.groupBy(key).agg((F.sum("count") > FEW_COUNTS).alias("large")).where("large")
-    return checkpointed(members.join(lookup(large), key, "left"))
+    computed, sizes = concurrently(
+        members.sparkSession, lambda: checkpointed(members), lambda: lookup(prices.groupBy("unit").count())
+    )
+    large = computed.join(sizes, "unit").groupBy(key).agg((F.sum("count") > FEW_COUNTS).alias("large")).where("large")
+    return checkpointed(computed.join(lookup(large), key, "left"))
 
 
 def _counts_around_medians(members: DataFrame, prices: DataFrame, key: str) -> DataFrame:

@@ -130,6 +130,18 @@ def join_side(df: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df.sparkSession, n_bytes) else shuffled(df)
 
 
+def prefiltered(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop the rows whose `key` is not in the one column of `wanted`, if that measures small.
+
+    Otherwise filtering would take a shuffle of its own, so all rows stay: a later join must have the last word.
+    """
+    keys = wanted.toDF("wanted").distinct()
+    keys, seen = observed(keys, n_bytes=F.sum(row_bytes(keys)))
+    if not fits_broadcast(rows.sparkSession, seen["n_bytes"] or 0):
+        return rows
+    return rows.join(F.broadcast(keys), key == keys.wanted, "left_semi")
+
+
 def shuffled(df: DataFrame) -> DataFrame:
     """Mark a side for a sort-merge join, where both sides grow with the data and neither is measured.
 

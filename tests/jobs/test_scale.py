@@ -63,6 +63,14 @@ def test_a_side_is_broadcast_by_its_measured_size_not_its_estimate(spark, hot_sa
         assert join in plan_of(hot_sales.join(staging.lookup(grown), "parcel_id"))
 
 
+def test_rows_are_filtered_early_only_where_that_takes_no_shuffle(hot_sales, points, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    for n_sales, n_kept in (3, 3), (3000, 5000):
+        wanted = hot_sales.where(F.col("id") < n_sales).select("parcel_id")
+        kept = staging.prefiltered(points, F.col("parcel_id"), wanted)
+        assert kept.count() == n_kept and "hashpartitioning" not in plan_of(kept)
+
+
 def test_a_hot_parcel_is_split_over_several_tasks(hot_sales, points, configure):
     configure(SPLIT_SMALL_PARTITIONS)
     aggregated = staging.lookup(points.groupBy("parcel_id").count())

@@ -2,6 +2,8 @@ import datetime
 import math
 import random
 
+import pytest
+
 from plotworth.operators import buildings, cities
 from plotworth.sources.tables import SCHEMAS
 from tests.support.rows import assert_same, frame, keyed
@@ -67,6 +69,35 @@ def test_towns_take_crowded_ground_in_blocks_and_get_the_same_medians(spark):
     assert cities.units_in_zones(cities.parcel_blocks(parcels), towns).count() < pairs.count() / 8
 
 
+def test_parcels_deep_inside_a_town_are_not_priced_or_shuffled_one_by_one(spark, shuffled_by):
+    corners = [(699_000 + 40 * (number % 50), 6_599_000 + 40 * (number // 50)) for number in range(2500)]
+    parcels = [(str(number), polygon(box(x, y, x + 20, y + 20))) for number, (x, y) in enumerate(corners)]
+    sales = [(str(number), "Maison", 1000 + number % 3) for number in range(len(corners))]
+    sales = frame(spark, "parcel_id string, property_type string, price_m2 int", sales)
+    parcels = frame(spark, "parcel_id string, geom binary", parcels)
+    town = frame(spark, "place_id string, lon double, lat double", [("origin", 3.0, 46.5)])
+    assert 0 < shuffled_by(lambda: cities.town_medians(sales, parcels, town))["rows"] < 18 * len(corners)
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "shuffle"])
+def test_towns_count_repeated_parcels_and_sales_and_skip_missing_ids_and_outlines(spark, configure, threshold):
+    def plot(east):
+        return polygon(box(700_000 + east, 6_600_000, 700_010 + east, 6_600_010))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    parcels = [("twice", plot(0))] * 2 + [("redrawn", plot(4980)), ("redrawn", plot(4995)), ("twin", plot(4980))]
+    parcels += [(None, plot(0)), ("missing", None), ("empty", polygon())]
+    sales = [("twice", "Maison", 1000)] * 2 + [("redrawn", "Appartement", 3000), ("twin", "Appartement", 4001)]
+    sales += [(parcel_id, "Maison", 9000) for parcel_id in (None, "missing", "empty", "unknown")]
+    towns = [("origin", 3.0, 46.5), ("far", 5.0, 44.0), ("nowhere", None, None)]
+    found = cities.town_medians(
+        frame(spark, "parcel_id string, property_type string, price_m2 int", sales),
+        frame(spark, "parcel_id string, geom binary", parcels),
+        frame(spark, "place_id string, lon double, lat double", towns),
+    )
+    assert list(map(tuple, found.collect())) == [("origin", 6, 1000.0, 1000.0, 3500.5)]
+
+
 def test_a_sale_counts_in_the_months_from_its_day_until_it_is_a_year_old(spark):
     days = [datetime.date(2023, 3, 1), datetime.date(2023, 3, 2), datetime.date(2023, 3, 3), datetime.date(2019, 1, 1)]
     schema = "sale int, transaction_date date, property_type string, price_m2 int"
