@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from plotworth.operators import map_lookup
-from plotworth.operators.containment import contains_join, count_parcels
+from plotworth.operators.containment import Blocks, contains_join, count_parcels, median_prices_within
 from plotworth.operators.nearest import nearest_join
 from plotworth.operators.spatial_join import bbox_join, index_boxes, index_outlines, points_within, spatial_semi_join
 from tests.support import shapes
@@ -133,6 +133,28 @@ def test_shapes_without_parcels_count_zero(spark):
     assert pairs(counted, *counted.columns) == [(-2, 0, 0, 0), (-1, 0, 0, 0), (0, 2, 2, 70), (1, 2, 0, 0)]
 
 
+def test_equal_outlines_become_one_unit_without_being_shuffled(spark):
+    plots = [[[box(2, 47, 2.001, 47.001)]]] * 3 + [[[box(2, 47, 2.002, 47.001)]]]
+    singles = Blocks(layer(spark, "fid", plots)).levels[-1]
+    assert len(singles.collect()) == 2
+    assert "hashpartitioning" not in singles._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shapes_count_repeated_parcels_and_sales_and_skip_missing_ids_and_outlines(spark, either_way):
+    inside, across = (multipolygon([box(2, 47, east, 47.001)]) for east in (2.001, 2.003))
+    parcels = [("twice", inside)] * 2 + [("redrawn", inside), ("redrawn", across), ("twin", inside)]
+    parcels += [(None, inside), ("missing", None), ("empty", multipolygon())]
+    sales = [("twice", "Maison", 1000)] * 2 + [("redrawn", "Appartement", 3000), ("twin", "Appartement", 4001)]
+    sales += [(parcel_id, "Maison", 9000) for parcel_id in (None, "missing", "empty", "unknown")]
+    found = median_prices_within(
+        layer(spark, "id", [[[box(2, 47, 2.002, 47.002)]]] * 2 + [[[box(5, 44, 6, 45)]]]),
+        frame(spark, "parcel_id string, geom binary", parcels),
+        frame(spark, "parcel_id string, property_type string, price_m2 int", sales),
+    )
+    sold, unsold = (6, 1000.0, 1000.0, 3500.5), (0, None, None, None)
+    assert pairs(found, *found.columns) == [(-2, *unsold), (-1, *unsold), (0, *sold), (1, *sold), (2, *unsold)]
+
+
 def test_nearest_sites_in_and_beside_dense_clusters(spark, either_way):
     chance = random.Random(6)
     sites = [(chance.gauss(0, spread), chance.gauss(0, spread)) for spread in (20, 300, 3000) for _ in range(150)]
